@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL_FORM = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INTEGER_FORM = r"\A *+[+-]?\d++ *+\z"
+_ZERO_FRACTION_FORM = r"\A *+[+-]?\d++\.0*+ *+\z"
 _BIGINT_DIGITS = 19
 
 
@@ -25,18 +26,24 @@ def parse_plain_integer(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A whole number in any notation, such as ``2.0`` or ``1.5e1``. A fraction gives null, never a cut."""
-    significant_digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    # A number of up to 19 significant digits whose size lies between 1 and 1e19 fits this type exactly.
-    fits = (significant_digits <= _BIGINT_DIGITS) & F.abs(text.try_cast("double")).between(1, 1e19)
-    exact = text.try_cast("decimal(38,19)")
+    # Spark interprets a lambda instead of generating code for it. Generated for each column of a wide
+    # row, the rare notations would make one method too large for the JVM to compile, and all rows slow.
+    rare_notation = F.transform(F.array(text), _exact_whole_number)[0]
     return (
         F.when(text.rlike(_INTEGER_FORM), text.try_cast("bigint"))
-        .when(~text.rlike(_DECIMAL_FORM), F.lit(None))
-        .when(significant_digits == 0, F.lit(0))
-        .when(fits & (exact % 1 == 0), exact.try_cast("bigint"))
+        .when(text.rlike(_ZERO_FRACTION_FORM), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(text.rlike(_DECIMAL_FORM), rare_notation)
     )
 
 
+def _exact_whole_number(decimal_text: Column) -> Column:
+    significant_digits = F.length(F.btrim(F.regexp_replace(decimal_text, r"[eE].*|\D", ""), F.lit("0")))
+    # A number of up to 19 significant digits whose size lies between 1 and 1e19 fits this type exactly.
+    fits = (significant_digits <= _BIGINT_DIGITS) & F.abs(decimal_text.try_cast("double")).between(1, 1e19)
+    exact = decimal_text.try_cast("decimal(38,19)")
+    return F.when(significant_digits == 0, 0).when(fits, F.when(exact % 1 == 0, exact.try_cast("bigint")))
+
+
 def ceil_share(count: Column, numerator: int, denominator: int) -> Column:
     """``ceil(count * numerator / denominator)`` in whole numbers, so that no float can tip it over."""
     return F.call_function("div", count * numerator + (denominator - 1), F.lit(denominator))

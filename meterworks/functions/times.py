@@ -21,9 +21,9 @@ def parse_time(text: Column) -> Column:
 
     # Nine records in ten are zero-padded, as in 03/09/2018 09:05:00 PM, and need no regular expression.
     year, hour, half = part(7, 4), part(-11, 2), part(-2, 1)
-    separators = F.concat(part(3, 1), part(6, 1), part(11, 1), part(14, 1), part(17, 1), part(20, 4))
-    is_padded = separators.isin(b"// :: AM", b"// :: PM") & hour.between(b"01", b"12") & (year != b"0000")
-    # The appended fraction keeps the cast from taking a stray last character for a zone.
+    has_separators = (part(3, 1) == b"/") & (part(6, 1) == b"/") & (part(11, 1) == b" ")
+    is_padded = has_separators & part(20, 4).isin(b" AM", b" PM") & hour.between(b"01", b"12") & (year != b"0000")
+    # The cast checks digits and colons; the added fraction keeps it from taking a stray letter for a zone.
     reordered = F.concat(year, F.lit(b"-"), part(1, 2), F.lit(b"-"), part(4, 2), part(11, 9), F.lit(b".0"))
 
     iso_text = (
@@ -50,10 +50,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
-def seconds(amount: int) -> Column:
-    return F.make_dt_interval(secs=F.lit(amount))
-
-
 def midnight(day: Column) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 

@@ -9,10 +9,11 @@ into one task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.operators.lookup import is_small
 from meterworks.operators.running import over_ordered_groups, running_min, running_sum
-from meterworks.reports.demand import trip_ends
+from meterworks.operators.trips import trip_ends
 from meterworks.schema import PICKUP, ROUTE, ROW_ID, TIMES
-from meterworks.scratch import stash
+from meterworks.scratch import Sized, stash
 from meterworks.sources.tables import read_valid_trips
 
 
@@ -20,12 +21,13 @@ def link_trips(trips: DataFrame) -> DataFrame:
     """Per trip: its ``service_date`` and ``previous_row_id``, the trip whose cab it takes over, if any."""
     queue = ["service_date", "location_id"]
     is_pickup = F.col("is_pickup")
-    events = trip_ends(stash(trips.select(ROW_ID, *ROUTE, *TIMES)).frame).select(
+    stored = stash(trips.select(ROW_ID, *ROUTE, *TIMES))
+    events = trip_ends(stored.frame).select(
         F.col(PICKUP).cast("date").alias("service_date"), "location_id", "time", is_pickup, ROW_ID
     )
     change = F.when(is_pickup, -1).otherwise(1)
     swept = over_ordered_groups(
-        events,
+        Sized(events, 2 * stored.rows),
         queue,
         ["time", "is_pickup", ROW_ID],
         {"balance": running_sum(change), "pickups": running_sum(is_pickup.cast("int"))},
@@ -57,11 +59,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
     first_look = {"cab_id": F.coalesce("previous_row_id", ROW_ID), "hops": has_previous.cast("bigint")}
     current = stash(links.withColumns(first_look)).frame
     settled, reach = current.limit(0), 1
-    while not (still_open := current.where(F.col("hops") == reach)).isEmpty():
+    while open_trips := current.where(F.col("hops") == reach).count():
+        still_open = current.where(F.col("hops") == reach)
+        if is_small(Sized(still_open, open_trips)):
+            still_open = F.broadcast(still_open)
         known = settled.union(current).select(
             F.col(ROW_ID).alias("cab_id"), F.col("cab_id").alias("earlier"), F.col("hops").alias("more_hops")
         )
         settled = settled.union(current.where(F.col("hops") < reach))
+        # Open trips all look equally far back, so no two see the same trip and the join has no skew.
         further = {"cab_id": F.col("earlier"), "hops": F.col("hops") + F.col("more_hops")}
         current = stash(still_open.join(known, "cab_id").withColumns(further).select(current.columns)).frame
         reach *= 2

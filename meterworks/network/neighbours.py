@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import seconds, seconds_between
+from meterworks.functions.times import seconds_between
 from meterworks.operators.running import following, over_ordered_groups, previous, running_sum
-from meterworks.reports.demand import trip_ends
+from meterworks.operators.trips import trip_ends
 from meterworks.schema import DESTINATION, PICKUP, ROUTE, ROW_ID, TIMES
-from meterworks.scratch import stash
+from meterworks.scratch import Sized, stash
 from meterworks.sources.tables import read_valid_trips
 
 
 def next_pickups(trips: DataFrame) -> DataFrame:
     """Per trip: the first pickup in its dropoff zone at or after its dropoff, and the wait for it."""
-    ends = trip_ends(stash(trips.select(ROW_ID, *ROUTE, *TIMES)).frame).drop(*ROUTE, *TIMES)
+    stored = stash(trips.select(ROW_ID, *ROUTE, *TIMES))
+    ends = Sized(trip_ends(stored.frame).drop(*ROUTE, *TIMES), 2 * stored.rows)
     pickup = F.when(F.col("is_pickup"), F.struct(ROW_ID, "time"))
     # At one instant dropoffs sort before pickups, so a wait can be zero.
     swept = over_ordered_groups(ends, ["location_id"], ["time", "is_pickup", ROW_ID], {"next": following(pickup)})
@@ -29,26 +30,23 @@ def pooling_partners(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
     """Per trip that has any: the other trips on its route that start within the given time, and the nearest.
 
     Each trip puts three marks on its route's timeline: where its window opens, its pickup, and where the
-    window closes. The pickups counted up to the last mark, less those up to the first, lie in the window.
+    window closes. Being partners is mutual, so a trip's partners are the windows open at its pickup.
     """
     side, time = F.col("side"), F.col("time")
-    marks = (
-        stash(trips.select(ROW_ID, *ROUTE, PICKUP))
-        .frame.withColumn("side", F.explode(F.lit([-1, 0, 1])))
-        .select(ROW_ID, *ROUTE, side, (F.col(PICKUP) + seconds(within_seconds) * side).alias("time"))
+    stored = stash(trips.select(ROW_ID, *ROUTE, PICKUP))
+    marks = stored.frame.withColumn("side", F.explode(F.lit([-1, 0, 1]))).select(
+        ROW_ID, *ROUTE, side, (F.col(PICKUP) + F.make_dt_interval(secs=side * within_seconds)).alias("time")
     )
     pickup = F.when(side == 0, time)
     swept = over_ordered_groups(
-        marks,
+        Sized(marks, 3 * stored.rows),
         ROUTE,
         ["time", "side", ROW_ID],
-        {"pickups": running_sum((side == 0).cast("int")), "before": previous(pickup), "after": following(pickup)},
+        {"open_windows": running_sum(-side), "before": previous(pickup), "after": following(pickup)},
     )
-    nearest = F.least(seconds_between(F.col("before"), pickup), seconds_between(pickup, F.col("after")))
-    return (
-        swept.groupBy(ROW_ID, *ROUTE)
-        .agg((F.sum(side * F.col("pickups")) - 1).alias("partners"), F.min(nearest).alias("nearest_seconds"))
-        .where(F.col("partners") > 0)
+    nearest = F.least(seconds_between(F.col("before"), time), seconds_between(time, F.col("after")))
+    return swept.where((side == 0) & (F.col("open_windows") > 1)).select(
+        ROW_ID, *ROUTE, (F.col("open_windows") - 1).alias("partners"), nearest.alias("nearest_seconds")
     )
 
 

@@ -18,7 +18,7 @@ def exact_percentiles(
     The p-th percentile of n values is the one at position ``ceil(p * n / 100)`` in ascending order; it
     is never interpolated. Equal values are counted before the shuffle, so only distinct ones are sorted.
     """
-    histogram = stash(rows.groupBy(*keys, value).agg(F.count("*").alias("_times"))).frame
+    histogram = stash(rows.groupBy(*keys, value).agg(F.count("*").alias("_times")))
     times = F.col("_times")
     counted = over_ordered_groups(
         histogram, keys, [value], {"_reached": running_sum(times), "_size": group_sum(times)}

@@ -11,7 +11,6 @@ The cuts are constants in the plan, so a retried task sees the same slices. They
 the work, never the result.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -98,17 +97,17 @@ def following(value: Column) -> Running:
 
 
 def over_ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Running]
+    table: Sized, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Running]
 ) -> DataFrame:
     """Add running columns to each group of rows, taken in ascending order with nulls first.
 
     ``order`` must tell the rows of a group apart; without ``keys`` the whole table is one group. A
-    later step may use the columns of an earlier one at no further shuffle. ``rows`` is scanned several
+    later step may use the columns of an earlier one at no further shuffle. The table is scanned three
     times, so stash it first if it is costly to compute.
     """
     group_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-    placed = rows.withColumns({"_group": group_hash, "_place": F.struct(group_hash.alias("_group"), *order)})
-    cut_groups, cuts = _sample_cuts(placed)
+    placed = table.frame.withColumns({"_group": group_hash, "_place": F.struct(group_hash.alias("_group"), *order)})
+    cut_groups, cuts = _sample_cuts(placed, table.rows)
     sliced = _with_slice(placed, cuts)
     for step in steps:
         sliced = _apply(sliced, keys, order, step, cut_groups)
@@ -120,13 +119,13 @@ def numbered(table: Sized, order: Sequence[str], name: str) -> DataFrame:
     if is_small(table):
         number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         return table.frame.withColumn(name, number)
-    return over_ordered_groups(table.frame, [], order, {name: position()})
+    return over_ordered_groups(table, [], order, {name: position()})
 
 
-def _sample_cuts(placed: DataFrame) -> tuple[list[int], list[str]]:
+def _sample_cuts(placed: DataFrame, rows: int) -> tuple[list[int], list[str]]:
     """The hashes of the groups that need cutting, and the places of the cuts as JSON, in order."""
     slices = min(_SLICES_PER_TASK * shuffle_width(placed.sparkSession), _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(placed.count(), 1))
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1))
     group = Window.partitionBy("_group")
     ranked = (
         placed.select("_group", "_place")
@@ -144,7 +143,7 @@ def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Add ``_slice``, the number of cuts before each row, by a binary search with one step per projection."""
     cut_type = ArrayType(placed.schema["_place"].dataType)
     sliced = placed.withColumn("_slice", F.lit(0))
-    for level in reversed(range(math.ceil(math.log2(len(cuts) + 1)))):
+    for level in reversed(range(len(cuts).bit_length())):
         stride = 2**level
         pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_type, _JSON_OPTIONS)
         is_after = F.col("_place") > F.get(pivots, F.col("_slice"))

@@ -140,3 +140,13 @@ def with_reasons(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFr
         for name in records.columns
     ]
     return judged.select(*as_given, reasons.alias("reasons"))
+
+
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip, one for each of its ends, with ``location_id``, ``time`` and ``is_pickup``."""
+
+    def end(zone: str, time: str) -> Column:
+        is_pickup = F.lit(time == PICKUP).alias("is_pickup")
+        return F.struct(F.col(zone).alias("location_id"), F.col(time).alias("time"), is_pickup)
+
+    return trips.select("*", F.inline(F.array(*map(end, ROUTE, TIMES))))

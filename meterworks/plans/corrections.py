@@ -70,7 +70,7 @@ class TripStore:
             **{name: F.col(f"new.{name}") for name in (*CORE, *_RANK, "is_void")},
         }
         changed = winners.frame.join(affected, ROW_ID, "left").where(outranks).withColumns(replacements)
-        self._table.upsert(version, changed.select([column(name) for name in stored.columns]))
+        self._table.add(version, changed.select([column(name) for name in stored.columns]))
 
         was, stays = F.col("was_present"), ~F.col("is_void")
         kinds = (~was & stays, was & stays, was & ~stays)
@@ -96,7 +96,7 @@ def version_history(records: DataFrame, corrections: DataFrame) -> DataFrame:
     delivered = records.join(corrections.select(ROW_ID).distinct(), ROW_ID, "left_semi")
     delivered = delivered.select(ROW_ID, F.lit(False).alias("is_void"), *values)
     # A delivered record has neither a time nor a change id, which puts it before every correction.
-    versions = stash(changes.unionByName(delivered, allowMissingColumns=True)).frame
+    versions = stash(changes.unionByName(delivered, allowMissingColumns=True))
     ordered = over_ordered_groups(
         versions, [ROW_ID], _RANK, {"version_no": position(), "successor": following(F.struct("changed_at"))}
     )

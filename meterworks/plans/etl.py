@@ -41,13 +41,15 @@ def run_etl(
     rules: TripRules = DEFAULT_RULES,
     gate: RowGate = DEFAULT_GATE,
     row_cap: int | None = None,
+    refusals: str | None = None,
     policy: FetchPolicy = DEFAULT_POLICY,
     transport: Transport = http_transport,
 ) -> RunReport:
     """Validate, clean, transform and load the exports in a folder, or behind a list of URLs.
 
     ``row_cap`` keeps only the first rows of each export. A file is accepted if it has all core columns
-    and passes the gate. The target, a folder or a database, is left alone unless some file is accepted.
+    and passes the gate; the others are listed in a table at ``refusals``, or else among the working files.
+    The target, a folder or a database, is left alone unless some file is accepted.
     """
     folder, undelivered = source, None
     if not isinstance(source, str):
@@ -57,11 +59,14 @@ def run_etl(
     exports = ExportFolder.open(spark, folder)
     reason = refusal_reason(gate, row_cap)
     refused = exports.files.select("file_id", "path", reason.alias("reason")).dropna(subset="reason")
-    refused_path = new_folder(spark, "refused-files")
+    refused = refused.union(exports.blank_files().withColumn("reason", F.lit("too_few_rows")))
+    refused_path = refusals or new_folder(spark, "refused-files")
     refused_count = replace_table(refused if undelivered is None else refused.union(undelivered), refused_path)
+    refused = spark.read.schema(refused.schema).parquet(refused_path)
     log.info("%d files were refused; %s has the reasons", refused_count, refused_path)
     if exports.files.where(reason.isNull()).isEmpty():
-        raise MissingInputError(f"no file was accepted; {refused_path} has the reasons for {refused_count}")
+        reasons = dict(refused.groupBy("reason").count().collect())
+        raise MissingInputError(f"no file was accepted; refused: {reasons}")
 
     records = exports.records(of_files=reason.isNull())
     if row_cap is not None:
@@ -73,7 +78,7 @@ def run_etl(
     loaded = publish_star(star, TableFolder(spark, target) if isinstance(target, str) else target)
     removed = (rows_read - rows_clean, rows_clean - loaded[FACT_TABLE])
     log.info("read %d rows; cleaning removed %d and the anomaly filter %d", rows_read, *removed)
-    return RunReport(rows_read, *removed, loaded, spark.read.schema(refused.schema).parquet(refused_path))
+    return RunReport(rows_read, *removed, loaded, refused)
 
 
 def refusal_reason(gate: RowGate = DEFAULT_GATE, row_cap: int | None = None) -> Column:

@@ -9,7 +9,6 @@ from meterworks.errors import MissingInputError
 from meterworks.operators.lookup import join_lookup
 from meterworks.operators.running import group_sum, over_ordered_groups, position
 from meterworks.rules import DEFAULT_GATE, TRIAL_ROWS, RowGate
-from meterworks.schema import KNOWN_TYPES, TIMES
 from meterworks.scratch import Sized, new_folder, stash
 from meterworks.sinks.files import replace_exports, replace_table
 from meterworks.sources.exports import ExportFolder, non_empty
@@ -22,7 +21,7 @@ from meterworks.sources.remote import (
     http_transport,
     with_row_limit,
 )
-from meterworks.sources.stage_csv import read_stage_csv
+from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
 from meterworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -91,7 +90,7 @@ def pull_extract(
     # The limit bounds the answer, which is therefore saved as the single file that it came as.
     in_order = answer.coalesce(1).sortWithinPartitions("line_no")
     replace_table(in_order.select("line_text"), target, file_format="text")
-    return read_stage_csv(spark, target, {**KNOWN_TYPES, **dict.fromkeys(TIMES, "string")})
+    return read_stage_csv(spark, target, RAW_TYPES)
 
 
 def extract_first_rows(
@@ -103,7 +102,10 @@ def extract_first_rows(
     counts replace ``<target>/refused_files``.
     """
     counted = over_ordered_groups(
-        non_empty(lines), ["file_id"], ["line_no"], {"place": position(), "lines": group_sum(F.lit(1))}
+        Sized(non_empty(lines), lines.count()),
+        ["file_id"],
+        ["line_no"],
+        {"place": position(), "lines": group_sum(F.lit(1))},
     )
     row_no, raw_row_count = F.col("row_no"), F.col("raw_row_count")
     kept = stash(
@@ -117,7 +119,10 @@ def extract_first_rows(
 
     accepted = kept.where(raw_row_count >= min_rows)
     replace_exports(accepted.withColumnRenamed("row_no", "line_no"), f"{target}/extracts")
-    refused = kept.where((raw_row_count < min_rows) & (row_no == 0)).select("file_id", raw_row_count)
+    # A file of nothing but empty lines has no header to be found by, and is refused too.
+    blank_lines = lines.where(F.col("line_text") == "").select("file_id", F.lit(0))
+    sizes = kept.where(row_no == 0).select("file_id", raw_row_count).union(blank_lines)
+    refused = sizes.groupBy("file_id").agg(F.max(raw_row_count).alias("raw_row_count")).where(raw_row_count < min_rows)
     report = f"{target}/refused_files"
     log.info("%d files have under %d rows and are listed in %s", replace_table(refused, report), min_rows, report)
     return accepted.where(row_no > 0)

@@ -49,7 +49,7 @@ def reversal_pairs(records: DataFrame) -> DataFrame:
     priced = records.withColumn("amount", F.abs(finite(F.col(FARE)))).where(F.col("amount") > 0)
     numbers = [*ROUTE, DISTANCE, "amount"]
     reversed_numbers = stash(priced.where(F.col(FARE) < 0).select(numbers).distinct())
-    involved = stash(bookings(join_lookup(priced, reversed_numbers, numbers, "left_semi"))).frame
+    involved = stash(bookings(join_lookup(priced, reversed_numbers, numbers, "left_semi")))
     ranked = over_ordered_groups(involved, [*trip, "is_reversal"], [ROW_ID], {"turn": position()})
 
     pairing = F.struct(*trip, "turn").alias("pairing")

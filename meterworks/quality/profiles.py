@@ -66,7 +66,7 @@ def measure_drift(old: DataFrame, new: DataFrame, measures: Sequence[str] = MEAS
         both.select("is_old", F.posexplode(F.array(*measures)).alias("place", "value"))
         .groupBy("place", "value")
         .agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
-    ).frame
+    )
     sums = {}
     for side in ("old", "new"):
         sums |= {f"{side}_reached": running_sum(F.col(side)), f"{side}_size": group_sum(F.col(side))}

@@ -4,7 +4,7 @@ Two records are the same trip if they agree in all core columns, with times comp
 equal to null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators.lookup import join_lookup
@@ -47,39 +47,44 @@ def resend_verdicts(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def _digest_sums(digest: Column) -> Column:
-    """The sums of a SHA-256 digest's four quarters, which partial results can be added up to in any order."""
-    quarters = (F.conv(F.substring(digest, start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17, 33, 49))
-    return F.array(*map(F.sum, quarters))
-
-
 def file_copies(lines: DataFrame) -> DataFrame:
     """Per export: the lowest file with the same non-empty lines in the same order, and how many there are.
 
-    Content is identified by adding up the SHA-256 digests of its lines, each hashed with its position.
-    No file is ever put together in one place, and no two files are compared.
+    A cheap checksum that ignores order needs no shuffle of lines, and clears nearly all files. Only those
+    that share one are told apart by their content. No two files are ever compared.
     """
-    hashed = non_empty(lines).select("file_id", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line"))
-    placed = over_ordered_groups(hashed, ["file_id"], ["line_no"], {"place": position()})
-    digest = F.sha2(F.concat("line", F.col("place").cast("string").cast("binary")), 256)
-    files = stash(
-        placed.select("file_id", digest.alias("digest"))
-        .groupBy("file_id")
-        .agg((F.count("*") - 1).alias("data_rows"), _digest_sums(F.col("digest")).cast("string").alias("content"))
-    )
-    content = ["data_rows", "content"]
-    originals = files.frame.groupBy(content).agg(
-        F.min("file_id").alias("original_file_id"), F.count("*").alias("copies")
-    )
-    return join_lookup(files.frame, Sized(originals, files.rows), content, spread_by="file_id").select(
+    checksum = F.sum(F.xxhash64("line_text").cast("decimal(20,0)")).alias("checksum")
+    files = stash(non_empty(lines).groupBy("file_id").agg(F.count("*").alias("lines"), checksum))
+    suspects = stash(_with_copies(files, ["lines", "checksum"]).where(F.col("copies") > 1).select("file_id"))
+    contents = _content_digests(join_lookup(non_empty(lines), suspects, ["file_id"], "left_semi", "line_no"))
+
+    original = F.coalesce("original_file_id", "file_id")
+    return files.frame.join(_with_copies(stash(contents), ["content"]), "file_id", "left").select(
         "file_id",
-        "data_rows",
-        "original_file_id",
-        "copies",
-        (F.col("original_file_id") != F.col("file_id")).alias("is_repeat"),
+        (F.col("lines") - 1).alias("data_rows"),
+        original.alias("original_file_id"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        (original != F.col("file_id")).alias("is_repeat"),
     )
 
 
+def _with_copies(files: Sized, identity: list[str]) -> DataFrame:
+    groups = files.frame.groupBy(identity).agg(F.min("file_id").alias("original_file_id"), F.count("*").alias("copies"))
+    return join_lookup(files.frame, Sized(groups, files.rows), identity, spread_by="file_id")
+
+
+def _content_digests(lines: DataFrame) -> DataFrame:
+    """Per file, the sum of the SHA-256 digests of its lines, each hashed with its position.
+
+    Unlike one digest over the whole file, a sum can be taken in pieces by any number of tasks.
+    """
+    hashed = stash(lines.select("file_id", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line")))
+    placed = over_ordered_groups(hashed, ["file_id"], ["line_no"], {"place": position()})
+    digests = placed.withColumn("digest", F.sha2(F.concat("line", F.col("place").cast("string").cast("binary")), 256))
+    quarters = (F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17, 33, 49))
+    return digests.groupBy("file_id").agg(F.array(*map(F.sum, quarters)).cast("string").alias("content"))
+
+
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated records, which the plain load counts twice, and say how often each trip was sent."""
     return distinct_trips(read_valid_trips(spark, data_dir))

@@ -53,7 +53,7 @@ def feed_gaps(records: DataFrame, later_records: DataFrame, year: int = FEED_YEA
 def lateness_bands(trips: DataFrame, year: int = FEED_YEAR) -> DataFrame:
     """Trips by how far their pickup lies behind the latest one that came before them in source order."""
     arrivals = stash(trips.where(F.year(PICKUP) == year).select(ROW_ID, PICKUP))
-    marked = over_ordered_groups(arrivals.frame, [], [ROW_ID], {"latest": running_max(F.col(PICKUP))})
+    marked = over_ordered_groups(arrivals, [], [ROW_ID], {"latest": running_max(F.col(PICKUP))})
     late = F.col("late_seconds")
     band = F.coalesce(*(F.when(late <= most, name) for name, most in LATENESS_BANDS.items()), F.lit("more"))
     return (

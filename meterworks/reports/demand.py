@@ -5,26 +5,13 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import midnight, slot_start
 from meterworks.operators.running import following, over_ordered_groups, running_sum
+from meterworks.operators.trips import trip_ends
 from meterworks.rules import FEED_YEAR
-from meterworks.schema import DESTINATION, DROPOFF, FARE, ORIGIN, PICKUP
+from meterworks.schema import FARE, ORIGIN, PICKUP
 from meterworks.scratch import stash
 from meterworks.sources.tables import read_valid_trips
 
 
-def trip_ends(trips: DataFrame) -> DataFrame:
-    """Two rows per trip, one for each of its ends: ``location_id``, ``time`` and ``is_pickup``."""
-    ends = (
-        F.struct(F.col(zone).alias("location_id"), F.col(time).alias("time"), F.lit(time == PICKUP).alias("is_pickup"))
-        for zone, time in ((ORIGIN, PICKUP), (DESTINATION, DROPOFF))
-    )
-    return trips.select("*", F.inline(F.array(*ends)))
-
-
-def hourly_pickups(trips: DataFrame) -> DataFrame:
-    """The number of ``trips`` per pickup zone and ``hour_start``, for the hours that have any."""
-    return trips.groupBy(ORIGIN, slot_start(F.col(PICKUP)).alias("hour_start")).agg(F.count("*").alias("trips"))
-
-
 def weekly_grid(trips: DataFrame) -> DataFrame:
     """All 168 hours of the week with their trips, trips per date, mean fare and rank within the weekday."""
     cell = ["pickup_day_of_week", "pickup_hour"]
@@ -70,7 +57,11 @@ def demand_spikes(
     trips: DataFrame, weeks: int = 4, factor: int = 3, min_trips: int = 5, year: int = FEED_YEAR
 ) -> DataFrame:
     """The zone hours with over ``factor`` times the mean pickups of the same hour in the weeks before."""
-    hours = stash(hourly_pickups(trips.where(F.year(PICKUP) == year))).frame
+    hours = stash(
+        trips.where(F.year(PICKUP) == year)
+        .groupBy(ORIGIN, slot_start(F.col(PICKUP)).alias("hour_start"))
+        .agg(F.count("*").alias("trips"))
+    ).frame
     day = F.unix_date(F.col("hour_start").cast("date"))
     first_day = hours.agg(F.min(day)).scalar()
     same_hour = Window.partitionBy(ORIGIN, F.weekday("hour_start"), F.hour("hour_start")).orderBy(day)
@@ -94,7 +85,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         trip_ends(trips)
         .groupBy(time)
         .agg(F.count_if("is_pickup").alias("starts"), F.count_if(~F.col("is_pickup")).alias("ends"))
-    ).frame
+    )
     stretches = over_ordered_groups(
         instants, [], ["time"], {"level": running_sum(F.col("starts") - F.col("ends")), "until": following(time)}
     ).where(F.col("level") > 0)

@@ -6,14 +6,19 @@ outlives any executor, and its size is known afterwards, which is what join deci
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks import folders
 from meterworks.errors import MeterworksError
 from meterworks.sinks.files import write_table
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Sized(NamedTuple):
     """A table with its measured number of rows, or a proven upper bound on it."""
@@ -36,7 +41,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a working folder that nothing else uses."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working files made within the block when it ends. Store or use results before then."""
+    with folders.temporary(spark, scratch_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stash(frame: DataFrame, partition_by: Sequence[str] = ()) -> Sized:

@@ -63,8 +63,11 @@ class KeyedTable:
     def version(self) -> int:
         return max(self._changes.batches(), default=0)
 
-    def upsert(self, version: int, rows: DataFrame) -> int:
-        """Store new rows, at most one per key, as a version from 1 up. A stored version stays as it is."""
+    def has(self, version: int) -> bool:
+        return self._changes.has(version)
+
+    def add(self, version: int, rows: DataFrame) -> int:
+        """Insert or replace rows, at most one per key, as a version from 1 up. A stored version is final."""
         changed = self._changes.add(version, rows)
         if version % self._snapshot_every == 0 and version == self.version():
             self._snapshots.add(version, self.read())

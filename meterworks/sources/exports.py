@@ -9,6 +9,7 @@ lookup join, so a huge file is parsed by as many tasks as it has blocks.
 from collections.abc import Sequence
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,7 +109,7 @@ class ExportFolder:
     def __init__(self, lines: DataFrame):
         """``lines`` comes straight from :func:`placed_lines`, still in the order of the scan."""
         self._lines = non_empty(lines).withColumn("sequence", F.monotonically_increasing_id())
-        self._parts, self.part_count = _with_file_ids(stash(_describe_parts(self._lines)))
+        self._parts, self._part_count = _with_file_ids(stash(_describe_parts(self._lines)))
         self.files = self._parts.where(F.col("lines_before") == 0).select("file_id", "path", "header", "data_rows")
 
     @classmethod
@@ -116,13 +117,21 @@ class ExportFolder:
         folders.require(spark, path)
         return cls(placed_lines(spark.read.options(**LINE_OPTIONS).text(path)))
 
+    def blank_files(self) -> DataFrame:
+        """The ``file_id``, if any, and ``path`` of the exports that have not even a header."""
+        listing = pa.table({"uri": pa.array(self._lines.inputFiles(), pa.string())})
+        # The listing writes file:///name where the scan writes file:/name.
+        part = F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("part")
+        listed = _with_export(self._lines.sparkSession.createDataFrame(listing).select(part))
+        return listed.join(self.files.select("path"), "path", "left_anti").select("file_id", "path").distinct()
+
     def records(self, names: Sequence[str] = CORE, of_files: Column | None = None) -> DataFrame:
         """The data rows as ``file_id``, ``row_no`` (from 1) and the named core columns in their types.
 
         ``of_files`` is a condition on the columns of ``files``; other files' lines are not parsed.
         """
         parts = self._parts if of_files is None else self._parts.where(of_files)
-        layouts = Sized(parts.select("part", "file_id", "lines_before", _layout(names)), self.part_count)
+        layouts = Sized(parts.select("part", "file_id", "lines_before", _layout(names)), self._part_count)
         fields = _with_fields(join_lookup(self._lines, layouts, ["part"], spread_by="sequence"), names)
         block = ["file_id", "lines_before", "block"]
         # Another scan may cut other blocks, so rows are numbered from the stored result of this one.
@@ -139,24 +148,31 @@ class ExportFolder:
         )
 
 
-def _describe_parts(lines: DataFrame) -> DataFrame:
-    """One row per physical file: the export that it is part of, and how many of its lines come before."""
-    blocks = lines.groupBy("part", "block").agg(
-        F.min_by("line_text", "sequence").alias("first_line"), F.count("*").alias("lines")
-    )
-    parts = blocks.groupBy("part").agg(
-        F.min_by("first_line", "block").alias("first_line"), F.sum("lines").alias("lines")
-    )
+def _with_export(parts: DataFrame) -> DataFrame:
+    """Read from the path of each ``part`` its export's ``path`` and ``file_id``, and its own ``part_no``."""
 
-    def in_path(group: int) -> Column:
+    def piece(group: int) -> Column:
         return F.nullif(F.regexp_extract("part", _NUMBERED_PART, group), F.lit(""))
 
+    return parts.withColumns(
+        {"path": F.coalesce(piece(1), "part"), "file_id": piece(2).cast("bigint"), "part_no": piece(3).cast("bigint")}
+    )
+
+
+def _describe_parts(lines: DataFrame) -> DataFrame:
+    """One row per physical file: the export that it is part of, and how many of its lines come before."""
+    parts = (
+        lines.groupBy("part", "block")
+        .agg(F.min_by("line_text", "sequence").alias("first_line"), F.count("*").alias("lines"))
+        .groupBy("part")
+        .agg(F.min_by("first_line", "block").alias("first_line"), F.sum("lines").alias("lines"))
+    )
     export = Window.partitionBy("path")
-    in_order = export.orderBy(in_path(3).cast("bigint"), "part")
-    described = parts.withColumn("path", F.coalesce(in_path(1), "part")).select(
+    in_order = export.orderBy("part_no", "part")
+    described = _with_export(parts).select(
         "part",
         "path",
-        in_path(2).cast("bigint").alias("file_id"),
+        "file_id",
         F.first("first_line").over(in_order).alias("header"),
         (F.sum("lines").over(export) - 1).alias("data_rows"),
         (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),

@@ -10,12 +10,15 @@ from meterworks import folders
 from meterworks.functions.csv_text import unless_missing
 from meterworks.functions.numbers import parse_whole_number
 from meterworks.functions.times import parse_time
-from meterworks.schema import KNOWN_TYPES, ROW_ID, column, column_types
+from meterworks.schema import KNOWN_TYPES, ROW_ID, TIMES, column, column_types
 from meterworks.sinks.files import CSV_DIALECT
 
 # Where a row stands in its folder, for files that have no row_id.
 FILE_ORDER = ("source_file", "source_row")
 
+# The types of records that have not been cleaned yet, whose times are still text.
+RAW_TYPES = {**KNOWN_TYPES, **dict.fromkeys(TIMES, "string")}
+
 
 def read_stage_csv(spark: SparkSession, path: str, types: Mapping[str, str] = KNOWN_TYPES) -> DataFrame:
     """Read a CSV file or folder, typing columns by name. Columns without a declared type stay text.

@@ -13,10 +13,11 @@ from meterworks.plans.increments import GrowingStar
 from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, RowGate, TripRules
 from meterworks.schema import CORE, FARE, FEATURES, ROW_ID
 from meterworks.scratch import new_folder
+from meterworks.session import STATE_ON_DISK, using_settings
 from meterworks.sinks.batches import BatchTable
 from meterworks.sources.exports import ExportFolder
 from meterworks.sources.tables import read_table
-from meterworks.streaming.runner import for_each_batch, replay_exports, replay_records
+from meterworks.streaming.runner import for_each_batch, replay_exports, replay_records, store_updates
 
 log = logging.getLogger(__name__)
 
@@ -53,33 +54,26 @@ def clean_records(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RU
 
 def grow_star(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RULES) -> DataStreamWriter:
     """Add each batch to the :class:`GrowingStar` in ``folder`` as a delivery."""
-    return for_each_batch(
-        records, folder, lambda batch, number: GrowingStar(batch.sparkSession, folder).add(number, valid_trips(batch, rules))
-    )
+    star = GrowingStar(records.sparkSession, folder)
+    return for_each_batch(records, folder, lambda batch, number: star.add(number, valid_trips(batch, rules)))
 
 
 def apply_corrections(corrections: DataFrame, folder: str) -> DataStreamWriter:
     """Merge each batch into the :class:`TripStore` in ``folder``, which nothing else may merge into."""
-    return for_each_batch(
-        corrections, folder, lambda batch, number: TripStore(batch.sparkSession, folder).merge(batch, number)
-    )
+    return for_each_batch(corrections, folder, TripStore(corrections.sparkSession, folder).merge)
 
 
 def pass_on_once(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RULES) -> DataStreamWriter:
     """Append each distinct valid trip to ``<folder>/trips`` in the batch in which it is first seen.
 
     This is an aggregation and not ``dropDuplicates``, which would send all copies from a stuck terminal
-    to one task. The state has a row per trip; on a cluster, keep it in Spark's RocksDB state store.
+    to one task. The state has a row per trip, so start the stream under the ``STATE_ON_DISK`` settings.
     """
     # In a stream the current time is the batch's, which is saved with its offsets and survives a replay.
     sightings = valid_trips(records, rules).withColumn("seen", F.current_timestamp())
     trips = sightings.groupBy(*CORE).agg((F.min("seen") == F.max("seen")).alias("is_new"))
-    return for_each_batch(
-        trips.where("is_new").drop("is_new"),
-        folder,
-        lambda batch, number: BatchTable(batch.sparkSession, f"{folder}/trips").add(number, batch),
-        mode="update",
-    )
+    first_seen = trips.where("is_new").drop("is_new")
+    return store_updates(first_seen, folder, BatchTable(records.sparkSession, f"{folder}/trips"))
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +112,6 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each trip of both deliveries on once, however often and however late it is sent again."""
     folder = new_folder(spark, "dedupe-stream")
     first, second = (read_table(spark, data_dir, name).select(ROW_ID, *CORE) for name in ("trips_raw", "trips_next"))
-    replay_records(first.union(second), ROW_ID, lambda stream: pass_on_once(stream, folder))
+    with using_settings(spark, STATE_ON_DISK):
+        replay_records(first.union(second), ROW_ID, lambda stream: pass_on_once(stream, folder))
     return BatchTable(spark, f"{folder}/trips").read().drop("batch")

@@ -4,8 +4,6 @@ Their state has one row per zone or district and stretch of time. It grows with
 the number of trips, and a busy zone's trips are summed up before the shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,21 +17,12 @@ from meterworks.scratch import new_folder
 from meterworks.sinks.batches import KeyedTable
 from meterworks.sinks.files import TableFolder
 from meterworks.sources.tables import read_table
-from meterworks.streaming.runner import Job, for_each_batch, replay_records
+from meterworks.streaming.runner import Job, for_each_batch, replay_records, store_updates
 
 DEMAND_KEYS = (ORIGIN, "window_start")
 SPEED_KEYS = ("district", "window_start")
 
 
-def _keep_current(totals: DataFrame, folder: str, keys: Sequence[str]) -> DataStreamWriter:
-    return for_each_batch(
-        totals,
-        folder,
-        lambda changed, number: KeyedTable(changed.sparkSession, folder, keys).upsert(number, changed),
-        mode="update",
-    )
-
-
 def track_hourly_demand(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RULES) -> DataStreamWriter:
     """Keep trips, fares and passengers per pickup zone and hour in the :class:`KeyedTable` in ``folder``."""
     hours = (
@@ -45,7 +34,7 @@ def track_hourly_demand(records: DataFrame, folder: str, rules: TripRules = DEFA
             F.sum(F.coalesce(PASSENGERS, F.lit(0))).alias("passengers"),
         )
     )
-    return _keep_current(hours, folder, DEMAND_KEYS)
+    return store_updates(hours, folder, KeyedTable(records.sparkSession, folder, DEMAND_KEYS))
 
 
 def track_district_speed(
@@ -63,7 +52,7 @@ def track_district_speed(
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-    return _keep_current(windows, folder, SPEED_KEYS)
+    return store_updates(windows, folder, KeyedTable(records.sparkSession, folder, SPEED_KEYS))
 
 
 def track_busy_periods(

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from meterworks import folders
-from meterworks.scratch import new_folder
+from meterworks.scratch import new_folder, scratch_scope
+from meterworks.sinks.batches import BatchTable, KeyedTable
 from meterworks.sinks.files import replace_exports, write_table
 from meterworks.sources.exports import LINE_OPTIONS, placed_lines
 
@@ -39,10 +40,29 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that saves its progress in ``folder`` and calls ``handle`` with batches numbered from 1.
 
-    After a stop the unfinished batch is handled again under the same number.
+    After a stop the unfinished batch is handled again under the same number. A batch's working files go
+    with it, so a stream can run indefinitely.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id + 1)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+    return writer.foreachBatch(handle_batch)
+
+
+def store_updates(totals: DataFrame, folder: str, table: BatchTable | KeyedTable) -> DataStreamWriter:
+    """A writer that adds to a table the rows of a streaming aggregation that each batch changes."""
+
+    def store(changed: DataFrame, number: int) -> None:
+        if table.has(number):
+            # A replayed batch that is already stored must still be computed, or its state is not saved.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.add(number, changed)
+
+    return for_each_batch(totals, folder, store, mode="update")
 
 
 def drain(writer: DataStreamWriter) -> None:
