@@ -2,9 +2,10 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_any(spark: SparkSession, path: str, file_uris: Iterable[str]) -> bool:
+    """Whether one of the files lies in or below a folder."""
+    system, location = _resolve(spark, path)
+    folder = urlsplit(system.makeQualified(location).toUri().toString())
+    files = map(urlsplit, file_uris)
+    return any(file[:2] == folder[:2] and f"{file.path}/".startswith(f"{folder.path}/") for file in files)
+
+
 def match(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     system, location = _resolve(spark, pattern)

@@ -54,8 +54,9 @@ class AdditiveModel:
             return cls(None, {})
         encoded = [f"{name}_encoded" for name in factors]
         encoder = OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False).fit(training.frame)
-        features = VectorAssembler(inputCols=encoded, outputCol="features").transform(encoder.transform(training.frame))
-        fitted = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / training.rows, standardization=False).fit(features)
+        assembler = VectorAssembler(inputCols=encoded, outputCol="features")
+        regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / training.rows, standardization=False)
+        fitted = regression.fit(assembler.transform(encoder.transform(training.frame)))
         weights = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {name: [next(weights) for _ in range(f.levels)] for name, f in factors.items()})
 

@@ -45,7 +45,7 @@ def predicted_minutes(model: AdditiveModel) -> Column:
 def score_durations(trips: DataFrame, model_path: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Train on the trips before a date, store the model, and predict the others with the stored model.
 
-    The median error is logged beside that of a baseline that drives everywhere at the median pace.
+    The median error is logged beside that of a baseline that goes everywhere at the median pace.
     """
     spark = trips.sparkSession
     is_held_out = F.col("is_held_out")
@@ -57,10 +57,11 @@ def score_durations(trips: DataFrame, model_path: str, holdout_from: date = HOLD
 
     held_out = inputs.where(is_held_out)
     baseline = F.col(DISTANCE) * training.agg(F.percentile_approx(F.col(MINUTES) / F.col(DISTANCE), 0.5)).scalar()
-    misses = held_out.select(F.abs(predicted - F.col(MINUTES)).alias("model"), F.abs(baseline - F.col(MINUTES)).alias("baseline"))
+    actual = F.col(MINUTES)
+    misses = held_out.select(F.abs(predicted - actual).alias("model"), F.abs(baseline - actual).alias("baseline"))
     errors = misses.agg(*(F.percentile_approx(name, 0.5) for name in misses.columns)).first()
     log.info("median absolute error on held-out trips: %s minutes, against %s for the baseline", *errors)
-    return held_out.select(ROW_ID, F.col(MINUTES).alias("actual_minutes"), predicted.alias("predicted_minutes"))
+    return held_out.select(ROW_ID, actual.alias("actual_minutes"), predicted.alias("predicted_minutes"))
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,10 @@ def forecast_week(trips: DataFrame, first_day: date = date(FEED_YEAR, 1, 1), wee
     # From here on there are at most 168 values per zone, which bounds the map and every window.
     grid = (
         counts.groupBy(ORIGIN)
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("slots"), F.sum("counts.seen").alias("size"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("slots"),
+            F.sum("counts.seen").alias("size"),
+        )
         .where(F.col("size") > 0)
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
         .withColumn("counts", F.try_element_at("slots", F.col("slot")))

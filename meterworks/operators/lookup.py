@@ -4,21 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from meterworks.schema import ROW_ID
 from meterworks.scratch import Sized
 
-# Lookup tables have a few narrow columns, so the default comes to some tens of megabytes.
-SMALL_TABLE_SETTING = "spark.meterworks.smallTableRows"
-_DEFAULT_SMALL_TABLE_ROWS = 500_000
+SMALL_TABLE_SETTING = "spark.meterworks.smallTableBytes"
+_DEFAULT_SMALL_TABLE_BYTES = 64 << 20
+
+# Lookup tables hold no free text: their strings and arrays are paths, labels and column positions.
+_FIXED_FIELD_BYTES = 8
+_VARIABLE_FIELD_BYTES = 160
 
 _MAX_SALTS = 1024
 
 
 def is_small(table: Sized) -> bool:
-    """Whether a table may be broadcast, or handled by one task."""
-    limit = table.frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_ROWS))
-    return table.rows <= int(limit)
+    """Whether a table may be broadcast or handled by one task, going by its rows and their width."""
+    widths = (
+        _VARIABLE_FIELD_BYTES if isinstance(field.dataType, (StringType, ArrayType, StructType)) else _FIXED_FIELD_BYTES
+        for field in table.frame.schema
+    )
+    limit = table.frame.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES))
+    return table.rows * (_FIXED_FIELD_BYTES + sum(widths)) <= int(limit)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -35,6 +35,12 @@ def _is_void() -> Column:
     return (F.col("change_kind") == "void").alias("is_void")
 
 
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """Per ``row_id``, the correction that holds, as the struct ``new``. Each task keeps only its own best."""
+    latest = F.max_by(F.struct(*CORE, *_RANK, _is_void()), F.struct(*_RANK))
+    return corrections.groupBy(ROW_ID).agg(latest.alias("new"))
+
+
 class TripStore:
     """Raw trip records by ``row_id``, each with the correction that is in force for it.
 
@@ -57,8 +63,7 @@ class TripStore:
     def merge(self, corrections: DataFrame, version: int | None = None) -> MergeCounts:
         """Apply the corrections that outrank those in force, as the given version or else the next."""
         version = self._table.version() + 1 if version is None else version
-        latest = F.max_by(F.struct(*CORE, *_RANK, _is_void()), F.struct(*_RANK))
-        winners = stash(corrections.groupBy(ROW_ID).agg(latest.alias("new")))
+        winners = stash(latest_corrections(corrections))
         stored = self._table.read()
         affected = join_lookup(stored, Sized(winners.frame.select(ROW_ID), winners.rows), [ROW_ID], "left_semi")
 

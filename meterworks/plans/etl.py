@@ -12,7 +12,7 @@ from meterworks.operators.star import FACT_TABLE, build_star
 from meterworks.operators.trips import valid_trips
 from meterworks.plans.ingest import LANDED, land_exports, restore_exports
 from meterworks.plans.load import Target, publish_star, read_star
-from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, RowGate, TripRules
+from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, TRIAL_ROWS, RowGate, TripRules
 from meterworks.schema import PICKUP
 from meterworks.scratch import new_folder
 from meterworks.sinks.files import TableFolder, replace_table
@@ -104,3 +104,10 @@ def trip_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     target = TableFolder(spark, new_folder(spark, "star"))
     run_etl(spark, restore_exports(spark, data_dir), target)
     return read_star(target).resolve()
+
+
+def trial_etl_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a feed out: run only the first 1,000 rows of each export through to a published star."""
+    target = TableFolder(spark, new_folder(spark, "trial-star"))
+    run_etl(spark, restore_exports(spark, data_dir), target, gate=RowGate(max_rows=TRIAL_ROWS), row_cap=TRIAL_ROWS)
+    return read_star(target).resolve()

@@ -29,8 +29,8 @@ def column_profile(table: DataFrame) -> DataFrame:
     """
 
     def cell(place: int, name: str, kind: str) -> Column:
-        own = _SLOTS_BY_TYPE.get(kind, "text")
-        slots = ((column(name) if slot == own else F.lit(None)).cast(to).alias(slot) for slot, to in _SLOT_TYPES.items())
+        filled = {_SLOTS_BY_TYPE.get(kind, "text"): column(name)}
+        slots = (filled.get(slot, F.lit(None)).cast(slot_type).alias(slot) for slot, slot_type in _SLOT_TYPES.items())
         return F.struct(F.lit(place).alias("place"), *slots)
 
     cells = table.select(F.inline(F.array(*(cell(place, *typed) for place, typed in enumerate(table.dtypes)))))

@@ -84,12 +84,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], rate: float = 0.01
     size = F.sum("count").over(stratum)
     drawn = ceil_share(size, *Fraction(str(rate)).as_integer_ratio())
     in_earlier_lots = F.sum("count").over(stratum.orderBy("lot")) - F.col("count")
-    quotas = stash(
-        ticketed.groupBy(lot)
-        .count()
-        .select(*lot, (drawn - in_earlier_lots).alias("quota"), size.alias("stratum_trips"), (size / drawn).alias("weight"))
-        .where(F.col("quota") > 0)
-    )
+    plan = {"quota": drawn - in_earlier_lots, "stratum_trips": size, "weight": size / drawn}
+    quotas = stash(ticketed.groupBy(lot).count().withColumns(plan).where(F.col("quota") > 0).drop("count"))
     return (
         join_lookup(ticketed, quotas, lot)
         .withColumn("turn", F.row_number().over(Window.partitionBy(lot).orderBy("ticket", ROW_ID)))

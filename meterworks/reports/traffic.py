@@ -44,9 +44,10 @@ def top_routes(trips: DataFrame, zones: DataFrame, count: int = 3) -> DataFrame:
         }
     )
     named = ranked.where(F.col("route_rank") <= count)
-    for zone, name in ((ORIGIN, "pickup_zone"), (DESTINATION, "dropoff_zone")):
+    names = {ORIGIN: "pickup_zone", DESTINATION: "dropoff_zone"}
+    for zone, name in names.items():
         named = with_zone_details(named, zones, zone, {name: "zone_name"})
-    return named.select(ORIGIN, "route_rank", DESTINATION, "pickup_zone", "dropoff_zone", "trips", "share", "fare_total")
+    return named.select(ORIGIN, "route_rank", DESTINATION, *names.values(), "trips", "share", "fare_total")
 
 
 def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:

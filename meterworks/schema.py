@@ -1,6 +1,7 @@
 """Names and types of the trip columns."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ CARD = 1
 CASH = 2
 
 
+@lru_cache(maxsize=1024)
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -22,6 +22,9 @@ CSV_DIALECT = {
 # A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth of rows.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# How the entries begin that a finished or a stopped write leaves in its folder.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+
 
 def write_table(
     frame: DataFrame,
@@ -50,12 +53,16 @@ def replace_table(
 ) -> int:
     """Write a table in place of an earlier one.
 
-    A folder that holds anything but table files is refused, so a mistyped path costs nobody their data.
+    A folder that holds anything but Spark's output, or that the new table is read from, is refused. A
+    mistyped path thus costs nobody their files or their input.
     """
-    table_entries = ("part-", "_", ".", *(f"{name}=" for name in partition_by[:1]))
-    for name in folders.list_names(frame.sparkSession, path):
-        if not name.startswith(table_entries):
-            raise OccupiedTargetError(f"{path} holds {name}, which is not part of an earlier output")
+    spark = frame.sparkSession
+    entries = folders.list_names(spark, path)
+    expected = (*_OUTPUT_PREFIXES, *(f"{name}=" for name in partition_by[:1]))
+    if foreign := [name for name in entries if not name.startswith(expected)]:
+        raise OccupiedTargetError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
+    if entries and folders.holds_any(spark, path, frame.inputFiles()):
+        raise OccupiedTargetError(f"{path} holds the input of the table that is to replace it")
     return write_table(
         frame,
         path,

@@ -10,10 +10,11 @@ import time
 from collections.abc import Callable, Generator, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched, islice
+from itertools import chain
 from urllib.error import HTTPError
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,8 +24,6 @@ from meterworks.operators.lookup import shuffle_width
 FETCHED = "fetched"
 
 _EVENT_COLUMNS = "file_id bigint, attempt int, line_no bigint, line_text string, outcome string"
-_EVENT_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string())
-_EVENTS_PER_BATCH = 10_000
 _CHUNK_BYTES = 1 << 20
 
 # Tasks get this module's code along with the job, so executors need no installed copy of the library.
@@ -85,29 +84,30 @@ def download(
     attempts are among them. One closing row per file names the last attempt, the number of its lines
     (as ``line_no``) and the outcome: ``fetched``, ``http_error``, ``unreadable`` or ``gave_up``.
     """
-    names = [declaration.split()[0] for declaration in _EVENT_COLUMNS.split(", ")]
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = (file for batch in batches for file in batch.to_pylist())
-        events = (event for file in wanted for event in _fetch(file["file_id"], file["url"], policy, transport))
-        for rows in batched(events, _EVENTS_PER_BATCH):
-            yield pa.record_batch([pa.array(*typed) for typed in zip(zip(*rows), _EVENT_TYPES)], names)
+        for batch in batches:
+            for file in batch.to_pylist():
+                yield from _fetch(file["file_id"], file["url"], policy, transport)
 
     # The list of URLs is tiny next to the work it stands for, so its spread is not left to its size.
     spread = files.select("file_id", "url").repartition(shuffle_width(files.sparkSession), "file_id")
     return spread.mapInArrow(fetch_all, _EVENT_COLUMNS)
 
 
-def _fetch(file_id: int, url: str, policy: FetchPolicy, transport: Transport) -> Iterator[tuple]:
-    line_cap = None if policy.row_cap is None else policy.row_cap + 1
+def _fetch(file_id: int, url: str, policy: FetchPolicy, transport: Transport) -> Iterator[pa.RecordBatch]:
+    wanted = sys.maxsize if policy.row_cap is None else policy.row_cap + 1
     attempt, received, outcome = 0, 0, None
     while outcome is None:
         attempt, received = attempt + 1, 0
         try:
             with closing(transport(url, policy)) as chunks:
-                for line in islice(_non_empty_lines(chunks), line_cap):
-                    yield file_id, attempt, received, line, None
-                    received += 1
+                for lines in _whole_lines(chunks):
+                    texts = [line.decode() for line in lines[: wanted - received]]
+                    yield _events(file_id, attempt, received, texts)
+                    received += len(texts)
+                    if received == wanted:
+                        break
             outcome = FETCHED
         except HTTPError:
             outcome = "http_error"
@@ -118,15 +118,27 @@ def _fetch(file_id: int, url: str, policy: FetchPolicy, transport: Transport) ->
                 outcome = "gave_up"
             else:
                 time.sleep(policy.retry_wait_seconds)
-    yield file_id, attempt, received, None, outcome
+    yield _events(file_id, attempt, received, [None], outcome)
 
 
-def _non_empty_lines(chunks: Iterable[bytes]) -> Iterator[str]:
+def _whole_lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The non-empty lines that each chunk completes, without their line ends."""
     unfinished = b""
-    for chunk in chunks:
-        *lines, unfinished = (unfinished + chunk).split(b"\n")
-        for line in lines:
-            if line := line.removesuffix(b"\r"):
-                yield line.decode()
-    if unfinished := unfinished.removesuffix(b"\r"):
-        yield unfinished.decode()
+    for chunk in chain(chunks, [b"\n"]):
+        *lines, unfinished = (unfinished + chunk).replace(b"\r\n", b"\n").split(b"\n")
+        if lines := list(filter(None, lines)):
+            yield lines
+
+
+def _events(
+    file_id: int, attempt: int, first_line_no: int, texts: list[str | None], outcome: str | None = None
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "file_id": pa.repeat(pa.scalar(file_id, pa.int64()), len(texts)),
+            "attempt": pa.repeat(pa.scalar(attempt, pa.int32()), len(texts)),
+            "line_no": np.arange(first_line_no, first_line_no + len(texts), dtype=np.int64),
+            "line_text": pa.array(texts, pa.string()),
+            "outcome": pa.repeat(pa.scalar(outcome, pa.string()), len(texts)),
+        }
+    )

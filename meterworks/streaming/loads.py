@@ -34,7 +34,8 @@ def load_exports(
         stored = trips.read([number]).groupBy("file_id").agg(
             F.count("*").alias("loaded_trips"), F.sum(FARE).alias("fare_total")
         )
-        files = exports.files.select("file_id", "path", F.coalesce(reason, F.lit("loaded")).alias("status"), "data_rows")
+        status = F.coalesce(reason, F.lit("loaded")).alias("status")
+        files = exports.files.select("file_id", "path", status, "data_rows")
         load_log.add(number, files.join(stored, "file_id", "left").fillna(0))
 
     return for_each_batch(lines, folder, load)

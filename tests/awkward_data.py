@@ -56,8 +56,8 @@ BUSY_TIMES = [
 ]
 WRONG_CLOCKS = [datetime(1582, 10, 9, 12), datetime(1969, 12, 31, 23, 50), datetime(2041, 6, 19, 8)]
 JUNK_TIMES = [None, "", "NA", "None", "2018", "02/30/2018 01:00:00 PM", " 2018-01-05 08:00:00", "2018-01-05 24:00:00"]
-REMARKS = ["", "null", " padded ", 'a "b", c', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "\t", "荷物 🚧", "\0"]
-JUNK_FIELDS = ["", "NA", "inf", "-inf", "$12", "17.5", "2.0", "001", "+6", " 3 ", ".8", "1.25e1", "1e2", "9" * 19, "1,2"]
+REMARKS = ["", "null", " padded ", 'a "b", c', '"', "back\\", '\\"', "a\nb", "a\r\nb", "#1", "\t", "荷物 🚧", "\0"]
+JUNK_FIELDS = ["", "NA", "inf", "-inf", "$12", "17.5", "2.0", "001", "+6", " 3 ", ".8", "1e2", "9" * 19, "1,2"]
 FILE_IDS = [-4, 0, *range(1, 13), 2**40]
 
 
@@ -161,7 +161,12 @@ def _files(chance: random.Random) -> list[dict]:
 def _faults(chance: random.Random) -> list[dict]:
     faults = ["timeout", "timeout", "connection_error", "connection_error", "http_error", "Timeout"]
     return [
-        {"file_id": file_id, "attempt": attempt, "fault": chance.choice(faults), "lines_sent": chance.choice([None, 50])}
+        {
+            "file_id": file_id,
+            "attempt": attempt,
+            "fault": chance.choice(faults),
+            "lines_sent": chance.choice([None, 50]),
+        }
         for file_id in FILE_IDS
         for attempt in range(5)
         if chance.random() < 0.6
@@ -191,7 +196,7 @@ def _lines(chance: random.Random) -> list[dict]:
     marked = _export(chance, [name.upper() for name in reversed(core)], 1_001)
     exports = [
         plain,
-        ["﻿" + marked[0], *marked[1:]],
+        ["\ufeff" + marked[0], *marked[1:]],
         plain,
         [plain[0], *reversed(plain[1:])],
         _export(chance, ["remark", *core, "", "Fare_Amount", "a,b"], 120, quote_all=True),

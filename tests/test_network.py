@@ -84,7 +84,8 @@ def test_fastest_paths_equal_a_search_from_every_zone(spark, data_dir):
             for onward, minutes in links.get(zone, {}).items():
                 if onward not in best:
                     frontier[onward] = min(frontier.get(onward, float("inf")), best[zone] + minutes)
-        expected += [(start, end, pytest.approx(best[end]), links[start].get(end)) for end in sorted(best) if end != start]
+        del best[start]
+        expected += [(start, end, pytest.approx(best[end]), links[start].get(end)) for end in sorted(best)]
     assert rows_of(zone_fastest_paths(spark, data_dir)) == expected
 
 

@@ -47,6 +47,7 @@ def test_facts_get_their_keys_without_a_shuffle(spark, small_data, explain):
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, small_data, tmp_path, explain):
     cleaned = clean(read_table(spark, small_data, "trips_raw"))
     replace_csv(cleaned, str(tmp_path))
-    for trips in (read_valid_trips(spark, small_data), transform(cleaned), transform(read_stage_csv(spark, str(tmp_path)))):
+    from_csv = read_stage_csv(spark, str(tmp_path))
+    for trips in (read_valid_trips(spark, small_data), transform(cleaned), transform(from_csv)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(trips, "codegen"))
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterworks.errors import MissingInputError, OccupiedTargetError
 from meterworks.operators.star import build_star
@@ -29,6 +30,14 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "the only copy"
 
 
+def test_a_table_is_never_replaced_by_one_that_is_read_from_it(spark, tmp_path):
+    path = f"{tmp_path}/the trips"
+    replace_table(spark.range(3), path)
+    with pytest.raises(OccupiedTargetError, match="holds the input"):
+        replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_working_files_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def files(stashed):
         return [Path(uri.removeprefix("file://")) for uri in stashed.frame.inputFiles()]
@@ -67,13 +76,28 @@ def test_the_newest_row_of_each_key_holds_before_and_after_a_snapshot(spark, tmp
 def test_the_database_gets_the_star_exactly_and_keeps_nothing_older(spark):
     database = Database(spark, "jdbc:derby:memory:star;create=true", batch_rows=2)
     database.replace("fact_trips", table(spark, older=[1, 2, 3, 4]))
-    star = build_star(trips(spark, record(trip_distance=0.7), record(payment_type=None, passenger_count=None), record()))
+    with_nulls = record(payment_type=None, passenger_count=None)
+    star = build_star(trips(spark, record(trip_distance=0.7), with_nulls, record()))
     assert publish_star(star, database) == {"dim_time": 1, "dim_payment": 2, "fact_trips": 3}
     for name, stored in read_star(database).tables().items():
         assert stored.dtypes == star.tables()[name].dtypes
         assert rows_of(stored) == rows_of(star.tables()[name])
 
 
+def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, monkeypatch):
+    insert = DataFrameWriter.jdbc
+
+    def insert_twice(writer, url, name, mode, properties):
+        monkeypatch.undo()
+        insert(writer, url, name, mode, properties)
+        insert(writer, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
+    database = Database(spark, "jdbc:derby:memory:repeats;create=true")
+    assert database.replace("numbers", spark.range(2)) == 2
+    assert rows_of(database.read("numbers")) == [(0,), (1,)]
+
+
 def test_credentials_stay_out_of_urls_and_logs(spark):
     # The user and password are made up for this test.
     assert "p@ss" not in repr(Database(spark, "jdbc:mysql://warehouse.example/trips", "loader", "p@ss"))

@@ -8,7 +8,7 @@ from meterworks.operators.trips import clean, valid_trips
 from meterworks.plans.load import load_stage, read_star
 from meterworks.plans.stages import StageCounts, clean_stage, transform_stage
 from meterworks.rules import TripRules
-from meterworks.schema import FARE, PASSENGERS, PAYMENT, PICKUP
+from meterworks.schema import FARE, MEASURES, PASSENGERS, PAYMENT, PICKUP
 from meterworks.sinks.files import TableFolder
 from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
 from meterworks.sources.tables import read_table
@@ -44,7 +44,7 @@ not-a-date,01/05/2018 09:10:00 AM,1,2,10,20,3,9,unreadable pickup
 01/05/2018 08:00:00 AM,01/05/2018 08:15:00 AM,1,3,100,200,2,12,repeats the first
 01/07/2018 12:00:00 AM,01/08/2018 12:00:00 AM,9,6,10,20,4,9,lasts a day
 """
-LOAD_HEADER = "tpep_pickup_datetime,payment_type,fare_amount,trip_distance,trip_duration_minutes,speed_mph,fare_per_mile"
+LOAD_HEADER = ",".join([PICKUP, PAYMENT, *MEASURES])
 
 
 def test_a_plain_csv_file_goes_through_all_stages_and_keys_follow_its_order(spark, tmp_path):

@@ -180,7 +180,8 @@ def test_unused_members_show_in_the_contents(published):
 @pytest.mark.parametrize("zone_members", [[10], [10, 20, 20]])
 def test_the_wide_star_check_wants_exactly_one_member_per_key(spark, tmp_path, zone_members):
     target = TableFolder(spark, str(tmp_path))
-    publish_wide_star(trips(spark, record()), table(spark, location_id=[10], zone_name=["Quay"], district=["A"]), target)
+    zones = table(spark, location_id=[10], zone_name=["Quay"], district=["Harbour"])
+    publish_wide_star(trips(spark, record()), zones, target)
     target.replace("dim_zone", table(spark, location_id=zone_members))
     with pytest.raises(IntegrityError, match="20"):
         check_wide_star(target)
