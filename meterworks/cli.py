@@ -55,6 +55,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         gate=RowGate(arguments.min_rows, arguments.max_rows),
         row_cap=arguments.row_cap,
         refusals=arguments.refusals,
+        strict=arguments.strict,
     )
     if not report.refused_files.isEmpty():
         report.refused_files.show(truncate=False)
@@ -111,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--url", action="append", help="an export to download; may be repeated")
     run.add_argument("--target", required=True, help=_TARGET_HELP)
     run.add_argument("--refusals", help="a folder for the table of refused files")
+    run.add_argument("--strict", action="store_true", help="publish nothing if any file is refused")
     run.add_argument("--row-cap", type=int, metavar="N", help="keep only the first N rows of each export")
     run.add_argument("--min-rows", type=int, default=DEFAULT_GATE.min_rows, metavar="N", help="default %(default)s")
     run.add_argument("--max-rows", type=int, metavar="N", help="refuse exports with more rows")

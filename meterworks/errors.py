@@ -13,6 +13,10 @@ class RowCountError(MeterworksError):
     """An input has too few or too many rows to be trusted."""
 
 
+class RefusedFilesError(MeterworksError):
+    """A run that must load every file had to refuse some."""
+
+
 class UnreadableInputError(MeterworksError):
     """An input holds something that a strict step cannot read."""
 

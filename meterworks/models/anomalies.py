@@ -19,10 +19,11 @@ from meterworks.sources.tables import read_valid_trips
 
 _MIN_OTHER_TRIPS = 5
 
-# The median absolute miss of a normal distribution, in standard deviations.
-_MEDIAN_MISS = 0.6745
+# Nine in ten normally distributed misses lie within 1.645 standard deviations.
+_USUAL_SHARE = 0.9
+_USUAL_DEVIATIONS = 1.645
 
-# Meters round, so a miss of a few percent is never remarkable, however uniform the trips are.
+# Meters count in steps, so a miss of a few percent is never remarkable, however uniform the trips are.
 _MIN_DEVIATION = 0.05
 
 
@@ -46,14 +47,21 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0, rules: TripRules =
         "fare": F.log(FARE) - AdditiveModel.fit(inputs, F.log(FARE), _fare_factors()).predict(_fare_factors()),
     }
     compared = join_lookup(inputs, Sized(routes, rules.route_count), ROUTE)
-    missed = stash(compared.select(ROW_ID, *(miss.alias(name) for name, miss in misses.items()))).frame
+    tariff = _fare_factors()["tariff"]
+    missed = stash(
+        compared.select(ROW_ID, tariff.level.alias("tariff"), *(miss.alias(name) for name, miss in misses.items()))
+    ).frame
 
-    typical = missed.agg(*(F.percentile_approx(F.abs(name), 0.5, 1_000) for name in misses)).first()
+    # Agreed fares vary far more than metered ones, so each tariff has its own idea of a usual miss.
+    usual = missed.groupBy("tariff").agg(
+        *(F.percentile_approx(F.abs(name), _USUAL_SHARE, 1_000).alias(f"usual_{name}") for name in misses)
+    )
     scaled = {
-        name: F.col(name) / max((median or 0.0) / _MEDIAN_MISS, _MIN_DEVIATION) for name, median in zip(misses, typical)
+        name: F.col(name) / F.greatest(F.col(f"usual_{name}") / _USUAL_DEVIATIONS, F.lit(_MIN_DEVIATION))
+        for name in misses
     }
     score = F.greatest(*map(F.abs, scaled.values()))
-    return missed.select(
+    return join_lookup(missed, Sized(usual, tariff.levels), ["tariff"]).select(
         ROW_ID,
         *(miss.alias(f"{name}_miss") for name, miss in scaled.items()),
         score.alias("score"),

@@ -1,19 +1,31 @@
-"""Sorting trips into kinds by distance, duration and fare."""
+"""Sorting trips into kinds by distance, duration and fare.
+
+Spark condenses the trips into a fine grid of weighted cell means, whose size has a fixed bound. K-means
+then iterates over that grid instead of the trips, so the trips are read three times in all.
+"""
 
 from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks import folders
+from meterworks.models.additive import banded, crossed
 from meterworks.schema import DISTANCE, FARE, MINUTES, ROW_ID
 from meterworks.scratch import new_folder, stash
 from meterworks.sources.tables import read_valid_trips
 
 _INPUTS = (DISTANCE, MINUTES, FARE)
-_CELLS_PER_DEVIATION = 8
+
+# Cells are a tenth of a standard deviation wide near the mean and widen outwards. With 81 along each
+# axis there are 531,441 at most, of which trips fill a few thousand.
+_CELLS_PER_DEVIATION = 10
+_OUTERMOST_CELL = 40
+
+_STARTS = 8
+_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -26,22 +38,24 @@ class TripProfiles:
 
     @classmethod
     def fit(cls, trips: DataFrame, kinds: int = 6, seed: int = 0) -> "TripProfiles":
-        """Run k-means on a fine grid of weighted cell means, so that its iterations never touch the trips."""
         logs = [F.log(name) for name in _INPUTS]
         moments = [value or 0.0 for value in trips.agg(*map(F.avg, logs), *map(F.stddev_pop, logs)).first()]
         scaling = cls(moments[: len(logs)], moments[len(logs) :], [[0.0] * len(logs)])
 
         points = trips.select([value.alias(name) for value, name in zip(scaling.point(), _INPUTS)])
-        cells = stash(
-            points.groupBy([F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in _INPUTS])
+        axes = [banded(F.asinh(name) * _CELLS_PER_DEVIATION, -_OUTERMOST_CELL, _OUTERMOST_CELL) for name in _INPUTS]
+        cells = (
+            points.groupBy(reduce(crossed, axes).level.alias("cell"))
             .agg(*(F.avg(name).alias(name) for name in _INPUTS), F.count("*").alias("trips"))
-            .select(*_INPUTS, "trips")
+            .toArrow()
+            .sort_by("cell")
         )
-        if cells.rows < 2:
+        if not cells.num_rows:
             return scaling
-        vectors = VectorAssembler(inputCols=list(_INPUTS), outputCol="features").transform(cells.frame)
-        fitted = KMeans(k=kinds, weightCol="trips", seed=seed, tol=2e-3, maxIter=100).fit(vectors)
-        return cls(scaling.means, scaling.deviations, sorted(centre.tolist() for centre in fitted.clusterCenters()))
+        places, weights = np.column_stack([cells[name] for name in _INPUTS]), cells["trips"].to_numpy()
+        chance = np.random.default_rng(seed)
+        _, centres = min(_weighted_k_means(places, weights, kinds, chance) for _ in range(_STARTS))
+        return cls(scaling.means, scaling.deviations, centres)
 
     def point(self) -> list[Column]:
         return [
@@ -66,6 +80,32 @@ class TripProfiles:
         return cls(**folders.read_record(spark, path))
 
 
+def _weighted_k_means(
+    places: np.ndarray, weights: np.ndarray, kinds: int, chance: np.random.Generator
+) -> tuple[float, list[list[float]]]:
+    """The cost and the sorted centres of one run of k-means++ and Lloyd's algorithm.
+
+    Spark's own KMeans picks its first centres without regard to the weights, and so spends most of them
+    on the many cells that hold a single odd trip.
+    """
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((places[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, odds = places[:0], weights
+    while len(centres) < kinds and odds.any():
+        centres = np.vstack([centres, chance.choice(places, p=odds / odds.sum())])
+        odds = weights * squared_distances(centres).min(axis=1)
+
+    for _ in range(_MAX_STEPS):
+        nearest = squared_distances(centres).argmin(axis=1)
+        shares = (nearest == np.unique(nearest)[:, None]) * weights
+        before, centres = centres, shares @ places / shares.sum(axis=1, keepdims=True)
+        if np.array_equal(before, centres):
+            break
+    return weights @ squared_distances(centres).min(axis=1), sorted(centres.tolist())
+
+
 def cluster_trip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the valid trips into six kinds, and store the model so that new trips can be assigned."""
     trips = stash(read_valid_trips(spark, data_dir).select(ROW_ID, *_INPUTS)).frame

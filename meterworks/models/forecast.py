@@ -2,7 +2,8 @@
 
 A zone's own mean for one hour of the week rests on a handful of weeks and is noisy, the more so the
 quieter the zone. The forecast blends it with the citywide rhythm scaled to the zone's size, and trusts
-the zone in proportion to the pickups expected there (a gamma-Poisson posterior mean).
+the zone in proportion to the pickups expected there (a gamma-Poisson posterior mean). That gives the
+shape of the zone's week; its total is the zone's own weekly mean.
 """
 
 import logging
@@ -49,13 +50,15 @@ def forecast_week(trips: DataFrame, first_day: date = date(FEED_YEAR, 1, 1), wee
     )
     seen = F.col("seen")
     expected = F.col("size") * (F.sum(seen).over(Window.partitionBy("slot")) / F.sum(seen).over(Window.partitionBy()))
+    blended = grid.withColumn("weight", expected * (seen + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS))
+    share_of_week = F.col("weight") / F.sum("weight").over(Window.partitionBy(ORIGIN))
     start = midnight(F.lit(first_day + timedelta(weeks=weeks)))
     week = stash(
-        grid.select(
+        blended.select(
             ORIGIN,
             (start + F.make_dt_interval(hours=F.col("slot"))).alias("hour_start"),
             "actual_trips",
-            (expected / weeks * (seen + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)).alias("forecast_trips"),
+            (F.col("size") / weeks * share_of_week).alias("forecast_trips"),
             (seen / weeks).alias("baseline"),
         )
     ).frame

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.errors import MissingInputError
+from meterworks.errors import MissingInputError, RefusedFilesError
 from meterworks.operators.star import FACT_TABLE, build_star
 from meterworks.operators.trips import valid_trips
 from meterworks.plans.ingest import LANDED, land_exports, restore_exports
@@ -42,6 +42,7 @@ def run_etl(
     gate: RowGate = DEFAULT_GATE,
     row_cap: int | None = None,
     refusals: str | None = None,
+    strict: bool = False,
     policy: FetchPolicy = DEFAULT_POLICY,
     transport: Transport = http_transport,
 ) -> RunReport:
@@ -49,7 +50,8 @@ def run_etl(
 
     ``row_cap`` keeps only the first rows of each export. A file is accepted if it has all core columns
     and passes the gate; the others are listed in a table at ``refusals``, or else among the working files.
-    The target, a folder or a database, is left alone unless some file is accepted.
+    The target, a folder or a database, is left alone unless some file is accepted, or with ``strict``
+    unless all are.
     """
     folder, undelivered = source, None
     if not isinstance(source, str):
@@ -65,8 +67,9 @@ def run_etl(
     refused = spark.read.schema(refused.schema).parquet(refused_path)
     log.info("%d files were refused; %s has the reasons", refused_count, refused_path)
     if exports.files.where(reason.isNull()).isEmpty():
-        reasons = dict(refused.groupBy("reason").count().collect())
-        raise MissingInputError(f"no file was accepted; refused: {reasons}")
+        raise MissingInputError(f"no file was accepted; refused: {_tally(refused)}")
+    if strict and refused_count:
+        raise RefusedFilesError(f"not every file was accepted; refused: {_tally(refused)}")
 
     records = exports.records(of_files=reason.isNull())
     if row_cap is not None:
@@ -90,6 +93,10 @@ def refusal_reason(gate: RowGate = DEFAULT_GATE, row_cap: int | None = None) ->
     )
 
 
+def _tally(refused: DataFrame) -> dict[str, int]:
+    return dict(refused.groupBy("reason").count().collect())
+
+
 def _land(
     spark: SparkSession, urls: Sequence[str], folder: str, policy: FetchPolicy, gate: RowGate, transport: Transport
 ) -> DataFrame:

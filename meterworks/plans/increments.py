@@ -26,6 +26,9 @@ from meterworks.sources.tables import read_table, read_valid_trips
 
 log = logging.getLogger(__name__)
 
+_RUN_BITS = 16
+_SALTS_PER_DATE = 16
+
 
 @dataclass(frozen=True)
 class GrowingStar:
@@ -76,9 +79,11 @@ def add_to_dated_store(trips: DataFrame, path: str, delivery: int) -> DataFrame:
     rewriting it, and adding a delivery again replaces nothing but its own files.
     """
     dated = trips.withColumns({"pickup_date": F.col(PICKUP).cast("date"), "delivery": F.lit(delivery)})
-    # Rebalancing gives a small date one file, and spreads a large one over many tasks.
+    # Source order follows time, so salting by long runs of it leaves a small date one file while a
+    # large one is spread. Rebalancing splits whatever is still too large for a task.
+    salted = dated.withColumn("salt", F.pmod(F.hash(F.shiftright(ROW_ID, _RUN_BITS)), F.lit(_SALTS_PER_DATE)))
     added = write_table(
-        dated.hint("rebalance", "pickup_date"),
+        salted.hint("rebalance", "pickup_date", "salt").drop("salt"),
         path,
         mode="overwrite",
         partition_by=["pickup_date", "delivery"],

@@ -16,7 +16,7 @@ from meterworks.sources.tables import read_valid_trips
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A sketch of 2**16 registers takes 32 KiB and has a standard error of 0.4%.
+# A sketch of 2**16 registers takes 64 KiB at most and has a standard error of 0.4%.
 _SKETCH_BITS = 16
 _LOTS_PER_TASK = 32
 

@@ -46,8 +46,11 @@ def clean_records(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RU
 
     def load(batch: DataFrame, number: int) -> None:
         trips, quarantine = (BatchTable(batch.sparkSession, f"{folder}/{name}") for name in ("trips", "quarantine"))
-        kept = trips.add(number, valid_trips(batch, rules).select(ROW_ID, *CORE, *FEATURES))
-        removed = quarantine.add(number, with_reasons(batch, rules).where(F.col("reasons") != ""))
+        valid = valid_trips(batch, rules).select(ROW_ID, *CORE, *FEATURES)
+        rejected = with_reasons(batch, rules).where(F.col("reasons") != "")
+        # A replayed batch adds nothing, and reports what it stored the first time.
+        kept = trips.add(number, valid) or trips.read([number]).count()
+        removed = quarantine.add(number, rejected) or quarantine.read([number]).count()
         log.info("batch %d: read %d rows and removed %d", number, kept + removed, removed)
 
     return for_each_batch(records, folder, load)

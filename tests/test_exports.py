@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from meterworks.errors import MissingInputError, RowCountError, UnreadableInputError
+from meterworks.errors import MissingInputError, RefusedFilesError, RowCountError, UnreadableInputError
 from meterworks.plans.etl import run_etl
 from meterworks.plans.ingest import extract_first_rows
 from meterworks.quality.feeds import enforce_readable_times, enforce_row_counts, row_count_verdicts, time_verdicts
@@ -75,6 +75,14 @@ def test_the_run_publishes_nothing_without_an_accepted_file(spark, tmp_path):
     assert not (tmp_path / "star").exists()
 
 
+def test_a_strict_run_publishes_nothing_if_one_file_is_refused(spark, tmp_path):
+    (tmp_path / "good.csv").write_text(export_text(record()))
+    (tmp_path / "long.csv").write_text(export_text(record(), record()))
+    with pytest.raises(RefusedFilesError, match="'too_many_rows': 1"):
+        run_etl(spark, str(tmp_path), f"{tmp_path}/star", gate=RowGate(1, 1), strict=True)
+    assert not (tmp_path / "star").exists()
+
+
 def test_trial_extracts_replace_earlier_ones_and_refusals_are_listed(spark, tmp_path):
     extract_first_rows(lines_of(spark, "hab", "hab", "hab"), str(tmp_path), cap=3, min_rows=2)
     extract_first_rows(lines_of(spark, ["", "h", "a", "", "b", "h", "d"], "ha", [""]), str(tmp_path), cap=3, min_rows=2)

@@ -131,6 +131,14 @@ def test_clusters_are_tight_and_trips_sit_with_their_nearest_mean(spark, data_di
     assert scatter(clusters) <= 0.85 * scatter((rows[DISTANCE].rank(method="first") - 1) * 6 // len(rows))
 
 
+def test_a_scatter_of_odd_trips_does_not_draw_the_centres_from_the_crowds(spark):
+    number = F.col("id")
+    crowds = spark.range(60_000).select([F.exp(number % 6).alias(name) for name in (DISTANCE, MINUTES, FARE)])
+    odd = spark.range(300).select([F.exp(F.hash(number, F.lit(name)) % 8).alias(name) for name in crowds.columns])
+    assigned = TripProfiles.fit(crowds.union(odd)).assign(crowds.distinct())
+    assert rows_of(assigned, "cluster_id") == [(kind,) for kind in range(6)]
+
+
 def test_identical_trips_make_one_cluster_that_new_trips_can_join(spark, tmp_path):
     TripProfiles.fit(trips(spark, *[record(trip_distance=0.7)] * 7)).save(spark, f"{tmp_path}/profiles.json")
     assigned = TripProfiles.load(spark, f"{tmp_path}/profiles.json").assign(trips(spark, record(fare_amount=80.0)))
