@@ -22,7 +22,7 @@ from meterworks.scratch import scratch_scope
 from meterworks.session import build_session
 from meterworks.sinks.database import Database
 from meterworks.sinks.files import TableFolder, replace_table
-from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
+from meterworks.sources.stage_csv import read_raw_csv, read_stage_csv
 
 _TARGET_HELP = "a folder, or a JDBC URL with credentials in METERWORKS_DB_USER and METERWORKS_DB_PASSWORD"
 
@@ -66,7 +66,7 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    clean_stage(read_stage_csv(spark, arguments.input, RAW_TYPES), arguments.output, _rules(arguments))
+    clean_stage(read_raw_csv(spark, arguments.input), arguments.output, _rules(arguments))
 
 
 def _transform(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks import folders
-from meterworks.scratch import stash
 
 # Every effect is pulled towards zero as if this many further rows had shown none.
 _PRIOR_ROWS = 5
@@ -49,14 +48,15 @@ class AdditiveModel:
             factor.level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": factor.levels}})
             for name, factor in factors.items()
         ]
-        training = stash(rows.select(*levels, target.alias("label")))
-        if not training.rows:
+        training = rows.select(*levels, target.alias("label"))
+        size = training.count()
+        if not size:
             return cls(None, {})
         encoded = [f"{name}_encoded" for name in factors]
-        encoder = OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False).fit(training.frame)
+        encoder = OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False).fit(training)
         assembler = VectorAssembler(inputCols=encoded, outputCol="features")
-        regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / training.rows, standardization=False)
-        fitted = regression.fit(assembler.transform(encoder.transform(training.frame)))
+        regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / size, standardization=False)
+        fitted = regression.fit(assembler.transform(encoder.transform(training)))
         weights = iter(fitted.coefficients.toArray().tolist())
         return cls(fitted.intercept, {name: [next(weights) for _ in range(f.levels)] for name, f in factors.items()})
 

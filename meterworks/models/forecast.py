@@ -49,7 +49,8 @@ def forecast_week(trips: DataFrame, first_day: date = date(FEED_YEAR, 1, 1), wee
         .fillna(0)
     )
     seen = F.col("seen")
-    expected = F.col("size") * (F.sum(seen).over(Window.partitionBy("slot")) / F.sum(seen).over(Window.partitionBy()))
+    citywide = Window.partitionBy("slot")
+    expected = F.col("size") * (F.sum(seen).over(citywide) / F.sum("size").over(citywide))
     blended = grid.withColumn("weight", expected * (seen + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS))
     share_of_week = F.col("weight") / F.sum("weight").over(Window.partitionBy(ORIGIN))
     start = midnight(F.lit(first_day + timedelta(weeks=weeks)))

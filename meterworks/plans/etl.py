@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError, RefusedFilesError
@@ -16,7 +16,7 @@ from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, TRIAL_ROWS, RowGate, T
 from meterworks.schema import PICKUP
 from meterworks.scratch import new_folder
 from meterworks.sinks.files import TableFolder, replace_table
-from meterworks.sources.exports import ExportFolder, missing_columns
+from meterworks.sources.exports import ExportFolder, refusal_reason
 from meterworks.sources.remote import DEFAULT_POLICY, FetchPolicy, Transport, http_transport
 
 log = logging.getLogger(__name__)
@@ -84,15 +84,6 @@ def run_etl(
     return RunReport(rows_read, *removed, loaded, refused)
 
 
-def refusal_reason(gate: RowGate = DEFAULT_GATE, row_cap: int | None = None) -> Column:
-    """Why a file with this ``header`` and number of ``data_rows`` is not loaded; null if it is."""
-    rows = F.col("data_rows") if row_cap is None else F.least("data_rows", F.lit(row_cap))
-    verdict = gate.verdict(rows)
-    return F.when(verdict != "pass", F.concat(verdict, F.lit("_rows"))).when(
-        F.size(missing_columns()) > 0, "missing_columns"
-    )
-
-
 def _tally(refused: DataFrame) -> dict[str, int]:
     return dict(refused.groupBy("reason").count().collect())
 

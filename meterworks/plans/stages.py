@@ -4,9 +4,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.counting import RowCounter
 from meterworks.operators.trips import clean, transform, with_features
 from meterworks.rules import DEFAULT_RULES, TripRules
 from meterworks.schema import DROPOFF, FEATURES, KNOWN_TYPES, PICKUP, ROW_ID
@@ -40,9 +41,9 @@ def transform_stage(cleaned: DataFrame, output: str, rules: TripRules = DEFAULT_
 
 def _run_stage(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output: str) -> StageCounts:
     """Apply a step and write its result, counting the rows on both sides in the same pass."""
-    read = Observation()
-    rows_left = replace_csv(step(rows.observe(read, F.count("*").alias("rows"))), output)
-    return StageCounts(read.get["rows"] - rows_left, rows_left)
+    read = RowCounter(rows)
+    rows_left = replace_csv(step(read.frame), output)
+    return StageCounts(read.result(recount=rows.count) - rows_left, rows_left)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

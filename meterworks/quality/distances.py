@@ -14,7 +14,7 @@ from meterworks.sources.tables import read_table
 
 
 def fill_distances(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Give each such record the median distance of the valid trips on its route, and judge its speed anew."""
+    """Give each such record the median distance of the valid trips on its route, and test its speed anew."""
     distance = F.col(DISTANCE)
     lacks_distance = distance.isNull() | F.isnan(distance) | (distance == 0)
     candidates = with_features(records.where(lacks_distance & rules.fare_ok() & rules.zones_ok()))

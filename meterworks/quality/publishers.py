@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators.trips import with_verdict
-from meterworks.plans.etl import refusal_reason
 from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, RowGate, TripRules
 from meterworks.schema import CORE
-from meterworks.sources.exports import ExportLines, typed_field
+from meterworks.sources.exports import ExportLines, refusal_reason, typed_field
 from meterworks.sources.tables import read_table
 
 

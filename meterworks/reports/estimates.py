@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import ceil_share
 from meterworks.operators.lookup import join_lookup, shuffle_width
-from meterworks.reports.traffic import route_totals
 from meterworks.schema import FARE, MEASURES, PAYMENT, PICKUP, ROUTE, ROW_ID
 from meterworks.scratch import new_folder, stash
 from meterworks.sinks.files import store
@@ -58,13 +57,12 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The routes with at least ``min_share`` of all trips.
 
     One counter per route is already a summary of fixed size, and smaller than a sketch of useful
-    accuracy. The counts therefore have no error, and the window below spans at most 70,225 rows.
+    accuracy. The counts therefore have no error.
     """
-    share = Fraction(str(min_share))
-    routes = route_totals(trips).select(
-        *ROUTE, F.col("trips").alias("estimated_trips"), F.sum("trips").over(Window.partitionBy()).alias("total_trips")
-    )
-    return routes.where(F.col("estimated_trips") >= ceil_share(F.col("total_trips"), *share.as_integer_ratio()))
+    routes = stash(trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))).frame
+    least_trips = ceil_share(F.col("total_trips"), *Fraction(str(min_share)).as_integer_ratio())
+    total = routes.agg(F.sum("estimated_trips")).scalar()
+    return routes.withColumn("total_trips", total).where(F.col("estimated_trips") >= least_trips)
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], rate: float = 0.01, seed: int = 0) -> DataFrame:

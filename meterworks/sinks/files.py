@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meterworks import folders
+from meterworks.counting import RowCounter
 from meterworks.errors import OccupiedTargetError
 from meterworks.schema import column
 
-# Standard CSV: quotes are doubled, and white space and line breaks inside a field are kept.
+# Standard CSV: quotes are doubled, and white space around a field is kept.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -36,11 +35,10 @@ def write_table(
     **options: str,
 ) -> int:
     """Write a table and return its number of rows. The folder is marked complete at the very end."""
-    written = Observation()
-    writer = frame.observe(written, F.count("*").alias("rows")).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(**options)
-    writer.save(path, format=file_format, mode=mode, partitionBy=list(partition_by) or None)
-    return written.get["rows"]
+    counter = RowCounter(frame)
+    writer = counter.frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(path, format=file_format, mode=mode, partitionBy=list(partition_by) or None, **options)
+    return counter.result(recount=frame.count)
 
 
 def replace_table(
@@ -84,6 +82,7 @@ def replace_csv(frame: DataFrame, path: str) -> int:
         frame.select(as_written),
         path,
         file_format="csv",
+        lineSep="\n",
         maxRecordsPerFile=str(_CSV_ROWS_PER_FILE),
         **CSV_DIALECT,
     )

@@ -19,6 +19,7 @@ from meterworks.functions.numbers import parse_number, parse_whole_number
 from meterworks.functions.times import parse_time
 from meterworks.operators.lookup import join_lookup
 from meterworks.operators.running import numbered
+from meterworks.rules import DEFAULT_GATE, RowGate
 from meterworks.schema import CORE, CORE_TYPES
 from meterworks.scratch import Sized, stash
 
@@ -39,6 +40,14 @@ def missing_columns(required: Sequence[str] = CORE) -> Column:
     return F.array_except(F.lit(sorted(required)), "header")
 
 
+def refusal_reason(gate: RowGate = DEFAULT_GATE, row_cap: int | None = None) -> Column:
+    """Why a file with this ``header`` and number of ``data_rows`` is not loaded; null if it is."""
+    rows = F.col("data_rows") if row_cap is None else F.least("data_rows", F.lit(row_cap))
+    verdict = gate.verdict(rows)
+    lacks_columns = F.size(missing_columns()) > 0
+    return F.when(verdict != "pass", F.concat(verdict, F.lit("_rows"))).when(lacks_columns, "missing_columns")
+
+
 def non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text") != "")
 

@@ -1,4 +1,9 @@
-"""Reading well-formed CSV whose files share one header, such as the output of an earlier stage."""
+"""Reading CSV whose files share one header: the input of the cleaning stage, and the output of any stage.
+
+Columns are typed by name, and those without a declared type stay text. Missing and unreadable values
+become null; infinities stay. If the files do not say in which order their rows came, the
+:data:`FILE_ORDER` columns are added, and later stages pass them on.
+"""
 
 from collections.abc import Mapping
 from functools import cache
@@ -13,43 +18,43 @@ from meterworks.functions.times import parse_time
 from meterworks.schema import KNOWN_TYPES, ROW_ID, TIMES, column, column_types
 from meterworks.sinks.files import CSV_DIALECT
 
-# Where a row stands in its folder, for files that have no row_id.
-FILE_ORDER = ("source_file", "source_row")
+FILE_ORDER = {"source_file": "string", "source_block": "bigint", "source_row": "bigint"}
 
 # The types of records that have not been cleaned yet, whose times are still text.
 RAW_TYPES = {**KNOWN_TYPES, **dict.fromkeys(TIMES, "string")}
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read meter records, one per line with any line end. A large file is read by many tasks."""
+    return _read(spark, path, RAW_TYPES)
+
+
 def read_stage_csv(spark: SparkSession, path: str, types: Mapping[str, str] = KNOWN_TYPES) -> DataFrame:
-    """Read a CSV file or folder, typing columns by name. Columns without a declared type stay text.
+    """Read what a stage wrote. Its fields may hold line breaks, so each of its files is read by one task."""
+    return _read(spark, path, types, multiLine="true", lineSep="\n")
+
+
+def source_order(frame: DataFrame) -> tuple[str, ...]:
+    """The columns that give the source order of rows that were read by this module."""
+    return (ROW_ID,) if ROW_ID in column_types(frame) else tuple(FILE_ORDER)
+
 
-    Missing and unreadable values become null; infinities stay. If the files do not say in which order
-    their rows came, the :data:`FILE_ORDER` columns are added, and later stages pass them on.
-    """
+def _read(spark: SparkSession, path: str, types: Mapping[str, str], **options: str) -> DataFrame:
     folders.require(spark, path)
-    # With multiLine each file is read whole, so the increasing id follows its rows.
-    text = spark.read.options(multiLine="true", enforceSchema="false", **CSV_DIALECT).csv(path)
+    # Not enforcing the schema makes a file with another header an error instead of a silent misreading.
+    text = spark.read.options(enforceSchema="false", **CSV_DIALECT, **options).csv(path)
+    types = {**FILE_ORDER, **types}
     typed = [_typed(name, types.get(name.lower(), "string")) for name in text.columns]
     if not set(source_order(text)) <= set(column_types(text)):
-        places = (F.col("_metadata.file_name"), F.monotonically_increasing_id())
+        places = (F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
         typed += [place.alias(name) for place, name in zip(places, FILE_ORDER)]
     return text.select(typed)
 
 
-def source_order(frame: DataFrame) -> tuple[str, ...]:
-    """The columns that give the source order of rows read by :func:`read_stage_csv`."""
-    return (ROW_ID,) if ROW_ID in column_types(frame) else FILE_ORDER
-
-
 @cache
 def _typed(name: str, kind: str) -> Column:
     text = column(name)
-    if name == FILE_ORDER[1]:
-        value = text.try_cast("bigint")
-    elif kind == "timestamp_ntz":
-        value = parse_time(text)
-    elif kind in ("bigint", "int"):
-        value = parse_whole_number(text).try_cast(kind)
-    else:
-        value = unless_missing(text).try_cast(kind)
-    return value.alias(name)
+    if kind == "timestamp_ntz":
+        return parse_time(text).alias(name)
+    value = parse_whole_number(text) if kind in ("bigint", "int") else unless_missing(text)
+    return value.try_cast(kind).alias(name)

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterworks.operators.trips import valid_trips, with_reasons
 from meterworks.plans.corrections import TripStore
-from meterworks.plans.etl import refusal_reason
 from meterworks.plans.increments import GrowingStar
 from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, RowGate, TripRules
 from meterworks.schema import CORE, FARE, FEATURES, ROW_ID
 from meterworks.scratch import new_folder
 from meterworks.session import STATE_ON_DISK, using_settings
 from meterworks.sinks.batches import BatchTable
-from meterworks.sources.exports import ExportFolder
+from meterworks.sources.exports import ExportFolder, refusal_reason
 from meterworks.sources.tables import read_table
 from meterworks.streaming.runner import for_each_batch, replay_exports, replay_records, store_updates
 
@@ -25,7 +24,10 @@ log = logging.getLogger(__name__)
 def load_exports(
     lines: DataFrame, folder: str, rules: TripRules = DEFAULT_RULES, gate: RowGate = DEFAULT_GATE
 ) -> DataStreamWriter:
-    """Append the valid trips of accepted exports to ``<folder>/trips``, and log each file in ``load_log``."""
+    """Append the valid trips of accepted exports to ``<folder>/trips``, and log each file in ``load_log``.
+
+    Plain files are numbered within their batch, so ``batch`` and ``file_id`` together link the two tables.
+    """
 
     def load(batch: DataFrame, number: int) -> None:
         trips, load_log = (BatchTable(batch.sparkSession, f"{folder}/{name}") for name in ("trips", "load_log"))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterworks.counting import RowCounter
 from meterworks.errors import MissingInputError, OccupiedTargetError
 from meterworks.operators.star import build_star
 from meterworks.plans.load import publish_star, read_star
@@ -22,6 +23,13 @@ def test_replacing_leaves_no_file_of_the_earlier_table(spark, tmp_path):
     assert not earlier.keys() & files_in(tmp_path).keys()
 
 
+def test_rows_are_counted_again_only_if_the_observed_count_never_arrives(spark):
+    counter = RowCounter(spark.range(4))
+    assert counter.result(recount=lambda: -1, patience_seconds=0.1) == -1
+    counter.frame.collect()
+    assert counter.result(recount=lambda: -1) == 4
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("the only copy")
     for path in (tmp_path, tmp_path / "thesis.txt"):

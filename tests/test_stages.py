@@ -10,7 +10,7 @@ from meterworks.plans.stages import StageCounts, clean_stage, transform_stage
 from meterworks.rules import TripRules
 from meterworks.schema import FARE, MEASURES, PASSENGERS, PAYMENT, PICKUP
 from meterworks.sinks.files import TableFolder
-from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
+from meterworks.sources.stage_csv import read_raw_csv, read_stage_csv
 from meterworks.sources.tables import read_table
 from tests.builders import record, records, rows_of, trips
 from tests.comparison import assert_same_rows
@@ -48,8 +48,11 @@ LOAD_HEADER = ",".join([PICKUP, PAYMENT, *MEASURES])
 
 
 def test_a_plain_csv_file_goes_through_all_stages_and_keys_follow_its_order(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text(BOUNDARY_CSV)
-    raw = read_stage_csv(spark, f"{tmp_path}/raw.csv", RAW_TYPES)
+    (tmp_path / "raw.csv").write_text(BOUNDARY_CSV, newline="\r\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    raw = read_raw_csv(session, f"{tmp_path}/raw.csv")
+    assert raw.rdd.getNumPartitions() > 5
     assert clean_stage(raw.repartition(3), f"{tmp_path}/clean") == StageCounts(12, 12)
     assert transform_stage(read_stage_csv(spark, f"{tmp_path}/clean"), f"{tmp_path}/trips") == StageCounts(5, 7)
     assert ('plain, "usual" trip',) in rows_of(read_stage_csv(spark, f"{tmp_path}/trips"), "`what.it.shows`")
