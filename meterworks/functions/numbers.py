@@ -1,5 +1,7 @@
 """Reading numbers from text, and arithmetic that gives null instead of failing."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,12 @@ def _exact_whole_number(decimal_text: Column) -> Column:
     return F.when(significant_digits == 0, 0).when(fits, F.when(exact % 1 == 0, exact.try_cast("bigint")))
 
 
-def ceil_share(count: Column, numerator: int, denominator: int) -> Column:
-    """``ceil(count * numerator / denominator)`` in whole numbers, so that no float can tip it over."""
-    return F.call_function("div", count * numerator + (denominator - 1), F.lit(denominator))
+def ceil_share(count: Column, share: float) -> Column:
+    """``ceil(count * share)`` in whole numbers. In floating point, 7% of 100 would come out as 8."""
+    numerator, denominator = Fraction(share).limit_denominator(10**9).as_integer_ratio()
+
+    def quotient(dividend: Column) -> Column:
+        return F.call_function("div", dividend, F.lit(denominator))
+
+    # Dividing first keeps every product within 64 bits.
+    return quotient(count) * numerator + quotient(count % denominator * numerator + (denominator - 1))

@@ -5,7 +5,9 @@ length, zones and hour, and its fare against its tariff, length and duration. Ea
 measured in robust standard deviations, so a score also says what is odd and in which direction.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.models.additive import AdditiveModel, Factor, banded, crossed
@@ -19,14 +21,16 @@ from meterworks.sources.tables import read_valid_trips
 
 _MIN_OTHER_TRIPS = 5
 
-# Nine in ten normally distributed misses lie within 1.645 standard deviations.
-_USUAL_SHARE = 0.9
-_USUAL_DEVIATIONS = 1.645
-
 # Meters count in steps, so a miss of a few percent is never remarkable, however uniform the trips are.
 _MIN_DEVIATION = 0.05
 
 
+def _robust_deviation(miss: str) -> Column:
+    """The standard deviation as told by the mean absolute miss, in which no miss counts as more than 1."""
+    clipped = F.when(F.abs(miss) > 1, 1.0).otherwise(F.abs(miss))
+    return F.greatest(F.avg(clipped) * math.sqrt(math.pi / 2), F.lit(_MIN_DEVIATION))
+
+
 def _fare_factors() -> dict[str, Factor]:
     tariff = banded(F.coalesce(TARIFF, F.lit(0)), 0, 6)
     return {
@@ -53,13 +57,8 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0, rules: TripRules =
     ).frame
 
     # Agreed fares vary far more than metered ones, so each tariff has its own idea of a usual miss.
-    usual = missed.groupBy("tariff").agg(
-        *(F.percentile_approx(F.abs(name), _USUAL_SHARE, 1_000).alias(f"usual_{name}") for name in misses)
-    )
-    scaled = {
-        name: F.col(name) / F.greatest(F.col(f"usual_{name}") / _USUAL_DEVIATIONS, F.lit(_MIN_DEVIATION))
-        for name in misses
-    }
+    usual = missed.groupBy("tariff").agg(*(_robust_deviation(name).alias(f"usual_{name}") for name in misses))
+    scaled = {name: F.col(name) / F.col(f"usual_{name}") for name in misses}
     score = F.greatest(*map(F.abs, scaled.values()))
     return join_lookup(missed, Sized(usual, tariff.levels), ["tariff"]).select(
         ROW_ID,

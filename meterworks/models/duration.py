@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.models.additive import AdditiveModel, Factor, banded, crossed
+from meterworks.operators.percentiles import sketched_quantiles
 from meterworks.rules import DEFAULT_RULES, HOLDOUT_FROM, RUNNING_METER_MINUTES, TripRules
 from meterworks.schema import DESTINATION, DISTANCE, MINUTES, ORIGIN, PICKUP, ROUTE, ROW_ID
 from meterworks.scratch import new_folder, stash
@@ -55,13 +56,20 @@ def score_durations(trips: DataFrame, model_path: str, holdout_from: date = HOLD
     fit_pace(training).save(spark, model_path)
     predicted = predicted_minutes(AdditiveModel.load(spark, model_path))
 
-    held_out = inputs.where(is_held_out)
-    baseline = F.col(DISTANCE) * training.agg(F.percentile_approx(F.col(MINUTES) / F.col(DISTANCE), 0.5)).scalar()
-    actual = F.col(MINUTES)
-    misses = held_out.select(F.abs(predicted - actual).alias("model"), F.abs(baseline - actual).alias("baseline"))
-    errors = misses.agg(*(F.percentile_approx(name, 0.5) for name in misses.columns)).first()
+    scored = inputs.where(is_held_out).withColumn("predicted_minutes", predicted)
+    _log_errors(training, scored)
+    return scored.select(ROW_ID, F.col(MINUTES).alias("actual_minutes"), "predicted_minutes")
+
+
+def _log_errors(training: DataFrame, scored: DataFrame) -> None:
+    def medians(values: DataFrame) -> DataFrame:
+        return sketched_quantiles(values, [], values.columns, [0.5]).select([F.col(name)[0] for name in values.columns])
+
+    minutes, miles = F.col(MINUTES), F.col(DISTANCE)
+    usual_pace = medians(training.select((minutes / miles).alias("pace"))).scalar()
+    guesses = {"model": F.col("predicted_minutes"), "baseline": miles * usual_pace}
+    errors = medians(scored.select([F.abs(guess - minutes).alias(name) for name, guess in guesses.items()])).first()
     log.info("median absolute error on held-out trips: %s minutes, against %s for the baseline", *errors)
-    return held_out.select(ROW_ID, actual.alias("actual_minutes"), predicted.alias("predicted_minutes"))
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -16,7 +16,8 @@ _DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 _FIXED_FIELD_BYTES = 8
 _VARIABLE_FIELD_BYTES = 160
 
-_MAX_SALTS = 1024
+_MAX_SALTS = 8_192
+_BUCKETS_PER_SALT = 8
 
 
 def is_small(table: Sized) -> bool:
@@ -33,11 +34,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_among(name: str, values: Sequence[int]) -> Column:
-    """Like ``isin`` for whole numbers, but built in one call however many there are."""
-    return F.expr(f"{name} IN ({', '.join(f'{value}L' for value in values)})") if values else F.lit(False)
-
-
 def join_lookup(
     rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner", spread_by: str = ROW_ID
 ) -> DataFrame:
@@ -62,12 +58,22 @@ def join_lookup(
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the rows of frequent keys one of several salts, and their lookup rows all of them."""
-    salts = max(2, min(shuffle_width(rows.sparkSession), _MAX_SALTS))
+    """Give each row one of its key's salts, and each lookup row all of them.
+
+    Keys are counted in hash buckets, and a bucket gets salts in proportion to its rows. Most need just
+    one, so the lookup table grows by an eighth at most.
+    """
+    salts = min(2 * shuffle_width(rows.sparkSession), _MAX_SALTS)
+    buckets = _BUCKETS_PER_SALT * salts
     # Both sides must hash a key alike, even if one of them holds it in a narrower type.
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.select(key).schema[0].dataType) for key in keys))
-    rows, table = rows.withColumn("_key", key_hash), table.withColumn("_key", key_hash)
-    is_frequent = is_among("_key", rows.freqItems(["_key"], 0.5 / salts).first()[0])
-    own_salt = F.when(is_frequent, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_frequent, salts - 1).otherwise(0)))
-    return rows.withColumn("_salt", own_salt).drop("_key"), table.withColumn("_salt", every_salt).drop("_key")
+    typed_keys = [F.col(field.name).cast(field.dataType) for field in rows.select(*keys).schema]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets)).cast("int")
+
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    rows_per_salt = sum(sizes.values()) // salts + 1
+    needed = (str(sizes.get(number, 0) // rows_per_salt + 1) for number in range(buckets))
+    own_salts = F.get(F.expr(f"array({', '.join(needed)})"), bucket)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(spread_by), own_salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1))),
+    )

@@ -1,4 +1,4 @@
-"""Exact percentiles per group, without holding any group's values in one place."""
+"""Percentiles per group, exact or sketched, without holding any group's values in one place."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,8 @@ from meterworks.functions.numbers import ceil_share
 from meterworks.operators.running import group_sum, over_ordered_groups, running_sum
 from meterworks.scratch import stash
 
+_PARTIAL_SKETCHES = 512
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], count_as: str = "trips"
@@ -24,7 +26,31 @@ def exact_percentiles(
         histogram, keys, [value], {"_reached": running_sum(times), "_size": group_sum(times)}
     )
     picks = [
-        F.min(F.when(F.col("_reached") >= ceil_share(F.col("_size"), percent, 100), F.col(value))).alias(name)
+        F.min(F.when(F.col("_reached") >= ceil_share(F.col("_size"), percent / 100), F.col(value))).alias(name)
         for name, percent in percentiles.items()
     ]
     return counted.groupBy(*keys).agg(F.sum(times).alias(count_as), *picks)
+
+
+def sketched_quantiles(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], shares: list[float], size: int = 1_024
+) -> DataFrame:
+    """One row per group with its ``trips`` and, for each value, the array of its quantiles from one pass.
+
+    The quantiles are values that occur, off in rank by under about ``3 / size`` (a KLL sketch). Nulls are
+    ignored. Sketches are merged in two steps, as one task could not take those of a million others.
+    """
+    partial = (
+        rows.withColumn("_part", F.spark_partition_id() % _PARTIAL_SKETCHES)
+        .groupBy(*keys, "_part")
+        .agg(F.count("*").alias("trips"), *(F.kll_sketch_agg_double(name, size).alias(name) for name in values))
+    )
+    merged = partial.groupBy(*keys).agg(
+        F.sum("trips").alias("trips"), *(F.kll_merge_agg_double(name, size).alias(name) for name in values)
+    )
+    return merged.withColumns(
+        {
+            name: F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, F.lit(shares)))
+            for name in values
+        }
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from meterworks.operators.lookup import is_among, is_small, shuffle_width
+from meterworks.operators.lookup import is_small, shuffle_width
 from meterworks.scratch import Sized
 
 _MAX_SLICES = 32_768
@@ -169,7 +169,7 @@ def _apply(
         return own
 
     summaries = (
-        valued.where(is_among("_group", cut_groups))
+        valued.where(f"_group IN ({', '.join(f'{group_hash}L' for group_hash in cut_groups)})")
         .groupBy(slice_keys)
         .agg(*(function.summary(f"_value_{name}").alias(name) for name, function in step.items()))
     )

@@ -59,6 +59,8 @@ class GrowingStar:
         known = self._members(dimension)
         known = Sized(known, known.count())
         new = number_members(sightings, dimension, known).frame.drop("trips")
+        if new.isEmpty():
+            return known
         added = self._table(dimension.table).add(delivery, new)
         return Sized(self._members(dimension), known.rows + added)
 

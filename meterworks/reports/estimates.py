@@ -1,13 +1,13 @@
 """Quick looks at a delivery: sketched quantiles and route counts, the busiest routes, and a fair sample."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import ceil_share
-from meterworks.operators.lookup import join_lookup, shuffle_width
+from meterworks.operators.lookup import join_lookup
+from meterworks.operators.percentiles import sketched_quantiles
 from meterworks.schema import FARE, MEASURES, PAYMENT, PICKUP, ROUTE, ROW_ID
 from meterworks.scratch import new_folder, stash
 from meterworks.sinks.files import store
@@ -15,19 +15,13 @@ from meterworks.sources.tables import read_valid_trips
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A sketch of 2**16 registers takes 64 KiB at most and has a standard error of 0.4%.
-_SKETCH_BITS = 16
-_LOTS_PER_TASK = 32
+# A sketch of 2**14 registers takes 16 KiB at most and has a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
-def measure_quantiles(
-    trips: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4_000
-) -> DataFrame:
-    """Percentiles of every fact measure from one pass, each off by at most ``1 / accuracy`` in rank."""
-    shares = [percent / 100 for percent in percentiles]
-    sketched = trips.agg(
-        F.count("*").alias("trips"), *(F.percentile_approx(name, shares, accuracy).alias(name) for name in MEASURES)
-    )
+def measure_quantiles(trips: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of every fact measure from one pass, each well within a thousandth of its true rank."""
+    sketched = sketched_quantiles(trips, [], MEASURES, [percent / 100 for percent in percentiles], size=8_192)
     return (
         sketched.unpivot("trips", list(MEASURES), "measure", "estimates")
         .select("*", F.posexplode("estimates").alias("place", "estimate"))
@@ -60,7 +54,7 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     accuracy. The counts therefore have no error.
     """
     routes = stash(trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))).frame
-    least_trips = ceil_share(F.col("total_trips"), *Fraction(str(min_share)).as_integer_ratio())
+    least_trips = ceil_share(F.col("total_trips"), min_share)
     total = routes.agg(F.sum("estimated_trips")).scalar()
     return routes.withColumn("total_trips", total).where(F.col("estimated_trips") >= least_trips)
 
@@ -68,27 +62,32 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
 def stratified_sample(rows: DataFrame, strata: Sequence[str], rate: float = 0.01, seed: int = 0) -> DataFrame:
     """Exactly ``ceil(rate * n)`` of each stratum's n rows, with ``stratum_trips`` and a ``weight``.
 
-    Every row gets a ticket by hashing its ``row_id`` with the seed, so the draw does not depend on how
-    the input is split. Tickets fall into lots, and counting the lots tells how many rows each must give.
-    Only the first lots, little more than the sample itself, are then shuffled and ranked.
+    Every row gets a ticket by hashing its ``row_id`` with the seed, and the lowest tickets win, however the
+    input is split. No stratum is sorted for that. Tickets are counted in lots, which narrow towards the
+    ticket where the draw is expected to end; only the small lot in which it does end has to be ranked.
     """
     if not 0 < rate <= 1:
         raise ValueError(f"the rate must be above 0 and at most 1, not {rate}")
     ticket = F.xxhash64(F.lit(seed), ROW_ID)
-    lot_count = _LOTS_PER_TASK * shuffle_width(rows.sparkSession)
-    ticketed = rows.withColumns({"ticket": ticket, "lot": F.pmod(ticket, F.lit(lot_count))})
+    beyond_expected = ticket - (rate - 0.5) * 2.0**64
+    lot_no = F.signum(beyond_expected).cast("int") * F.floor(F.log2(F.abs(beyond_expected) + 1))
+    ticketed = rows.withColumns({"ticket": ticket, "lot": lot_no})
 
     lot, stratum = [*strata, "lot"], Window.partitionBy(*strata)
-    size = F.sum("count").over(stratum)
-    drawn = ceil_share(size, *Fraction(str(rate)).as_integer_ratio())
-    in_earlier_lots = F.sum("count").over(stratum.orderBy("lot")) - F.col("count")
+    in_lot, quota = F.col("count"), F.col("quota")
+    size = F.sum(in_lot).over(stratum)
+    drawn = ceil_share(size, rate)
+    in_earlier_lots = F.sum(in_lot).over(stratum.orderBy("lot")) - in_lot
     plan = {"quota": drawn - in_earlier_lots, "stratum_trips": size, "weight": size / drawn}
-    quotas = stash(ticketed.groupBy(lot).count().withColumns(plan).where(F.col("quota") > 0).drop("count"))
+    quotas = stash(ticketed.groupBy(lot).count().withColumns(plan).where(quota > 0))
+
+    # In a lot that is drawn whole each row competes with itself alone, which spreads that lot over the tasks.
+    rivals = Window.partitionBy(*lot, F.when(quota >= in_lot, F.col("ticket"))).orderBy("ticket", ROW_ID)
     return (
         join_lookup(ticketed, quotas, lot)
-        .withColumn("turn", F.row_number().over(Window.partitionBy(lot).orderBy("ticket", ROW_ID)))
-        .where(F.col("turn") <= F.col("quota"))
-        .drop("ticket", "lot", "quota", "turn")
+        .withColumn("turn", F.row_number().over(rivals))
+        .where(F.col("turn") <= quota)
+        .select(*rows.columns, "stratum_trips", "weight")
     )
 
 

@@ -13,6 +13,7 @@ from meterworks.reports.estimates import (
     stratified_sample,
 )
 from meterworks.schema import MEASURES
+from meterworks.session import using_settings
 from tests.builders import rows_of
 from tests.comparison import run_sql
 
@@ -70,5 +71,11 @@ def test_the_draw_is_even_and_depends_on_the_seed_but_not_on_the_split(spark):
     drawn = draw(rows, 1)
     assert len(drawn) == 700
     assert 300 < sum(row_id < 5_000 for row_id in drawn) < 400
-    assert draw(rows.repartition(5), 1) == drawn
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert draw(rows.repartition(5), 1) == drawn
     assert len(draw(rows, 2) & drawn) < 100
+
+
+@pytest.mark.parametrize(("rate", "drawn"), [(1 / 3, 1_000), (1.0, 3_000), (1e-7, 1)])
+def test_any_rate_gives_its_exact_share(spark, rate, drawn):
+    assert stratified_sample(spark.range(3_000).toDF("row_id"), [], rate).count() == drawn

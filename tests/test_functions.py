@@ -101,7 +101,7 @@ def test_whole_numbers_are_exact_and_never_cut(spark):
 
 
 def test_shares_are_rounded_up_in_whole_numbers(spark):
-    assert apply(spark, lambda count: ceil_share(count, 7, 100), [0, 1, 100, 101]) == {0: 0, 1: 1, 100: 7, 101: 8}
+    assert apply(spark, lambda count: ceil_share(count, 0.07), [0, 1, 100, 101]) == {0: 0, 1: 1, 100: 7, 101: 8}
 
 
 def test_all_short_lines_are_split_as_the_csv_module_splits_them(spark):
