@@ -70,5 +70,5 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0, rules: TripRules =
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what normal trips look like, and score every valid trip by how far it is from that."""
+    """Rate how unusual each valid trip's distance, duration and fare are, to pick trips for a closer look."""
     return anomaly_scores(read_valid_trips(spark, data_dir))

@@ -107,7 +107,7 @@ def _weighted_k_means(
 
 
 def cluster_trip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment the valid trips into six kinds, and store the model so that new trips can be assigned."""
+    """Give each valid trip one of six profiles, and store them so that new trips can be given one too."""
     trips = stash(read_valid_trips(spark, data_dir).select(ROW_ID, *_INPUTS)).frame
     path = f"{new_folder(spark, 'trip-profiles')}/profiles.json"
     TripProfiles.fit(trips).save(spark, path)

@@ -73,5 +73,5 @@ def _log_errors(training: DataFrame, scored: DataFrame) -> None:
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn trip durations from January and February, and predict those of the later trips."""
+    """Train a duration model on the trips before March, and return its estimates for the later ones."""
     return score_durations(read_valid_trips(spark, data_dir), f"{new_folder(spark, 'duration-model')}/pace.json")

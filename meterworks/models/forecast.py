@@ -70,5 +70,5 @@ def forecast_week(trips: DataFrame, first_day: date = date(FEED_YEAR, 1, 1), wee
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every zone's hourly pickups for the twelfth week of the year from the eleven before it."""
+    """Predict each zone's hourly pickups in the year's twelfth week from the eleven before, beside the true ones."""
     return forecast_week(read_valid_trips(spark, data_dir))

@@ -78,5 +78,5 @@ def classify_payments(
 
 
 def impute_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to tell card from cash, test that on March, and fill in the trips without a payment type."""
+    """Guess card or cash for the trips without a payment type, and for later known ones as a test."""
     return classify_payments(read_valid_trips(spark, data_dir), new_folder(spark, "payment-model"))

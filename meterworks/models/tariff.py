@@ -58,6 +58,6 @@ def expected_fares(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 
 def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store every tariff's prices, and give each trip of up to three hours its expected fare."""
+    """Work out and store what each tariff charges, and price every trip of up to three hours by it."""
     trips = read_valid_trips(spark, data_dir).where(F.col(MINUTES) <= RUNNING_METER_MINUTES)
     return expected_fares(trips, store(fit_tariffs(trips), new_folder(spark, "tariffs")))

@@ -75,5 +75,5 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def chain_trips_into_cab_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain each day's trips into cab days, whose number is the fleet that the day needs."""
+    """Hand each day's trips to as few cabs as could make them without an empty run, and number each cab's legs."""
     return follow_chains(link_trips(read_valid_trips(spark, data_dir)))

@@ -51,10 +51,10 @@ def pooling_partners(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
 
 
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every dropoff find the next pickup in that zone, as a measure of how long a cab must wait there."""
+    """Say how long a cab that stayed where its trip ended would have stood until the next fare there."""
     return next_pickups(read_valid_trips(spark, data_dir))
 
 
 def count_shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the room for pooling: how many others took each trip's route within five minutes of it."""
+    """Count, per trip, the others that left on the same route within five minutes and might have shared the cab."""
     return pooling_partners(read_valid_trips(spark, data_dir))

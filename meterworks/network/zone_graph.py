@@ -119,16 +119,16 @@ def _move_nodes(surplus: np.ndarray, labels: np.ndarray, shuffler: np.random.Gen
 
 
 def rank_zones_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the zones by where cabs end up in the long run when they follow the observed trips."""
+    """Score each zone by the share of time that a cab which keeps taking fares would spend there."""
     return flow_ranks(read_valid_trips(spark, data_dir))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the table of travel times between zones, including the pairs that nobody rode."""
+    """Estimate the quickest time between any two zones, through others where no direct trip is known."""
     return fastest_paths(read_valid_trips(spark, data_dir))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the zones into natural service areas, and show each zone's official district beside its group."""
+    """Find the groups of zones that cabs rarely leave, and set them beside the official districts."""
     found = communities(read_valid_trips(spark, data_dir))
     return with_zone_details(found, read_table(spark, data_dir, "zones"), "location_id", {"district": "district"})

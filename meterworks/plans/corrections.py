@@ -118,7 +118,7 @@ def version_history(records: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the delivery, merge the corrections into it, and return the trips that are valid afterwards."""
+    """Apply the back office's changes to the stored delivery, and return the trips that are valid afterwards."""
     trips = TripStore(spark, new_folder(spark, "trip-store"))
     trips.create(read_table(spark, data_dir, "trips_raw"))
     trips.merge(read_table(spark, data_dir, "trip_corrections"))
@@ -126,6 +126,6 @@ def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of the corrected trips with its period of validity, to explain past reports."""
+    """Record what each corrected trip looked like when, so that any earlier figure can be traced."""
     records, corrections = (read_table(spark, data_dir, name) for name in ("trips_raw", "trip_corrections"))
     return store(version_history(records, corrections), new_folder(spark, "trip-history"))

@@ -17,7 +17,7 @@ from meterworks.schema import PICKUP
 from meterworks.scratch import new_folder
 from meterworks.sinks.files import TableFolder, replace_table
 from meterworks.sources.exports import ExportFolder, refusal_reason
-from meterworks.sources.remote import DEFAULT_POLICY, FetchPolicy, Transport, http_transport
+from meterworks.sources.fetching import DEFAULT_POLICY, FetchPolicy, Transport, http_transport
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,7 @@ def _land(
 
 
 def trip_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the exports through every stage, and return the published facts with their attributes."""
+    """Take the CSV exports all the way to a published star, and return its facts with their attributes."""
     target = TableFolder(spark, new_folder(spark, "star"))
     run_etl(spark, restore_exports(spark, data_dir), target)
     return read_star(target).resolve()

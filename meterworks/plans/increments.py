@@ -111,7 +111,7 @@ def date_states(store: DataFrame, delivery: int) -> DataFrame:
 
 
 def append_delivery_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the next delivery to the stored star under stable keys, twice to show that reruns are harmless."""
+    """Grow the stored star by the next delivery, so that saved keys stay valid; a second attempt adds nothing."""
     growing = GrowingStar(spark, new_folder(spark, "growing-star"))
     growing.add(1, read_valid_trips(spark, data_dir))
     following = read_valid_trips(spark, data_dir, "trips_next")
@@ -121,7 +121,7 @@ def append_delivery_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the next delivery into a store split by pickup date, twice, and report the dates it touched."""
+    """File the next delivery's trips under their pickup dates, however old, and report which dates it changed."""
     path = new_folder(spark, "trips-by-date")
     for delivery, table in ((1, "trips_raw"), (2, "trips_next"), (2, "trips_next")):
         store = add_to_dated_store(transform(clean(read_table(spark, data_dir, table))), path, delivery)

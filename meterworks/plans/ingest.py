@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError
-from meterworks.operators.lookup import join_lookup
 from meterworks.operators.running import group_sum, over_ordered_groups, position
 from meterworks.rules import DEFAULT_GATE, TRIAL_ROWS, RowGate
 from meterworks.scratch import Sized, new_folder, stash
 from meterworks.sinks.files import replace_exports, replace_table
 from meterworks.sources.exports import ExportFolder, non_empty
-from meterworks.sources.remote import (
-    DEFAULT_POLICY,
-    FETCHED,
-    FetchPolicy,
-    Transport,
-    download,
-    http_transport,
-    with_row_limit,
-)
+from meterworks.sources.fetching import DEFAULT_POLICY, FETCHED, FetchPolicy, Transport, http_transport
+from meterworks.sources.remote import Download, with_row_limit
 from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
 from meterworks.sources.tables import read_table
 
@@ -39,35 +31,24 @@ def land_exports(
     """Download each ``(file_id, url)`` and replace ``landing`` with the exports that pass the gate.
 
     Returns one row per file: ``attempts``, ``status``, ``raw_row_count`` (null if it was not fetched)
-    and the ``path`` where it landed. Rows are counted on the stored copy, and a copy that is no UTF-8
-    text or has lost lines is ``unreadable``. One file's failure never affects another.
+    and the ``path`` where it landed. One file's failure never affects another.
     """
-    events = stash(download(files, policy, transport)).frame
-    outcome = F.col("outcome")
-    lines = events.where(outcome.isNull())
-    attempt = ["file_id", "attempt"]
-
-    stored_lines = F.coalesce("count", F.lit(0))
-    data_rows = F.greatest(stored_lines - 1, F.lit(0))
-    verdict = gate.verdict(data_rows)
+    download = Download(files, policy, transport)
+    verdict = gate.verdict(F.col("data_rows"))
     status = (
-        F.when(outcome != FETCHED, outcome)
-        .when(stored_lines != F.col("line_no"), "unreadable")
+        F.when(F.col("outcome") != FETCHED, F.col("outcome"))
         .when(verdict != "pass", F.concat(verdict, F.lit("_rows")))
         .otherwise(LANDED)
     )
-    report = stash(
-        events.where(outcome.isNotNull())
-        .join(lines.groupBy(attempt).count(), attempt, "left")
-        .select(*attempt, status.alias("status"), F.when(outcome == FETCHED, data_rows).alias("raw_row_count"))
+    replace_exports(download.lines(of_files=status == LANDED), landing)
+    return download.files.select(
+        "file_id",
+        "attempts",
+        status.alias("status"),
+        F.col("data_rows").alias("raw_row_count"),
+        F.when(status == LANDED, F.concat(F.lit(f"{landing}/file_id="), "file_id")).alias("path"),
     )
 
-    has_landed = F.col("status") == LANDED
-    accepted = Sized(report.frame.where(has_landed).select(attempt), report.rows)
-    replace_exports(join_lookup(lines, accepted, attempt, "left_semi", "line_no"), landing)
-    path = F.when(has_landed, F.concat(F.lit(f"{landing}/file_id="), "file_id"))
-    return report.frame.withColumnRenamed("attempt", "attempts").withColumn("path", path)
-
 
 def pull_extract(
     spark: SparkSession,
@@ -82,13 +63,12 @@ def pull_extract(
     The limit is part of the request, so no further row is sent. Nothing is cleaned and times stay text.
     """
     request = spark.range(1).select(F.col("id").alias("file_id"), F.lit(with_row_limit(url, limit)).alias("url"))
-    events = stash(download(request, policy, transport)).frame
-    attempt, outcome = events.where(F.col("outcome").isNotNull()).select("attempt", "outcome").first()
+    download = Download(request, policy, transport)
+    attempts, outcome = download.files.select("attempts", "outcome").first()
     if outcome != FETCHED:
-        raise MissingInputError(f"the extract was not fetched: {outcome} on attempt {attempt}")
-    answer = events.where(F.col("outcome").isNull() & (F.col("attempt") == attempt))
+        raise MissingInputError(f"the extract was not fetched: {outcome} on attempt {attempts}")
     # The limit bounds the answer, which is therefore saved as the single file that it came as.
-    in_order = answer.coalesce(1).sortWithinPartitions("line_no")
+    in_order = download.lines(of_files=F.lit(True)).coalesce(1).sortWithinPartitions("line_no")
     replace_table(in_order.select("line_text"), target, file_format="text")
     return read_stage_csv(spark, target, RAW_TYPES)
 
@@ -136,10 +116,10 @@ def restore_exports(spark: SparkSession, data_dir: str) -> str:
 
 
 def ingest_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a trial extract of every export: its first 1,000 data rows, unless it has under 100."""
+    """Cut every export down to its first 1,000 data rows, for a cheap trial; those under 100 are refused."""
     return extract_first_rows(read_table(spark, data_dir, "feed_lines"), new_folder(spark, "trial"))
 
 
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a folder of exports with differing headers into one typed table, keeping every data row."""
+    """Make one typed table of all exports, whatever their column order, with every data row and its position."""
     return ExportFolder.open(spark, restore_exports(spark, data_dir)).records()

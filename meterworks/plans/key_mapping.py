@@ -39,5 +39,5 @@ def key_map(old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
 
 
 def map_keys_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how a full reload with the next delivery would renumber, add and drop dimension members."""
+    """Pair each dimension member's key before and after a full reload, for anyone who has saved the old keys."""
     return key_map(read_valid_trips(spark, data_dir), read_valid_trips(spark, data_dir, "trips_next"))

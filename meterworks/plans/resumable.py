@@ -128,7 +128,7 @@ class StagedRun:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: stop a run in its load stage, resume it, and report who wrote each output."""
+    """Rehearse a recovery: cut a run short while it loads, take it up again, and say which run wrote what."""
     folder = new_folder(spark, "staged-run")
     StagedRun(spark, folder).run(read_table(spark, data_dir, "trips_raw"), stop_after="dim_time")
     resumed = StagedRun(spark, folder)

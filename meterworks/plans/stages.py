@@ -47,14 +47,14 @@ def _run_stage(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output:
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop records with an unreadable pickup or a fare, distance or zone out of range, and save the rest."""
+    """Save the records whose pickup, fare, distance and zones can be believed as CSV, and return what was saved."""
     cleaned = new_folder(spark, "clean")
     clean_stage(read_table(spark, data_dir, "trips_raw"), cleaned)
     return read_stage_csv(spark, cleaned, {**KNOWN_TYPES, DROPOFF: "string"})
 
 
 def transform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the cleaned CSV, add the trip features, drop implausible trips and save the rest."""
+    """Take the cleaned CSV to a CSV of plausible trips with their features, ready to be loaded."""
     cleaned, transformed = new_folder(spark, "clean"), new_folder(spark, "transformed")
     clean_stage(read_table(spark, data_dir, "trips_raw"), cleaned)
     transform_stage(read_stage_csv(spark, cleaned), transformed)
@@ -62,6 +62,6 @@ def transform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_features_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every raw record its features, so that zero, negative and missing durations can be studied."""
+    """Compute the features of all records, good or bad, to look into the durations that the filter would hide."""
     featured = with_features(read_table(spark, data_dir, "trips_raw"))
     return featured.select(ROW_ID, *FEATURES, F.dayofmonth(PICKUP).alias("pickup_day_of_month"))

@@ -33,5 +33,5 @@ def fill_distances(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
 
 
 def rescue_missing_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in missing and zero distances from the route, and say which trips that makes valid."""
+    """Lend records without a distance their route's median one, and say which of them would then be valid."""
     return fill_distances(read_table(spark, data_dir, "trips_raw"))

@@ -77,15 +77,15 @@ def fare_outliers(
 
 
 def check_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find valid trips whose charged total is missing or is not the sum of its parts."""
+    """List the valid trips whose total is absent, or is not the sum of its parts."""
     return total_mismatches(read_valid_trips(spark, data_dir))
 
 
 def match_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each reversal with its charge, since cleaning drops the reversal but keeps the charge."""
+    """Find the charge that each negative fare cancels. The star still counts those charges as revenue."""
     return reversal_pairs(read_table(spark, data_dir, "trips_raw"))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag fares that pass the fixed limits but are far off the usual price per mile on their route."""
+    """List the trips that cost over three times their route's median per mile, or under a third of it."""
     return fare_outliers(read_valid_trips(spark, data_dir))

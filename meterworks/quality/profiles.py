@@ -93,10 +93,10 @@ def measure_drift(old: DataFrame, new: DataFrame, measures: Sequence[str] = MEAS
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw delivery, as a basis for choosing cleaning rules."""
+    """Summarise what each raw column holds, as a first look at a delivery that has no rules yet."""
     return column_profile(read_table(spark, data_dir, "trips_raw").drop(ROW_ID))
 
 
 def measure_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the fact measures of two deliveries, to catch a tariff change or meter fault before loading."""
+    """Say how far each measure's distribution has moved since the last delivery, as new prices or bad meters do."""
     return measure_drift(read_valid_trips(spark, data_dir), read_valid_trips(spark, data_dir, "trips_next"))

@@ -76,7 +76,7 @@ def reconcile(records: DataFrame, star: Star, rules: TripRules = DEFAULT_RULES)
 
 
 def reconcile_star_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star, then prove from the stored tables that no valid trip was lost or doubled."""
+    """Publish the star and audit it against the source, failing if a trip was lost, doubled or cannot be resolved."""
     records = read_table(spark, data_dir, "trips_raw")
     target = TableFolder(spark, new_folder(spark, "star"))
     publish_star(build_star(valid_trips(records)), target)

@@ -166,21 +166,21 @@ def vendor_reject_rates(
 
 
 def audit_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record: how many each rule removes, and how many rows each star table gets."""
+    """Follow the row count from the raw delivery through each rule down to the three star tables."""
     return run_counts(read_table(spark, data_dir, "trips_raw"))
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every record that the rules drop, unchanged and with all its faults, for inspection and replay."""
+    """Store the refused records apart from the accepted ones, unchanged and with every fault named."""
     _, quarantined = split_by_verdict(read_table(spark, data_dir, "trips_raw"), new_folder(spark, "verdicts"))
     return quarantined.select(ROW_ID, "first_reason", "reasons", *CORE)
 
 
 def sweep_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many trips and how much revenue would survive under other limits."""
+    """Try 144 sets of limits at once, to see what a stricter or looser rule would cost in trips and fares."""
     return threshold_sweep(read_table(spark, data_dir, "trips_raw"))
 
 
 def vendor_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each meter vendor's daily share of rejected records, and flag days at over twice its usual."""
+    """Raise an alert for each day on which a vendor's meters had over twice their usual share of rejects."""
     return vendor_reject_rates(read_table(spark, data_dir, "trips_raw"))

@@ -86,15 +86,15 @@ def _content_digests(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse repeated records, which the plain load counts twice, and say how often each trip was sent."""
+    """List each trip once, with its number of copies, for figures that must not count a repeated record twice."""
     return distinct_trips(read_valid_trips(spark, data_dir))
 
 
 def find_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the next delivery's trips into new ones, repeats within it, and those that were already loaded."""
+    """Label each trip of the next delivery as new, repeat or resent, so that only the new ones need be loaded."""
     return resend_verdicts(read_valid_trips(spark, data_dir), read_valid_trips(spark, data_dir, "trips_next"))
 
 
 def find_republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find exports that were published again under another URL, so that they are not loaded twice."""
+    """Point each export to the first file with the same content, which exposes copies under other URLs."""
     return file_copies(read_table(spark, data_dir, "feed_lines"))

@@ -68,10 +68,10 @@ def lateness_bands(trips: DataFrame, year: int = FEED_YEAR) -> DataFrame:
 
 
 def find_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages of over an hour in the delivery, and see whether the next delivery fills them."""
+    """List the silences of over an hour in the delivery, each with the number of records that came late for it."""
     return feed_gaps(read_table(spark, data_dir, "trips_raw"), read_table(spark, data_dir, "trips_next"))
 
 
 def measure_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of time order trips arrive, which tells how long loads must wait for them."""
+    """Band the trips by how far behind they arrive, which tells when a day's figures can be called final."""
     return lateness_bands(read_valid_trips(spark, data_dir))

@@ -107,20 +107,20 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
 
 def demand_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the complete weekday-by-hour demand grid, with each weekday's hours ranked."""
+    """Lay out a typical week hour by hour, with each day's busiest hours ranked, for planning shifts."""
     return weekly_grid(read_valid_trips(spark, data_dir))
 
 
 def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where cabs pile up or run short, by setting arrivals against departures through each day."""
+    """Tally the cabs that each zone gains or loses per hour and over the day, to see where to send empty ones."""
     return hourly_balance(read_valid_trips(spark, data_dir))
 
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect hours in which a zone had far more pickups than in the same hour of the last four weeks."""
+    """List the hours in which a zone's pickups were over three times those of the four weeks before."""
     return demand_spikes(read_valid_trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's greatest number of trips under way at once, and when it is first reached."""
+    """Say how many cabs were hired at once at each day's busiest instant, a floor for the size of the fleet."""
     return daily_peaks(read_valid_trips(spark, data_dir))

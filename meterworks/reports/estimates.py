@@ -92,22 +92,22 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], rate: float = 0.01
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of the fact measures, to see where the cleaning limits sit in the data."""
+    """Sketch seven percentiles of each measure in one pass, to see how much room the limits leave."""
     return measure_quantiles(read_valid_trips(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a route sketch per date, and estimate from them the routes served per day, month and overall."""
+    """Store a route sketch per date, and merge them into route counts per day, per month and in all."""
     sketches = daily_route_sketches(read_valid_trips(spark, data_dir))
     return routes_per_period(store(sketches, new_folder(spark, "route-sketches")))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry at least 0.2% of all trips."""
+    """List the routes that each carry at least 0.2% of all trips."""
     return heavy_routes(read_valid_trips(spark, data_dir))
 
 
 def sample_trips_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable, weighted 1% sample that covers every payment type on weekdays and weekends."""
+    """Pick one trip in a hundred from each payment type and kind of day, weighted to stand for the rest."""
     strata = [PAYMENT, "is_weekend"]
     return stratified_sample(read_valid_trips(spark, data_dir).select(ROW_ID, *strata, FARE), strata)

@@ -116,25 +116,25 @@ def tip_rates(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star's main report: trips, revenue, distance, speed and passengers with every subtotal."""
+    """Total the star by hour, weekend and payment type in every combination, for a dashboard to slice."""
     return revenue_cube(build_star(read_valid_trips(spark, data_dir)))
 
 
 def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how riders pay at each hour of weekdays and weekends."""
+    """Give the shares of card, cash and other payments for each hour, weekdays and weekends apart."""
     return payment_mix(read_valid_trips(spark, data_dir))
 
 
 def fares_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the fare and the price per mile vary with trip length and the number of riders."""
+    """Break revenue down by trip length and party size, with what a mile costs in each group."""
     return distance_band_fares(read_valid_trips(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily revenue with its seven-day mean, week-on-week ratio and month-to-date total."""
+    """Follow revenue day by day, empty days included, with a weekly mean, a weekly ratio and the month so far."""
     return daily_revenue(read_valid_trips(spark, data_dir))
 
 
 def tip_rates_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare tipping across payment types and service areas, unharmed by missing or infinite tips."""
+    """Say how often and how much riders tip, by how they paid and the kind of area they started in."""
     return tip_rates(read_valid_trips(spark, data_dir), read_table(spark, data_dir, "zones"))

@@ -93,20 +93,20 @@ def congestion(trips: DataFrame, period_hours: int = 4, min_trips: int = 5) -> D
 
 
 def speed_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how traffic slows through the day, for weekdays and weekends."""
+    """Give the exact spread of speeds and durations for each hour, which brings out the rush hours."""
     return hourly_speed_percentiles(read_valid_trips(spark, data_dir))
 
 
 def top_routes_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three most frequent destinations of every pickup zone, with their share and revenue."""
+    """Name the three places that each zone's riders go to most, and what those routes bring in."""
     return top_routes(read_valid_trips(spark, data_dir), read_table(spark, data_dir, "zones"))
 
 
 def district_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the trips between districts, and set each flow against its return flow."""
+    """Count the trips from each district to each other, beside those that go the opposite way."""
     return district_flows(read_valid_trips(spark, data_dir), read_table(spark, data_dir, "zones"))
 
 
 def route_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much longer each route takes at each time of day than when traffic flows freely."""
+    """Give each busy route's usual duration per four-hour period as a multiple of its time on clear roads."""
     return congestion(read_valid_trips(spark, data_dir))

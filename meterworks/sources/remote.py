@@ -1,70 +1,22 @@
-"""Downloading CSV exports on the executors, with selective retries.
+"""Downloading CSV exports on the executors.
 
-A *transport* is a callable ``(url, policy)`` that yields the body in chunks of bytes. It raises
-``TimeoutError`` or ``ConnectionError`` for a fault that is worth another attempt, and ``HTTPError`` for
-an answer that is not. :func:`http_transport` is the default.
+Each file's first request also tells its size. If the source serves byte ranges, the rest of a large
+file is fetched in pieces by many tasks, each with attempts of its own.
 """
 
-import sys
-import time
-from collections.abc import Callable, Generator, Iterable, Iterator
-from contextlib import closing
-from dataclasses import dataclass
-from itertools import chain
-from urllib.error import HTTPError
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterworks.operators.lookup import shuffle_width
+from meterworks.operators.lookup import join_lookup, shuffle_width
+from meterworks.scratch import Sized, stash
+from meterworks.sources.fetching import EVENT_SCHEMA, FETCHED, FetchPolicy, Transport, fetch_piece
 
-FETCHED = "fetched"
-
-_EVENT_COLUMNS = "file_id bigint, attempt int, line_no bigint, line_text string, outcome string"
-_CHUNK_BYTES = 1 << 20
-
-# Tasks get this module's code along with the job, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@dataclass(frozen=True)
-class FetchPolicy:
-    """How patiently a source is asked. ``row_cap`` ends each download after that many data rows."""
-
-    attempts: int = 3
-    retry_wait_seconds: float = 5.0
-    connect_timeout_seconds: float = 10.0
-    read_timeout_seconds: float = 60.0
-    row_cap: int | None = None
-
-
-DEFAULT_POLICY = FetchPolicy()
-
-Transport = Callable[[str, FetchPolicy], Generator[bytes, None, None]]
-
-
-def http_transport(url: str, policy: FetchPolicy) -> Generator[bytes, None, None]:
-    """Stream a URL over HTTP or HTTPS. It needs the ``requests`` package on the executors."""
-    try:
-        import requests
-    except ImportError as error:
-        raise ImportError("downloading over HTTP needs the 'requests' package") from error
-
-    timeouts = (policy.connect_timeout_seconds, policy.read_timeout_seconds)
-    try:
-        with requests.get(url, stream=True, timeout=timeouts) as answer:
-            if not answer.ok:
-                raise HTTPError(url, answer.status_code, answer.reason, None, None)
-            yield from answer.iter_content(_CHUNK_BYTES)
-    except requests.Timeout as error:
-        raise TimeoutError(str(error)) from error
-    except (requests.ConnectionError, requests.exceptions.ChunkedEncodingError) as error:
-        raise ConnectionError(str(error)) from error
-    except requests.RequestException as error:
-        raise HTTPError(url, 400, str(error), None, None) from error
+_ATTEMPT = ["file_id", "start", "attempt"]
 
 
 def with_row_limit(url: str, limit: int, parameter: str = "$limit") -> str:
@@ -74,71 +26,55 @@ def with_row_limit(url: str, limit: int, parameter: str = "$limit") -> str:
     return parts._replace(query="&".join([*others, f"{parameter}={limit}"])).geturl()
 
 
-def download(
-    files: DataFrame, policy: FetchPolicy = DEFAULT_POLICY, transport: Transport = http_transport
-) -> DataFrame:
-    """Fetch each ``(file_id, url)`` and return everything that happened, to be stored before it is used.
+class Download:
+    """The stored result of fetching each ``(file_id, url)`` of a table.
 
-    Every non-empty line is a row with its ``attempt``, its ``line_no`` (the header's is 0) and a null
-    ``outcome``. Lines are passed on as they arrive, so no file has to fit in memory, and those of broken
-    attempts are among them. One closing row per file names the last attempt, the number of its lines
-    (as ``line_no``) and the outcome: ``fetched``, ``http_error``, ``unreadable`` or ``gave_up``.
+    ``files`` has one row per file: ``attempts``, the most that any piece took; ``data_rows``, counted on the
+    stored copy; and ``outcome``, which is ``fetched``, ``gave_up``, ``http_error`` or ``unreadable``. A copy
+    is unreadable if it is no UTF-8 text, has lost lines, or was changed between two of its pieces.
     """
 
+    def __init__(self, urls: DataFrame, policy: FetchPolicy, transport: Transport):
+        events = _fetch(urls.withColumn("start", F.lit(0)), policy, transport)
+        large = events.where(F.col("size") > policy.piece_bytes).select("file_id", "size")
+        if not large.isEmpty():
+            starts = F.explode(F.sequence(F.lit(policy.piece_bytes), F.col("size") - 1, F.lit(policy.piece_bytes)))
+            events = events.union(_fetch(urls.join(large, "file_id").withColumn("start", starts), policy, transport))
+
+        self._lines = events.where(F.col("outcome").isNull()).select(*_ATTEMPT, "line_no", "line_text")
+        endings = events.where(F.col("outcome").isNotNull())
+        self._pieces = stash(_with_file_results(endings.join(self._lines.groupBy(_ATTEMPT).count(), _ATTEMPT, "left")))
+        self.files = self._pieces.frame.where(F.col("start") == 0).drop("start", "attempt")
+
+    def lines(self, of_files: Column) -> DataFrame:
+        """``(file_id, line_no, line_text)`` of the fetched files that meet a condition on ``files``."""
+        wanted = self._pieces.frame.where((F.col("outcome") == FETCHED) & of_files).select(_ATTEMPT)
+        lines = join_lookup(self._lines, Sized(wanted, self._pieces.rows), _ATTEMPT, "left_semi", "line_no")
+        return lines.drop("start", "attempt")
+
+
+def _fetch(pieces: DataFrame, policy: FetchPolicy, transport: Transport) -> DataFrame:
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                yield from _fetch(file["file_id"], file["url"], policy, transport)
-
-    # The list of URLs is tiny next to the work it stands for, so its spread is not left to its size.
-    spread = files.select("file_id", "url").repartition(shuffle_width(files.sparkSession), "file_id")
-    return spread.mapInArrow(fetch_all, _EVENT_COLUMNS)
-
-
-def _fetch(file_id: int, url: str, policy: FetchPolicy, transport: Transport) -> Iterator[pa.RecordBatch]:
-    wanted = sys.maxsize if policy.row_cap is None else policy.row_cap + 1
-    attempt, received, outcome = 0, 0, None
-    while outcome is None:
-        attempt, received = attempt + 1, 0
-        try:
-            with closing(transport(url, policy)) as chunks:
-                for lines in _whole_lines(chunks):
-                    texts = [line.decode() for line in lines[: wanted - received]]
-                    yield _events(file_id, attempt, received, texts)
-                    received += len(texts)
-                    if received == wanted:
-                        break
-            outcome = FETCHED
-        except HTTPError:
-            outcome = "http_error"
-        except UnicodeDecodeError:
-            outcome = "unreadable"
-        except (TimeoutError, ConnectionError):
-            if attempt >= policy.attempts:
-                outcome = "gave_up"
-            else:
-                time.sleep(policy.retry_wait_seconds)
-    yield _events(file_id, attempt, received, [None], outcome)
-
-
-def _whole_lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The non-empty lines that each chunk completes, without their line ends."""
-    unfinished = b""
-    for chunk in chain(chunks, [b"\n"]):
-        *lines, unfinished = (unfinished + chunk).replace(b"\r\n", b"\n").split(b"\n")
-        if lines := list(filter(None, lines)):
-            yield lines
-
-
-def _events(
-    file_id: int, attempt: int, first_line_no: int, texts: list[str | None], outcome: str | None = None
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "file_id": pa.repeat(pa.scalar(file_id, pa.int64()), len(texts)),
-            "attempt": pa.repeat(pa.scalar(attempt, pa.int32()), len(texts)),
-            "line_no": np.arange(first_line_no, first_line_no + len(texts), dtype=np.int64),
-            "line_text": pa.array(texts, pa.string()),
-            "outcome": pa.repeat(pa.scalar(outcome, pa.string()), len(texts)),
-        }
+            for piece in batch.to_pylist():
+                yield from fetch_piece(**piece, policy=policy, transport=transport)
+
+    # The list of pieces is tiny next to the work it stands for, so its spread is not left to its size.
+    spread = pieces.repartition(shuffle_width(pieces.sparkSession), "file_id", "start")
+    return stash(spread.select("file_id", "url", "start").mapInArrow(fetch_all, from_arrow_schema(EVENT_SCHEMA))).frame
+
+
+def _with_file_results(pieces: DataFrame) -> DataFrame:
+    """From each piece's ending and its ``count`` of stored lines, what became of the file that it is part of."""
+    file = Window.partitionBy("file_id")
+    stored, edition = F.coalesce("count", F.lit(0)), F.struct("size", "version")
+    was_changed = F.min(edition).over(file) != F.max(edition).over(file)
+    is_spoiled = was_changed | F.bool_or(stored != F.col("lines")).over(file)
+    failure = F.max(F.nullif("outcome", F.lit(FETCHED))).over(file)
+    outcome = F.coalesce(failure, F.when(is_spoiled, "unreadable"), F.lit(FETCHED))
+    return pieces.select(
+        *_ATTEMPT,
+        F.max("attempt").over(file).alias("attempts"),
+        outcome.alias("outcome"),
+        F.when(outcome == FETCHED, F.greatest(F.sum(stored).over(file) - 1, F.lit(0))).alias("data_rows"),
     )

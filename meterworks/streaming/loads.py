@@ -83,21 +83,21 @@ def pass_on_once(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RUL
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate, clean and load each export once as it lands, and return the load log."""
+    """Load exports from a landing folder as they appear, each exactly once, and return the log of files."""
     folder = new_folder(spark, "export-stream")
     replay_exports(read_table(spark, data_dir, "feed_lines"), lambda lines: load_exports(lines, folder))
     return BatchTable(spark, f"{folder}/load_log").read().drop("batch", "path")
 
 
 def stream_clean_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and enrich the records as a stream, exactly once across restarts, and return the valid trips."""
+    """Sort a stream of records into valid trips and quarantine across restarts, and return the trips."""
     folder = new_folder(spark, "clean-stream")
     replay_records(read_table(spark, data_dir, "trips_raw"), ROW_ID, lambda records: clean_records(records, folder))
     return BatchTable(spark, f"{folder}/trips").read().drop("batch")
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the star current from a stream without ever changing a key, and return its facts."""
+    """Grow the star batch by batch under keys that never change, and return its facts."""
     folder = new_folder(spark, "star-stream")
     records = read_table(spark, data_dir, "trips_raw").select(ROW_ID, *CORE)
     replay_records(records, ROW_ID, lambda stream: grow_star(stream, folder))
@@ -105,7 +105,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the trips current from corrections that arrive out of order and more than once."""
+    """Merge a stream of corrections into the stored trips, in whatever order they come, and return the trips."""
     folder = new_folder(spark, "correction-stream")
     trips = TripStore(spark, folder)
     trips.create(read_table(spark, data_dir, "trips_raw"))
@@ -115,7 +115,7 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each trip of both deliveries on once, however often and however late it is sent again."""
+    """Store each trip of both deliveries the first time the stream brings it, and drop all later copies."""
     folder = new_folder(spark, "dedupe-stream")
     first, second = (read_table(spark, data_dir, name).select(ROW_ID, *CORE) for name in ("trips_raw", "trips_next"))
     with using_settings(spark, STATE_ON_DISK):

@@ -103,21 +103,21 @@ def _replay_delivery(spark: SparkSession, data_dir: str, job: Job) -> None:
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live table of trips and revenue per pickup zone and hour, and return its final state."""
+    """Update each zone's hourly trips and fares with every batch, old hours included, and return the last state."""
     folder = new_folder(spark, "demand-stream")
     _replay_delivery(spark, data_dir, lambda records: track_hourly_demand(records, folder))
     return KeyedTable(spark, folder, DEMAND_KEYS).read()
 
 
 def stream_sliding_district_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor traffic speed per district over a sliding hour, and return the final state."""
+    """Update each district's mean speed over the past hour at every quarter, and return the last state."""
     folder, zones = new_folder(spark, "speed-stream"), read_table(spark, data_dir, "zones")
     _replay_delivery(spark, data_dir, lambda records: track_district_speed(records, zones, folder))
     return KeyedTable(spark, folder, SPEED_KEYS).read()
 
 
 def stream_zone_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each zone's unbroken spells of pickups, merging those that a late trip bridges."""
+    """Maintain the stretches in which a zone never went over 15 minutes without a pickup, and return them."""
     folder = new_folder(spark, "busy-stream")
     _replay_delivery(spark, data_dir, lambda records: track_busy_periods(records, folder))
     return TableFolder(spark, folder).read("busy_periods")

@@ -12,7 +12,8 @@ from meterworks.errors import MissingInputError
 from meterworks.plans.etl import run_etl
 from meterworks.plans.ingest import land_exports, pull_extract
 from meterworks.rules import RowGate
-from meterworks.sources.remote import FetchPolicy, http_transport, with_row_limit
+from meterworks.sources.fetching import Answer, FetchPolicy, fetch_piece, http_transport
+from meterworks.sources.remote import with_row_limit
 from tests.builders import export_text, files_in, record, rows_of, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,7 +24,7 @@ IMPATIENT = FetchPolicy(retry_wait_seconds=0)
 def scripted(answers):
     """A transport that answers each URL's requests in turn. An answer lists chunks, and may end in a fault."""
 
-    def transport(url, policy):
+    def chunks(url):
         for step in answers[url].pop(0):
             if isinstance(step, int):
                 raise HTTPError(url, step, "refused", None, None)
@@ -31,7 +32,42 @@ def scripted(answers):
                 raise step
             yield step
 
-    return transport
+    return lambda url, offset, policy: Answer(chunks(url))
+
+
+def ranged(body, offset, chunk_bytes=3, version=None):
+    return Answer((body[at : at + chunk_bytes] for at in range(offset, len(body), chunk_bytes)), len(body), version)
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 100])
+def test_pieces_of_any_size_give_every_line_once_and_in_order(chunk_bytes):
+    body = "\nhead\r\na\n\n\r\nsomewhat longer, é\nb\r\nlast".encode()
+    for piece_bytes in range(1, len(body) + 2):
+        policy = FetchPolicy(piece_bytes=piece_bytes)
+        lines = {
+            event["line_no"]: event["line_text"]
+            for start in range(0, len(body), piece_bytes)
+            for batch in fetch_piece(1, "url", start, policy, lambda url, offset, _: ranged(body, offset, chunk_bytes))
+            for event in batch.to_pylist()
+            if not event["outcome"]
+        }
+        assert [lines[line_no] for line_no in sorted(lines)] == ["head", "a", "somewhat longer, é", "b", "last"]
+
+
+def test_a_large_file_lands_only_if_all_its_pieces_arrive_unchanged(spark, tmp_path):
+    body, asked = "".join(f"line {number}\n" for number in range(200)), set()
+
+    def transport(url, offset, policy):
+        is_late_piece, is_retry = offset > 1_000, (url, offset) in asked
+        asked.add((url, offset))
+        if is_late_piece and (url == "cut off" or url == "shaky" and not is_retry):
+            raise ConnectionError
+        return ranged(body.encode(), offset, version="new" if is_late_piece and url == "replaced" else "old")
+
+    files = table(spark, file_id=[1, 2, 3], url=["shaky", "cut off", "replaced"])
+    report = land_exports(files, str(tmp_path), FetchPolicy(retry_wait_seconds=0, piece_bytes=300), transport=transport)
+    assert rows_of(report.drop("path")) == [(1, 2, "landed", 199), (2, 3, "gave_up", None), (3, 1, "unreadable", None)]
+    assert [file.read_text() for file in files_in(tmp_path)] == [body]
 
 
 def test_only_passing_faults_are_retried_and_only_whole_files_land(spark, tmp_path):
@@ -60,11 +96,11 @@ def test_only_passing_faults_are_retried_and_only_whole_files_land(spark, tmp_pa
 def test_attempts_are_spaced_by_the_wait(spark, tmp_path):
     asked = []
 
-    def transport(url, policy):
+    def transport(url, offset, policy):
         asked.append(time.monotonic())
         if len(asked) == 1:
             raise TimeoutError
-        yield f"waited\n{asked[1] - asked[0]}\n".encode()
+        return ranged(f"waited\n{asked[1] - asked[0]}\n".encode(), offset)
 
     saved = pull_extract(spark, "api", f"{tmp_path}/out", 1, FetchPolicy(retry_wait_seconds=0.3), transport)
     assert float(saved.first().waited) >= 0.3
@@ -97,21 +133,52 @@ def test_the_limit_takes_the_place_of_an_earlier_one():
     assert with_row_limit(url, 7) == "https://fleet.example/rows.csv?note=re%20run&$limit=7"
 
 
-def test_http_faults_are_sorted_into_passing_and_lasting_ones(monkeypatch):
+@pytest.fixture
+def ask_over_http(monkeypatch):
+    """Make one request that gets the given status or fault, and return the answer with the headers sent."""
     requests = pytest.importorskip("requests")
-    outcomes = [200, 503, requests.ConnectTimeout(), requests.ConnectionError(), requests.TooManyRedirects()]
-
-    def get(url, stream, timeout):
-        assert stream and timeout == (10, 60)
-        outcome = outcomes.pop(0)
-        if isinstance(outcome, Exception):
-            raise outcome
-        answer = requests.Response()
-        answer.status_code, answer.raw = outcome, io.BytesIO(b"head\n")
-        return answer
-
-    monkeypatch.setattr(requests, "get", get)
-    assert list(http_transport("https://fleet.example", FetchPolicy())) == [b"head\n"]
-    for expected in (HTTPError, TimeoutError, ConnectionError, HTTPError):
-        with pytest.raises(expected):
-            list(http_transport("https://fleet.example", FetchPolicy()))
+
+    def ask(outcome, offset=0, told=()):
+        sent = {}
+
+        def get(url, headers, stream, timeout):
+            assert stream and timeout == (10, 60)
+            sent.update(headers)
+            if isinstance(outcome, str):
+                raise getattr(requests, outcome)
+            response = requests.Response()
+            response.status_code, response.raw = outcome, io.BytesIO(b"head\n")
+            response.headers.update(told)
+            return response
+
+        monkeypatch.setattr(requests, "get", get)
+        return http_transport("https://fleet.example", offset, FetchPolicy()), sent
+
+    return ask
+
+
+@pytest.mark.parametrize(
+    ("outcome", "fault"),
+    [
+        (503, HTTPError),
+        ("TooManyRedirects", HTTPError),
+        ("ConnectTimeout", TimeoutError),
+        ("ConnectionError", ConnectionError),
+    ],
+)
+def test_http_faults_are_sorted_into_passing_and_lasting_ones(ask_over_http, outcome, fault):
+    with pytest.raises(fault):
+        ask_over_http(outcome)
+
+
+def test_http_files_are_split_only_where_byte_ranges_hold(ask_over_http):
+    offered = {"Accept-Ranges": "bytes", "Content-Length": "5", "ETag": "first"}
+    answer, _ = ask_over_http(200, told=offered)
+    assert (list(answer.chunks), answer.size, answer.version) == ([b"head\n"], 5, "first")
+    assert ask_over_http(200, told={"Content-Length": "5"})[0].size is None
+    assert ask_over_http(200, told={**offered, "Content-Encoding": "gzip"})[0].size is None
+
+    answer, sent = ask_over_http(206, offset=7, told=offered)
+    assert (answer.size, sent["Range"]) == (12, "bytes=7-")
+    with pytest.raises(HTTPError):
+        ask_over_http(200, offset=7, told=offered)
