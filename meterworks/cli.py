@@ -1,4 +1,4 @@
-"""The command line: the whole run, its single stages, and the ready-made jobs."""
+"""The command line: the whole run, its single stages, incremental loads, and the ready-made jobs."""
 
 import argparse
 import inspect
@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 from meterworks.catalog import jobs
 from meterworks.errors import MeterworksError
+from meterworks.operators.trips import valid_trips
 from meterworks.plans.etl import run_etl
+from meterworks.plans.increments import GrowingStar
 from meterworks.plans.ingest import pull_extract
 from meterworks.plans.load import Target, load_stage
 from meterworks.plans.stages import clean_stage, transform_stage
@@ -23,6 +25,9 @@ from meterworks.session import build_session
 from meterworks.sinks.database import Database
 from meterworks.sinks.files import TableFolder, replace_table
 from meterworks.sources.stage_csv import read_raw_csv, read_stage_csv
+from meterworks.sources.tables import read_parquet
+from meterworks.streaming.loads import load_exports
+from meterworks.streaming.runner import drain, watch_exports
 
 _TARGET_HELP = "a folder, or a JDBC URL with credentials in METERWORKS_DB_USER and METERWORKS_DB_PASSWORD"
 
@@ -77,6 +82,16 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_stage(spark, arguments.input, _target(spark, arguments.target))
 
 
+def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    trips = valid_trips(read_parquet(spark, arguments.input), _rules(arguments))
+    GrowingStar(spark, arguments.star).add(arguments.delivery, trips)
+
+
+def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    gate = RowGate(arguments.min_rows, arguments.max_rows)
+    drain(load_exports(watch_exports(spark, arguments.landing), arguments.output, _rules(arguments), gate))
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = jobs()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
@@ -102,11 +117,14 @@ def _parser() -> argparse.ArgumentParser:
     for limit in fields(TripRules):
         option = f"--{limit.name.replace('_', '-')}"
         limits.add_argument(option, type=limit.type, default=limit.default, metavar="N", help="default %(default)s")
+    gate = argparse.ArgumentParser(add_help=False)
+    gate.add_argument("--min-rows", type=int, default=DEFAULT_GATE.min_rows, metavar="N", help="default %(default)s")
+    gate.add_argument("--max-rows", type=int, metavar="N", help="refuse exports with more rows")
 
     parser = argparse.ArgumentParser(prog="meterworks", description="Turn cab meter records into a star schema.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[common, limits], help="validate, clean, transform and load CSV exports")
+    run = commands.add_parser("run", parents=[common, limits, gate], help="take CSV exports to a published star")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="a folder of CSV exports")
     source.add_argument("--url", action="append", help="an export to download; may be repeated")
@@ -114,8 +132,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--refusals", help="a folder for the table of refused files")
     run.add_argument("--strict", action="store_true", help="publish nothing if any file is refused")
     run.add_argument("--row-cap", type=int, metavar="N", help="keep only the first N rows of each export")
-    run.add_argument("--min-rows", type=int, default=DEFAULT_GATE.min_rows, metavar="N", help="default %(default)s")
-    run.add_argument("--max-rows", type=int, metavar="N", help="refuse exports with more rows")
     run.set_defaults(action=_run)
 
     extract = commands.add_parser("extract", parents=[common], help="save the first rows of a CSV API")
@@ -138,6 +154,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("target", help=_TARGET_HELP)
     load.set_defaults(action=_load)
 
+    append = commands.add_parser("append", parents=[common, limits], help="add a Parquet delivery to a growing star")
+    append.add_argument("input")
+    append.add_argument("star")
+    append.add_argument("--delivery", type=int, required=True, metavar="N", help="a number is loaded only once")
+    append.set_defaults(action=_append)
+
+    catch_up = commands.add_parser("catch-up", parents=[common, limits, gate], help="load the newly landed exports")
+    catch_up.add_argument("landing")
+    catch_up.add_argument("output")
+    catch_up.set_defaults(action=_catch_up)
+
     job = commands.add_parser("job", parents=[common], help="run a ready-made job on a data folder")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("data_dir")

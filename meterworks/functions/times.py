@@ -50,6 +50,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
+def microseconds(time: Column) -> Column:
+    """A time as a whole number, which is much cheaper to shift and subtract."""
+    since_1970 = time - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (since_1970.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def midnight(day: Column) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import seconds_between
+from meterworks.functions.times import microseconds, seconds_between
 from meterworks.operators.running import following, over_ordered_groups, previous, running_sum
 from meterworks.operators.trips import trip_ends
 from meterworks.schema import DESTINATION, PICKUP, ROUTE, ROW_ID, TIMES
@@ -15,9 +15,9 @@ def next_pickups(trips: DataFrame) -> DataFrame:
     """Per trip: the first pickup in its dropoff zone at or after its dropoff, and the wait for it."""
     stored = stash(trips.select(ROW_ID, *ROUTE, *TIMES))
     ends = Sized(trip_ends(stored.frame).drop(*ROUTE, *TIMES), 2 * stored.rows)
-    pickup = F.when(F.col("is_pickup"), F.struct(ROW_ID, "time"))
+    pickup = following(F.when(F.col("is_pickup"), F.struct("time", ROW_ID)), rising=True)
     # At one instant dropoffs sort before pickups, so a wait can be zero.
-    swept = over_ordered_groups(ends, ["location_id"], ["time", "is_pickup", ROW_ID], {"next": following(pickup)})
+    swept = over_ordered_groups(ends, ["location_id"], ["time", "is_pickup", ROW_ID], {"next": pickup})
     return swept.where(~F.col("is_pickup")).select(
         ROW_ID,
         F.col("location_id").alias(DESTINATION),
@@ -33,18 +33,17 @@ def pooling_partners(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
     window closes. Being partners is mutual, so a trip's partners are the windows open at its pickup.
     """
     side, time = F.col("side"), F.col("time")
-    stored = stash(trips.select(ROW_ID, *ROUTE, PICKUP))
-    marks = stored.frame.withColumn("side", F.explode(F.lit([-1, 0, 1]))).select(
-        ROW_ID, *ROUTE, side, (F.col(PICKUP) + F.make_dt_interval(secs=side * within_seconds)).alias("time")
-    )
+    stored = stash(trips.select(ROW_ID, *ROUTE, microseconds(F.col(PICKUP)).alias("time")))
+    marks = stored.frame.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+    marks = marks.withColumn("time", time + side.cast("bigint") * within_seconds * 1_000_000)
     pickup = F.when(side == 0, time)
-    swept = over_ordered_groups(
-        Sized(marks, 3 * stored.rows),
-        ROUTE,
-        ["time", "side", ROW_ID],
-        {"open_windows": running_sum(-side), "before": previous(pickup), "after": following(pickup)},
-    )
-    nearest = F.least(seconds_between(F.col("before"), time), seconds_between(time, F.col("after")))
+    figures = {
+        "open_windows": running_sum(-side),
+        "before": previous(pickup, rising=True),
+        "after": following(pickup, rising=True),
+    }
+    swept = over_ordered_groups(Sized(marks, 3 * stored.rows), ROUTE, ["time", "side", ROW_ID], figures)
+    nearest = F.least(time - F.col("before"), F.col("after") - time) / 1e6
     return swept.where((side == 0) & (F.col("open_windows") > 1)).select(
         ROW_ID, *ROUTE, (F.col("open_windows") - 1).alias("partners"), nearest.alias("nearest_seconds")
     )

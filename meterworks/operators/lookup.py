@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -35,7 +35,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner", spread_by: str = ROW_ID
+    rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner", spread_by: str | Column = ROW_ID
 ) -> DataFrame:
     """Join rows to a table with one row per key. A null key matches a null key.
 
@@ -56,7 +56,7 @@ def join_lookup(
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | Column
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one of its key's salts, and each lookup row all of them.
 

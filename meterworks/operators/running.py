@@ -76,24 +76,25 @@ def group_sum(value: Column) -> Running:
     return Running(value, whole, F.sum, whole, lambda own, carried: F.coalesce(carried, own))
 
 
-def _neighbour(value: Column, shift: str, pick: Callable[[str, Column], Column]) -> Running:
+def _neighbour(value: Column, shift: str, summary: Callable[[str], Column]) -> Running:
     def nearest(name: str, window: WindowSpec) -> Column:
         return F.expr(f"{shift}({name}) IGNORE NULLS").over(window)
 
-    def outermost(name: str) -> Column:
-        return pick(name, F.when(F.col(name).isNotNull(), F.col("_place")))
+    return Running(value, nearest, summary, nearest, F.coalesce)
 
-    return Running(value, nearest, outermost, nearest, F.coalesce)
 
+def _by_place(pick: Callable[[str, Column], Column]) -> Callable[[str], Column]:
+    return lambda name: pick(name, F.when(F.col(name).isNotNull(), F.col("_place")))
 
-def previous(value: Column) -> Running:
-    """The last value before the row that is not null."""
-    return _neighbour(value, "lag", F.max_by)
 
+def previous(value: Column, rising: bool = False) -> Running:
+    """The last value before the row that is not null. It is cheaper if the value is ``rising`` with the order."""
+    return _neighbour(value, "lag", F.max if rising else _by_place(F.max_by))
 
-def following(value: Column) -> Running:
-    """The first value after the row that is not null."""
-    return _neighbour(value, "lead", F.min_by)
+
+def following(value: Column, rising: bool = False) -> Running:
+    """The first value after the row that is not null. It is cheaper if the value is ``rising`` with the order."""
+    return _neighbour(value, "lead", F.min if rising else _by_place(F.min_by))
 
 
 def over_ordered_groups(
@@ -141,13 +142,14 @@ def _sample_cuts(placed: DataFrame, rows: int) -> tuple[list[int], list[str]]:
 
 def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Add ``_slice``, the number of cuts before each row, by a binary search with one step per projection."""
-    cut_type = ArrayType(placed.schema["_place"].dataType)
-    sliced = placed.withColumn("_slice", F.lit(0))
+    # Parsed cuts have nullable fields. Casting the place once saves a cast in every comparison.
+    place_type = placed.schema["_place"].dataType.toNullable()
+    sliced = placed.withColumns({"_slice": F.lit(0), "_place": F.col("_place").cast(place_type)})
     for level in reversed(range(len(cuts).bit_length())):
         stride = 2**level
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_type, _JSON_OPTIONS)
-        is_after = F.col("_place") > F.get(pivots, F.col("_slice"))
-        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + F.when(is_after, 1).otherwise(0))
+        listed = F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]")
+        pivot = F.get(F.from_json(listed, ArrayType(place_type), _JSON_OPTIONS), F.col("_slice"))
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + F.when(F.col("_place") > pivot, 1).otherwise(0))
     return sliced
 
 

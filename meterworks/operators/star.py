@@ -36,6 +36,7 @@ class Dimension:
     key: str
     source: str
     attribute_types: Mapping[str, str]
+    max_members: int | None = None
 
     @property
     def attributes(self) -> list[str]:
@@ -46,8 +47,10 @@ class Dimension:
         return spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
 
 
-# The day is the day of the month. Month and year are not part of the grain.
-DIM_TIME = Dimension("dim_time", "time_id", PICKUP, {"hour": "int", "day": "int", "is_weekend": "boolean"})
+# The day is the day of the month; month and year are not part of the grain. A missing pickup is a member too.
+DIM_TIME = Dimension(
+    "dim_time", "time_id", PICKUP, {"hour": "int", "day": "int", "is_weekend": "boolean"}, max_members=24 * 31 * 2 + 1
+)
 DIM_PAYMENT = Dimension("dim_payment", "payment_id", PAYMENT, {PAYMENT: "bigint"})
 DIMENSIONS = (DIM_TIME, DIM_PAYMENT)
 ATTRIBUTES = (*DIM_TIME.attributes, *DIM_PAYMENT.attributes)
@@ -72,13 +75,14 @@ class Star:
         return self.tables()[dimension.table]
 
     def resolve(self, facts: DataFrame | None = None) -> DataFrame:
-        """The facts, or a summary of them that has both keys, with their members' attributes.
-
-        Spark broadcasts a stored dimension by its measured size, and splits skewed partitions beyond that.
-        """
-        facts = self.fact_trips if facts is None else facts
-        joined = facts.join(self.dim_time, DIM_TIME.key).join(self.dim_payment, DIM_PAYMENT.key)
-        return joined.select(*facts.columns, *ATTRIBUTES)
+        """The facts, or a summary of them that has both keys, with their members' attributes."""
+        resolved = self.fact_trips if facts is None else facts
+        for dimension in DIMENSIONS:
+            members = self.members(dimension)
+            lookup = Sized(members, dimension.max_members or members.count())
+            # Facts may be exact copies, so only where they lie tells them apart.
+            resolved = join_lookup(resolved, lookup, [dimension.key], spread_by=F.spark_partition_id())
+        return resolved
 
 
 def with_time_attributes(trips: DataFrame) -> DataFrame:
@@ -117,9 +121,10 @@ def number_members(sightings: Sized, dimension: Dimension, known: Sized | None =
     taken = 0 if known is None else known.rows
     if taken:
         members = join_lookup(members, known, dimension.attributes, "left_anti", "first_seen")
-    keyed = numbered(Sized(members, sightings.rows), ["first_seen"], dimension.key)
+    bound = min(sightings.rows, dimension.max_members or sightings.rows)
+    keyed = numbered(Sized(members, bound), ["first_seen"], dimension.key)
     key = (F.col(dimension.key) + taken).alias(dimension.key)
-    return Sized(keyed.select(*dimension.attributes, key, "trips"), sightings.rows)
+    return Sized(keyed.select(*dimension.attributes, key, "trips"), bound)
 
 
 def build_dimension(trips: DataFrame, dimension: Dimension, order: Sequence[str] = (ROW_ID,)) -> DataFrame:

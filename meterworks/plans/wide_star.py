@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import IntegrityError
 from meterworks.functions.times import is_weekend
+from meterworks.operators.lookup import join_lookup
 from meterworks.operators.star import FACT_MEASURES, FACT_TABLE
 from meterworks.operators.zones import with_zone_details
 from meterworks.plans.load import Target
 from meterworks.rules import DEFAULT_RULES, TripRules
 from meterworks.schema import DESTINATION, FARE, ORIGIN, PAYMENT, PICKUP, ROUTE, ROW_ID
-from meterworks.scratch import new_folder, stash
+from meterworks.scratch import Sized, new_folder, stash
 from meterworks.sinks.files import TableFolder
 from meterworks.sources.tables import read_table, read_valid_trips
 
@@ -71,7 +72,7 @@ def load_star_with_dates_and_zones(spark: SparkSession, data_dir: str) -> DataFr
     target = TableFolder(spark, new_folder(spark, "wide-star"))
     publish_wide_star(read_valid_trips(spark, data_dir), read_table(spark, data_dir, "zones"), target)
     dim_date, dim_zone = target.read("dim_date"), target.read("dim_zone")
-    facts = target.read(FACT_TABLE).join(dim_date, "date_id")
+    facts = join_lookup(target.read(FACT_TABLE), Sized(dim_date, dim_date.count()), ["date_id"])
     columns = [ROW_ID, *dim_date.columns, "pickup_hour"]
     for zone, end in ((ORIGIN, "pickup"), (DESTINATION, "dropoff")):
         details = {f"{end}_zone": "zone_name", f"{end}_district": "district"}

@@ -86,9 +86,8 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .groupBy(time)
         .agg(F.count_if("is_pickup").alias("starts"), F.count_if(~F.col("is_pickup")).alias("ends"))
     )
-    stretches = over_ordered_groups(
-        instants, [], ["time"], {"level": running_sum(F.col("starts") - F.col("ends")), "until": following(time)}
-    ).where(F.col("level") > 0)
+    figures = {"level": running_sum(F.col("starts") - F.col("ends")), "until": following(time, rising=True)}
+    stretches = over_ordered_groups(instants, [], ["time"], figures).where(F.col("level") > 0)
 
     first_date = time.cast("date")
     last_date = (F.col("until") - F.expr("INTERVAL '0.000001' SECOND")).cast("date")

@@ -20,7 +20,7 @@ from meterworks.functions.times import parse_time
 from meterworks.operators.lookup import join_lookup
 from meterworks.operators.running import numbered
 from meterworks.rules import DEFAULT_GATE, RowGate
-from meterworks.schema import CORE, CORE_TYPES
+from meterworks.schema import CORE, KNOWN_TYPES
 from meterworks.scratch import Sized, stash
 
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -31,8 +31,8 @@ _NUMBERED_PART = r"\A(.*/file_id=(-?\d+))/part-(\d+)[^/]*\z"
 
 @cache
 def typed_field(name: str) -> Column:
-    """A core column's text in its declared type; null if it is missing or unreadable."""
-    return _PARSERS[CORE_TYPES[name]](F.col(name))
+    """A column's text in its declared type, if it has one; null if it is missing or unreadable."""
+    return _PARSERS.get(KNOWN_TYPES.get(name), unless_missing)(F.col(name))
 
 
 def missing_columns(required: Sequence[str] = CORE) -> Column:
@@ -135,7 +135,7 @@ class ExportFolder:
         return listed.join(self.files.select("path"), "path", "left_anti").select("file_id", "path").distinct()
 
     def records(self, names: Sequence[str] = CORE, of_files: Column | None = None) -> DataFrame:
-        """The data rows as ``file_id``, ``row_no`` (from 1) and the named core columns in their types.
+        """The data rows as ``file_id``, ``row_no`` (from 1) and the columns of these lower-case names, typed.
 
         ``of_files`` is a condition on the columns of ``files``; other files' lines are not parsed.
         """

@@ -16,12 +16,15 @@ from meterworks import folders
 from meterworks.operators.trips import valid_trips
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     folders.require(spark, path)
     return spark.read.parquet(path)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_valid_trips(spark: SparkSession, data_dir: str, delivery: str = "trips_raw") -> DataFrame:
     """The trips of a delivery that pass the default rules, with their features."""
     return valid_trips(read_table(spark, data_dir, delivery))

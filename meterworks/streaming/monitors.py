@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterworks.functions.times import seconds_between, slot_start
+from meterworks.operators.lookup import shuffle_width
 from meterworks.operators.trips import valid_trips
 from meterworks.operators.zones import with_district
 from meterworks.rules import DEFAULT_RULES, TripRules
 from meterworks.schema import CORE, DROPOFF, FARE, ORIGIN, PASSENGERS, PICKUP, ROW_ID, SPEED
 from meterworks.scratch import new_folder
+from meterworks.session import using_settings
 from meterworks.sinks.batches import KeyedTable
 from meterworks.sinks.files import TableFolder
 from meterworks.sources.tables import read_table
@@ -99,7 +101,10 @@ def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _replay_delivery(spark: SparkSession, data_dir: str, job: Job) -> None:
-    replay_records(read_table(spark, data_dir, "trips_raw").select(ROW_ID, *CORE), ROW_ID, job)
+    # Every state partition is saved with every batch, and so small a state needs no more than one per core.
+    partitions = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        replay_records(read_table(spark, data_dir, "trips_raw").select(ROW_ID, *CORE), ROW_ID, job)
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

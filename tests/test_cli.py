@@ -3,8 +3,9 @@
 import pytest
 
 from meterworks.cli import main
+from meterworks.plans.increments import GrowingStar
 from meterworks.sinks.database import Database
-from tests.builders import export_text, record, rows_of
+from tests.builders import export_text, record, records, rows_of
 
 
 @pytest.fixture
@@ -28,6 +29,19 @@ def test_the_stages_can_be_run_one_by_one(spark, exports, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/star/fact_trips"), "fare_amount") == [(12.0,), (90.0,)]
 
 
+def test_a_delivery_is_appended_once(spark, tmp_path):
+    records(spark, record(), record(seconds=5)).write.parquet(f"{tmp_path}/delivery")
+    for _ in range(2):
+        assert main(["append", f"{tmp_path}/delivery", f"{tmp_path}/star", "--delivery", "7"]) == 0
+    assert rows_of(GrowingStar(spark, f"{tmp_path}/star").read().fact_trips, "delivery", "row_id") == [(7, 1)]
+
+
+def test_catching_up_twice_loads_each_export_once(spark, exports, tmp_path):
+    for _ in range(2):
+        assert main(["catch-up", exports, f"{tmp_path}/out", "--min-rows", "1"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/trips"), "fare_amount") == [(12.0,), (90.0,)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_refusal_is_a_message_and_a_failing_exit_code(exports, tmp_path, capsys):
     assert main(["run", "--folder", exports, "--target", f"{tmp_path}/star"]) == 1

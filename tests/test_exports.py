@@ -25,11 +25,11 @@ def test_plain_files_are_bound_by_their_own_headers_and_numbered_by_path(spark,
     (tmp_path / "a.csv").write_text("\n\npassenger_count,note,fare_amount,fare_amount\n1,\"x,y\",3,4,surplus")
     (tmp_path / "older").mkdir()
     (tmp_path / "older" / "c.csv.gz").write_bytes(gzip.compress(b"passenger_count\n5\n"))
-    assert rows_of(ExportFolder.open(spark, str(tmp_path)).records([FARE, PASSENGERS])) == [
-        (1, 1, 3.0, 1),
-        (2, 1, 7.5, 2),
-        (2, 2, 8.0, None),
-        (3, 1, None, 5),
+    assert rows_of(ExportFolder.open(spark, str(tmp_path)).records([FARE, PASSENGERS, "note"])) == [
+        (1, 1, 3.0, 1, "x,y"),
+        (2, 1, 7.5, 2, None),
+        (2, 2, 8.0, None, None),
+        (3, 1, None, 5, None),
     ]
 
 
