@@ -2,12 +2,12 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.errors import MissingInputError
 
@@ -34,26 +34,41 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def _texts(spark: SparkSession, items: Any) -> list[str]:
+    """A Java array as texts, in one call: fetching a million paths one by one would take minutes."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\0")
+    return sorted(joined.split("\0")) if joined else []
+
+
+def _paths(spark: SparkSession, statuses: Any) -> list[str]:
+    return [] if statuses is None else _texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-def holds_any(spark: SparkSession, path: str, file_uris: Iterable[str]) -> bool:
-    """Whether one of the files lies in or below a folder."""
-    system, location = _resolve(spark, path)
-    folder = urlsplit(system.makeQualified(location).toUri().toString())
-    files = map(urlsplit, file_uris)
-    return any(file[:2] == folder[:2] and f"{file.path}/".startswith(f"{folder.path}/") for file in files)
+    return [entry.rpartition("/")[2] for entry in _paths(spark, system.listStatus(location))]
 
 
 def match(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return _paths(spark, system.globStatus(location))
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The URIs of the files that a table is read from."""
+    return _texts(frame.sparkSession, frame._jdf.inputFiles())
+
+
+def is_read_from(frame: DataFrame, path: str) -> bool:
+    """Whether any file that a table is read from lies in or below a folder."""
+    system, location = _resolve(frame.sparkSession, path)
+    folder = urlsplit(system.makeQualified(location).toUri().toString())
+    files = map(urlsplit, input_files(frame))
+    return any(file[:2] == folder[:2] and f"{file.path}/".startswith(f"{folder.path}/") for file in files)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

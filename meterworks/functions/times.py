@@ -12,7 +12,7 @@ def parse_time(text: Column) -> Column:
     """Read a time in either written form; any other text, or an impossible date, gives null.
 
     This is the costliest step of most jobs. The text is therefore brought into ISO order for Spark's
-    plain cast, which is about twice as fast as parsing by pattern.
+    plain cast, which takes a third less time than parsing by pattern.
     """
     raw = text.cast("binary")
 

@@ -1,6 +1,6 @@
 """Scoring the odd trips that the fixed limits let through.
 
-A trip is judged three ways: its distance against the other trips on its route, its duration against its
+A trip is measured three ways: its distance against the other trips on its route, its duration against its
 length, zones and hour, and its fare against its tariff, length and duration. Each miss is a log ratio
 measured in robust standard deviations, so a score also says what is odd and in which direction.
 """

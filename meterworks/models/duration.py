@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterworks.models.additive import AdditiveModel, Factor, banded, crossed
 from meterworks.operators.percentiles import sketched_quantiles
-from meterworks.rules import DEFAULT_RULES, HOLDOUT_FROM, RUNNING_METER_MINUTES, TripRules
+from meterworks.rules import DEFAULT_RULES, HOLDOUT_FROM, RUNNING_METER_MINUTES
 from meterworks.schema import DESTINATION, DISTANCE, MINUTES, ORIGIN, PICKUP, ROUTE, ROW_ID
 from meterworks.scratch import new_folder, stash
 from meterworks.sources.tables import read_valid_trips
@@ -24,12 +24,13 @@ def log_pace() -> Column:
     return F.log(MINUTES) - F.log(DISTANCE)
 
 
-def pace_factors(rules: TripRules = DEFAULT_RULES) -> dict[str, Factor]:
+def pace_factors() -> dict[str, Factor]:
+    zones = (DEFAULT_RULES.first_zone, DEFAULT_RULES.last_zone)
     return {
         "length": banded(F.log(DISTANCE) * 4, -16, 19),
         "time_of_week": crossed(Factor(F.col("is_weekend").cast("int"), 2), Factor(F.col("pickup_hour"), 24)),
-        "origin": banded(F.col(ORIGIN), rules.first_zone, rules.last_zone),
-        "destination": banded(F.col(DESTINATION), rules.first_zone, rules.last_zone),
+        "origin": banded(F.col(ORIGIN), *zones),
+        "destination": banded(F.col(DESTINATION), *zones),
     }
 
 

@@ -61,7 +61,7 @@ def _salted(
     """Give each row one of its key's salts, and each lookup row all of them.
 
     Keys are counted in hash buckets, and a bucket gets salts in proportion to its rows. Most need just
-    one, so the lookup table grows by an eighth at most.
+    one, so the lookup table grows by about an eighth even if all rows share one key.
     """
     salts = min(2 * shuffle_width(rows.sparkSession), _MAX_SALTS)
     buckets = _BUCKETS_PER_SALT * salts

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """What became of the input. ``refused_files`` has ``file_id``, ``path`` and ``reason``."""
+    """What became of the accepted files' rows. ``refused_files`` has ``file_id``, ``path`` and ``reason``."""
 
     rows_read: int
     removed_by_cleaning: int

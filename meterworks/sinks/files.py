@@ -59,7 +59,7 @@ def replace_table(
     expected = (*_OUTPUT_PREFIXES, *(f"{name}=" for name in partition_by[:1]))
     if foreign := [name for name in entries if not name.startswith(expected)]:
         raise OccupiedTargetError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
-    if entries and folders.holds_any(spark, path, frame.inputFiles()):
+    if entries and folders.is_read_from(frame, path):
         raise OccupiedTargetError(f"{path} holds the input of the table that is to replace it")
     return write_table(
         frame,

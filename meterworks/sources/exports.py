@@ -128,7 +128,7 @@ class ExportFolder:
 
     def blank_files(self) -> DataFrame:
         """The ``file_id``, if any, and ``path`` of the exports that have not even a header."""
-        listing = pa.table({"uri": pa.array(self._lines.inputFiles(), pa.string())})
+        listing = pa.table({"uri": pa.array(folders.input_files(self._lines), pa.string())})
         # The listing writes file:///name where the scan writes file:/name.
         part = F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("part")
         listed = _with_export(self._lines.sparkSession.createDataFrame(listing).select(part))
