@@ -19,6 +19,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -94,12 +100,17 @@ def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a small JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
     system, location = _resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(json.dumps(record).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)

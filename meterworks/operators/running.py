@@ -22,6 +22,8 @@ from meterworks.operators.lookup import is_small, shuffle_width
 from meterworks.scratch import Sized
 
 _MAX_SLICES = 32_768
+_SLICES_OF_SMALL_TABLE = 64
+_MIN_ROWS_PER_SLICE = 2_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -123,9 +125,21 @@ def numbered(table: Sized, order: Sequence[str], name: str) -> DataFrame:
     return over_ordered_groups(table, [], order, {name: position()})
 
 
+def with_range(table: Sized, order: Sequence[str], name: str) -> DataFrame:
+    """Cut a table into ranges of about equal size, and add each row's range as a number that rises with ``order``.
+
+    Unlike ``repartitionByRange``, this samples only the ``order`` columns and moves no row, so costly
+    work can be put between it and the shuffle without being done twice.
+    """
+    placed = table.frame.withColumns({"_group": F.lit(0), "_place": F.struct(*order)})
+    _, cuts = _sample_cuts(placed, table.rows)
+    return _with_slice(placed, cuts).drop("_group", "_place").withColumnRenamed("_slice", name)
+
+
 def _sample_cuts(placed: DataFrame, rows: int) -> tuple[list[int], list[str]]:
     """The hashes of the groups that need cutting, and the places of the cuts as JSON, in order."""
-    slices = min(_SLICES_PER_TASK * shuffle_width(placed.sparkSession), _MAX_SLICES)
+    worth_cutting = max(rows // _MIN_ROWS_PER_SLICE, _SLICES_OF_SMALL_TABLE)
+    slices = min(_SLICES_PER_TASK * shuffle_width(placed.sparkSession), worth_cutting, _MAX_SLICES)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1))
     group = Window.partitionBy("_group")
     ranked = (

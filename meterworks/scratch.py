@@ -55,9 +55,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def stash(frame: DataFrame, partition_by: Sequence[str] = ()) -> Sized:
-    """Compute a table once, and continue from the stored copy."""
+def stash(frame: DataFrame, partition_by: Sequence[str] = (), **options: str) -> Sized:
+    """Compute a table once, and continue from the stored copy. ``options`` go to the Parquet writer."""
     spark = frame.sparkSession
     path = new_folder(spark, "stash")
-    rows = write_table(frame, path, partition_by=partition_by)
+    rows = write_table(frame, path, partition_by=partition_by, **options)
     return Sized(spark.read.schema(frame.schema).parquet(path), rows)
