@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from meterworks.definitions import expand
 
@@ -17,6 +18,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(expand(sql)).to_arrow_table()
 
 
+def run_sql_on(sql: str, **tables: DataFrame) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table.toArrow())
+        return connection.sql(sql).to_arrow_table()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that a last-digit difference cannot reorder rows."""
     names = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
