@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from meterworks.errors import MeterworksError
 from meterworks.llm.frames import doc_id, settle, text_or_empty
 from meterworks.operators.running import over_ordered_groups, running_sum
+from meterworks.schema import column
 from meterworks.scratch import Sized
 from meterworks.sources.tables import read_table
 
@@ -66,7 +67,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), size: Column | No
     source name. Repeated rows each get a place, and columns named like the new ones are replaced.
     """
     own = docs.select(
-        F.struct(*(docs[number] for number, name in enumerate(docs.columns) if name.lower() not in SCHEDULE_COLUMNS)),
+        F.struct(*(column(name) for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS)),
         F.col("source").cast("string"),
         F.xxhash64(F.lit(mixture.seed), doc_id()),
         F.greatest((F.length(text_or_empty()) if size is None else size).cast("bigint"), F.lit(1)),
