@@ -3,6 +3,9 @@
 A trip is measured three ways: its distance against the other trips on its route, its duration against its
 length, zones and hour, and its fare against its tariff, length and duration. Each miss is a log ratio
 measured in robust standard deviations, so a score also says what is odd and in which direction.
+
+The fewer other trips a route has, the more its usual distance leans on where its two zones lie, and the
+wider a miss must be to count as much. So every trip is measured, even the only one on its route.
 """
 
 import math
@@ -15,11 +18,11 @@ from meterworks.models.duration import fit_pace, log_pace, pace_factors
 from meterworks.models.tariff import TARIFF
 from meterworks.operators.lookup import join_lookup
 from meterworks.rules import DEFAULT_RULES, TripRules
-from meterworks.schema import DISTANCE, FARE, MINUTES, ROUTE, ROW_ID
+from meterworks.schema import DESTINATION, DISTANCE, FARE, MINUTES, ORIGIN, ROUTE, ROW_ID
 from meterworks.scratch import Sized, stash
 from meterworks.sources.tables import read_valid_trips
 
-_MIN_OTHER_TRIPS = 5
+_HUBS = 16
 
 # Meters count in steps, so a miss of a few percent is never remarkable, however uniform the trips are.
 _MIN_DEVIATION = 0.05
@@ -40,17 +43,57 @@ def _fare_factors() -> dict[str, Factor]:
     }
 
 
+def _with_bounds(routes: Sized, rules: TripRules) -> DataFrame:
+    """Add how long each route is ``at_least`` and ``at_most``, by the triangles it makes with the busiest zones."""
+    legs = routes.frame.select(ORIGIN, DESTINATION, "log_sum", "route_trips").toDF("zone", "hub", "log_sum", "trips")
+    legs = legs.union(legs.select("hub", "zone", "log_sum", "trips")).where("zone != hub")
+    hubs = [hub for hub, _ in legs.groupBy("hub").sum("trips").orderBy(F.desc("sum(trips)"), "hub").take(_HUBS)]
+    lengths = legs.groupBy("zone", "hub").agg(F.exp(F.sum("log_sum") / F.sum("trips")).alias("miles"))
+    to_hubs = F.array(*(F.max(F.when(F.col("hub") == hub, F.col("miles"))) for hub in hubs)).cast("array<double>")
+    zones = stash(lengths.groupBy("zone").agg(to_hubs.alias("to_hubs"))).frame
+
+    placed = routes.frame
+    for end, name in zip(ROUTE, ("from_start", "from_end")):
+        placed = join_lookup(placed, Sized(zones.toDF(end, name), rules.zone_count), [end], "left", "log_sum")
+    return placed.withColumns(
+        {
+            "at_least": F.array_max(F.zip_with("from_start", "from_end", lambda one, other: F.abs(one - other))),
+            "at_most": F.array_min(F.zip_with("from_start", "from_end", lambda one, other: one + other)),
+        }
+    ).drop("from_start", "from_end")
+
+
+def _route_distances(trips: DataFrame, rules: TripRules) -> tuple[Sized, float]:
+    """Each route's log distances beside a ``guess`` from its zones, and how many trips such a guess is worth."""
+    length, count = F.log(DISTANCE), F.col("route_trips")
+    figures = {"log_sum": F.sum(length), "scatter": F.var_pop(length), "route_trips": F.count("*")}
+    routes = stash(trips.groupBy(*ROUTE).agg(*(figure.alias(name) for name, figure in figures.items())))
+    bounded = stash(_with_bounds(routes, rules)).frame
+
+    factors = {name: banded(F.col(name), rules.first_zone, rules.last_zone) for name in ROUTE}
+    factors |= {name: banded(F.log(name) * 4, -8, 19) for name in ("at_least", "at_most")}
+    factors["within_zone"] = Factor((F.col(ORIGIN) == F.col(DESTINATION)).cast("int"), 2)
+    model = AdditiveModel.fit(bounded, F.col("log_sum") / count, factors)
+    routes = stash(bounded.select(*ROUTE, *figures, model.predict(factors).alias("guess")))
+
+    within = F.try_divide(F.sum(F.col("scatter") * count), F.sum(count - 1))
+    between = F.avg((F.col("log_sum") / count - F.col("guess")) ** 2) - within * F.avg(1 / count)
+    within, between = (max(variance or 0, _MIN_DEVIATION**2) for variance in routes.frame.agg(within, between).first())
+    return routes, within / between
+
+
 def anomaly_scores(trips: DataFrame, threshold: float = 6.0, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Per trip: the three signed misses, the largest as ``score``, its ``main_cause`` and ``is_anomaly``."""
+    """Per trip: the three signed misses, their joint ``score``, the largest as ``main_cause``, and ``is_anomaly``."""
     inputs = stash(trips.select(ROW_ID, *ROUTE, TARIFF, FARE, DISTANCE, MINUTES, "pickup_hour", "is_weekend")).frame
-    routes = inputs.groupBy(*ROUTE).agg(F.sum(F.log(DISTANCE)).alias("log_sum"), (F.count("*") - 1).alias("others"))
-    others = F.when(F.col("others") >= _MIN_OTHER_TRIPS, F.col("others"))
+    routes, guess_worth = _route_distances(inputs, rules)
+    evidence = F.col("route_trips") - 1 + guess_worth
+    expected = (F.col("log_sum") - F.log(DISTANCE) + guess_worth * F.col("guess")) / evidence
     misses = {
-        "distance": F.log(DISTANCE) - (F.col("log_sum") - F.log(DISTANCE)) / others,
+        "distance": (F.log(DISTANCE) - expected) / F.sqrt(1 + 1 / evidence),
         "duration": log_pace() - fit_pace(inputs).predict(pace_factors()),
         "fare": F.log(FARE) - AdditiveModel.fit(inputs, F.log(FARE), _fare_factors()).predict(_fare_factors()),
     }
-    compared = join_lookup(inputs, Sized(routes, rules.route_count), ROUTE)
+    compared = join_lookup(inputs, routes, ROUTE)
     tariff = _fare_factors()["tariff"]
     missed = stash(
         compared.select(ROW_ID, tariff.level.alias("tariff"), *(miss.alias(name) for name, miss in misses.items()))
@@ -59,12 +102,13 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0, rules: TripRules =
     # Agreed fares vary far more than metered ones, so each tariff has its own idea of a usual miss.
     usual = missed.groupBy("tariff").agg(*(_robust_deviation(name).alias(f"usual_{name}") for name in misses))
     scaled = {name: F.col(name) / F.col(f"usual_{name}") for name in misses}
-    score = F.greatest(*map(F.abs, scaled.values()))
+    # One wrong value, such as a distance, shows in several misses at once, so they count together.
+    score, largest = F.sqrt(sum(miss * miss for miss in scaled.values())), F.greatest(*map(F.abs, scaled.values()))
     return join_lookup(missed, Sized(usual, tariff.levels), ["tariff"]).select(
         ROW_ID,
         *(miss.alias(f"{name}_miss") for name, miss in scaled.items()),
         score.alias("score"),
-        F.coalesce(*(F.when(F.abs(miss) == score, name) for name, miss in scaled.items())).alias("main_cause"),
+        F.coalesce(*(F.when(F.abs(miss) == largest, name) for name, miss in scaled.items())).alias("main_cause"),
         (score > threshold).alias("is_anomaly"),
     )
 

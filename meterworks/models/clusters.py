@@ -25,7 +25,6 @@ _CELLS_PER_DEVIATION = 10
 _OUTERMOST_CELL = 40
 
 _STARTS = 8
-_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -97,13 +96,13 @@ def _weighted_k_means(
         centres = np.vstack([centres, chance.choice(places, p=odds / odds.sum())])
         odds = weights * squared_distances(centres).min(axis=1)
 
-    for _ in range(_MAX_STEPS):
-        nearest = squared_distances(centres).argmin(axis=1)
+    # Each step lowers the cost until no cell changes sides, and there are only so many ways to share the cells out.
+    cost = np.inf
+    while (lower := weights @ (distances := squared_distances(centres)).min(axis=1)) < cost:
+        cost, nearest = lower, distances.argmin(axis=1)
         shares = (nearest == np.unique(nearest)[:, None]) * weights
-        before, centres = centres, shares @ places / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(before, centres):
-            break
-    return weights @ squared_distances(centres).min(axis=1), sorted(centres.tolist())
+        centres = shares @ places / shares.sum(axis=1, keepdims=True)
+    return lower, sorted(centres.tolist())
 
 
 def cluster_trip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,6 +185,18 @@ def test_planted_faults_are_flagged_with_their_cause(spark, medium_data):
     assert scores[scores.index % 500 > 1].is_anomaly.mean() < 0.02
 
 
+def test_a_tenfold_distance_stands_out_even_on_a_rare_route(spark, medium_data):
+    rows = valid(medium_data)
+    route_trips = rows.groupby(["pulocationid", "dolocationid"]).speed_mph.transform("size")
+    planted = rows[route_trips <= 3].drop_duplicates(["pulocationid", "dolocationid"]).index[::50]
+    # These distances are multiplied by ten for this test only.
+    stretched = F.col(DISTANCE) * F.when(F.col("row_id").isin(planted.tolist()), 10).otherwise(1)
+    scores = by_row_id(anomaly_scores(read_valid_trips(spark, medium_data).withColumn(DISTANCE, stretched)))
+    assert np.isfinite(scores.distance_miss).all()
+    assert scores.is_anomaly[planted].mean() > 0.9
+    assert (scores.distance_miss[planted] > scores.distance_miss.drop(planted).quantile(0.95)).mean() > 0.9
+
+
 def test_awkward_trips_all_get_finite_scores_and_predictions(spark, awkward_data):
     scores = by_row_id(score_trip_anomalies(spark, awkward_data))
     assert scores.index.equals(valid(awkward_data).index) and np.isfinite(scores.score).all()
