@@ -39,12 +39,6 @@ def parse_time(text: Column) -> Column:
     return iso_text.try_cast("timestamp_ntz") + to_full_day
 
 
-def parse_time_strict(text: Column) -> Column:
-    """Read a time, failing the job on unreadable text. Null passes as null."""
-    complaint = F.raise_error(F.concat(F.lit("unreadable time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parse_time(text), complaint))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """The signed difference in seconds, fraction included and untouched by daylight saving."""
     return (end - start).cast("decimal(18,6)").cast("double")

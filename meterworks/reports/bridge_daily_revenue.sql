@@ -4,7 +4,8 @@ copies AS (
         dense_rank() OVER (ORDER BY pickup, dropoff, pulocationid, dolocationid, trip_distance, fare_amount) AS booking
     FROM {{valid_trips unsigned}}
 ), charges AS (
-    SELECT *, sum(is_reversal::INT) OVER (PARTITION BY booking) AS reversals,
+    SELECT *,
+        count(DISTINCT (passenger_count, payment_type)) FILTER (is_reversal) OVER (PARTITION BY booking) AS reversals,
         row_number() OVER (PARTITION BY booking, is_reversal, passenger_count, payment_type) > 1 AS is_repeat
     FROM copies
     QUALIFY NOT is_reversal

@@ -15,7 +15,8 @@ from meterworks.sources.tables import read_table
 def revenue_bridge(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Per pickup date: the fares loaded, less repeated records, less trips booked back, and what remains.
 
-    A reversal cancels one distinct trip with the same times, zones, distance and amount, if one is left.
+    A reversal cancels one distinct trip with the same times, zones, distance and amount, if one is left. A
+    reversal that was sent again counts once, like any repeated record.
     """
     is_charge, fare = F.col("is_charge"), F.col(FARE)
     bookings = valid_trips(records.withColumns({"is_charge": fare > 0, FARE: F.abs(fare)}), rules)
@@ -26,7 +27,7 @@ def revenue_bridge(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
         .agg(
             F.sum("charges").alias("charges"),
             F.count_if(F.col("charges") > 0).alias("trips"),
-            F.sum("reversals").alias("reversals"),
+            F.count_if(F.col("reversals") > 0).alias("reversals"),
         )
     )
     cancelled = F.least("trips", "reversals")

@@ -5,13 +5,11 @@ import itertools
 import re
 from datetime import datetime
 
-import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterworks.functions.csv_text import has_open_quote, header_names, split_fields, unless_missing
 from meterworks.functions.numbers import ceil_share, parse_number, parse_plain_integer, parse_whole_number
-from meterworks.functions.times import parse_time, parse_time_strict, seconds_between, slot_start
+from meterworks.functions.times import parse_time, seconds_between, slot_start
 from tests.builders import table
 
 
@@ -59,13 +57,6 @@ def test_every_one_character_change_to_a_time_is_judged_correctly(spark):
     assert apply(spark, parse_time, texts) == {text: read_time(text) for text in texts}
 
 
-def test_strict_parsing_lets_null_through_and_fails_on_junk(spark):
-    expected = {"2018-01-05 08:00:00": datetime(2018, 1, 5, 8), None: None}
-    assert apply(spark, parse_time_strict, expected) == expected
-    with pytest.raises(PySparkException, match="unreadable time: soon"):
-        apply(spark, parse_time_strict, ["soon"])
-
-
 def test_daylight_saving_does_not_bend_durations_or_slots(spark):
     times = table(spark, start=["2018-03-11 02:31:00"], end=["2018-03-11 03:05:00.25"])
     start, end = parse_time(F.col("start")), parse_time(F.col("end"))
