@@ -7,16 +7,19 @@ import os
 import sys
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import fields
+from dataclasses import fields, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.catalog import jobs
-from meterworks.errors import MeterworksError
+from meterworks.errors import MeterworksError, MissingInputError
 from meterworks.operators.trips import valid_trips
 from meterworks.plans.etl import run_etl
+from meterworks.plans.feed_stages import clean_ingested, ingest_stage, is_ingest_output
+from meterworks.plans.feed_sync import FeedSync
 from meterworks.plans.increments import GrowingStar
-from meterworks.plans.ingest import pull_extract
+from meterworks.plans.ingest import LANDED, numbered_urls, pull_extract
 from meterworks.plans.load import Target, load_stage
 from meterworks.plans.stages import clean_stage, transform_stage
 from meterworks.rules import DEFAULT_GATE, TRIAL_ROWS, RowGate, TripRules
@@ -24,12 +27,15 @@ from meterworks.scratch import scratch_scope
 from meterworks.session import build_session
 from meterworks.sinks.database import Database
 from meterworks.sinks.files import TableFolder, replace_table
+from meterworks.sources.fetching import DEFAULT_POLICY, FetchPolicy, http_transport
 from meterworks.sources.stage_csv import read_raw_csv, read_stage_csv
 from meterworks.sources.tables import read_parquet
 from meterworks.streaming.loads import load_exports
 from meterworks.streaming.runner import drain, watch_exports
 
 _TARGET_HELP = "a folder, or a JDBC URL with credentials in METERWORKS_DB_USER and METERWORKS_DB_PASSWORD"
+_FILES_HELP = "a Parquet table of exports to download, with file_id and url"
+_FETCH_OPTIONS = ("attempts", "retry_wait_seconds", "connect_timeout_seconds", "read_timeout_seconds", "user_agent")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,7 +63,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.folder or arguments.url,
         _target(spark, arguments.target),
         rules=_rules(arguments),
-        gate=RowGate(arguments.min_rows, arguments.max_rows),
+        gate=_gate(arguments),
+        policy=_policy(arguments),
         row_cap=arguments.row_cap,
         refusals=arguments.refusals,
         strict=arguments.strict,
@@ -66,12 +73,24 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         report.refused_files.show(truncate=False)
 
 
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    policy = replace(_policy(arguments), row_cap=arguments.row_cap)
+    files = ingest_stage(_file_list(spark, arguments), arguments.output, policy, _gate(arguments), http_transport)
+    files.orderBy(F.col("status") == LANDED, "file_id").drop("error", "http_status").show(truncate=False)
+    if files.where(F.col("status") == LANDED).isEmpty():
+        raise MissingInputError("no file was accepted")
+
+
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    print(f"saved {pull_extract(spark, arguments.url, arguments.output, arguments.limit).count()} rows")
+    saved = pull_extract(spark, arguments.url, arguments.output, arguments.limit, _policy(arguments))
+    print(f"saved {saved.count()} rows")
 
 
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    clean_stage(read_raw_csv(spark, arguments.input), arguments.output, _rules(arguments))
+    if is_ingest_output(spark, arguments.input):
+        clean_ingested(spark, arguments.input, arguments.output, _rules(arguments))
+    else:
+        clean_stage(read_raw_csv(spark, arguments.input), arguments.output, _rules(arguments))
 
 
 def _transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -88,8 +107,12 @@ def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    gate = RowGate(arguments.min_rows, arguments.max_rows)
-    drain(load_exports(watch_exports(spark, arguments.landing), arguments.output, _rules(arguments), gate))
+    drain(load_exports(watch_exports(spark, arguments.landing), arguments.output, _rules(arguments), _gate(arguments)))
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    feed = FeedSync(spark, arguments.folder, _rules(arguments), _gate(arguments))
+    feed.run(read_parquet(spark, arguments.files), _policy(arguments), http_transport)
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -110,6 +133,19 @@ def _rules(arguments: argparse.Namespace) -> TripRules:
     return TripRules(**{limit.name: getattr(arguments, limit.name) for limit in fields(TripRules)})
 
 
+def _gate(arguments: argparse.Namespace) -> RowGate:
+    return RowGate(arguments.min_rows, arguments.max_rows)
+
+
+def _policy(arguments: argparse.Namespace) -> FetchPolicy:
+    headers = {name.strip(): value.strip() for name, _, value in (line.partition(":") for line in arguments.header)}
+    return FetchPolicy(headers=headers, **{name: getattr(arguments, name) for name in _FETCH_OPTIONS})
+
+
+def _file_list(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return read_parquet(spark, arguments.files) if arguments.files else numbered_urls(spark, arguments.url)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--keep-working-files", action="store_true", help="leave them under spark.checkpoint.dir")
@@ -120,11 +156,16 @@ def _parser() -> argparse.ArgumentParser:
     gate = argparse.ArgumentParser(add_help=False)
     gate.add_argument("--min-rows", type=int, default=DEFAULT_GATE.min_rows, metavar="N", help="default %(default)s")
     gate.add_argument("--max-rows", type=int, metavar="N", help="refuse exports with more rows")
+    fetch = argparse.ArgumentParser(add_help=False)
+    for name in _FETCH_OPTIONS:
+        usual = getattr(DEFAULT_POLICY, name)
+        fetch.add_argument(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help="default %(default)s")
+    fetch.add_argument("--header", action="append", default=[], metavar="'NAME: VALUE'", help="may be repeated")
 
     parser = argparse.ArgumentParser(prog="meterworks", description="Turn cab meter records into a star schema.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[common, limits, gate], help="take CSV exports to a published star")
+    run = commands.add_parser("run", parents=[common, limits, gate, fetch], help="take CSV exports to a published star")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="a folder of CSV exports")
     source.add_argument("--url", action="append", help="an export to download; may be repeated")
@@ -134,7 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--row-cap", type=int, metavar="N", help="keep only the first N rows of each export")
     run.set_defaults(action=_run)
 
-    extract = commands.add_parser("extract", parents=[common], help="save the first rows of a CSV API")
+    ingest = commands.add_parser("ingest", parents=[common, gate, fetch], help="download, check and land exports")
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help=_FILES_HELP)
+    source.add_argument("--url", action="append", help="an export to download; may be repeated")
+    ingest.add_argument("output", help="the folder to hand to the clean command")
+    ingest.add_argument("--row-cap", type=int, metavar="N", help="stop each download after N rows")
+    ingest.set_defaults(action=_ingest)
+
+    extract = commands.add_parser("extract", parents=[common, fetch], help="save the first rows of a CSV API")
     extract.add_argument("url")
     extract.add_argument("output")
     extract.add_argument("--limit", type=int, default=TRIAL_ROWS, metavar="N", help="default %(default)s")
@@ -165,6 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("output")
     catch_up.set_defaults(action=_catch_up)
 
+    sync = commands.add_parser("sync", parents=[common, limits, gate, fetch], help="load the exports not fetched yet")
+    sync.add_argument("files", help=_FILES_HELP)
+    sync.add_argument("folder", help="where the star and the record of files are kept")
+    sync.set_defaults(action=_sync)
+
     job = commands.add_parser("job", parents=[common], help="run a ready-made job on a data folder")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("data_dir")

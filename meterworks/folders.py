@@ -1,24 +1,33 @@
 """Small file operations on whatever file system a path names, through Spark's Hadoop settings."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_PATHS_PER_TASK = 5_000
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
     system, location = _resolve(spark, path)
@@ -40,6 +49,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, f"{path}/{SUCCESS_MARKER}")
+    system.create(location, False).close()
+
+
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a path is free, or a folder with nothing in it."""
+    system, location = _resolve(spark, path)
+    return not (system.exists(location) and len(system.listStatus(location)))
+
+
 def _texts(spark: SparkSession, items: Any) -> list[str]:
     """A Java array as texts, in one call: fetching a million paths one by one would take minutes."""
     joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\0")
@@ -64,17 +84,59 @@ def match(spark: SparkSession, pattern: str) -> list[str]:
     return _paths(spark, system.globStatus(location))
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """The URIs of the files that a table is read from."""
-    return _texts(frame.sparkSession, frame._jdf.inputFiles())
+def _uri_table(spark: SparkSession, uris: Any, tasks: int = 1) -> DataFrame:
+    """A Java array of texts as a table, without a copy in Python. ``file:///name`` becomes ``file:/name``."""
+    encoder, texts = spark._jvm.org.apache.spark.sql.Encoders.STRING(), spark._jvm.scala.Predef.genericWrapArray(uris)
+    tasks = max(min(tasks, len(uris)), len(uris) // _PATHS_PER_TASK + 1)
+    dealt = spark.sparkContext._jsc.sc().parallelize(texts.toList(), tasks, encoder.clsTag())
+    table = spark._jsparkSession.createDataset(dealt, encoder)
+    return DataFrame(table.toDF(), spark).select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("path"))
+
+
+def match_table(spark: SparkSession, path: str, patterns: Sequence[str], tasks: int) -> DataFrame:
+    """The ``path`` of all that fits one glob pattern per level below a folder, from that folder on, dealt to tasks."""
+    folder = absolute(spark, path)
+    system, location = _resolve(spark, "/".join([re.sub(r"([*?\[\]{}\\])", r"\\\1", folder), *patterns]))
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    paths = spark._jvm.java.util.regex.Pattern.compile("\0").split(_joined(spark, found))
+    listed = _uri_table(spark, paths, tasks).where(F.col("path") != "")
+    return listed.select(F.substring_index("path", "/", -len(patterns)).alias("path"))
+
+
+def _joined(spark: SparkSession, items: Any) -> Any:
+    """A Java array as one text that stays in the JVM, with a NUL after each item."""
+    text = spark._jvm.java.lang.StringBuilder()
+    builder = spark._jvm.scala.collection.mutable.StringBuilder(text)
+    spark._jvm.scala.Predef.genericWrapArray(items).addString(builder, "", "\0", "\0")
+    return text
+
+
+def input_files(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path`` of each file that a table is read from, zero-byte files included, and their number."""
+    uris = frame._jdf.inputFiles()
+    return _uri_table(frame.sparkSession, uris), len(uris)
+
+
+def is_read_from_parquet(frame: DataFrame) -> bool:
+    uris = frame._jdf.inputFiles()
+    return len(uris) > 0 and uris[0].endswith(".parquet")
 
 
 def is_read_from(frame: DataFrame, path: str) -> bool:
     """Whether any file that a table is read from lies in or below a folder."""
     system, location = _resolve(frame.sparkSession, path)
-    folder = urlsplit(system.makeQualified(location).toUri().toString())
-    files = map(urlsplit, input_files(frame))
-    return any(file[:2] == folder[:2] and f"{file.path}/".startswith(f"{folder.path}/") for file in files)
+    folder = system.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
+    files, count = input_files(frame)
+    return count > 0 and not files.where(F.concat("path", F.lit("/")).startswith(f"{folder}/")).isEmpty()
+
+
+def other_entry(spark: SparkSession, path: str, prefixes: Sequence[str]) -> str | None:
+    """The name of something in a folder that begins with none of the prefixes. The listing stays in the JVM."""
+    system, location = _resolve(spark, path)
+    names = _joined(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    known = "|".join(map(re.escape, prefixes))
+    found = spark._jvm.java.util.regex.Pattern.compile(rf"/(?!{known})([^/\x00]+)\x00").matcher(names)
+    return found.group(1) if found.find() else None
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
@@ -87,9 +149,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 @contextmanager
-def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder inside ``parent``, and remove that folder, and nothing else, when the block ends."""
-    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+def temporary(spark: SparkSession, parent: str, hidden: bool = False) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder, and nothing else, when the block ends.
+
+    Spark passes over a ``hidden`` folder when it reads the parent.
+    """
+    path = f"{parent}/{'_' * hidden}temporary-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     try:

@@ -55,6 +55,11 @@ def join_lookup(
     return joined.drop("_salt", *(f"_lookup_{key}" for key in keys))
 
 
+def join_unique(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that are never null and that no two rows share, so there is no skew to measure or spread."""
+    return rows.join(F.broadcast(lookup.frame) if is_small(lookup) else lookup.frame, list(on), how)
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | Column
 ) -> tuple[DataFrame, DataFrame]:

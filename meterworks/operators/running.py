@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterworks.operators.lookup import is_small, shuffle_width
-from meterworks.scratch import Sized
+from meterworks.scratch import Sized, stash
+from meterworks.session import using_settings
 
 _MAX_SLICES = 32_768
 _SLICES_OF_SMALL_TABLE = 64
@@ -125,6 +126,13 @@ def numbered(table: Sized, order: Sequence[str], name: str) -> DataFrame:
     return over_ordered_groups(table, [], order, {name: position()})
 
 
+def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> Sized:
+    """Store the first rows of each group, with their ``place`` from 1. Tasks drop the others before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    with using_settings(frame.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)}):
+        return stash(frame.withColumn("place", place).where(F.col("place") <= count))
+
+
 def with_range(table: Sized, order: Sequence[str], name: str) -> DataFrame:
     """Cut a table into ranges of about equal size, and add each row's range as a number that rises with ``order``.
 

@@ -23,6 +23,7 @@ from meterworks.schema import (
     PICKUP,
     ROW_ID,
     column_types,
+    empty_table,
     require_columns,
 )
 from meterworks.scratch import Sized, stash
@@ -43,8 +44,7 @@ class Dimension:
         return list(self.attribute_types)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        types = {**self.attribute_types, self.key: "bigint"}
-        return spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
+        return empty_table(spark, {**self.attribute_types, self.key: "bigint"})
 
 
 # The day is the day of the month; month and year are not part of the grain. A missing pickup is a member too.
@@ -142,10 +142,10 @@ def with_keys(trips: DataFrame, members: Mapping[Dimension, Sized], spread_by: s
     return keyed
 
 
-def build_star(trips: DataFrame, order: Sequence[str] = (ROW_ID,)) -> Star:
-    """The star of transformed trips, whose source order is given by the ``order`` columns."""
+def build_star(trips: DataFrame, order: Sequence[str] = (ROW_ID,), traced: bool = False) -> Star:
+    """The star of transformed trips, whose ``order`` columns give the source order and stay in ``traced`` facts."""
     require_columns(trips, [PICKUP, PAYMENT, *FACT_MEASURES, *order])
-    return _assemble(trips, DIMENSIONS, FACT_MEASURES, order)
+    return _assemble(trips, DIMENSIONS, [*FACT_MEASURES, *(order if traced else ())], order)
 
 
 def build_tolerant_star(records: DataFrame, order: Sequence[str] = (ROW_ID,)) -> Star:

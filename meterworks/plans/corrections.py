@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.operators.lookup import join_lookup
 from meterworks.operators.running import following, over_ordered_groups, position
 from meterworks.operators.trips import valid_trips
 from meterworks.schema import CORE, DISTANCE, FARE, PAYMENT, ROW_ID, column
@@ -64,8 +63,7 @@ class TripStore:
         """Apply the corrections that outrank those in force, as the given version or else the next."""
         version = self._table.version() + 1 if version is None else version
         winners = stash(latest_corrections(corrections))
-        stored = self._table.read()
-        affected = join_lookup(stored, Sized(winners.frame.select(ROW_ID), winners.rows), [ROW_ID], "left_semi")
+        affected = self._table.read(of_keys=Sized(winners.frame.select(ROW_ID), winners.rows))
 
         # Structs order nulls first, so any correction outranks a trip that has none.
         outranks = F.struct(*(f"new.{name}" for name in _RANK)) > F.struct(*_RANK)
@@ -75,7 +73,7 @@ class TripStore:
             **{name: F.col(f"new.{name}") for name in (*CORE, *_RANK, "is_void")},
         }
         changed = winners.frame.join(affected, ROW_ID, "left").where(outranks).withColumns(replacements)
-        self._table.add(version, changed.select([column(name) for name in stored.columns]))
+        self._table.add(version, changed.select([column(name) for name in affected.columns]))
 
         was, stays = F.col("was_present"), ~F.col("is_void")
         kinds = (~was & stays, was & stays, was & ~stays)
@@ -83,6 +81,12 @@ class TripStore:
         log.info("version %d: %s", version, counts)
         return counts
 
+    def before_and_after(self, version: int) -> DataFrame:
+        """The records that a merge replaced or voided, together with those that it put in."""
+        after = self._table.changes(version)
+        before = self._table.read(version - 1, of_keys=Sized(after.select(ROW_ID), after.count()))
+        return before.unionByName(after).where(~F.col("is_void"))
+
     def trips(self) -> DataFrame:
         """The trips that exist now, with ``change_id`` and ``origin``: original, updated or inserted."""
         origin = (

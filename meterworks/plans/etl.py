@@ -7,20 +7,23 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.counting import RowCounter
 from meterworks.errors import MissingInputError, RefusedFilesError
-from meterworks.operators.star import FACT_TABLE, build_star
-from meterworks.operators.trips import valid_trips
-from meterworks.plans.ingest import LANDED, land_exports, restore_exports
+from meterworks.operators.star import FACT_MEASURES, FACT_TABLE, build_star
+from meterworks.operators.trips import computed_once, valid_trips
+from meterworks.plans.ingest import LANDED, land_exports, numbered_urls, restore_exports
 from meterworks.plans.load import Target, publish_star, read_star
 from meterworks.rules import DEFAULT_GATE, DEFAULT_RULES, TRIAL_ROWS, RowGate, TripRules
-from meterworks.schema import PICKUP
-from meterworks.scratch import new_folder
+from meterworks.schema import CORE, PAYMENT, PICKUP
+from meterworks.scratch import new_folder, stash
 from meterworks.sinks.files import TableFolder, replace_table
 from meterworks.sources.exports import ExportFolder, refusal_reason
 from meterworks.sources.fetching import DEFAULT_POLICY, FetchPolicy, Transport, http_transport
 
 log = logging.getLogger(__name__)
 
+_SOURCE_ORDER = ("file_id", "block", "sequence")
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -58,32 +61,37 @@ def run_etl(
         folder = new_folder(spark, "landing")
         undelivered = _land(spark, source, folder, replace(policy, row_cap=row_cap), gate, transport)
 
-    exports = ExportFolder.open(spark, folder)
-    reason = refusal_reason(gate, row_cap)
+    exports = ExportFolder.open(spark, folder, row_cap)
+    reason = refusal_reason(gate)
     refused = exports.files.select("file_id", "path", reason.alias("reason")).dropna(subset="reason")
     refused = refused.union(exports.blank_files().withColumn("reason", F.lit("too_few_rows")))
     refused_path = refusals or new_folder(spark, "refused-files")
     refused_count = replace_table(refused if undelivered is None else refused.union(undelivered), refused_path)
     refused = spark.read.schema(refused.schema).parquet(refused_path)
     log.info("%d files were refused; %s has the reasons", refused_count, refused_path)
-    if exports.files.where(reason.isNull()).isEmpty():
+    rows_read = exports.files.where(reason.isNull()).agg(F.sum("data_rows")).first()[0]
+    if rows_read is None:
         raise MissingInputError(f"no file was accepted; refused: {_tally(refused)}")
     if strict and refused_count:
         raise RefusedFilesError(f"not every file was accepted; refused: {_tally(refused)}")
 
-    records = exports.records(of_files=reason.isNull())
-    if row_cap is not None:
-        records = records.where(F.col("row_no") <= row_cap)
-    is_clean = F.col(PICKUP).isNotNull() & rules.ranges_ok()
-    rows_read, rows_clean = records.agg(F.count("*"), F.count_if(is_clean)).first()
-
-    star = build_star(valid_trips(records, rules), order=["file_id", "row_no"])
+    trips, rows_clean = _valid_trips(exports.placed_records(of_files=reason.isNull()), rules)
+    star = build_star(trips, _SOURCE_ORDER)
     loaded = publish_star(star, TableFolder(spark, target) if isinstance(target, str) else target)
     removed = (rows_read - rows_clean, rows_clean - loaded[FACT_TABLE])
     log.info("read %d rows; cleaning removed %d and the anomaly filter %d", rows_read, *removed)
     return RunReport(rows_read, *removed, loaded, refused)
 
 
+def _valid_trips(lines: DataFrame, rules: TripRules) -> tuple[DataFrame, int]:
+    """Parse the lines once and store the valid trips, counting the clean rows on the way. No header is clean."""
+    records = computed_once(lines.select(*_SOURCE_ORDER, "record.*"), CORE)
+    cleaned = records.where(F.col(PICKUP).isNotNull() & rules.ranges_ok())
+    counter = RowCounter(cleaned)
+    trips = stash(valid_trips(counter.frame, rules).select(*_SOURCE_ORDER, PICKUP, PAYMENT, *FACT_MEASURES))
+    return trips.frame, counter.result(recount=cleaned.count)
+
+
 def _tally(refused: DataFrame) -> dict[str, int]:
     return dict(refused.groupBy("reason").count().collect())
 
@@ -92,7 +100,7 @@ def _land(
     spark: SparkSession, urls: Sequence[str], folder: str, policy: FetchPolicy, gate: RowGate, transport: Transport
 ) -> DataFrame:
     """Download the URLs into a folder, and return those that did not get there, with the reason."""
-    files = spark.createDataFrame(list(enumerate(urls, start=1)), "file_id bigint, url string")
+    files = numbered_urls(spark, urls)
     failed = land_exports(files, folder, policy, gate, transport).where(F.col("status") != LANDED)
     return failed.join(files, "file_id").select("file_id", "url", "status")
 
@@ -107,5 +115,5 @@ def trip_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_etl_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a feed out: run only the first 1,000 rows of each export through to a published star."""
     target = TableFolder(spark, new_folder(spark, "trial-star"))
-    run_etl(spark, restore_exports(spark, data_dir), target, gate=RowGate(max_rows=TRIAL_ROWS), row_cap=TRIAL_ROWS)
+    run_etl(spark, restore_exports(spark, data_dir), target, row_cap=TRIAL_ROWS)
     return read_star(target).resolve()

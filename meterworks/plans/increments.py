@@ -1,6 +1,7 @@
 """Adding deliveries to what is stored, at a cost that follows the delivery and not the store."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,25 +33,32 @@ _SALTS_PER_DATE = 16
 
 @dataclass(frozen=True)
 class GrowingStar:
-    """A stored star that takes numbered deliveries, one at a time. A key, once given, never changes."""
+    """A stored star that takes numbered deliveries, one at a time. A key, once given, never changes.
+
+    ``order`` names the columns that give a trip's place in its delivery. The facts keep them.
+    """
 
     spark: SparkSession
     path: str
+    order: Sequence[str] = (ROW_ID,)
+
+    def has(self, delivery: int) -> bool:
+        return self._table(FACT_TABLE).has(delivery)
 
     def add(self, delivery: int, trips: DataFrame) -> bool:
         """Store a delivery's new members and then its facts. Returns false if it was loaded before."""
-        facts = self._table(FACT_TABLE)
-        if facts.has(delivery):
+        if self.has(delivery):
             log.info("delivery %d is already loaded", delivery)
             return False
-        sightings = first_sightings(trips)
+        sightings = first_sightings(trips, order=self.order)
         members = {dimension: self._extend(dimension, delivery, sightings) for dimension in DIMENSIONS}
-        added = facts.add(delivery, with_keys(trips, members).select(ROW_ID, *FACT_COLUMNS))
+        facts = with_keys(trips, members, self.order[-1]).select(*self.order, *FACT_COLUMNS)
+        added = self._table(FACT_TABLE).add(delivery, facts)
         log.info("delivery %d added %d facts", delivery, added)
         return True
 
     def read(self) -> Star:
-        """The star so far; facts carry their ``delivery`` and ``row_id``."""
+        """The star so far; facts carry their ``delivery``."""
         facts = self._table(FACT_TABLE).read()
         return Star(*map(self._members, DIMENSIONS), facts)
 

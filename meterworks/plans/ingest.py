@@ -1,18 +1,21 @@
 """Getting exports in: downloading and landing them, taking trial extracts, and reading them back."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError
-from meterworks.operators.running import group_sum, over_ordered_groups, position
+from meterworks.operators.lookup import join_lookup
+from meterworks.operators.running import first_rows
 from meterworks.rules import DEFAULT_GATE, TRIAL_ROWS, RowGate
 from meterworks.scratch import Sized, new_folder, stash
-from meterworks.sinks.files import replace_exports, replace_table
-from meterworks.sources.exports import ExportFolder, non_empty
-from meterworks.sources.fetching import DEFAULT_POLICY, FETCHED, FetchPolicy, Transport, http_transport
-from meterworks.sources.remote import Download, with_row_limit
+from meterworks.sinks.exports import export_name, replace_exports
+from meterworks.sinks.files import replace_table, store
+from meterworks.sources.exports import ExportFolder, describe_files, missing_columns, non_empty
+from meterworks.sources.fetching import DEFAULT_POLICY, FETCHED, HTTP_ERROR, FetchPolicy, Transport, http_transport
+from meterworks.sources.remote import REFUSED, Download, with_row_limit
 from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
 from meterworks.sources.tables import read_table
 
@@ -21,6 +24,10 @@ log = logging.getLogger(__name__)
 LANDED = "landed"
 
 
+def numbered_urls(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(list(enumerate(urls, start=1)), "file_id bigint, url string")
+
+
 def land_exports(
     files: DataFrame,
     landing: str,
@@ -30,26 +37,51 @@ def land_exports(
 ) -> DataFrame:
     """Download each ``(file_id, url)`` and replace ``landing`` with the exports that pass the gate.
 
-    Returns one row per file: ``attempts``, ``status``, ``raw_row_count`` (null if it was not fetched)
-    and the ``path`` where it landed. One file's failure never affects another.
+    Returns what :func:`land_download` does. One file's failure never affects another.
+    """
+    return land_download(Download(files, policy, transport), landing, gate)
+
+
+def land_download(download: Download, landing: str, gate: RowGate, required: Sequence[str] = ()) -> DataFrame:
+    """Replace ``landing`` with one CSV file for each fetched export that passes the gate and has the required columns.
+
+    Returns one row per file: ``attempts``, ``status``, ``raw_row_count`` (null if it was not fetched), the ``path``
+    where it landed, and the ``error``, ``http_status`` and ``message`` that ended a failed download.
     """
-    download = Download(files, policy, transport)
     verdict = gate.verdict(F.col("data_rows"))
     status = (
-        F.when(F.col("outcome") != FETCHED, F.col("outcome"))
+        F.when(F.col("outcome") == REFUSED, HTTP_ERROR)
+        .when(F.col("outcome") != FETCHED, F.col("outcome"))
         .when(verdict != "pass", F.concat(verdict, F.lit("_rows")))
-        .otherwise(LANDED)
     )
-    replace_exports(download.lines(of_files=status == LANDED), landing)
-    return download.files.select(
+    files, lines = download.files, download.lines(of_files=status.isNull())
+    if required:
+        usable = describe_files(lines).where(F.size(missing_columns(required)) == 0)
+        usable = stash(usable.select("file_id", F.lit(True).alias("has_columns")))
+        files = files.join(usable.frame, "file_id", "left")
+        lines = join_lookup(lines, usable, ["file_id"], "left_semi", "line_no")
+        status = status.when(F.col("has_columns").isNull(), "missing_columns")
+    replace_exports(lines, landing)
+    return files.select(
         "file_id",
-        "attempts",
-        status.alias("status"),
+        F.col("attempt").alias("attempts"),
+        F.coalesce(status, F.lit(LANDED)).alias("status"),
         F.col("data_rows").alias("raw_row_count"),
-        F.when(status == LANDED, F.concat(F.lit(f"{landing}/file_id="), "file_id")).alias("path"),
+        F.when(status.isNull(), F.concat(F.lit(f"{landing}/"), export_name())).alias("path"),
+        "error",
+        "http_status",
+        "message",
     )
 
 
+def store_attempts(download: Download, path: str) -> DataFrame:
+    """Replace ``<path>/log`` with every attempt and return it. ``<path>/failed_files`` gets the last errors."""
+    failed = download.files.where(F.col("outcome") != FETCHED).drop("data_rows")
+    report = f"{path}/failed_files"
+    log.info("%d downloads failed; %s has their last errors", replace_table(failed, report), report)
+    return store(download.attempts.drop("data_rows"), f"{path}/log")
+
+
 def pull_extract(
     spark: SparkSession,
     url: str,
@@ -64,9 +96,9 @@ def pull_extract(
     """
     request = spark.range(1).select(F.col("id").alias("file_id"), F.lit(with_row_limit(url, limit)).alias("url"))
     download = Download(request, policy, transport)
-    attempts, outcome = download.files.select("attempts", "outcome").first()
-    if outcome != FETCHED:
-        raise MissingInputError(f"the extract was not fetched: {outcome} on attempt {attempts}")
+    last = download.files.first()
+    if last.outcome != FETCHED:
+        raise MissingInputError(f"the extract was not fetched; attempt {last.attempt} ended with {last.message}")
     # The limit bounds the answer, which is therefore saved as the single file that it came as.
     in_order = download.lines(of_files=F.lit(True)).coalesce(1).sortWithinPartitions("line_no")
     replace_table(in_order.select("line_text"), target, file_format="text")
@@ -81,31 +113,19 @@ def extract_first_rows(
     The extracts replace ``<target>/extracts``, each with its header. The refused files and their row
     counts replace ``<target>/refused_files``.
     """
-    counted = over_ordered_groups(
-        Sized(non_empty(lines), lines.count()),
-        ["file_id"],
-        ["line_no"],
-        {"place": position(), "lines": group_sum(F.lit(1))},
-    )
-    row_no, raw_row_count = F.col("row_no"), F.col("raw_row_count")
-    kept = stash(
-        counted.select(
-            "file_id",
-            (F.col("place") - 1).alias("row_no"),
-            "line_text",
-            F.least(F.col("lines") - 1, F.lit(cap)).alias("raw_row_count"),
-        ).where(row_no <= cap)
-    ).frame
-
-    accepted = kept.where(raw_row_count >= min_rows)
-    replace_exports(accepted.withColumnRenamed("row_no", "line_no"), f"{target}/extracts")
-    # A file of nothing but empty lines has no header to be found by, and is refused too.
-    blank_lines = lines.where(F.col("line_text") == "").select("file_id", F.lit(0))
-    sizes = kept.where(row_no == 0).select("file_id", raw_row_count).union(blank_lines)
-    refused = sizes.groupBy("file_id").agg(F.max(raw_row_count).alias("raw_row_count")).where(raw_row_count < min_rows)
+    # Empty lines come last, so they take no row's place, yet a file with nothing else is still seen.
+    is_empty, raw_row_count = F.col("line_text") == "", F.col("raw_row_count")
+    kept = first_rows(lines, ["file_id"], [is_empty, "line_no"], cap + 1).frame
+    sizes = stash(kept.groupBy("file_id").agg(F.greatest(F.count_if(~is_empty) - 1, F.lit(0)).alias("raw_row_count")))
+
+    long_enough = Sized(sizes.frame.where(raw_row_count >= min_rows), sizes.rows)
+    accepted = join_lookup(non_empty(kept), long_enough, ["file_id"], spread_by="place")
+    replace_exports(accepted.withColumn("line_no", F.col("place")), f"{target}/extracts")
     report = f"{target}/refused_files"
-    log.info("%d files have under %d rows and are listed in %s", replace_table(refused, report), min_rows, report)
-    return accepted.where(row_no > 0)
+    refused = replace_table(sizes.frame.where(raw_row_count < min_rows), report)
+    log.info("%d files have under %d rows and are listed in %s", refused, min_rows, report)
+    row_no = (F.col("place") - 1).cast("bigint").alias("row_no")
+    return accepted.where("place > 1").select("file_id", row_no, "line_text", raw_row_count)
 
 
 def restore_exports(spark: SparkSession, data_dir: str) -> str:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks import folders
 from meterworks.counting import RowCounter
 from meterworks.operators.trips import clean, transform, with_features
 from meterworks.rules import DEFAULT_RULES, TripRules
@@ -40,7 +41,14 @@ def transform_stage(cleaned: DataFrame, output: str, rules: TripRules = DEFAULT_
 
 
 def _run_stage(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output: str) -> StageCounts:
-    """Apply a step and write its result, counting the rows on both sides in the same pass."""
+    """Apply a step and write its result, counting the rows on both sides.
+
+    Counting on the way keeps filters out of the scan. That is no loss for text, but Parquet can skip
+    what they rule out, and tells its row count without being read.
+    """
+    if folders.is_read_from_parquet(rows):
+        rows_left = replace_csv(step(rows), output)
+        return StageCounts(rows.count() - rows_left, rows_left)
     read = RowCounter(rows)
     rows_left = replace_csv(step(read.frame), output)
     return StageCounts(read.result(recount=rows.count) - rows_left, rows_left)

@@ -56,7 +56,7 @@ def file_copies(lines: DataFrame) -> DataFrame:
     checksum = F.sum(F.xxhash64("line_text").cast("decimal(20,0)")).alias("checksum")
     files = stash(non_empty(lines).groupBy("file_id").agg(F.count("*").alias("lines"), checksum))
     suspects = stash(_with_copies(files, ["lines", "checksum"]).where(F.col("copies") > 1).select("file_id"))
-    contents = _content_digests(join_lookup(non_empty(lines), suspects, ["file_id"], "left_semi", "line_no"))
+    contents = content_digests(join_lookup(non_empty(lines), suspects, ["file_id"], "left_semi", "line_no"))
 
     original = F.coalesce("original_file_id", "file_id")
     return files.frame.join(_with_copies(stash(contents), ["content"]), "file_id", "left").select(
@@ -73,7 +73,7 @@ def _with_copies(files: Sized, identity: list[str]) -> DataFrame:
     return join_lookup(files.frame, Sized(groups, files.rows), identity, spread_by="file_id")
 
 
-def _content_digests(lines: DataFrame) -> DataFrame:
+def content_digests(lines: DataFrame) -> DataFrame:
     """Per file, the sum of the SHA-256 digests of its lines, each hashed with its position.
 
     Unlike one digest over the whole file, a sum can be taken in pieces by any number of tasks.

@@ -1,9 +1,9 @@
 """Names and types of the trip columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError
@@ -62,6 +62,9 @@ KNOWN_TYPES = {
     **FEATURE_TYPES,
 }
 
+# Where a record stands among the exports: its file, and its place among that file's data rows.
+EXPORT_ORDER = ("file_id", "row_no")
+
 # Payment codes.
 CARD = 1
 CASH = 2
@@ -78,6 +81,10 @@ def column_types(frame: DataFrame) -> dict[str, str]:
     return {name.lower(): kind for name, kind in frame.dtypes}
 
 
+def empty_table(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Fail with all absent names at once, before any work is started."""
     present = column_types(frame)

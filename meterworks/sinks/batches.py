@@ -9,8 +9,14 @@ from pyspark.sql.types import StructType
 
 from meterworks import folders
 from meterworks.errors import MissingInputError
+from meterworks.operators.lookup import join_unique
+from meterworks.schema import column
+from meterworks.scratch import Sized
+from meterworks.sinks.buckets import read_bucketed, replace_bucketed
 from meterworks.sinks.files import replace_table
 
+_REMOVED = "_removed"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -21,24 +27,24 @@ class BatchTable:
     batch_column: str = "batch"
 
     def batches(self) -> list[int]:
-        markers = folders.match(self.spark, f"{self._folder('*')}/{folders.SUCCESS_MARKER}")
+        markers = folders.match(self.spark, f"{self.folder('*')}/{folders.SUCCESS_MARKER}")
         return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
 
     def has(self, batch: int) -> bool:
-        return folders.is_complete(self.spark, self._folder(batch))
+        return folders.is_complete(self.spark, self.folder(batch))
 
     def add(self, batch: int, frame: DataFrame) -> int:
         """Store a batch unless it is there already, and return the number of rows added."""
-        return 0 if self.has(batch) else replace_table(frame, self._folder(batch))
+        return 0 if self.has(batch) else replace_table(frame, self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of the given batches, or of all, each with its batch number."""
         batches = self.batches() if batches is None else batches
         if not batches:
             raise MissingInputError(f"{self.path} holds no finished batch")
-        return self.spark.read.load(list(map(self._folder, batches)), "parquet", schema, basePath=self.path)
+        return self.spark.read.load(list(map(self.folder, batches)), "parquet", schema, basePath=self.path)
 
-    def _folder(self, batch: int | str) -> str:
+    def folder(self, batch: int | str) -> str:
         return f"{self.path}/{self.batch_column}={batch}"
 
 
@@ -47,18 +53,20 @@ class KeyedTable:
 
     Changes are scattered over all keys, so rewriting the files they touch would mean rewriting the
     table for every batch. A read lays the later changes over the latest snapshot instead, and after
-    every ``snapshot_every`` batches they are folded into a new snapshot. Keys must not be null.
+    every ``snapshot_every`` batches they are folded into a new snapshot. Snapshots are bucketed by key,
+    so only the changes are ever shuffled to meet them. Keys must not be null.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
+        self._spark = spark
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
         self._snapshots = BatchTable(spark, f"{path}/snapshots", "version")
         self._changes = BatchTable(spark, f"{path}/changes", "version")
 
-    def create(self, rows: DataFrame) -> int:
+    def create(self, rows: DataFrame) -> None:
         """Store the first contents as version 0."""
-        return self._snapshots.add(0, rows)
+        self._add_snapshot(0, rows)
 
     def version(self) -> int:
         return max(self._changes.batches(), default=0)
@@ -66,28 +74,46 @@ class KeyedTable:
     def has(self, version: int) -> bool:
         return self._changes.has(version)
 
-    def add(self, version: int, rows: DataFrame) -> int:
-        """Insert or replace rows, at most one per key, as a version from 1 up. A stored version is final."""
-        changed = self._changes.add(version, rows)
-        if version % self._snapshot_every == 0 and version == self.version():
-            self._snapshots.add(version, self.read())
+    def add(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> int:
+        """Insert or replace ``rows`` and take out the keys of ``removed``, as a version from 1 up; count them all.
+
+        A key may occur only once in the two together. A stored version is final.
+        """
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*self._keys, F.lit(True).alias(_REMOVED)), True)
+        changed = self._changes.add(version, changes)
+        if version % self._snapshot_every == 0:
+            self._add_snapshot(version, self.read(version))
         return changed
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version stored."""
-        return self._changes.read([version]).drop("version")
+        return self._changes.read([version]).where(~F.col(_REMOVED)).drop("version", _REMOVED)
 
-    def read(self) -> DataFrame:
-        base = self._snapshots.batches()[-1:]
-        later = [version for version in self._changes.batches() if not base or version > base[0]]
-        if not later:
-            return self._snapshots.read(base).drop("version")
-        changed = self._changes.read(later)
-        if len(later) > 1:
-            newest = F.max("version").over(Window.partitionBy(self._keys))
-            changed = changed.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
-        changed = changed.drop("version", "_newest")
+    def read(self, version: int | None = None, of_keys: Sized | None = None) -> DataFrame:
+        """The rows as they are, or as they were at a version. ``of_keys`` narrows each part beforehand."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if of_keys is None else join_unique(rows, of_keys, self._keys, "left_semi")
+
+        version = self.version() if version is None else version
+        base = [number for number in self._snapshots.batches() if number <= version][-1:]
+        later = [number for number in self._changes.batches() if max(base, default=0) < number <= version]
         if not base:
-            return changed
-        unchanged = self._snapshots.read(base).drop("version").join(changed, self._keys, "left_anti")
-        return unchanged.unionByName(changed)
+            return self._newest(narrowed(self._changes.read(later))).where(~F.col(_REMOVED)).drop(_REMOVED)
+        snapshot, buckets = read_bucketed(self._spark, self._snapshots.folder(base[0]))
+        if not later:
+            return narrowed(snapshot)
+        changed = narrowed(self._changes.read(later)).repartition(buckets, *self._keys)
+        columns = [column(name) for name in snapshot.columns]
+        unchanged = narrowed(snapshot).join(changed, self._keys, "left_anti").select(columns)
+        return unchanged.union(self._newest(changed).where(~F.col(_REMOVED)).select(columns))
+
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(self._keys))
+        return changed.withColumn("_newest", newest).where("version = _newest").drop("version", "_newest")
+
+    def _add_snapshot(self, version: int, rows: DataFrame) -> None:
+        if not self._snapshots.has(version):
+            replace_bucketed(rows, self._snapshots.folder(version), self._keys)

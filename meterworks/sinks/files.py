@@ -18,6 +18,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth of rows.
 _CSV_ROWS_PER_FILE = 1_000_000
 
@@ -36,11 +38,25 @@ def write_table(
 ) -> int:
     """Write a table and return its number of rows. The folder is marked complete at the very end."""
     counter = RowCounter(frame)
-    writer = counter.frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = counter.frame.write.option(MARK_SUCCESS, "true")
     writer.save(path, format=file_format, mode=mode, partitionBy=list(partition_by) or None, **options)
     return counter.result(recount=frame.count)
 
 
+def require_replaceable(frame: DataFrame, path: str, also: Sequence[str] = ()) -> None:
+    """Refuse a folder that the new table is read from, or that holds anything but an earlier output.
+
+    A mistyped path thus costs nobody their files or their input. ``also`` says how else than Spark's own
+    the names in such an output may begin.
+    """
+    if folders.is_empty(frame.sparkSession, path):
+        return
+    if foreign := folders.other_entry(frame.sparkSession, path, [*_OUTPUT_PREFIXES, *also]):
+        raise OccupiedTargetError(f"{path} holds {foreign}, which is not part of an earlier output")
+    if folders.is_read_from(frame, path):
+        raise OccupiedTargetError(f"{path} holds the input of the table that is to replace it")
+
+
 def replace_table(
     frame: DataFrame,
     path: str,
@@ -49,18 +65,8 @@ def replace_table(
     partition_by: Sequence[str] = (),
     **options: str,
 ) -> int:
-    """Write a table in place of an earlier one.
-
-    A folder that holds anything but Spark's output, or that the new table is read from, is refused. A
-    mistyped path thus costs nobody their files or their input.
-    """
-    spark = frame.sparkSession
-    entries = folders.list_names(spark, path)
-    expected = (*_OUTPUT_PREFIXES, *(f"{name}=" for name in partition_by[:1]))
-    if foreign := [name for name in entries if not name.startswith(expected)]:
-        raise OccupiedTargetError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
-    if entries and folders.is_read_from(frame, path):
-        raise OccupiedTargetError(f"{path} holds the input of the table that is to replace it")
+    """Write a table in place of an earlier one."""
+    require_replaceable(frame, path, also=[f"{name}=" for name in partition_by[:1]])
     return write_table(
         frame,
         path,
@@ -94,20 +100,6 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_exports(lines: DataFrame, path: str, subfolders: Sequence[str] = ()) -> int:
-    """Write ``(file_id, line_no, line_text)`` rows as raw CSV exports, each in a folder ``file_id=N``.
-
-    An export is its folder's parts in order, so it has one header. Lines are spread by range: a small
-    export comes out as one part, and a huge one is written by many tasks.
-    """
-    order = [*subfolders, "file_id", "line_no"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    partition_by = order[:-1]
-    return replace_table(
-        in_order.select(*partition_by, "line_text"), path, file_format="text", partition_by=partition_by
-    )
-
-
 @dataclass(frozen=True)
 class TableFolder:
     """A place to publish to that keeps each table as Parquet in a subfolder of its name."""

@@ -9,30 +9,31 @@ lookup join, so a huge file is parsed by as many tasks as it has blocks.
 from collections.abc import Sequence
 from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks import folders
+from meterworks.errors import UnreadableInputError
 from meterworks.functions.csv_text import header_names, split_fields, unless_missing
 from meterworks.functions.numbers import parse_number, parse_whole_number
 from meterworks.functions.times import parse_time
 from meterworks.operators.lookup import join_lookup
-from meterworks.operators.running import numbered
+from meterworks.operators.running import first_rows, numbered
 from meterworks.rules import DEFAULT_GATE, RowGate
-from meterworks.schema import CORE, KNOWN_TYPES
+from meterworks.schema import CORE, EXPORT_ORDER, KNOWN_TYPES
 from meterworks.scratch import Sized, stash
 
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _PARSERS = {"timestamp_ntz": parse_time, "bigint": parse_whole_number, "double": parse_number}
-_NUMBERED_PART = r"\A(.*/file_id=(-?\d+))/part-(\d+)[^/]*\z"
+_NUMBERED_FILE = r"/file_id=(-?\d+)\.csv\z"
+_MAX_COLUMNS = 2_000
 
 
 @cache
-def typed_field(name: str) -> Column:
+def typed_field(name: str, held_in: str | None = None) -> Column:
     """A column's text in its declared type, if it has one; null if it is missing or unreadable."""
-    return _PARSERS.get(KNOWN_TYPES.get(name), unless_missing)(F.col(name))
+    return _PARSERS.get(KNOWN_TYPES.get(name), unless_missing)(F.col(held_in or name))
 
 
 def missing_columns(required: Sequence[str] = CORE) -> Column:
@@ -40,10 +41,9 @@ def missing_columns(required: Sequence[str] = CORE) -> Column:
     return F.array_except(F.lit(sorted(required)), "header")
 
 
-def refusal_reason(gate: RowGate = DEFAULT_GATE, row_cap: int | None = None) -> Column:
+def refusal_reason(gate: RowGate = DEFAULT_GATE) -> Column:
     """Why a file with this ``header`` and number of ``data_rows`` is not loaded; null if it is."""
-    rows = F.col("data_rows") if row_cap is None else F.least("data_rows", F.lit(row_cap))
-    verdict = gate.verdict(rows)
+    verdict = gate.verdict(F.col("data_rows"))
     lacks_columns = F.size(missing_columns()) > 0
     return F.when(verdict != "pass", F.concat(verdict, F.lit("_rows"))).when(lacks_columns, "missing_columns")
 
@@ -102,98 +102,99 @@ def placed_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
-        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         without_return.alias("line_text"),
     )
 
 
 class ExportFolder:
-    """Exports in a folder: plain CSV files, or ``file_id=N`` subfolders that hold one export in parts.
+    """Exports in a folder, one CSV file each.
 
-    ``files`` has one row per export with a non-empty line: ``file_id``, ``path``, ``header`` and
-    ``data_rows``. Plain files get ids in the order of their paths, after those of the numbered exports.
+    ``files`` has one row per export with a non-empty line: ``file_id``, ``path``, ``header`` and ``data_rows``.
+    A file named ``file_id=N.csv`` has that id, and the others get the next ones in the order of their paths.
     """
 
-    def __init__(self, lines: DataFrame):
-        """``lines`` comes straight from :func:`placed_lines`, still in the order of the scan."""
+    def __init__(self, lines: DataFrame, row_cap: int | None = None):
+        """``lines`` comes straight from :func:`placed_lines`, still in the order of the scan.
+
+        With ``row_cap``, each export is cut to so many data rows before any line is shuffled or split.
+        """
+        self._scan = lines
         self._lines = non_empty(lines).withColumn("sequence", F.monotonically_increasing_id())
-        self._parts, self._part_count = _with_file_ids(stash(_describe_parts(self._lines)))
-        self.files = self._parts.where(F.col("lines_before") == 0).select("file_id", "path", "header", "data_rows")
+        if row_cap is not None:
+            kept = first_rows(self._lines, ["path"], ["block", "sequence"], row_cap + 1).frame
+            self._lines = kept.withColumns({"block": F.lit(0), "sequence": F.col("place").cast("bigint")})
+        self.files, self._file_count = _with_file_ids(stash(_describe_paths(self._lines)))
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "ExportFolder":
+    def open(cls, spark: SparkSession, path: str, row_cap: int | None = None) -> "ExportFolder":
         folders.require(spark, path)
-        return cls(placed_lines(spark.read.options(**LINE_OPTIONS).text(path)))
+        return cls(placed_lines(spark.read.options(**LINE_OPTIONS).text(path)), row_cap)
 
     def blank_files(self) -> DataFrame:
         """The ``file_id``, if any, and ``path`` of the exports that have not even a header."""
-        listing = pa.table({"uri": pa.array(folders.input_files(self._lines), pa.string())})
-        # The listing writes file:///name where the scan writes file:/name.
-        part = F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("part")
-        listed = _with_export(self._lines.sparkSession.createDataFrame(listing).select(part))
-        return listed.join(self.files.select("path"), "path", "left_anti").select("file_id", "path").distinct()
+        listed, count = folders.input_files(self._scan)
+        blank = listed.join(self.files, "path", "left_anti").select(_id_in_name(), "path")
+        return blank if count > self._file_count else blank.limit(0)
+
+    def column_names(self) -> list[str]:
+        """The core columns, and then every other name that some header has."""
+        found = self.files.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
+        if len(found) > _MAX_COLUMNS:
+            raise UnreadableInputError(f"the headers name over {_MAX_COLUMNS} different columns")
+        return [*CORE, *sorted({name for name, in found} - set(CORE))]
+
+    def placed_records(self, names: Sequence[str] = CORE, of_files: Column | None = None) -> DataFrame:
+        """Every line, headers included, as ``file_id``, ``block``, ``sequence`` and the typed struct ``record``.
+
+        The first three give the source order within one scan. ``of_files`` is a condition on the columns of
+        ``files``; other files' lines are not parsed. A field whose name is taken or empty gets ``export_`` before it.
+        """
+        files = self.files if of_files is None else self.files.where(of_files)
+        layouts = Sized(files.select("path", "file_id", _layout(names)), self._file_count)
+        holders = [f"field_{place}" for place in range(len(names))]
+        fields = _with_fields(join_lookup(self._lines, layouts, ["path"], spread_by="sequence"), holders)
+        typed = (typed_field(name, holder).alias(_free_name(name, names)) for name, holder in zip(names, holders))
+        return fields.select("file_id", "block", "sequence", F.struct(*typed).alias("record"))
 
     def records(self, names: Sequence[str] = CORE, of_files: Column | None = None) -> DataFrame:
-        """The data rows as ``file_id``, ``row_no`` (from 1) and the columns of these lower-case names, typed.
-
-        ``of_files`` is a condition on the columns of ``files``; other files' lines are not parsed.
-        """
-        parts = self._parts if of_files is None else self._parts.where(of_files)
-        layouts = Sized(parts.select("part", "file_id", "lines_before", _layout(names)), self._part_count)
-        fields = _with_fields(join_lookup(self._lines, layouts, ["part"], spread_by="sequence"), names)
-        block = ["file_id", "lines_before", "block"]
+        """The data rows as ``file_id``, ``row_no`` (from 1) and the columns of these lower-case names, typed."""
         # Another scan may cut other blocks, so rows are numbered from the stored result of this one.
-        typed = stash(fields.select(*block, "sequence", *(typed_field(name).alias(name) for name in names)))
-
-        blocks = typed.frame.groupBy(block).agg(F.count("*").alias("lines"), F.min("sequence").alias("first"))
-        in_part = Window.partitionBy("file_id", "lines_before").orderBy("block")
-        first_row_no = F.col("lines_before") + F.sum("lines").over(in_part) - F.col("lines")
+        typed = stash(self.placed_records(names, of_files)).frame
+        block = ["file_id", "block"]
+        blocks = typed.groupBy(block).agg(F.count("*").alias("lines"), F.min("sequence").alias("first"))
+        first_row_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block")) - F.col("lines")
         shifts = stash(blocks.select(*block, (first_row_no - F.col("first")).alias("shift")))
         return (
-            join_lookup(typed.frame, shifts, block, spread_by="sequence")
-            .select("file_id", (F.col("sequence") + F.col("shift")).alias("row_no"), *names)
+            join_lookup(typed, shifts, block, spread_by="sequence")
+            .select("file_id", (F.col("sequence") + F.col("shift")).alias("row_no"), "record.*")
             .where(F.col("row_no") > 0)
         )
 
 
-def _with_export(parts: DataFrame) -> DataFrame:
-    """Read from the path of each ``part`` its export's ``path`` and ``file_id``, and its own ``part_no``."""
+def _free_name(name: str, names: Sequence[str]) -> str:
+    if name in ("", *EXPORT_ORDER):
+        while name in names:
+            name = f"export_{name}"
+    return name
 
-    def piece(group: int) -> Column:
-        return F.nullif(F.regexp_extract("part", _NUMBERED_PART, group), F.lit(""))
 
-    return parts.withColumns(
-        {"path": F.coalesce(piece(1), "part"), "file_id": piece(2).cast("bigint"), "part_no": piece(3).cast("bigint")}
-    )
+def _id_in_name() -> Column:
+    return F.regexp_extract("path", _NUMBERED_FILE, 1).try_cast("bigint").alias("file_id")
 
 
-def _describe_parts(lines: DataFrame) -> DataFrame:
-    """One row per physical file: the export that it is part of, and how many of its lines come before."""
-    parts = (
-        lines.groupBy("part", "block")
-        .agg(F.min_by("line_text", "sequence").alias("first_line"), F.count("*").alias("lines"))
-        .groupBy("part")
-        .agg(F.min_by("first_line", "block").alias("first_line"), F.sum("lines").alias("lines"))
-    )
-    export = Window.partitionBy("path")
-    in_order = export.orderBy("part_no", "part")
-    described = _with_export(parts).select(
-        "part",
-        "path",
-        "file_id",
-        F.first("first_line").over(in_order).alias("header"),
-        (F.sum("lines").over(export) - 1).alias("data_rows"),
-        (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
-    )
-    return described.withColumn("header", header_names(F.col("header")))
+def _describe_paths(lines: DataFrame) -> DataFrame:
+    first_line = F.min_by("line_text", F.struct("block", "sequence"))
+    files = lines.groupBy("path").agg(first_line.alias("header"), (F.count("*") - 1).alias("data_rows"))
+    return files.select(_id_in_name(), "path", header_names(F.col("header")).alias("header"), "data_rows")
 
 
-def _with_file_ids(parts: Sized) -> Sized:
+def _with_file_ids(files: Sized) -> Sized:
     has_id = F.col("file_id").isNotNull()
-    highest, plain_files = parts.frame.agg(F.max("file_id"), F.count_if(~has_id)).first()
+    highest, plain_files = files.frame.agg(F.max("file_id"), F.count_if(~has_id)).first()
     if not plain_files:
-        return parts
-    plain = numbered(Sized(parts.frame.where(~has_id), plain_files), ["path"], "rank")
+        return files
+    plain = numbered(Sized(files.frame.where(~has_id), plain_files), ["path"], "rank")
     plain = plain.withColumn("file_id", F.col("rank") + (highest or 0)).drop("rank")
-    return stash(parts.frame.where(has_id).unionByName(plain))
+    return stash(files.frame.where(has_id).unionByName(plain))

@@ -1,4 +1,4 @@
-"""Fetching one piece of one file, with selective retries. This is the only code that runs in Python tasks.
+"""Fetching one piece of one file, with selective retries.
 
 A *transport* is a callable ``(url, offset, policy)`` that returns an :class:`Answer` with the file from
 that byte on. It raises ``TimeoutError`` or ``ConnectionError`` for a fault that is worth another attempt,
@@ -7,9 +7,9 @@ and ``HTTPError`` for one that is not, either at once or while its chunks are re
 
 import sys
 import time
-from collections.abc import Callable, Generator, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 from urllib.error import HTTPError
 
@@ -17,12 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from meterworks import __version__
+
 # Tasks get this module's code along with the job, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCHED = "fetched"
+FETCHED, HTTP_ERROR, UNREADABLE = "fetched", "http_error", "unreadable"
+TIMEOUT, CONNECTION_ERROR = PASSING_FAULTS = ("timeout", "connection_error")
 
-# A piece gives one event per line of each attempt, and then a closing event, which alone has an outcome.
+# Each request gives one event per line, and then a closing event, which alone has an outcome.
 EVENT_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -31,6 +34,9 @@ EVENT_SCHEMA = pa.schema(
         "line_no": pa.int64(),
         "line_text": pa.string(),
         "outcome": pa.string(),
+        "url": pa.string(),
+        "http_status": pa.int32(),
+        "message": pa.string(),
         "lines": pa.int64(),
         "size": pa.int64(),
         "version": pa.string(),
@@ -42,7 +48,7 @@ _CHUNK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How a source is asked. ``row_cap`` ends each download after that many data rows."""
+    """How a source is asked. ``attempts`` is per file, and ``row_cap`` ends a download after so many data rows."""
 
     attempts: int = 3
     retry_wait_seconds: float = 5.0
@@ -50,6 +56,11 @@ class FetchPolicy:
     read_timeout_seconds: float = 60.0
     piece_bytes: int = 256 << 20
     row_cap: int | None = None
+    user_agent: str = f"meterworks/{__version__}"
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def request_headers(self) -> dict[str, str]:
+        return {"User-Agent": self.user_agent, **self.headers}
 
 
 @dataclass(frozen=True)
@@ -80,14 +91,15 @@ def http_transport(url: str, offset: int, policy: FetchPolicy) -> Answer:
         except requests.Timeout as error:
             raise TimeoutError(str(error)) from error
         except (requests.ConnectionError, requests.exceptions.ChunkedEncodingError) as error:
-            raise ConnectionError(str(error)) from error
+            # A timeout in the middle of the body comes wrapped as a connection error.
+            raise (TimeoutError if "Read timed out" in str(error) else ConnectionError)(str(error)) from error
         except requests.RequestException as error:
-            raise HTTPError(url, 400, str(error), None, None) from error
+            raise HTTPError(url, None, str(error), None, None) from error
 
     timeouts = (policy.connect_timeout_seconds, policy.read_timeout_seconds)
     asked = {"Range": f"bytes={offset}-", "Accept-Encoding": "identity"} if offset else {}
     with plain_faults():
-        response = requests.get(url, headers=asked, stream=True, timeout=timeouts)
+        response = requests.get(url, headers=policy.request_headers() | asked, stream=True, timeout=timeouts)
     if response.status_code != (206 if offset else 200):
         response.close()
         raise HTTPError(url, response.status_code, response.reason, None, None)
@@ -111,9 +123,10 @@ def fetch_piece(
     them. If the source has no ranges, or rows are capped, the first piece is all there is.
     """
     wanted = sys.maxsize if policy.row_cap is None else policy.row_cap + 1
-    piece, ending = {"file_id": file_id, "start": start, "attempt": 0}, None
-    while ending is None:
-        piece["attempt"] += 1
+    for attempt in range(1, policy.attempts + 1):
+        if attempt > 1:
+            time.sleep(policy.retry_wait_seconds)
+        piece = {"file_id": file_id, "start": start, "attempt": attempt}
         try:
             answer, received = transport(url, max(start - 1, 0), policy), 0
             size = answer.size if policy.row_cap is None else None
@@ -126,16 +139,21 @@ def fetch_piece(
                     if received == wanted:
                         break
             ending = {"outcome": FETCHED, "lines": received, "size": size, "version": answer.version}
-        except HTTPError:
-            ending = {"outcome": "http_error"}
-        except UnicodeDecodeError:
-            ending = {"outcome": "unreadable"}
-        except (TimeoutError, ConnectionError):
-            if piece["attempt"] >= policy.attempts:
-                ending = {"outcome": "gave_up"}
-            else:
-                time.sleep(policy.retry_wait_seconds)
-    yield _events(1, piece | ending)
+        except HTTPError as error:
+            ending = _failure(HTTP_ERROR, error) | {"http_status": error.code}
+        except UnicodeDecodeError as error:
+            ending = _failure(UNREADABLE, error)
+        except TimeoutError as error:
+            ending = _failure(TIMEOUT, error)
+        except ConnectionError as error:
+            ending = _failure(CONNECTION_ERROR, error)
+        yield _events(1, piece | ending | {"url": url})
+        if ending["outcome"] not in PASSING_FAULTS:
+            return
+
+
+def _failure(outcome: str, error: Exception) -> dict[str, object]:
+    return {"outcome": outcome, "message": f"{outcome}: {str(error) or type(error).__name__}"}
 
 
 def _own_bytes(chunks: Iterable[bytes], start: int, end: int) -> Iterator[bytes]:
@@ -163,5 +181,5 @@ def _whole_lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
 
 
 def _events(count: int, shared: dict[str, object], **varying: Iterable) -> pa.RecordBatch:
-    columns = {field.name: pa.repeat(pa.scalar(shared.get(field.name), field.type), count) for field in EVENT_SCHEMA}
+    columns = {each.name: pa.repeat(pa.scalar(shared.get(each.name), each.type), count) for each in EVENT_SCHEMA}
     return pa.record_batch(columns | varying, schema=EVENT_SCHEMA)

@@ -1,10 +1,13 @@
 """Downloading CSV exports on the executors.
 
-Each file's first request also tells its size. If the source serves byte ranges, the rest of a large
-file is fetched in pieces by many tasks, each with attempts of its own.
+Each file's first request also tells its size. If the source serves byte ranges, the rest of a large file is
+fetched in pieces by many tasks. All pieces draw on the file's one budget of attempts: each is asked for once,
+and the failed ones again only while the file's faults, counted together, leave an attempt.
 """
 
+import time
 from collections.abc import Iterator
+from dataclasses import replace
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -14,9 +17,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterworks.operators.lookup import join_lookup, shuffle_width
 from meterworks.scratch import Sized, stash
-from meterworks.sources.fetching import EVENT_SCHEMA, FETCHED, FetchPolicy, Transport, fetch_piece
+from meterworks.sources.fetching import (
+    EVENT_SCHEMA,
+    FETCHED,
+    HTTP_ERROR,
+    PASSING_FAULTS,
+    UNREADABLE,
+    FetchPolicy,
+    Transport,
+    fetch_piece,
+)
 
-_ATTEMPT = ["file_id", "start", "attempt"]
+RETRIED, GAVE_UP, REFUSED = "retried", "gave_up", "refused"
+
+_REQUEST = ["file_id", "start", "attempt"]
 
 
 def with_row_limit(url: str, limit: int, parameter: str = "$limit") -> str:
@@ -29,30 +43,47 @@ def with_row_limit(url: str, limit: int, parameter: str = "$limit") -> str:
 class Download:
     """The stored result of fetching each ``(file_id, url)`` of a table.
 
-    ``files`` has one row per file: ``attempts``, the most that any piece took; ``data_rows``, counted on the
-    stored copy; and ``outcome``, which is ``fetched``, ``gave_up``, ``http_error`` or ``unreadable``. A copy
-    is unreadable if it is no UTF-8 text, has lost lines, or was changed between two of its pieces.
+    ``attempts`` has one row per file and ``attempt``, with the ``url``, the ``error``, ``http_status`` and ``message``
+    that it met, and its ``outcome``: ``fetched``, ``retried``, ``gave_up``, ``refused`` or ``unreadable``. A copy is
+    unreadable if it is no UTF-8 text, has lost lines, or was changed between two of its pieces.
+
+    ``files`` has each file's last attempt. In both, ``data_rows`` is counted on the stored copy of a fetched file.
     """
 
     def __init__(self, urls: DataFrame, policy: FetchPolicy, transport: Transport):
-        events = _fetch(urls.withColumn("start", F.lit(0)), policy, transport)
-        large = events.where(F.col("size") > policy.piece_bytes).select("file_id", "size")
-        if not large.isEmpty():
-            starts = F.explode(F.sequence(F.lit(policy.piece_bytes), F.col("size") - 1, F.lit(policy.piece_bytes)))
-            events = events.union(_fetch(urls.join(large, "file_id").withColumn("start", starts), policy, transport))
-
-        self._lines = events.where(F.col("outcome").isNull()).select(*_ATTEMPT, "line_no", "line_text")
-        endings = events.where(F.col("outcome").isNotNull())
-        self._pieces = stash(_with_file_results(endings.join(self._lines.groupBy(_ATTEMPT).count(), _ATTEMPT, "left")))
-        self.files = self._pieces.frame.where(F.col("start") == 0).drop("start", "attempt")
+        events = _fetch_files(urls, policy, transport)
+        self._lines = events.where(F.col("outcome").isNull()).select(*_REQUEST, "line_no", "line_text")
+        self._requests = stash(_endings(events).join(self._lines.groupBy(_REQUEST).count(), _REQUEST, "left"))
+        self.attempts = stash(_number_attempts(self._requests.frame, policy.attempts)).frame
+        self.files = self.attempts.where(F.col("outcome") != RETRIED)
 
     def lines(self, of_files: Column) -> DataFrame:
         """``(file_id, line_no, line_text)`` of the fetched files that meet a condition on ``files``."""
-        wanted = self._pieces.frame.where((F.col("outcome") == FETCHED) & of_files).select(_ATTEMPT)
-        lines = join_lookup(self._lines, Sized(wanted, self._pieces.rows), _ATTEMPT, "left_semi", "line_no")
+        was_fetched = F.col("outcome") == FETCHED
+        files = self.files.where(was_fetched & of_files)
+        wanted = self._requests.frame.where(was_fetched).join(files, "file_id", "left_semi").select(_REQUEST)
+        lines = join_lookup(self._lines, Sized(wanted, self._requests.rows), _REQUEST, "left_semi", "line_no")
         return lines.drop("start", "attempt")
 
 
+def _fetch_files(urls: DataFrame, policy: FetchPolicy, transport: Transport) -> DataFrame:
+    events = _fetch(urls.withColumn("start", F.lit(0)), policy, transport)
+    starts = F.explode(F.sequence(F.lit(policy.piece_bytes), F.col("size") - 1, F.lit(policy.piece_bytes)))
+    pending = events.where(F.col("size") > policy.piece_bytes).withColumn("start", starts)
+    is_passing = F.col("outcome").isin(*PASSING_FAULTS)
+    for turn in range(1, policy.attempts + 1):
+        if pending.isEmpty():
+            break
+        if turn > 1:
+            time.sleep(policy.retry_wait_seconds)
+        asked = _fetch(pending, replace(policy, attempts=1), transport).withColumn("attempt", F.lit(turn))
+        events = events.union(asked)
+        has_hope = (F.count_if(is_passing) < policy.attempts) & F.every(is_passing | (F.col("outcome") == FETCHED))
+        hopeful = _endings(events).groupBy("file_id").agg(has_hope.alias("has_hope")).where("has_hope")
+        pending = asked.where(is_passing).join(hopeful, "file_id", "left_semi")
+    return events
+
+
 def _fetch(pieces: DataFrame, policy: FetchPolicy, transport: Transport) -> DataFrame:
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,17 +95,36 @@ def _fetch(pieces: DataFrame, policy: FetchPolicy, transport: Transport) -> Data
     return stash(spread.select("file_id", "url", "start").mapInArrow(fetch_all, from_arrow_schema(EVENT_SCHEMA))).frame
 
 
-def _with_file_results(pieces: DataFrame) -> DataFrame:
-    """From each piece's ending and its ``count`` of stored lines, what became of the file that it is part of."""
-    file = Window.partitionBy("file_id")
+def _endings(events: DataFrame) -> DataFrame:
+    return events.where(F.col("outcome").isNotNull()).drop("line_no", "line_text")
+
+
+def _number_attempts(requests: DataFrame, budget: int) -> DataFrame:
+    """Each failed request ends an attempt. If the file outlasts them all, the check of its copy ends the last."""
     stored, edition = F.coalesce("count", F.lit(0)), F.struct("size", "version")
-    was_changed = F.min(edition).over(file) != F.max(edition).over(file)
-    is_spoiled = was_changed | F.bool_or(stored != F.col("lines")).over(file)
-    failure = F.max(F.nullif("outcome", F.lit(FETCHED))).over(file)
-    outcome = F.coalesce(failure, F.when(is_spoiled, "unreadable"), F.lit(FETCHED))
-    return pieces.select(
-        *_ATTEMPT,
-        F.max("attempt").over(file).alias("attempts"),
-        outcome.alias("outcome"),
-        F.when(outcome == FETCHED, F.greatest(F.sum(stored).over(file) - 1, F.lit(0))).alias("data_rows"),
+    is_spoiled = (F.min(edition) != F.max(edition)) | F.bool_or(stored != F.col("lines"))
+    copies = (
+        requests.where(F.col("outcome") == FETCHED)
+        .groupBy("file_id", "url")
+        .agg(
+            F.when(is_spoiled, UNREADABLE).otherwise(FETCHED).alias("outcome"),
+            F.when(is_spoiled, f"{UNREADABLE}: the pieces do not make up one whole file").alias("message"),
+            F.when(~is_spoiled, F.greatest(F.sum(stored) - 1, F.lit(0))).alias("data_rows"),
+        )
+    )
+    endings = requests.where(F.col("outcome") != FETCHED).unionByName(copies, allowMissingColumns=True)
+
+    file, met, number = Window.partitionBy("file_id"), F.col("outcome"), F.col("number")
+    in_turn = file.orderBy((F.col("start") > 0).asc_nulls_last(), "attempt", "start")
+    outcome = (
+        F.when(met.isin(*PASSING_FAULTS), F.when(number < budget, RETRIED).otherwise(GAVE_UP))
+        .when(met == HTTP_ERROR, REFUSED)
+        .otherwise(met)
+    )
+    return (
+        endings.withColumn("number", F.row_number().over(in_turn))
+        .withColumn("last", F.min(F.when(outcome != RETRIED, number)).over(file))
+        .where(number <= F.col("last"))
+        .withColumns({"attempt": number, "outcome": outcome, "error": F.nullif(met, F.lit(FETCHED))})
+        .select("file_id", "attempt", "url", "outcome", "error", "http_status", "message", "data_rows")
     )

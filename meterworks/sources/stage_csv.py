@@ -15,7 +15,7 @@ from meterworks import folders
 from meterworks.functions.csv_text import unless_missing
 from meterworks.functions.numbers import parse_whole_number
 from meterworks.functions.times import parse_time
-from meterworks.schema import KNOWN_TYPES, ROW_ID, TIMES, column, column_types
+from meterworks.schema import EXPORT_ORDER, KNOWN_TYPES, ROW_ID, TIMES, column, column_types
 from meterworks.sinks.files import CSV_DIALECT
 
 FILE_ORDER = {"source_file": "string", "source_block": "bigint", "source_row": "bigint"}
@@ -36,14 +36,15 @@ def read_stage_csv(spark: SparkSession, path: str, types: Mapping[str, str] = KN
 
 def source_order(frame: DataFrame) -> tuple[str, ...]:
     """The columns that give the source order of rows that were read by this module."""
-    return (ROW_ID,) if ROW_ID in column_types(frame) else tuple(FILE_ORDER)
+    present = set(column_types(frame))
+    return next((order for order in (EXPORT_ORDER, (ROW_ID,)) if present.issuperset(order)), tuple(FILE_ORDER))
 
 
 def _read(spark: SparkSession, path: str, types: Mapping[str, str], **options: str) -> DataFrame:
     folders.require(spark, path)
     # Not enforcing the schema makes a file with another header an error instead of a silent misreading.
     text = spark.read.options(enforceSchema="false", **CSV_DIALECT, **options).csv(path)
-    types = {**FILE_ORDER, **types}
+    types = {**dict.fromkeys(source_order(text), "bigint"), **FILE_ORDER, **types}
     typed = [_typed(name, types.get(name.lower(), "string")) for name in text.columns]
     if not set(source_order(text)) <= set(column_types(text)):
         places = (F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())

@@ -4,25 +4,25 @@ Their state has one row per zone or district and stretch of time. It grows with
 the number of trips, and a busy zone's trips are summed up before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterworks.functions.times import seconds_between, slot_start
-from meterworks.operators.lookup import shuffle_width
+from meterworks.operators.lookup import join_lookup, shuffle_width
 from meterworks.operators.trips import valid_trips
 from meterworks.operators.zones import with_district
 from meterworks.rules import DEFAULT_RULES, TripRules
 from meterworks.schema import CORE, DROPOFF, FARE, ORIGIN, PASSENGERS, PICKUP, ROW_ID, SPEED
-from meterworks.scratch import new_folder
+from meterworks.scratch import Sized, new_folder, stash
 from meterworks.session import using_settings
 from meterworks.sinks.batches import KeyedTable
-from meterworks.sinks.files import TableFolder
 from meterworks.sources.tables import read_table
 from meterworks.streaming.runner import Job, for_each_batch, replay_records, store_updates
 
 DEMAND_KEYS = (ORIGIN, "window_start")
 SPEED_KEYS = ("district", "window_start")
+PERIOD_KEYS = (ORIGIN, "first_pickup")
 
 
 def track_hourly_demand(records: DataFrame, folder: str, rules: TripRules = DEFAULT_RULES) -> DataStreamWriter:
@@ -60,43 +60,63 @@ def track_district_speed(
 def track_busy_periods(
     records: DataFrame, folder: str, gap_minutes: int = 15, rules: TripRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Keep each zone's spells of pickups with no longer break than the gap in ``<folder>/busy_periods``.
+    """Keep each zone's spells of pickups with no longer break than the gap in the :class:`KeyedTable` in ``folder``.
 
-    The day is cut into slots as long as the gap, so the pickups of one slot are always one spell and the
-    stream need only sum up slots. They are joined into spells anew after each batch, because a late
-    trip can bridge any two.
+    The day is cut into slots as long as the gap, so the pickups of one slot are always one spell and a batch
+    need only be summed up by slot. The slots are then merged with the stored spells that they reach. Only
+    those spells are written again, and any that a late trip has bridged are removed in the same version.
     """
-    slots = (
-        valid_trips(records, rules)
-        .groupBy(ORIGIN, slot_start(F.col(PICKUP), gap_minutes).alias("slot"))
-        .agg(
-            F.min(PICKUP).alias("first_pickup"),
-            F.max(PICKUP).alias("last_pickup"),
-            F.count("*").alias("trips"),
-            F.sum(FARE).alias("fare_total"),
-        )
+    periods = KeyedTable(records.sparkSession, folder, PERIOD_KEYS)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        if periods.has(number):
+            return
+        slots = valid_trips(batch, rules).groupBy(ORIGIN, slot_start(F.col(PICKUP), gap_minutes).alias("slot"))
+        figures = _spell(F.col(PICKUP), F.col(PICKUP), F.lit(1), F.col(FARE))
+        spells = stash(slots.agg(*figures, F.lit(True).alias("is_new")).drop("slot")).frame
+        if periods.version():
+            spells = spells.unionByName(_within_reach(periods.read(), spells, gap_minutes, rules))
+        touched = stash(_with_period_start(spells, gap_minutes)).frame
+
+        figures = _spell(*map(F.col, ("first_pickup", "last_pickup", "trips", "fare_total")))
+        superseded = touched.where(~F.col("is_new") & (F.col("first_pickup") != F.col("period")))
+        periods.add(number, touched.groupBy(ORIGIN, "period").agg(*figures).drop("period"), removed=superseded)
+
+    return for_each_batch(records, folder, merge)
+
+
+def _spell(first: Column, last: Column, trips: Column, fares: Column) -> list[Column]:
+    return [
+        F.min(first).alias("first_pickup"),
+        F.max(last).alias("last_pickup"),
+        F.sum(trips).alias("trips"),
+        F.sum(fares).alias("fare_total"),
+    ]
+
+
+def _within_reach(stored: DataFrame, slots: DataFrame, gap_minutes: int, rules: TripRules) -> DataFrame:
+    """The stored spells that lie no further than the gap outside the time that their zone's new slots cover."""
+    covered = slots.groupBy(ORIGIN).agg(F.min("first_pickup").alias("since"), F.max("last_pickup").alias("until"))
+    distance = F.greatest(
+        seconds_between(F.col("last_pickup"), F.col("since")), seconds_between(F.col("until"), F.col("first_pickup"))
     )
+    near = join_lookup(stored, Sized(covered, rules.zone_count), [ORIGIN], spread_by="first_pickup")
+    return near.where(distance <= gap_minutes * 60).select(*stored.columns, F.lit(False).alias("is_new"))
 
-    def publish(all_slots: DataFrame, _: int) -> None:
-        TableFolder(all_slots.sparkSession, folder).replace("busy_periods", _join_slots(all_slots, gap_minutes))
 
-    return for_each_batch(slots, folder, publish, mode="complete")
+def _with_period_start(spells: DataFrame, gap_minutes: int) -> DataFrame:
+    """The spells that join up with a new slot, each with the start of the ``period`` that they make together.
 
-
-def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_zone = Window.partitionBy(ORIGIN).orderBy("slot")
-    pause = seconds_between(F.lag("last_pickup").over(in_zone), F.col("first_pickup"))
+    A zone has at most two rows per slot of the calendar here, however many trips it has.
+    """
+    in_zone = Window.partitionBy(ORIGIN).orderBy("first_pickup", "is_new")
+    reached = F.max("last_pickup").over(in_zone.rowsBetween(Window.unboundedPreceding, -1))
+    joins_on = seconds_between(reached, F.col("first_pickup")) <= gap_minutes * 60
     return (
-        slots.withColumn("opens", F.when(pause <= gap_minutes * 60, 0).otherwise(1))
-        .withColumn("period", F.sum("opens").over(in_zone))
-        .groupBy(ORIGIN, "period")
-        .agg(
-            F.min("first_pickup").alias("first_pickup"),
-            F.max("last_pickup").alias("last_pickup"),
-            F.sum("trips").alias("trips"),
-            F.sum("fare_total").alias("fare_total"),
-        )
-        .drop("period")
+        spells.withColumn("opening", F.when(joins_on, None).otherwise(F.col("first_pickup")))
+        .withColumn("period", F.max("opening").over(in_zone))
+        .withColumn("is_touched", F.bool_or("is_new").over(Window.partitionBy(ORIGIN, "period")))
+        .where("is_touched")
     )
 
 
@@ -125,4 +145,4 @@ def stream_zone_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the stretches in which a zone never went over 15 minutes without a pickup, and return them."""
     folder = new_folder(spark, "busy-stream")
     _replay_delivery(spark, data_dir, lambda records: track_busy_periods(records, folder))
-    return TableFolder(spark, folder).read("busy_periods")
+    return KeyedTable(spark, folder, PERIOD_KEYS).read()

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from meterworks import folders
 from meterworks.scratch import new_folder, scratch_scope
 from meterworks.sinks.batches import BatchTable, KeyedTable
-from meterworks.sinks.files import replace_exports, write_table
+from meterworks.sinks.exports import replace_exports
+from meterworks.sinks.files import write_table
 from meterworks.sources.exports import LINE_OPTIONS, placed_lines
 
 Job = Callable[[DataFrame], DataStreamWriter]
@@ -31,7 +32,7 @@ def watch_records(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV exports that arrive in a folder. All parts of an export must arrive together."""
+    """The lines of the CSV exports that arrive in a folder. Each must appear whole, as by a rename."""
     return placed_lines(spark.readStream.options(**LINE_OPTIONS).text(folder))
 
 

@@ -47,4 +47,4 @@ def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
 
 def files_in(folder: Path) -> dict[Path, int]:
     """The data files below a folder with their modification times, to tell whether any was rewritten."""
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("part-*")}
+    return {file: file.stat().st_mtime_ns for pattern in ("part-*", "file_id=*") for file in folder.rglob(pattern)}

@@ -3,14 +3,18 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError, RefusedFilesError, RowCountError, UnreadableInputError
 from meterworks.plans.etl import run_etl
 from meterworks.plans.ingest import extract_first_rows
+from meterworks.plans.tolerant import load_by_shape
 from meterworks.quality.feeds import enforce_readable_times, enforce_row_counts, row_count_verdicts, time_verdicts
 from meterworks.rules import RowGate
 from meterworks.schema import FARE, PASSENGERS, PICKUP
-from meterworks.sinks.files import TableFolder, replace_exports
+from meterworks.sinks.database import Database
+from meterworks.sinks.exports import replace_exports
+from meterworks.sinks.files import TableFolder
 from meterworks.sources.exports import ExportFolder
 from tests.builders import export_text, files_in, record, rows_of, table
 
@@ -33,15 +37,34 @@ def test_plain_files_are_bound_by_their_own_headers_and_numbered_by_path(spark,
     ]
 
 
-def test_rows_keep_their_order_when_an_export_is_cut_into_parts_and_blocks(spark, tmp_path):
+def test_rows_keep_their_order_when_an_export_is_written_in_pieces_and_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     lines = ["", PASSENGERS, *(text for number in range(1, 2_001) for text in (str(number), ""))]
-    replace_exports(lines_of(session, lines), f"{tmp_path}/exports")
-    assert len(files_in(tmp_path)) > 1
+    replace_exports(
+        lines_of(session, lines).withColumn("line_no", (F.col("line_no") - 9) * 4_000), f"{tmp_path}/exports"
+    )
+    assert [file.read_text().splitlines() for file in files_in(tmp_path)] == [lines]
     read = ExportFolder.open(session, f"{tmp_path}/exports").records([PASSENGERS])
     assert rows_of(read) == [(1, number, number) for number in range(1, 2_001)]
+    capped = ExportFolder.open(session, f"{tmp_path}/exports", row_cap=1_500)
+    assert capped.placed_records([PASSENGERS]).count() == 1_501
+    assert rows_of(capped.records([PASSENGERS])) == rows_of(read)[:1_500]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_shape_with_only_a_header_replaces_its_older_star(spark, tmp_path, in_database):
+    target = Database(spark, "jdbc:derby:memory:shapes;create=true") if in_database else str(tmp_path)
+    load_by_shape(lines_of(spark, ["payment_type,fare_amount", "1,9"]), target)
+    stars = load_by_shape(lines_of(spark, ["fare_amount,payment_type"], [FARE, "7"], ["other", "1"]), target)
+    assert {shape: rows_of(star.read("fact_trips")) for shape, star in stars.items()} == {
+        "payment_id,fare_amount": [],
+        "fare_amount": [(7.0,)],
+    }
+    emptied = stars["payment_id,fare_amount"]
+    assert emptied.read("fact_trips").dtypes == [("payment_id", "bigint"), (FARE, "double")]
+    assert emptied.read("dim_payment").count() == 0
 
 
 def test_the_run_accounts_for_every_file_and_row(spark, tmp_path):
@@ -86,8 +109,8 @@ def test_a_strict_run_publishes_nothing_if_one_file_is_refused(spark, tmp_path):
 def test_trial_extracts_replace_earlier_ones_and_refusals_are_listed(spark, tmp_path):
     extract_first_rows(lines_of(spark, "hab", "hab", "hab"), str(tmp_path), cap=3, min_rows=2)
     extract_first_rows(lines_of(spark, ["", "h", "a", "", "b", "h", "d"], "ha", [""]), str(tmp_path), cap=3, min_rows=2)
-    assert [(file.parent.name, file.read_text()) for file in files_in(tmp_path / "extracts")] == [
-        ("file_id=1", "h\na\nb\nh\n")
+    assert [(file.name, file.read_text()) for file in files_in(tmp_path / "extracts")] == [
+        ("file_id=1.csv", "h\na\nb\nh\n")
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/refused_files")) == [(2, 1), (3, 0)]
 

@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterworks.operators.star import build_star
 from meterworks.operators.trips import clean, transform
+from meterworks.plans.corrections import TripStore
+from meterworks.plans.ingest import ingest_first_rows
+from meterworks.plans.load import load_database
+from meterworks.plans.stages import clean_stage
 from meterworks.reports.revenue import payment_mix_by_hour
+from meterworks.sinks.database import Database
 from meterworks.sinks.files import replace_csv
 from meterworks.sources.stage_csv import read_stage_csv
 from meterworks.sources.tables import read_table, read_valid_trips
@@ -24,6 +30,78 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collects the physical plans of all that is written to files or a database, by the writer's method."""
+    plans = {"save": [], "jdbc": []}
+
+    def spy_on(method):
+        write = getattr(DataFrameWriter, method)
+
+        def note_and_write(writer, *arguments, **options):
+            plans[method].append(writer._df._jdf.queryExecution().executedPlan())
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, note_and_write)
+
+    for method in plans:
+        spy_on(method)
+    return plans
+
+
+@pytest.fixture
+def verbose(spark):
+    """A session whose plans spell out every path and filter."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "9999")
+    return session
+
+
+def shuffled_scans(plan, is_shuffled=False):
+    """The scans whose rows reach a shuffle before any semi join has thinned them out."""
+    name = plan.nodeName()
+    if name.startswith("Scan") and is_shuffled:
+        yield plan.toString()
+    is_shuffled = name == "Exchange" or is_shuffled and "LeftSemi" not in plan.simpleString(9)
+    below = [plan.children().apply(place) for place in range(plan.children().size())]
+    for child in [plan.executedPlan()] if name == "AdaptiveSparkPlan" else below:
+        yield from shuffled_scans(child, is_shuffled)
+
+
+def test_neither_a_merge_nor_a_read_shuffles_the_trip_store(verbose, small_data, tmp_path, written):
+    verbose.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    verbose.conf.set("spark.meterworks.smallTableBytes", "0")
+    store, corrections = TripStore(verbose, str(tmp_path)), read_table(verbose, small_data, "trip_corrections")
+    store.create(read_table(verbose, small_data, "trips_raw"))
+    verbose.conf.set("spark.sql.shuffle.partitions", "7")
+    for remainder in range(2):
+        store.merge(corrections.where(f"change_id % 2 = {remainder}"))
+    plans = [*written["save"], store.trips()._jdf.queryExecution().executedPlan()]
+    assert sum("/snapshots/" in plan.toString() for plan in plans) == 3
+    shuffled = "".join(scan for plan in plans for scan in shuffled_scans(plan))
+    assert "/changes/" in shuffled and "/snapshots/" not in shuffled
+
+
+def test_the_cleaning_stage_pushes_its_limits_into_a_parquet_scan(verbose, small_data, tmp_path, written):
+    records = read_table(verbose, small_data, "trips_raw")
+    counts = clean_stage(records, str(tmp_path))
+    (plan,) = written["save"]
+    assert "LessThanOrEqual(fare_amount,500.0)" in plan.toString()
+    assert counts.rows_left + counts.rows_removed == records.count()
+
+
+def test_a_capped_ingest_drops_lines_before_its_shuffle(spark, small_data, written):
+    ingest_first_rows(spark, small_data)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*1001, Partial", written["save"][0].toString())
+
+
+def test_a_database_load_parses_its_source_once_and_inserts_stored_rows(verbose, small_data, written):
+    load_database(read_valid_trips(verbose, small_data), Database(verbose, "jdbc:derby:memory:plans;create=true"))
+    assert sum("trips_raw" in plan.toString() for plan in written["save"]) == 1
+    inserts = [plan.toString() for plan in written["jdbc"]]
+    assert len(inserts) == 3 and all("/stash-" in plan and "Join" not in plan for plan in inserts)
+
+
 def test_a_report_reads_only_its_columns_and_pushes_the_limits_into_the_scan(spark, small_data, explain):
     plan = explain(payment_mix_by_hour(spark, small_data))
     pushed = re.search(r"PushedFilters: (.*)", plan)[1]

@@ -13,12 +13,13 @@ from meterworks.plans.etl import run_etl
 from meterworks.plans.ingest import land_exports, pull_extract
 from meterworks.rules import RowGate
 from meterworks.sources.fetching import Answer, FetchPolicy, fetch_piece, http_transport
-from meterworks.sources.remote import with_row_limit
+from meterworks.sources.remote import Download, with_row_limit
 from tests.builders import export_text, files_in, record, rows_of, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 IMPATIENT = FetchPolicy(retry_wait_seconds=0)
+REPORT = ("file_id", "attempts", "status", "raw_row_count")
 
 
 def scripted(answers):
@@ -39,6 +40,13 @@ def ranged(body, offset, chunk_bytes=3, version=None):
     return Answer((body[at : at + chunk_bytes] for at in range(offset, len(body), chunk_bytes)), len(body), version)
 
 
+def count_request(folder, url, offset):
+    """How often a piece has been asked for now, by whichever task."""
+    with open(folder / f"{url}-{offset}", "ab") as tally:
+        tally.write(b".")
+        return tally.tell()
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 3, 100])
 def test_pieces_of_any_size_give_every_line_once_and_in_order(chunk_bytes):
     body = "\nhead\r\na\n\n\r\nsomewhat longer, é\nb\r\nlast".encode()
@@ -55,21 +63,55 @@ def test_pieces_of_any_size_give_every_line_once_and_in_order(chunk_bytes):
 
 
 def test_a_large_file_lands_only_if_all_its_pieces_arrive_unchanged(spark, tmp_path):
-    body, asked = "".join(f"line {number}\n" for number in range(200)), set()
+    body = "".join(f"line {number}\n" for number in range(200))
 
     def transport(url, offset, policy):
-        is_late_piece, is_retry = offset > 1_000, (url, offset) in asked
-        asked.add((url, offset))
+        is_late_piece, is_retry = offset > 1_400, count_request(tmp_path, url, offset) > 1
         if is_late_piece and (url == "cut off" or url == "shaky" and not is_retry):
             raise ConnectionError
         return ranged(body.encode(), offset, version="new" if is_late_piece and url == "replaced" else "old")
 
     files = table(spark, file_id=[1, 2, 3], url=["shaky", "cut off", "replaced"])
-    report = land_exports(files, str(tmp_path), FetchPolicy(retry_wait_seconds=0, piece_bytes=300), transport=transport)
-    assert rows_of(report.drop("path")) == [(1, 2, "landed", 199), (2, 3, "gave_up", None), (3, 1, "unreadable", None)]
+    policy = FetchPolicy(retry_wait_seconds=0, piece_bytes=300)
+    report = land_exports(files, f"{tmp_path}/landing", policy, transport=transport)
+    assert rows_of(report, *REPORT) == [(1, 2, "landed", 199), (2, 3, "gave_up", None), (3, 1, "unreadable", None)]
     assert [file.read_text() for file in files_in(tmp_path)] == [body]
 
 
+def test_the_faults_of_all_pieces_draw_on_one_budget_and_each_is_logged(spark, tmp_path):
+    body = "".join(f"line {number}\n" for number in range(200)).encode()
+    # Per file, the offsets whose first request fails, and how.
+    faults = {
+        "three": {299: TimeoutError(), 599: TimeoutError(), 899: ConnectionResetError("reset")},
+        "two": {0: ConnectionError(), 1_199: TimeoutError()},
+        "busy": {299: TimeoutError(), 599: 503},
+    }
+
+    def transport(url, offset, policy):
+        if count_request(tmp_path, url, offset) == 1 and (fault := faults[url].get(offset)):
+            raise HTTPError(url, fault, "busy", None, None) if isinstance(fault, int) else fault
+        return ranged(body, offset)
+
+    policy = FetchPolicy(retry_wait_seconds=0, piece_bytes=300)
+    download = Download(table(spark, file_id=[1, 2, 3], url=list(faults)), policy, transport)
+    assert rows_of(download.attempts, "url", "attempt", "outcome", "error", "http_status", "data_rows") == [
+        ("busy", 1, "retried", "timeout", None, None),
+        ("busy", 2, "refused", "http_error", 503, None),
+        ("three", 1, "retried", "timeout", None, None),
+        ("three", 2, "retried", "timeout", None, None),
+        ("three", 3, "gave_up", "connection_error", None, None),
+        ("two", 1, "retried", "connection_error", None, None),
+        ("two", 2, "retried", "timeout", None, None),
+        ("two", 3, "fetched", None, None, 199),
+    ]
+    assert rows_of(download.files, "file_id", "message") == [
+        (1, "connection_error: reset"),
+        (2, None),
+        (3, "http_error: HTTP Error 503: busy"),
+    ]
+    assert [file.name for file in sorted(tmp_path.iterdir()) if file.stat().st_size > 1] == ["two-0", "two-1199"]
+
+
 def test_only_passing_faults_are_retried_and_only_whole_files_land(spark, tmp_path):
     whole = [b"\nhead\r", b"\nfir", b"st\n\n\xc3", b"\xa9nd"]
     answers = {
@@ -82,8 +124,8 @@ def test_only_passing_faults_are_retried_and_only_whole_files_land(spark, tmp_pa
     }
     files = table(spark, file_id=list(range(6)), url=list(answers))
     report = land_exports(files, f"{tmp_path}/landing", IMPATIENT, RowGate(2), scripted(answers))
-    assert rows_of(report) == [
-        (0, 3, "landed", 2, f"{tmp_path}/landing/file_id=0"),
+    assert rows_of(report, *REPORT, "path") == [
+        (0, 3, "landed", 2, f"{tmp_path}/landing/file_id=0.csv"),
         (1, 3, "gave_up", None, None),
         (2, 2, "http_error", None, None),
         (3, 1, "too_few_rows", 1, None),
@@ -152,7 +194,8 @@ def ask_over_http(monkeypatch):
             return response
 
         monkeypatch.setattr(requests, "get", get)
-        return http_transport("https://fleet.example", offset, FetchPolicy()), sent
+        policy = FetchPolicy(user_agent="loader", headers={"X-Fleet": "7"})
+        return http_transport("https://fleet.example", offset, policy), sent
 
     return ask
 
@@ -171,6 +214,11 @@ def test_http_faults_are_sorted_into_passing_and_lasting_ones(ask_over_http, out
         ask_over_http(outcome)
 
 
+def test_every_request_carries_the_headers(ask_over_http):
+    for status, offset in ((200, 0), (206, 7)):
+        assert ask_over_http(status, offset)[1].items() >= {"User-Agent": "loader", "X-Fleet": "7"}.items()
+
+
 def test_http_files_are_split_only_where_byte_ranges_hold(ask_over_http):
     offered = {"Accept-Ranges": "bytes", "Content-Length": "5", "ETag": "first"}
     answer, _ = ask_over_http(200, told=offered)

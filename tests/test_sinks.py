@@ -81,6 +81,19 @@ def test_the_newest_row_of_each_key_holds_before_and_after_a_snapshot(spark, tmp
     assert (tmp_path / "snapshots" / "version=3").exists()
 
 
+def test_removed_keys_stay_out_until_they_return_and_old_versions_stay_readable(spark, tmp_path):
+    keyed = KeyedTable(spark, f"{tmp_path}/the keeper's table", ["key"], snapshot_every=2)
+    keyed.create(table(spark, key=["a", "b"], value=[0, 0]))
+    keyed.add(1, table(spark, key=["c"], value=[1]), removed=table(spark, key=["a"]))
+    keyed.add(2, table(spark, key=["a"], value=[2]), removed=table(spark, key=["b", "c"]))
+    assert [rows_of(keyed.read(version)) for version in range(3)] == [
+        [("a", 0), ("b", 0)],
+        [("b", 0), ("c", 1)],
+        [("a", 2)],
+    ]
+    assert not spark.catalog.listTables()
+
+
 def test_the_database_gets_the_star_exactly_and_keeps_nothing_older(spark):
     database = Database(spark, "jdbc:derby:memory:star;create=true", batch_rows=2)
     database.replace("fact_trips", table(spark, older=[1, 2, 3, 4]))

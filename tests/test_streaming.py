@@ -4,13 +4,14 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from meterworks.plans.corrections import TripStore
 from meterworks.plans.increments import GrowingStar
 from meterworks.schema import PAYMENT
 from meterworks.sinks.batches import BatchTable, KeyedTable
-from meterworks.sinks.files import TableFolder
-from meterworks.streaming.loads import clean_records, grow_star, load_exports, pass_on_once
-from meterworks.streaming.monitors import DEMAND_KEYS, track_busy_periods, track_hourly_demand
+from meterworks.streaming.loads import apply_corrections, clean_records, grow_star, load_exports, pass_on_once
+from meterworks.streaming.monitors import DEMAND_KEYS, PERIOD_KEYS, track_busy_periods, track_hourly_demand
 from meterworks.streaming.runner import drain, watch_exports, watch_records
 from tests.builders import export_text, record, records, rows_of
 
@@ -32,7 +33,7 @@ def deliver(spark, tmp_path, out):
     return drop
 
 
-def crash_and_resume(start, after_writing=True):
+def crash_and_resume(start, after_writing=True, meanwhile=lambda: None):
     """Kill the next batch at its first write, before its progress is saved, and then run the job again."""
     add = BatchTable.add
 
@@ -46,6 +47,7 @@ def crash_and_resume(start, after_writing=True):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="killed for the test"):
         patch.setattr(BatchTable, "add", dying_add)
         drain(start())
+    meanwhile()
     drain(start())
 
 
@@ -81,17 +83,50 @@ def test_a_late_trip_corrects_its_hour_once_even_after_a_wrong_clock(spark, deli
 
 
 def test_a_late_trip_bridges_two_busy_periods(spark, deliver, out):
-    periods = TableFolder(spark, out)
+    periods = KeyedTable(spark, out, PERIOD_KEYS)
     pickups = ["2018-01-05 23:45:00", "2018-01-06 00:15:00", "2018-01-06 00:30:00.000001"]
     drain(deliver(track_busy_periods, *map(record, pickups))())
-    assert rows_of(periods.read("busy_periods"), "trips") == [(1,), (1,), (1,)]
+    assert rows_of(periods.read(), "trips") == [(1,), (1,), (1,)]
     drain(deliver(track_busy_periods, record("2018-01-06 00:00:00"))())
-    assert rows_of(periods.read("busy_periods"), "first_pickup", "trips") == [
+    assert rows_of(periods.read(), "first_pickup", "trips") == [
         (datetime(2018, 1, 5, 23, 45), 3),
         (datetime(2018, 1, 6, 0, 30, 0, 1), 1),
     ]
 
 
+@pytest.mark.parametrize("after_writing", [True, False])
+def test_only_touched_periods_are_rewritten_and_a_kill_leaves_a_whole_result(spark, deliver, out, after_writing):
+    periods, seen = KeyedTable(spark, out, PERIOD_KEYS), []
+    drain(deliver(track_busy_periods, record(), record("2018-01-06"), record(pulocationid=11))())
+    late = deliver(track_busy_periods, record("2018-01-05 07:45:00"), record("2018-01-07"))
+    crash_and_resume(
+        late, after_writing, meanwhile=lambda: seen.extend(rows_of(periods.read(), "pulocationid", "trips"))
+    )
+    final = [(10, 1), (10, 1), (10, 2), (11, 1)]
+    assert seen == (final if after_writing else [(10, 1), (10, 1), (11, 1)])
+    assert rows_of(periods.read(), "pulocationid", "trips") == final
+    assert rows_of(periods.changes(2), *PERIOD_KEYS) == [(10, datetime(2018, 1, 5, 7, 45)), (10, datetime(2018, 1, 7))]
+
+
+@pytest.mark.parametrize("after_writing", [True, False])
+def test_corrections_take_effect_once_though_their_batch_is_killed(spark, tmp_path, out, after_writing):
+    store = TripStore(spark, out)
+    store.create(records(spark, record(), record(), record()))
+    corrections = records(spark, record(fare_amount=20.0), record(), record(row_id=9)).withColumns(
+        {
+            "change_id": F.col("row_id") + 100,
+            "changed_at": F.lit(None).cast("timestamp_ntz"),
+            "change_kind": F.when(F.col("row_id") == 2, "void").otherwise("upsert"),
+        }
+    )
+    corrections.write.parquet(f"{tmp_path}/inbox")
+    stream = watch_records(spark, f"{tmp_path}/inbox", corrections.schema)
+    crash_and_resume(lambda: apply_corrections(stream, out), after_writing)
+    assert rows_of(
+        store.trips(), "row_id", "fare_amount", "change_id"
+    ) == [(1, 20.0, 101), (3, 12.0, None), (9, 12.0, 109)]
+
+
 def test_each_landed_export_is_loaded_and_logged_once(spark, tmp_path, out):
     def start():
         return load_exports(watch_exports(spark, str(landing)), out)

@@ -13,10 +13,13 @@ from meterworks.plans.corrections import MergeCounts, TripStore
 from meterworks.plans.increments import GrowingStar, add_to_dated_store
 from meterworks.plans.load import publish_star, read_star, star_contents
 from meterworks.plans.releases import StarReleases
+from meterworks.plans.replay import QuarantinedStar, ReplayCounts
 from meterworks.plans.resumable import StagedRun
+from meterworks.plans.settlement import check_settlement, corrected_records, publish_settled
 from meterworks.plans.wide_star import check_wide_star, publish_wide_star
 from meterworks.quality.reconciliation import reconcile
-from meterworks.rules import RowGate
+from meterworks.reports.zone_summary import DailyZoneSummary
+from meterworks.rules import RowGate, TripRules
 from meterworks.schema import FARE
 from meterworks.sinks.files import TableFolder
 from tests.builders import files_in, record, records, rows_of, table, trips
@@ -142,6 +145,40 @@ def test_merges_are_counted_repeatable_and_never_undone_by_older_corrections(spa
     ]
 
 
+def voiding(spark, row_id):
+    change = {"change_id": F.lit(1).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
+    return records(spark, record(row_id=row_id)).withColumns(change).withColumn("change_kind", F.lit("void"))
+
+
+def test_a_replay_that_stopped_before_releasing_its_rows_loads_none_twice(spark, tmp_path):
+    stored = QuarantinedStar(spark, str(tmp_path))
+    stored.load(records(spark, record(), record(fare_amount=600.0), record(fare_amount=900.0, remark="kept")))
+    assert stored.replay(TripRules(max_fare=700)) == ReplayCounts(replayed=1, still_quarantined=1)
+    (tmp_path / "quarantine" / "changes" / "version=1" / "_SUCCESS").unlink()
+    assert stored.replay(TripRules(max_fare=700)) == ReplayCounts(1, 1)
+    assert stored.replay(TripRules(max_fare=700)) == ReplayCounts(0, 1)
+    assert rows_of(stored.star.read().fact_trips, "row_id") == [(1,), (2,)]
+    assert rows_of(stored.quarantine.read(), "row_id", "remark", "reasons") == [(3, "kept", "fare")]
+
+
+def test_a_refresh_writes_only_the_groups_it_touches_and_its_repetition_none(spark, tmp_path):
+    summary = DailyZoneSummary(spark, str(tmp_path))
+    summary.create(records(spark, record(), record(fare_amount=30.0), record("2018-01-06"), record(pulocationid=11)))
+    assert [summary.refresh(voiding(spark, 2)) for _ in range(2)] == [1, 0]
+    assert rows_of(summary.read(), "trips", "max_fare") == [(1, 12.0)] * 3
+
+
+def test_every_settled_record_is_a_fact_or_left_out_for_one_reason(spark, tmp_path):
+    first = records(spark, record(), record(fare_amount=5.0), record(seconds=1), record(fare_amount=8.0))
+    second, target = records(spark, record(), record(fare_amount=-12.0)), TableFolder(spark, str(tmp_path))
+    counts = publish_settled([corrected_records(first, voiding(spark, 2)), second], target)
+    reasons = [(1, 1, "booked_back"), (1, 2, "voided"), (1, 3, "invalid"), (2, 1, "repeated"), (2, 2, "reversal")]
+    assert rows_of(target.read("left_out"), "delivery", "row_id", "reason") == reasons
+    assert len(counts) == 8 and set(counts.values()) == {1}
+    with pytest.raises(IntegrityError, match="of delivery 2 is stored too often"):
+        check_settlement(first.withColumn("delivery", F.lit(1)), target)
+
+
 @pytest.fixture(scope="module")
 def published(spark, tmp_path_factory):
     delivery = [record(payment_type=1), record(payment_type=2)]
