@@ -29,7 +29,7 @@ INDEX_ORDER = ["url_key", "captured_at", "file", "offset"]
 
 
 def url_key(url: Column) -> Column:
-    """The sort-friendly form of a URL: ``https://www.Example.com:443/a?y=2&x=1#z`` becomes ``com,example)/a?x=1&y=2``."""
+    """A URL in sort-friendly form: ``https://www.Example.com:443/a?y=2&x=1#z`` is ``com,example)/a?x=1&y=2``."""
     authority = F.regexp_replace(host_of(url), r"^(.*@)?(www\d*\.)?|:(80|443)$", "")
     labels = F.reverse(F.split(F.regexp_replace(authority, r":\d+$", ""), r"\."))
     query = F.array_join(F.sort_array(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")), "&")

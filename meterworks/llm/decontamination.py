@@ -27,7 +27,10 @@ from meterworks.operators.lookup import join_lookup
 from meterworks.sources.tables import read_table
 
 _DOCUMENT = ["doc_id", "text_key"]
-_LEAK = "doc_id bigint, text_key bigint, item_id bigint, in_order double, first_word bigint, cosine double, has_answer boolean"
+_LEAK = (
+    "doc_id bigint, text_key bigint, item_id bigint, "
+    "in_order double, first_word bigint, cosine double, has_answer boolean"
+)
 
 _CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 1 << 19
@@ -84,16 +87,19 @@ def find_leaks(
 
     match = F.struct("in_order", "first_word", "cosine", "has_answer")
     best = F.max_by(match, F.struct("in_order", -F.col("first_word"), "cosine")).alias("best")
-    return reduce(DataFrame.union, found).groupBy(*_DOCUMENT, "item_id").agg(best).select(*_DOCUMENT, "item_id", "best.*")
+    pair = [*_DOCUMENT, "item_id"]
+    return reduce(DataFrame.union, found).groupBy(pair).agg(best).select(*pair, "best.*")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """For each row: whether it is ``contaminated``, with how many items, the least of them, and its best match's share."""
+    """For each row: whether it is ``contaminated``, with how many items, the least of them, and its best match."""
     summary = [F.count("*").alias("n_items"), F.min("item_id").alias("first_item"), F.max("in_order").alias("in_order")]
     leaking = settle(find_leaks(docs, benchmark, rules).groupBy(_DOCUMENT).agg(*summary))
-    flagged = join_lookup(docs.select(doc_id(), text_key()), leaking, _DOCUMENT, "left", spread_by=F.spark_partition_id())
-    contaminated = F.col("n_items").isNotNull().alias("contaminated")
-    return flagged.select("doc_id", contaminated, "n_items", "first_item", "in_order").fillna(0, ["n_items", "in_order"])
+    rows = docs.select(doc_id(), text_key())
+    flagged = join_lookup(rows, leaking, _DOCUMENT, "left", spread_by=F.spark_partition_id())
+    return flagged.fillna(0, ["n_items", "in_order"]).select(
+        "doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "first_item", "in_order"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -177,7 +183,8 @@ class _Matcher:
         for first in range(0, len(vectors), step):
             some = vectors[first : first + step]
             products = some @ self._vectors.T
-            ours, theirs = np.divmod(np.flatnonzero(products >= self._min_cosines * self._lengths**2), products.shape[1])
+            may_be_close = products >= self._min_cosines * self._lengths**2
+            ours, theirs = np.divmod(np.flatnonzero(may_be_close), products.shape[1])
             lengths = self._lengths[theirs]
             cosines = products[ours, theirs] / (lengths * np.maximum(np.linalg.norm(some, axis=1)[ours], lengths))
             close = np.flatnonzero(cosines >= self._min_cosines[theirs])

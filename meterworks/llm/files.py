@@ -24,7 +24,7 @@ _MANIFEST = "manifest"
 
 def claim_folder(spark: SparkSession, path: str) -> str:
     """The URI of an output folder, which must be new or empty."""
-    if folders.list_names(spark, path):
+    if not folders.is_empty(spark, path):
         raise OccupiedTargetError(f"{path} is not empty")
     return folders.qualified(spark, path)
 

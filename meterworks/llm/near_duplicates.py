@@ -23,6 +23,7 @@ from meterworks.llm.components import connected_components
 from meterworks.llm.frames import doc_id, filter_by, settle, text_bytes
 from meterworks.llm.linking import link_within_groups
 from meterworks.llm.minhash import Similarity
+from meterworks.scratch import Sized
 from meterworks.sources.tables import read_table
 
 _SHINGLES_PER_TILE = 500_000
@@ -39,24 +40,20 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     schema = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, payload binary"
     sketches = settle(map_batches(texts, partial(_sketch, similarity=similarity), schema)).frame
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    alike = (F.first(name).alias(name) for name in ("bands", "payload"))
-    classes = settle(usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"), *alike)).frame
+    alike = [F.first(name).alias(name) for name in ("bands", "payload")]
+    by_set = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"), *alike)
+    classes = settle(by_set).frame
     copies = usable.join(classes.where("n > 1"), "set_key").select("doc_id", "node")
 
     buckets = classes.select(F.explode("bands").alias("group"), "node", F.lit(1 / tile_rows).alias("weight"))
-    neighbours = connected_components(link_within_groups(buckets, classes.select("node", "payload"), similarity.by_sketch))
-
-    candidates = filter_by(texts, {"node": F.col("doc_id")}, neighbours, "left_semi").distinct()
-    schema = "node bigint, n_shingles bigint, payload binary"
-    sets = settle(map_batches(candidates, partial(_shingle, similarity=similarity), schema)).frame
-    weight = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_TILE, F.lit(1 / tile_rows)), F.lit(0.5))
-    members = sets.join(neighbours.frame, "node").select(F.col("component").alias("group"), "node", weight.alias("weight"))
-    links = link_within_groups(members, sets.select("node", "payload"), similarity.by_set)
+    possible = link_within_groups(buckets, classes.select("node", "payload"), similarity.by_sketch)
+    links = _confirmed_links(texts, connected_components(possible), similarity, tile_rows)
 
     components = connected_components(links.union(copies)).frame.toDF("doc_id", "component")
-    component_id = F.coalesce("component", "doc_id")
-    return sketches.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return (
+        sketches.join(components, "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
 
 
@@ -76,6 +73,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(packed.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row.*"))
 
 
+def _confirmed_links(texts: DataFrame, neighbourhoods: Sized, similarity: Similarity, tile_rows: int) -> DataFrame:
+    candidates = filter_by(texts, {"node": F.col("doc_id")}, neighbourhoods, "left_semi").distinct()
+    schema = "node bigint, n_shingles bigint, payload binary"
+    sets = settle(map_batches(candidates, partial(_shingle, similarity=similarity), schema)).frame
+    weight = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_TILE, F.lit(1 / tile_rows)), F.lit(0.5))
+    members = sets.select("node", weight.alias("weight")).join(neighbourhoods.frame.toDF("node", "group"), "node")
+    return link_within_groups(members, sets.select("node", "payload"), similarity.by_set)
+
+
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     for chunk in chunks(batches):
         shingles, bounds = similarity.shingle_sets(chunk["text"].to_pylist())

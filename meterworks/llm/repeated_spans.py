@@ -115,7 +115,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, parts: Partition
         partial(_send_stretches, windows=windows, buckets=buckets),
         "bucket bigint, block bigint, origins binary, rows binary, findings binary",
     )
-    found = map_batches(grouped(stretches, "bucket"), partial(_sort_buckets, windows=windows), "block bigint, findings binary")
+    found = map_batches(
+        grouped(stretches, "bucket"), partial(_sort_buckets, windows=windows), "block bigint, findings binary"
+    )
     findings = settle(found.groupBy("block").agg(F.collect_list("findings").alias("news"))).frame
     return map_batches(
         blocks.join(findings, "block", "left"),
@@ -141,7 +143,8 @@ def _blocks(batches: Batches) -> Iterator[_Block]:
             data = pa.decompress(batch["data"][row].as_buffer(), batch["n_bytes"][row].as_py(), "zstd", asbytes=True)
             news = batch["news"][row].as_py() if "news" in batch.schema.names else None
             doc_ids, bounds = batch["doc_ids"][row].values, batch["bounds"][row].values.to_numpy()
-            yield _Block(batch["block"][row].as_py(), doc_ids, bounds, np.frombuffer(data, np.uint8), b"".join(news or []))
+            number = batch["block"][row].as_py()
+            yield _Block(number, doc_ids, bounds, np.frombuffer(data, np.uint8), b"".join(news or []))
 
 
 def _addressed(block: _Block, sorted_anchors: np.ndarray, buckets: int, **values: np.ndarray) -> Columns:

@@ -16,7 +16,7 @@ SHALLOW_BYTES = 16
 
 
 class _Groups(NamedTuple):
-    """Suffixes not yet in order. Per group: its size, its first place in the result, and the bytes known to be equal."""
+    """Suffixes not yet in order. Per group: its size, its first place in the result, and its bytes known equal."""
 
     members: np.ndarray
     sizes: np.ndarray

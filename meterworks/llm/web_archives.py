@@ -96,7 +96,8 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -
                 if file.size() != archive["n_bytes"]:
                     raise UnreadableInputError(f"{archive['file']} has changed in size")
                 for offset, length, record in _members(pa.BufferedInputStream(file, _BATCH_BYTES)):
-                    captures.append(parse_record(record) | {"file": archive["file"], "offset": offset, "length": length})
+                    place = {"file": archive["file"], "offset": offset, "length": length}
+                    captures.append(parse_record(record) | place)
                     held += len(record)
                     if held >= _BATCH_BYTES or offset + length == archive["n_bytes"]:
                         yield {name: [capture[name] for capture in captures] for name in captures[0]}
@@ -154,8 +155,10 @@ def _fields(header: bytes) -> dict[str, str]:
 
 
 def _describe(pages: DataFrame, captured_at: Column) -> DataFrame:
-    url = F.replace(F.replace(F.make_valid_utf8(text_or_empty("url")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(captured_at.cast("timestamp")), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    url = F.make_valid_utf8(text_or_empty("url"))
+    url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    seconds = F.unix_seconds(captured_at.cast("timestamp"))
+    in_utc = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     date = F.coalesce(F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z")), F.lit(UNKNOWN_TIME))
     # A name-based UUID, so that a retried task writes the same id.
     name_hash = F.md5(F.concat_ws(" ", "page_id", "date", "url", "digest"))

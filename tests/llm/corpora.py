@@ -76,7 +76,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> list[tuple]:
-    return [tuple(row) for row in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]
+    return [
+        tuple(row) for row in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
+    ]
 
 
 def plan_of(table: DataFrame) -> str:

@@ -51,7 +51,9 @@ def test_the_bound_holds_beyond_the_first_period(spark):
 
 def test_without_repeats_the_mix_ends_with_the_first_source_whatever_the_partitions(spark):
     mixture = Mixture(WEIGHTS, block_size=4, repeat=False)
-    few, many = (rows_of(mix_sources(skewed(spark, parts), mixture), "position", "doc_id", "source") for parts in (1, 7))
+    few, many = (
+        rows_of(mix_sources(skewed(spark, parts), mixture), "position", "doc_id", "source") for parts in (1, 7)
+    )
     assert few == many and len({row[1] for row in few}) == len(few)
     assert Counter(row[2] for row in few) == {"web": 250, "books": 150, None: 100}
 

@@ -51,14 +51,22 @@ def test_limits_follow_the_source_and_fall_back_on_the_language(spark):
 
     rows = [(number, prose(number, 100), "en", "prose") for number in range(500)]
     rows += [(number, with_symbols(number), "en", "code") for number in range(500, 620)]
-    rows += [(900, with_symbols(1), "en", "prose"), (901, with_symbols(2), "en", "rare"), (902, prose(3, 99), "en", "rare")]
-    rows += [(903, prose(4, 400).replace("a ", "a").replace("e ", "e").replace("i ", "i").replace("o ", "o"), "en", "prose")]
+    rows += [
+        (900, with_symbols(1), "en", "prose"),
+        (901, with_symbols(2), "en", "rare"),
+        (902, prose(3, 99), "en", "rare"),
+    ]
+    rows += [
+        (903, prose(4, 400).replace("a ", "a").replace("e ", "e").replace("i ", "i").replace("o ", "o"), "en", "prose")
+    ]
     rejected = judge_documents(documents(spark, rows)).where("NOT kept")
     assert rows_of(rejected, "doc_id", "outliers") == [(900, "symbols"), (901, "symbols"), (903, "word_length")]
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, medium_data):
-    labelled = judge_document_quality(spark, medium_data).join(spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id")
+    labelled = judge_document_quality(spark, medium_data).join(
+        spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id"
+    )
     verdicts = rows_of(labelled.where("NOT base_failed"), "kept", "quality")
     assert np.mean([kept == bool(quality) for kept, quality in verdicts]) >= 0.99
 
@@ -66,7 +74,9 @@ def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, medium_data)
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     draw = random.Random(0)
     values = [0.0] * 200 + [draw.lognormvariate(0, 2) for _ in range(1_800)]
-    parts = quantile_sketch.sketch(table(spark, key=[1] * 2_000, part=[0, 1] * 1_000, x=values), ["key", "part"], F.col("x"))
+    parts = quantile_sketch.sketch(
+        table(spark, key=[1] * 2_000, part=[0, 1] * 1_000, x=values), ["key", "part"], F.col("x")
+    )
     ranks = {"low": 0.05, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(quantile_sketch.merge(parts, ["key"]), ["key"], ranks).first()
     assert found.n == 2_000

@@ -47,7 +47,9 @@ def test_suffixes_come_out_in_order_with_their_ties(text, depth):
 def test_every_window_has_one_anchor_that_equal_windows_share(texts, size):
     joined, bounds = b"".join(texts), bounds_of(list(map(len, texts)))
     single = Windows(size).stretches(np.frombuffer(joined, np.uint8), bounds).split(1)
-    assert list(single.starts) == [start for first, end in zip(bounds, bounds[1:]) for start in range(first, end - size + 1)]
+    assert list(single.starts) == [
+        start for first, end in zip(bounds, bounds[1:]) for start in range(first, end - size + 1)
+    ]
     windows = [joined[start : start + size] for start in single.starts]
     assert len(set(zip(windows, single.anchors))) == len(set(windows))
 
@@ -81,7 +83,9 @@ def test_the_result_depends_on_neither_blocks_nor_frequent_anchors(spark, size,
     passages = [prose(seed, 40) for seed in range(6)] + ["ab" * 90, "-" * 200]
 
     def text(seed):
-        pieces = [draw.choice(passages)[draw.randrange(60) : draw.randrange(90, 250)] for _ in range(draw.randint(0, 4))]
+        pieces = [
+            draw.choice(passages)[draw.randrange(60) : draw.randrange(90, 250)] for _ in range(draw.randint(0, 4))
+        ]
         return prose(seed, draw.randint(0, 9)).join(edited(piece, [draw.randrange(90)]) for piece in pieces * 2)
 
     rows = [(draw.randrange(400), text(100 + number)) for number in range(200)]

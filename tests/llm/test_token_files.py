@@ -32,7 +32,9 @@ def by_word():
 @given(st.lists(st.integers(1, 1_000), min_size=2, max_size=6), st.integers(3, 4))
 @settings(deadline=None, database=None, max_examples=40)
 def test_code_lengths_are_the_best_within_the_limit(counts, limit):
-    possible = (own for own in itertools.product(range(1, limit + 1), repeat=len(counts)) if sum(0.5**n for n in own) <= 1)
+    possible = (
+        own for own in itertools.product(range(1, limit + 1), repeat=len(counts)) if sum(0.5**n for n in own) <= 1
+    )
     lengths = code_lengths(np.array(counts), limit)
     assert lengths.max() <= limit and sum(0.5 ** int(n) for n in lengths) == 1
     assert np.dot(counts, lengths) == min(np.dot(counts, own) for own in possible)

@@ -55,9 +55,19 @@ def test_odd_urls_repeated_rows_and_empty_tables(spark):
 
 
 def test_ties_and_incomplete_rules(spark):
-    rules = [("a.b", "/x/y", "allow"), ("c.a.b", "/x", "block"), ("D.e", None, "allow"), ("d.e", "", None), (None, "/", "block")]
+    rules = [
+        ("a.b", "/x/y", "allow"),
+        ("c.a.b", "/x", "block"),
+        ("D.e", None, "allow"),
+        ("d.e", "", None),
+        (None, "/", "block"),
+    ]
     judged = judge_urls(pages(spark, [(1, "x://c.a.b/x/y"), (2, "x://d.e"), (3, "x:///")]), rules_table(spark, rules))
-    assert rows_of(judged, "page_id", "rule", "verdict") == [(1, "c.a.b/x", "block"), (2, "d.e", "block"), (3, None, "allow")]
+    assert rows_of(judged, "page_id", "rule", "verdict") == [
+        (1, "c.a.b/x", "block"),
+        (2, "d.e", "block"),
+        (3, None, "allow"),
+    ]
 
 
 def test_a_long_list_equals_trying_every_rule(spark):
@@ -82,7 +92,9 @@ def test_later_levels_cancel_every_false_positive(spark):
     universe = keys(spark, 60_000)
     cascade = BloomCascade.build(keys(spark, 0, 90_000, 7), universe)
     assert len(cascade.filters) > 3
-    assert sorted(int(key) for key, in universe.where(cascade.contains(F.col("key"))).collect()) == list(range(0, 60_000, 7))
+    assert sorted(
+        int(key) for key, in universe.where(cascade.contains(F.col("key"))).collect()
+    ) == list(range(0, 60_000, 7))
 
 
 def test_a_filter_too_large_to_send_is_refused(spark, monkeypatch):
