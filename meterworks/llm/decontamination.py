@@ -72,8 +72,9 @@ def find_leaks(
 
     The columns are ``doc_id``, ``text_key``, ``item_id``, the share of words ``in_order``, the ``first_word`` of the
     document's passage, its ``cosine`` and ``has_answer``. An item without an ``answer`` has its last four words
-    for one. Null and empty texts match nothing, on either side; null ids are reported as they are. Repeated
-    rows give one match, of equal matches the earliest counts, and other columns are ignored.
+    for one. Null and empty texts and empty tables match nothing, on either side, and long texts are searched
+    whole. Null ids are reported as they are. Repeated rows give one match, of equal matches the earliest
+    counts, and other columns are ignored.
     """
     texts = docs.select(doc_id(), text_key(), text_bytes())
     weights = latent_space.weigh_terms(texts)

@@ -53,8 +53,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
 
     A match is ``(first_word, template, label, n_words, score)``, where ``template`` is a place in ``templates``.
     Words are runs of letters, digits and signs beyond ASCII, with A-Z in lower case. Matches may overlap.
-    A null or empty text has no words and no matches. Repeated rows each get their result, as do rows
-    whose id is null or shared, and other columns are ignored.
+    A null or empty text has no words and no matches, and a long one is scanned to its end. Repeated rows each
+    get their result, as do rows whose id is null or shared. Other columns are ignored, and an empty table
+    gives no rows.
     """
     described, grams, sizes = _index(docs.sparkSession, templates, k)
     spans = settle(_propose_spans(_votes(docs, grams, sizes), described))

@@ -62,9 +62,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), size: Column | No
     ``size`` is what the weights measure, such as a token count; by default, characters. A document belongs
     to the block in which it begins, and a long one fills the next blocks of its source too.
 
-    A size that is null or below 1 counts as 1, and a null source is a source. A source without weight is
-    left out, and the weight of one without documents is shared among the others. Equal deadlines go by
-    source name. Repeated rows each get a place, and columns named like the new ones are replaced.
+    A null or empty text, like any size below 1, counts as 1. A null source is a source and a null id an id.
+    A source without weight is left out, and the weight of one without documents is shared among the others.
+    Equal deadlines go by source name. Repeated rows each get a place, columns named like the new ones are
+    replaced, and an empty table gives no rows.
     """
     own = docs.select(
         F.struct(*(column(name) for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS)),

@@ -32,8 +32,11 @@ _SHINGLES_PER_TILE = 500_000
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = 768) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row. A component is named by its least id, which is kept.
 
-    A text that is null or has no words is linked with nothing. Rows that share an id are one document, linked
-    through any of their texts. A row without an id has no component and is kept. Other columns are ignored.
+    A text that is null or has no words is linked with nothing, a long one is shingled whole, and a pair right
+    at the limit is linked. Repeated rows, like all that share an id, are one document that is linked through
+    any of their texts. A row without an id has no component and is kept. Other columns are ignored, and an
+    empty table gives no rows.
+
     A task compares about ``tile_rows`` documents with each other at a time; the result does not depend on it.
     """
     texts = docs.select(doc_id(), text_bytes())

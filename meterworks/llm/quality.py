@@ -100,7 +100,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """One row per input row: its keys, its counts, ``base_failed``, ``kept`` and the ``outliers`` among its measures.
 
     A null text is empty and fails the base rules. A null language or source is a group like any other.
-    Repeated rows are each counted and judged, a value on a fence is kept, and other columns are ignored.
+    A text of any length is counted whole. Repeated rows are each counted and judged, a value on a fence
+    is kept, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     counts = settle(count_text_features(docs)).frame.withColumn("base_failed", rules.base_failed())
     sketches = settle(sketch_measures(counts.where(~F.col("base_failed")), rules)).frame

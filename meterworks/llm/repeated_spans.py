@@ -83,8 +83,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, parts: Partition
     """``(doc_id, n_bytes, spans, kept)`` for each row: the removed byte ranges, and the bytes that remain.
 
     A byte goes if it lies in a string of ``min_bytes`` that a document with a smaller id also has in the input.
-    Spans are maximal, and may cut through a character. A null text is empty. Repeats within a document, or
-    between rows with the same id, stay; a null id comes after all others. Other columns are ignored.
+    Spans are maximal, and may cut through a character. A null text is empty, and a very long one is a block
+    of its own. Repeats within a document, or between repeated rows and others with the same id, stay; a null
+    id comes after all others. Other columns are ignored, and an empty table gives no rows.
     """
     windows = Windows(min_bytes)
     packed = map_batches(

@@ -122,8 +122,8 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """``(doc_id, n_words, n_tokens, n_unknown)`` for each row, in one pass and without a shuffle.
 
     White space parts words, and each ASCII punctuation mark is a word. A word that cannot be covered is
-    one unknown token; no word is too long. A null or empty text has no tokens, repeated rows are each
-    counted, and other columns are ignored.
+    one unknown token; no word or text is too long. A null or empty text has no tokens, and a null id stays
+    null. Repeated rows are each counted, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 

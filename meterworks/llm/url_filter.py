@@ -58,8 +58,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
     and of two as long, that with the longer host. A URL that no rule fits gets the verdict ``otherwise``.
 
     A null URL, or one without ``://``, has an empty host and path. A rule without a host is ignored, one
-    without a path fits every path, and one that is not listed only as ``allow`` blocks. Repeated rows are
-    each judged, and other columns are ignored. ``pages`` must not change until the result has been read.
+    without a path fits every path, and one that is not listed only as ``allow`` blocks. URLs may have any
+    length and ids may be null. Repeated rows are each judged, other columns are ignored, and an empty table
+    gives no rows. ``pages`` must not change until the result has been read.
     """
     url = text_or_empty("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))

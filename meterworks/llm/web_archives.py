@@ -66,7 +66,8 @@ def write_archives(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is the response
     and the others revisit it. A null id comes last, and equal ids go by time and URL; wholly equal rows
     make equal records. Null HTML is an empty payload, a null URL is empty, and line breaks in a URL are
-    percent-encoded. ``captured_at`` is a timestamp, by default ``UNKNOWN_TIME``. Other columns are ignored.
+    percent-encoded. ``captured_at`` is a timestamp, by default ``UNKNOWN_TIME``. A page larger than
+    ``archive_bytes`` is written whole. Other columns are ignored, and an empty table gives an empty manifest.
     """
     folder = files.claim_folder(pages.sparkSession, path)
     described = _describe(pages, F.lit(None) if captured_at is None else captured_at)
