@@ -1,12 +1,13 @@
 """From raw documents to token shards for training.
 
-Each stage takes the session, the documents and the data folder. Its result is written as Parquet and read again
-as the next stage's ``docs``, so a lost executor costs no more than some tasks of the current stage. All stages
-but the last return the columns that they were given.
-
-Odd rows meet the rules of each stage's operator: null, empty and short texts fail the quality rules,
-repeated rows leave one, a null id, language or source is no reason to lose a document, and further columns
-are carried along whatever their names. An empty table passes through every stage.
+Each stage takes the session, the documents and the data folder. Its result is written as Parquet and read
+again as the next stage's documents, so a lost executor costs no more than some tasks of the current stage.
+All stages but the last return the columns that they were given.
+
+Odd rows meet the rules of each stage's operator. Null, empty and short texts fail the quality rules, and no
+other stage drops them; long texts are handled whole. Repeated rows leave one at the second stage, and ties
+there go to the least id. A null id, language or source is no reason to lose a document, further columns are
+carried along whatever their names, and an empty table passes through every stage.
 """
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ from meterworks.llm.token_files import export_tokens
 from meterworks.scratch import new_folder
 from meterworks.sources.tables import read_table
 
+OUTPUT_SETTING = "spark.meterworks.tokenFolder"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive, or far from the others of their language and source."""
@@ -45,8 +48,11 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents as token shards in the order of the mix, and list what the shards hold and where they are."""
-    path = new_folder(spark, "tokens")
+    """Write the documents as token shards in the order of the mix, and list what the shards hold and where they are.
+
+    They go to the new folder that ``OUTPUT_SETTING`` names, or else among the working files.
+    """
+    path = spark.conf.get(OUTPUT_SETTING, None) or new_folder(spark, "tokens")
     return export_tokens(docs, path, _stored_order(docs)).withColumn("folder", F.lit(path))
 
 
