@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, word for word or reworded, by latent semantic retrieval.
 
 Every passage of every document is projected into a latent space (see :mod:`latent_space`) and compared by
-cosine with the passages of the benchmark. A candidate is then checked on the words themselves. It must hold
-the benchmark passage's telling words, and either most of its words in their order, or a good part of them
-while the document also has the item's answer.
+cosine with the passages of the benchmark. A candidate is then checked on the words themselves. It counts if
+it holds the benchmark passage's telling words, and either most of its words in their order, or a good part of
+them while the document also has the item's answer. So does a long excerpt that stands there word for word.
 
 Documents are never shuffled. The benchmark goes to the tasks in blocks of bounded size.
 """
@@ -44,6 +44,7 @@ class LeakRules:
     ``min_weight`` is the part of the benchmark passage's TF-IDF weight that must be there. ``copied`` and
     ``reworded`` are the parts of its words that must be there in order, without and with the answer.
     ``min_words`` is the fewest words in order that prove anything; a shorter item is not looked for.
+    ``excerpt_words`` in a row are proof enough on their own.
     """
 
     min_cosine: float = 0.3
@@ -51,6 +52,7 @@ class LeakRules:
     copied: float = 0.7
     reworded: float = 0.4
     min_words: int = 7
+    excerpt_words: int = 13
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return filter_by(docs, {"doc_id": doc_id(), "text_key": text_key()}, leaking, "left_anti")
 
 
-def compare_words(wanted: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For pairs of rows, the length of their longest common subsequence, and which wanted words are found at all.
+def compare_words(wanted: np.ndarray, found: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per pair of rows: the longest common subsequence, the wanted words found at all, and if ``run`` in a row are.
 
     ``wanted`` has 32 columns, so that one machine word holds a whole row of the usual table (Hyyrö, 2004).
     """
@@ -120,7 +122,9 @@ def compare_words(wanted: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np
     for match in matches.T:
         unmatched = (unmatched + (unmatched & match)) | (unmatched & ~match)
     anywhere = np.bitwise_or.reduce(matches, axis=1, keepdims=True).view(np.uint8)
-    return np.bitwise_count(~unmatched), np.unpackbits(anywhere, axis=1, bitorder="little")
+    for _ in range(run - 1):
+        matches = matches[:, :-1] & (matches[:, 1:] >> 1)
+    return np.bitwise_count(~unmatched), np.unpackbits(anywhere, axis=1, bitorder="little"), matches.any(axis=1)
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -136,7 +140,7 @@ class _Items:
     """A block of benchmark items, cut into passages."""
 
     def __init__(self, block: pa.Table, rules: LeakRules):
-        passages, answers = (Passages(block[name].to_pylist(), tiled=True) for name in ("text", "answer"))
+        passages, answers = (Passages(block[name].to_pylist()) for name in ("text", "answer"))
         long_enough = passages.word_counts[passages.text] >= rules.min_words
         self.rules = rules
         self.words, self.terms = passages.words(long_enough), passages.terms()[long_enough]
@@ -195,18 +199,19 @@ class _Matcher:
 
     def _check(self, passages: Passages, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
         items, rules = self._items, self._items.rules
-        common, present = compare_words(items.words[theirs], passages.words(ours, margin=STRIDE))
+        surroundings = passages.words(ours, margin=STRIDE)
+        common, present, is_excerpt = compare_words(items.words[theirs], surroundings, rules.excerpt_words)
         in_order = common / items.sizes[theirs]
         has_weight = (present * self._word_shares[theirs]).sum(axis=1) >= rules.min_weight
         plausible = has_weight & (common >= rules.min_words) & (in_order >= rules.reworded)
 
         has_answer, known = np.zeros(len(ours), bool), {}
-        for pair in np.flatnonzero(plausible):
+        for pair in np.flatnonzero(plausible | is_excerpt):
             text, answer = passages.text[ours[pair]], items.answers[theirs[pair]]
             if (text, answer) not in known:
                 known[text, answer] = answer in passages.words_of_text(text).tobytes()
             has_answer[pair] = known[text, answer]
-        return plausible & (has_answer | (in_order >= rules.copied)), in_order, has_answer
+        return is_excerpt | (plausible & (has_answer | (in_order >= rules.copied))), in_order, has_answer
 
 
 def _search(texts: DataFrame, items: _Items, space: LatentSpace) -> DataFrame:

@@ -39,11 +39,10 @@ _PASSAGES_IN_CACHE = 512
 class Passages:
     """The passages of some texts. Letter case and ASCII punctuation do not count.
 
-    ``text`` and ``first_word`` say where each passage lies. With ``tiled``, a text gets only as many passages
-    as it takes to cover it.
+    ``text`` and ``first_word`` say where each passage lies. A text's last passage ends with its last word.
     """
 
-    def __init__(self, texts: list[bytes], tiled: bool = False):
+    def __init__(self, texts: list[bytes]):
         lowered = [text.lower() if text.isascii() else text.decode(errors="replace").lower().encode() for text in texts]
         words = Words(lowered, WHITESPACE + PUNCTUATION)
         self.word_counts = words.counts
@@ -51,11 +50,10 @@ class Passages:
         self._hashes = np.full(self._text_starts[-1] + 2 * PASSAGE_WORDS, BLANK, np.uint64)
         self._hashes[ranges(self._text_starts[:-1], words.counts)] = words.hashes()
 
-        step = PASSAGE_WORDS if tiled else STRIDE
         last_starts = np.maximum(words.counts - PASSAGE_WORDS, 0)
-        counts = -(-last_starts // step) + (words.counts > 0)
+        counts = -(-last_starts // STRIDE) + (words.counts > 0)
         self.text = owners(counts)
-        self.first_word = np.minimum(step * ranges(0, counts), last_starts[self.text])
+        self.first_word = np.minimum(STRIDE * ranges(0, counts), last_starts[self.text])
 
     def __len__(self) -> int:
         return len(self.text)

@@ -37,7 +37,8 @@ def test_common_subsequences_equal_the_full_table(wanted, found):
         for column, theirs in enumerate(found):
             best = max(table[row, column + 1], table[row + 1, column], table[row, column] + (ours == theirs))
             table[row + 1, column + 1] = best
-    common, present = compare_words(np.array([wanted + [0] * (32 - len(wanted))]), np.array([found]))
+    common, present, has_run = compare_words(np.array([wanted + [0] * (32 - len(wanted))]), np.array([found]), 3)
+    assert has_run[0] == bool(set(zip(wanted, wanted[1:], wanted[2:])) & set(zip(found, found[1:], found[2:])))
     assert common[0] == table[-1, -1]
     assert list(present[0][: len(wanted)]) == [word in found for word in wanted]
 
@@ -62,6 +63,14 @@ def test_a_loose_rewording_counts_only_with_the_answer(spark):
     assert rows_of(leaks, "doc_id", "item_id", "has_answer") == [(0, 7, False), (1, 7, False), (3, 7, True)]
 
 
+def test_an_excerpt_counts_wherever_it_lies_in_a_long_item(spark):
+    words = prose(1, 200).split()
+    cuts = [(start, size) for size in (20, 8) for start in range(0, 180, 9)]
+    rows = [(no, amid_prose(50 + no, " ".join(words[start : start + size]))) for no, (start, size) in enumerate(cuts)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(7, " ".join(words))]))
+    assert rows_of(leaks, "doc_id") == [(number,) for number in range(20)]
+
+
 def test_retrieval_finds_what_checking_all_pairs_finds_in_several_blocks(spark):
     draw = random.Random(0)
     items = [(number, prose(number, draw.randint(10, 70))) for number in range(300)]
