@@ -1,4 +1,4 @@
-"""Connected components by hooking and pointer jumping, in a number of rounds logarithmic in their diameter."""
+"""Connected components by hooking and pointer jumping, in a number of passes logarithmic in their diameter."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from meterworks.scratch import Sized
 def connected_components(links: DataFrame) -> Sized:
     """``(node, component)`` for each linked node, given two integer columns. A component is named by its least node.
 
-    Each round points every node at its least neighbour's least neighbour, and moves its other links to the
+    Each pass points every node at its least neighbour's least neighbour, and moves its other links to the
     nodes so found, until only stars are left. A node's links are combined before they are shuffled, and the
-    joins are between stored tables, which lets Spark split a large star. Each round is stored in the shared folder.
+    joins are between stored tables, which lets Spark split a large star. Each pass is stored in the shared folder.
     """
     edges = links.select(F.greatest(*links.columns).alias("child"), F.least(*links.columns).alias("parent"))
     while True:

@@ -8,7 +8,7 @@ A shard describes itself. All numbers are little-endian:
 ==============  ===========================================================================
 header          ``MWTOKEN1``, then four 64-bit counts: ids, documents, blocks, ids per block
 code lengths    one byte per id of the vocabulary
-documents       per document its ``doc_id``, whether it has one, and its number of tokens
+documents       each one's ``doc_id``, whether it has one, its tokens, and its bits' CRC-32
 checkpoints     per block the 64-bit offset of its first bit
 bits            each document's codes, most significant bit first, from a fresh byte
 ==============  ===========================================================================
@@ -18,6 +18,7 @@ shards, each with the number of tokens before it.
 """
 
 import struct
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -43,7 +44,7 @@ from meterworks.sources.tables import read_table
 
 _MAGIC = b"MWTOKEN1"
 _HEADER = struct.Struct("<8s4q")
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8"), ("checksum", "<u4")])
 _BLOCKS_IN_STEP = 2_048
 
 
@@ -180,6 +181,7 @@ def _write_shard(file: pa.NativeFile, rows: pa.RecordBatch, code: CanonicalCode,
     documents["has_id"] = rows["doc_id"].is_valid()
     documents["n_tokens"] = rows["n_tokens"]
     bits, byte_bounds = unpack(rows["bits"], np.uint8)
+    documents["checksum"] = _checksums(bits, byte_bounds)
     within_document, block_bounds = unpack(rows["checkpoints"], np.int64)
     checkpoints = within_document + 8 * np.repeat(byte_bounds[:-1], np.diff(block_bounds))
 
@@ -188,6 +190,10 @@ def _write_shard(file: pa.NativeFile, rows: pa.RecordBatch, code: CanonicalCode,
         file.write(section)
 
 
+def _checksums(bits: np.ndarray | bytes, byte_bounds: np.ndarray) -> list[int]:
+    return [zlib.crc32(bits[first:end]) for first, end in pairwise(byte_bounds)]
+
+
 def _read_shard(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The documents that overlap a range of the shard's tokens, some at a time, with their starts and ids."""
 
@@ -215,6 +221,9 @@ def _read_shard(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[np.
         first_bit, end_bit = checkpoints[blocks.start], checkpoints[blocks.stop]
         file.seek(bits_at + first_bit // 8)
         bits = read((end_bit - first_bit) // 8)
+        byte_bounds = (checkpoints[block_bounds[some.start : some.stop + 1]] - first_bit) // 8
+        if _checksums(bits, byte_bounds) != documents["checksum"][some].tolist():
+            raise UnreadableInputError("a token file is damaged")
         yield documents[some], starts[some], code.decode(bits, checkpoints[blocks] - first_bit, sizes[blocks])
 
 

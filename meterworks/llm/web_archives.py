@@ -5,6 +5,7 @@ that another page has already brought is stored as a ``revisit`` record that poi
 fields ``WARC-Page-ID`` and ``WARC-Refers-To-Page-ID`` carry the page ids.
 """
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator, Mapping
@@ -22,7 +23,7 @@ from meterworks.llm import files
 from meterworks.llm.batches import chunks, columns_of
 from meterworks.llm.capture_index import capture_histories, merge_index
 from meterworks.llm.frames import settle, text_bytes, text_or_empty
-from meterworks.operators.lookup import join_lookup
+from meterworks.operators.lookup import join_lookup, shuffle_width
 from meterworks.scratch import new_folder
 from meterworks.sources.tables import read_table
 
@@ -83,31 +84,42 @@ def write_archives(
     return files.write_manifest(map_batches(records, write, "file string, n_records bigint, n_bytes bigint"), path)
 
 
-def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
-    """One capture per record, with its place in its file. A revisit has its original's size and digest but no payload.
+def read_archives(spark: SparkSession, path: str, with_payloads: bool = False, pattern: str | None = None) -> DataFrame:
+    """One capture per response or revisit, with its place in its file. A revisit has a size but no payload.
 
-    Every response's digest is computed anew, and a damaged or cut archive is an error.
+    The manifest says which files to read; for another crawler's, give a glob ``pattern`` instead. Every
+    response's digest is computed anew, and a damaged or cut archive is an error.
     """
     folder = folders.qualified(spark, path)
 
     def work(batches: Batches) -> Iterator[Columns]:
         for archive in (archive for batch in batches for archive in batch.to_pylist()):
-            captures, held = [], 0
-            with files.open_file(folder, archive["file"]) as file:
-                if file.size() != archive["n_bytes"]:
-                    raise UnreadableInputError(f"{archive['file']} has changed in size")
-                for offset, length, record in _members(pa.BufferedInputStream(file, _BATCH_BYTES)):
-                    place = {"file": archive["file"], "offset": offset, "length": length}
-                    captures.append(parse_record(record) | place)
-                    held += len(record)
-                    if held >= _BATCH_BYTES or offset + length == archive["n_bytes"]:
-                        yield {name: [capture[name] for capture in captures] for name in captures[0]}
-                        captures, held = [], 0
-
-    listing = files.spread(files.read_manifest(spark, path))
+            for captures in _read_archive(folder, archive["file"], archive.get("n_bytes")):
+                yield {name: [capture[name] for capture in captures] for name in captures[0]}
+
+    if pattern is None:
+        listing = files.spread(files.read_manifest(spark, path))
+    else:
+        listing = folders.match_table(spark, path, pattern.split("/"), shuffle_width(spark)).toDF("file")
     return map_batches(listing, work, f"{_CAPTURE}, payload binary" if with_payloads else _CAPTURE)
 
 
+def _read_archive(folder: str, name: str, size: int | None) -> Iterator[list[dict[str, object]]]:
+    captures, held = [], 0
+    with files.open_file(folder, name) as file:
+        if size not in (None, file.size()):
+            raise UnreadableInputError(f"{name} has changed in size")
+        for offset, length, record in _members(pa.BufferedInputStream(file, _BATCH_BYTES)):
+            if capture := parse_record(record):
+                captures.append(capture | {"file": name, "offset": offset, "length": length})
+                held += len(record)
+            if held >= _BATCH_BYTES:
+                yield captures
+                captures, held = [], 0
+    if captures:
+        yield captures
+
+
 def fetch_payloads(captures: DataFrame, path: str) -> DataFrame:
     """Add ``payload`` to rows of the index by reading just their records. It is null for a revisit."""
     folder = folders.qualified(captures.sparkSession, path)
@@ -125,31 +137,45 @@ def fetch_payloads(captures: DataFrame, path: str) -> DataFrame:
     return map_batches(wanted, work, f"{wanted.schema.toNullable().toDDL()}, payload binary")
 
 
-def parse_record(record: bytes) -> dict[str, object]:
-    """What one uncompressed record says about its capture."""
+def parse_record(record: bytes) -> dict[str, object] | None:
+    """What one uncompressed record says about its capture, if it is a response or a revisit."""
     header, _, rest = record.partition(_BLANK_LINE)
     fields = _fields(header)
-    http_header, _, payload = rest[: int(fields["content-length"])].partition(_BLANK_LINE)
-    digest = fields["warc-payload-digest"].removeprefix("sha256:")
+    if rest[int(fields["content-length"]) :] != _BLANK_LINE:
+        raise UnreadableInputError("a gzip member holds more or less than one record")
+    if fields["warc-type"] not in (RESPONSE, REVISIT):
+        return None
+    http_header, _, payload = rest.removesuffix(_BLANK_LINE).partition(_BLANK_LINE)
     is_response = fields["warc-type"] == RESPONSE
-    if is_response and hashlib.sha256(payload).hexdigest() != digest:
-        raise UnreadableInputError(f"the payload of {fields['warc-record-id']} does not have its digest")
+    digest = _digest(fields.get("warc-payload-digest", "sha256:"), payload if is_response else None)
 
-    def number(name: str) -> int | None:
-        return int(fields[name]) if name in fields else None
+    def number(name: str, among: dict[str, str] = fields) -> int | None:
+        return int(among[name]) if name in among else None
 
     return {
         "page_id": number("warc-page-id"),
         "url": fields["warc-target-uri"],
         "captured_at": fields["warc-date"],
         "record_type": fields["warc-type"],
-        "payload_bytes": len(payload) if is_response else int(_fields(http_header)["content-length"]),
+        "payload_bytes": len(payload) if is_response else number("content-length", _fields(http_header)),
         "payload_digest": digest,
         "refers_to": number("warc-refers-to-page-id"),
         "payload": payload if is_response else None,
     }
 
 
+def _digest(claim: str, payload: bytes | None) -> str | None:
+    """In hex, the digest that a field such as ``sha256:<hex>`` or ``sha1:<base 32>`` claims and the payload has."""
+    algorithm, _, value = claim.partition(":")
+    actual = hashlib.new(algorithm, payload or b"").hexdigest()
+    claimed = value.lower() if len(value) == len(actual) else base64.b32decode(value, casefold=True).hex()
+    if payload is None:
+        return claimed or None
+    if claimed not in ("", actual):
+        raise UnreadableInputError(f"a payload does not have its digest {claim}")
+    return actual
+
+
 def _fields(header: bytes) -> dict[str, str]:
     lines = (line.partition(": ") for line in header.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value for name, _, value in lines}

@@ -64,7 +64,7 @@ def odd_documents() -> list[tuple]:
         (8, prose(10, 90_000), "en", "books"),
         (9, "a" * 40_000, "en", "web"),
         (10, "a " * 20_000, "en", "web"),
-        (11, "İstanbul K\u00a0ΟΔΟΣ e\u0301 \u0301x 漢字\u2003😀 \x00 nul\x1c\x85it's <|endoftext|> 3.14", "tr", "web"),
+        (11, "İstanbul K\u00a0ΟΔΟΣ e\u0301 \u0301x 漢字\u2003😀 \x00 \x01 x\x1c\x85it's <|endoftext|> 3.1", "tr", "web"),
         (-(2**63), prose(8, 70), "en", "web"),
         (2**63 - 2, "a" * 300 + prose(6, 80), "en", "web"),
     ]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,6 +92,12 @@ def test_many_shards_keep_a_given_order_and_serve_ranges(spark, tmp_path):
     some = read_token_files(spark, str(tmp_path), stored[101][0] - 1, stored[130][0])
     assert rows_of(some, "start", "doc_id", "ids") == stored[100:130]
 
+    # One bit is flipped on purpose.
+    shard = max(tmp_path.glob("*.tokens"))
+    shard.write_bytes(shard.read_bytes()[:-1] + bytes([shard.read_bytes()[-1] ^ 0x80]))
+    with pytest.raises(PythonException, match="damaged"):
+        read_token_files(spark, str(tmp_path)).collect()
+
 
 def test_an_empty_table_and_unusable_folders(spark, tmp_path):
     with pytest.raises(MissingInputError):

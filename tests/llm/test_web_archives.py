@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 
@@ -89,6 +90,32 @@ def test_the_index_is_ordered_across_parts_and_a_hot_url_keeps_one_history(spark
     assert list(hot.page_id[hot.changed]) == [998, 798, 598, 398, 198]
 
 
+def test_another_crawlers_archive_is_read_by_pattern(spark, tmp_path):
+    def record(kind, block, *fields):
+        header = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Date: 2020-01-01T00:00:00Z", *fields]
+        return gzip.compress("\r\n".join([*header, f"Content-Length: {len(block)}", "", block, "", ""]).encode())
+
+    digest = hashlib.sha1(b"hello")
+    about = [
+        "WARC-Target-URI: http://a.example/",
+        f"WARC-Payload-Digest: sha1:{base64.b32encode(digest.digest()).decode()}",
+    ]
+    # Made up for the test.
+    records = [
+        record("warcinfo", "software: other"),
+        record("request", "GET / HTTP/1.1\r\n\r\n", about[0]),
+        record("response", "HTTP/1.1 200 OK\r\n\r\nhello", *about),
+        record("revisit", "", *about),
+    ]
+    (tmp_path / "day 1").mkdir()
+    (tmp_path / "day 1" / "crawl.warc.gz").write_bytes(b"".join(records))
+    captures = read_archives(spark, str(tmp_path), pattern="*/*.warc.gz")
+    assert rows_of(captures, *RECORD) == [
+        (None, None, digest.hexdigest(), "revisit", None),
+        (None, 5, digest.hexdigest(), "response", None),
+    ]
+
+
 def test_url_keys(spark):
     urls = ["https://www.Example.com:443/a?y=2&x=1#z", "http://me@b.example:81", ""]
     keys = table(spark, url=urls).select(url_key(F.col("url"))).collect()
