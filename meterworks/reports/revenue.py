@@ -4,10 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import finite
-from meterworks.operators.star import DIM_PAYMENT, DIM_TIME, Star, build_star
+from meterworks.operators.star import DIM_PAYMENT, DIM_TIME, FACT_MEASURES, Star, build_star
 from meterworks.operators.zones import with_zone_details
 from meterworks.rules import FEED_YEAR
-from meterworks.schema import CARD, CASH, DISTANCE, FARE, FARE_PER_MILE, ORIGIN, PASSENGERS, PAYMENT, PICKUP, SPEED
+from meterworks.schema import (
+    CARD,
+    CASH,
+    DISTANCE,
+    FARE,
+    FARE_PER_MILE,
+    ORIGIN,
+    PASSENGERS,
+    PAYMENT,
+    PICKUP,
+    ROW_ID,
+    SPEED,
+)
+from meterworks.scratch import stash
 from meterworks.sources.tables import read_table, read_valid_trips
 
 # The lower ends of the distance bands, in miles.
@@ -117,7 +130,8 @@ def tip_rates(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the star by hour, weekend and payment type in every combination, for a dashboard to slice."""
-    return revenue_cube(build_star(read_valid_trips(spark, data_dir)))
+    trips = read_valid_trips(spark, data_dir).select(ROW_ID, PICKUP, PAYMENT, *FACT_MEASURES)
+    return revenue_cube(build_star(stash(trips).frame))
 
 
 def payment_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
