@@ -22,7 +22,7 @@ from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm import latent_space
 from meterworks.llm.batches import chunks
 from meterworks.llm.frames import doc_id, filter_by, settle, text_bytes, text_key
-from meterworks.llm.latent_space import BLANK, PASSAGE_WORDS, STRIDE, LatentSpace, Passages
+from meterworks.llm.latent_space import BLANK, PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Projection, Texts
 from meterworks.operators.lookup import join_lookup
 from meterworks.sources.tables import read_table
 
@@ -84,9 +84,10 @@ def find_leaks(
 
     found = [docs.sparkSession.createDataFrame([], _LEAK).limit(0)]
     for block in _benchmark_blocks(benchmark, size.block_bytes):
-        items = _Items(block, rules)
+        items = _Items(block.toArrow().sort_by("text"), rules)
         if len(items.terms):
-            found.append(_search(texts, items, latent_space.fit_latent_space(sample, items.terms, weights, size.rank)))
+            space = latent_space.fit_latent_space([sample, Texts(block, len(items.terms))], weights, size.rank)
+            found.append(_search(texts, items, space))
 
     match = F.struct("in_order", "first_word", "cosine", "has_answer")
     best = F.max_by(match, F.struct("in_order", -F.col("first_word"), "cosine")).alias("best")
@@ -127,13 +128,13 @@ def compare_words(wanted: np.ndarray, found: np.ndarray, run: int) -> tuple[np.n
     return np.bitwise_count(~unmatched), np.unpackbits(anywhere, axis=1, bitorder="little"), matches.any(axis=1)
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     has_answers = "answer" in map(str.lower, benchmark.columns)
     answer = text_bytes("answer") if has_answers else F.lit(b"").alias("answer")
     items = settle(benchmark.select(F.col("item_id").cast("bigint"), text_bytes(), answer).distinct()).frame
     blocks = math.ceil((items.agg(F.sum(F.length("text") + F.length("answer"))).first()[0] or 0) / block_bytes)
     for number in range(blocks):
-        yield items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow().sort_by("text")
+        yield items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
 
 
 class _Items:
@@ -155,7 +156,7 @@ class _Items:
 class _Matcher:
     """Searches one task's documents for a block of items."""
 
-    def __init__(self, items: _Items, space: LatentSpace):
+    def __init__(self, items: _Items, space: Projection):
         self._items, self._space = items, space
         self._vectors = space.embed(items.terms)
         self._lengths = np.linalg.norm(self._vectors, axis=1)
@@ -215,10 +216,10 @@ class _Matcher:
 
 
 def _search(texts: DataFrame, items: _Items, space: LatentSpace) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((items, space))
+    shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def work(batches: Batches) -> Iterator[Columns]:
-        matcher = _Matcher(*shared.value)
+        matcher = _Matcher(shared.value, space.load())
         for chunk in chunks(batches):
             yield from matcher.leaks(chunk)
 

@@ -1,27 +1,33 @@
 """Passages as TF-IDF vectors, and a latent space for them by a distributed randomised SVD.
 
 A passage is a window of 32 words, and one begins every 16. Words are hashed to a fixed number of terms, so
-every table that is collected or broadcast here has a size that does not depend on the corpus.
+the term weights and the basis have a size that does not depend on the corpus.
 
 The SVD follows Halko, Martinsson and Tropp (2011). The passage matrix ``A`` is never formed: each task
-multiplies its own passages by a thin matrix ``M``, and Spark adds up the tasks' shares of ``A'A M``.
+multiplies its own passages by a thin matrix ``M``, and Spark adds up the tasks' shares of ``A'A M``. That
+product stays in the shared folder, and only small square matrices are collected.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks import folders
 from meterworks.executors import Batches, Columns, map_batches
-from meterworks.llm.arrays import bounds_of, owners, pack, ranges, unpack
+from meterworks.llm.arrays import bounds_of, owners, ranges, unpack
 from meterworks.llm.batches import chunks
 from meterworks.llm.frames import settle
 from meterworks.llm.words import PUNCTUATION, WHITESPACE, Words
+from meterworks.scratch import new_folder
+from meterworks.sinks.files import store
 
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2
@@ -87,9 +93,15 @@ class TermWeights(NamedTuple):
         return np.sqrt(np.square(self.idf)[terms].sum(axis=1, keepdims=True))
 
 
-@dataclass(frozen=True)
-class LatentSpace:
-    """The leading right singular vectors, with each term's row already multiplied by its weight."""
+class Texts(NamedTuple):
+    """A table with the binary column ``text``, and about how many passages it has."""
+
+    frame: DataFrame
+    passages: float
+
+
+class Projection(NamedTuple):
+    """A thin matrix with one row per term, already multiplied by the term's weight."""
 
     weights: TermWeights
     term_vectors: np.ndarray
@@ -104,6 +116,23 @@ class LatentSpace:
         return vectors / self.weights.lengths(terms)
 
 
+class LatentSpace(NamedTuple):
+    """A basis, as the stored slabs of a tall matrix and the small matrix to multiply it by."""
+
+    weights: TermWeights
+    slabs: str
+    rotation: np.ndarray
+
+    def load(self) -> Projection:
+        system, path = FileSystem.from_uri(self.slabs)
+        vectors = np.zeros((_SLABS, TERMS // _SLABS, self.rotation.shape[1]), np.float32)
+        for slab, rows in _slabs(pq.read_table(path, filesystem=system, use_threads=False).to_batches()):
+            vectors[slab] = rows @ self.rotation
+        vectors = vectors.reshape(TERMS, -1)
+        vectors *= self.weights.idf[:, None]
+        return Projection(self.weights, vectors)
+
+
 def weigh_terms(texts: DataFrame) -> TermWeights:
     """Count the passages with each term over all texts."""
 
@@ -124,72 +153,85 @@ def weigh_terms(texts: DataFrame) -> TermWeights:
     return TermWeights(idf, int(having[BLANK]))
 
 
-def sample_texts(texts: DataFrame, weights: TermWeights, passages: int) -> DataFrame:
-    """Whole texts with about so many passages in all, chosen by hash and dealt out to tasks."""
+def sample_texts(texts: DataFrame, weights: TermWeights, passages: int) -> Texts:
+    """Whole texts with about so many passages in all, chosen by hash."""
     share = min(1.0, passages / max(weights.passages, 1))
     chosen = texts.where(F.pmod(F.xxhash64(*texts.columns), F.lit(1 << 53)) < share * (1 << 53))
-    tasks = max(math.ceil(share * weights.passages / _PASSAGES_PER_TASK), 1)
-    return settle(chosen.select("text")).frame.repartition(tasks)
+    return Texts(settle(chosen.select("text")).frame, share * weights.passages)
 
 
-def fit_latent_space(texts: DataFrame, focus: np.ndarray, weights: TermWeights, rank: int) -> LatentSpace:
-    """The space of the passages of ``texts`` together with those whose terms are ``focus``.
+def fit_latent_space(sets: Sequence[Texts], weights: TermWeights, rank: int) -> LatentSpace:
+    """The leading right singular vectors of the passages of some sets of texts, which must not all be empty.
 
-    The two sets weigh the same in all. Otherwise the rare words of a few passages, which are what tells
-    them from all others, would be the first thing that the decomposition drops.
+    Each set weighs the same in all. Otherwise the rare words of a small one, which are what tells its
+    passages from all others, would be the first thing that the decomposition drops.
     """
+    texts = reduce(DataFrame.union, map(_with_mass, sets))
+    spark, path = texts.sparkSession, new_folder(texts.sparkSession, "latent-space")
+    product = store(_probe_range(texts, weights, rank + _OVERSAMPLING), path)
 
-    def times_gram(matrix: np.ndarray) -> np.ndarray:
-        space = LatentSpace(weights, weights.idf[:, None] * matrix)
-        shares = (_summed_over_tasks(texts, space), _gram_product(focus, space))
-        return sum(weights.idf[:, None] * share / max(share[BLANK, 0], 1) for share in shares)
+    # This rotation makes the product's columns orthonormal, without the directions that are only rounding errors.
+    energies, directions = np.linalg.eigh(_gram(product, lambda batches: (rows for _, rows in _slabs(batches))))
+    real = energies > energies[-1] * 1e-9
+    basis = LatentSpace(weights, folders.qualified(spark, path), directions[:, real] / np.sqrt(energies[real]))
 
-    probe = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-    basis = _orthonormal(times_gram(probe))
-    _, directions = np.linalg.eigh(basis.T @ times_gram(basis))
-    return LatentSpace(weights, weights.idf[:, None] * (basis @ directions[:, -rank:]))
+    def coordinates(batches: Batches) -> Iterator[np.ndarray]:
+        projection = basis.load()
+        return (projection.embed(terms) * np.sqrt(mass) for terms, mass in _weighed_passages(batches))
 
+    _, directions = np.linalg.eigh(_gram(texts, coordinates))
+    return basis._replace(rotation=basis.rotation @ directions[:, -rank:])
 
-def _orthonormal(matrix: np.ndarray) -> np.ndarray:
-    """A basis of a tall matrix's columns, without the directions that are only rounding errors."""
-    exact = matrix.astype(np.float64)
-    energies, directions = np.linalg.eigh(exact.T @ exact)
-    real = energies > energies[-1] * 1e-9
-    return matrix @ (directions[:, real] / np.sqrt(energies[real])).astype(np.float32)
 
+def _with_mass(texts: Texts) -> DataFrame:
+    passages = max(texts.passages, 1)
+    dealt = texts.frame.select("text").repartition(math.ceil(passages / _PASSAGES_PER_TASK))
+    return dealt.withColumn("mass", F.lit(1 / passages))
 
-def _gram_product(terms: np.ndarray, space: LatentSpace) -> np.ndarray:
-    """Some passages' share of ``A'A M``, before the terms' weights. The blank's row counts the passages."""
-    scaled = space.embed(terms) / space.weights.lengths(terms)
-    places = terms.ravel().astype(np.intp)
-    product = np.empty(space.term_vectors.shape[::-1], np.float32)
-    for row, values in zip(product, scaled.T.astype(np.float64)):
-        row[:] = np.bincount(places, np.repeat(values, PASSAGE_WORDS), TERMS)
-    product[:, BLANK] = len(terms)
-    return product.T
 
+def _weighed_passages(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for chunk in chunks(batches):
+        passages = Passages(chunk["text"].to_pylist())
+        yield passages.terms(), chunk["mass"].to_numpy()[passages.text, None]
 
-def _summed_over_tasks(texts: DataFrame, space: LatentSpace) -> np.ndarray:
-    """The sum of :func:`_gram_product` over all texts. It is added up slab by slab, so no task gets every share."""
-    shared = texts.sparkSession.sparkContext.broadcast(space)
+
+def _slabs(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in filter(len, batches):
+        values = unpack(batch["values"], np.float32)[0]
+        yield from zip(batch["slab"].to_pylist(), values.reshape(len(batch), TERMS // _SLABS, -1))
+
+
+def _probe_range(texts: DataFrame, weights: TermWeights, width: int) -> DataFrame:
+    """``A'A M`` for a random ``M``. It is added up slab by slab, so no task gets all of every share."""
 
     def multiply(batches: Batches) -> Iterator[Columns]:
-        total = np.zeros(shared.value.term_vectors.shape, np.float32, order="F")
-        for chunk in chunks(batches):
-            total += _gram_product(Passages(chunk["text"].to_pylist()).terms(), shared.value)
-        yield {"slab": np.arange(_SLABS), "values": pack(total, np.arange(_SLABS + 1) * (TERMS // _SLABS))}
+        probe = np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
+        probe *= weights.idf[:, None]
+        share = np.zeros((width, TERMS), np.float32)
+        for terms, mass in _weighed_passages(batches):
+            places = terms.ravel().astype(np.intp)
+            scaled = Projection(weights, probe).embed(terms) * mass / weights.lengths(terms)
+            for column, values in zip(share, scaled.T):
+                column += weights.idf * np.bincount(places, np.repeat(values, PASSAGE_WORDS), TERMS)
+        for slab, rows in enumerate(np.split(share.T, _SLABS)):
+            yield {"slab": [slab], "values": [rows.tobytes()]}
 
     def add(batches: Batches) -> Iterator[Columns]:
         totals = {}
-        for batch in filter(len, batches):
-            shares = unpack(batch["values"], np.float32)[0].reshape(len(batch), -1)
-            for slab, share in zip(batch["slab"].to_pylist(), shares):
-                totals[slab] = totals.get(slab, 0) + share
-        yield {"slab": list(totals), "values": [total.tobytes() for total in totals.values()]}
+        for slab, rows in _slabs(batches):
+            totals[slab] = totals.get(slab, 0) + rows
+        yield {"slab": list(totals), "values": [rows.tobytes() for rows in totals.values()]}
 
     schema = "slab bigint, values binary"
-    product = np.zeros_like(space.term_vectors, order="C")
-    for slab, values in map_batches(map_batches(texts, multiply, schema).repartition("slab"), add, schema).collect():
-        product.reshape(_SLABS, -1)[slab] = np.frombuffer(values, np.float32)
-    shared.destroy()
-    return product
+    return map_batches(map_batches(texts, multiply, schema).repartition("slab"), add, schema)
+
+
+def _gram(frame: DataFrame, rows_of: Callable[[Batches], Iterator[np.ndarray]]) -> np.ndarray:
+    """``X'X`` for the tall matrix whose rows the tasks make. The slabs and the sample's size bound the tasks."""
+
+    def work(batches: Batches) -> Iterator[Columns]:
+        total = sum(rows.T @ rows.astype(np.float64) for rows in rows_of(batches))
+        yield {"values": [np.asarray(total, np.float64).tobytes()]}
+
+    flat = sum(np.frombuffer(values) for values, in map_batches(frame, work, "values binary").collect())
+    return flat.reshape(math.isqrt(len(flat)), -1)

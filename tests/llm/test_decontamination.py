@@ -98,7 +98,7 @@ def test_the_latent_space_is_that_of_an_exact_svd(spark):
     matrix = np.zeros((len(terms), latent_space.TERMS))
     np.put_along_axis(matrix, terms, weights.idf[terms] / weights.lengths(terms), axis=1)
 
-    embedded = latent_space.fit_latent_space(texts, terms, weights, rank=6).embed(terms)
+    embedded = latent_space.fit_latent_space([latent_space.Texts(texts, 120)], weights, rank=6).load().embed(terms)
     assert weights.passages == 120
     np.testing.assert_allclose(np.linalg.svdvals(embedded), np.linalg.svdvals(matrix)[:6], rtol=0.01)
 
