@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm.decontamination import drop_contaminated
-from meterworks.llm.frames import doc_id, settle, text_or_empty
+from meterworks.llm.frames import doc_id, text_or_empty
 from meterworks.llm.mixing import mix_sources
 from meterworks.llm.near_duplicates import drop_near_duplicates
 from meterworks.llm.quality import drop_low_quality
 from meterworks.llm.token_files import export_tokens
-from meterworks.scratch import new_folder
+from meterworks.scratch import new_folder, scratch_scope
+from meterworks.session import using_settings
+from meterworks.sinks.files import store
 from meterworks.sources.tables import read_table
 
 OUTPUT_SETTING = "spark.meterworks.tokenFolder"
@@ -52,10 +54,14 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     They go to the new folder that ``OUTPUT_SETTING`` names, or else among the working files.
     """
-    path = spark.conf.get(OUTPUT_SETTING, None) or new_folder(spark, "tokens")
+    path = _token_folder(spark)
     return export_tokens(docs, path, _stored_order(docs)).withColumn("folder", F.lit(path))
 
 
+def _token_folder(spark: SparkSession) -> str:
+    return spark.conf.get(OUTPUT_SETTING, None) or new_folder(spark, "tokens")
+
+
 def _stored_order(docs: DataFrame) -> list[Column]:
     """The order of the rows in the Parquet parts that they are read from. A table that is not stored has none."""
     try:
@@ -78,6 +84,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's documents through all stages, and return one row for each document in the shards."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir)).frame
+    with using_settings(spark, {OUTPUT_SETTING: _token_folder(spark)}):
+        for name, stage in STAGES:
+            output = new_folder(spark, name)
+            with scratch_scope(spark):
+                docs = store(stage(spark, docs, sf_dir), output)
     return docs
