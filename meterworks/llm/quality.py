@@ -61,23 +61,27 @@ FROM split LEFT JOIN covered USING (row_no)
 
 @dataclass(frozen=True)
 class Measure:
-    """A ratio of two counts. ``least_spread`` keeps the fences apart where most documents have the same value."""
+    """A ratio of two counts. ``least_spread`` keeps the fences apart where most documents have the same value.
+
+    ``benefit`` is added to the divisor, so that one repeated line does not condemn a short document.
+    """
 
     name: str
     count: str
     per: str
     least_spread: float
+    benefit: int = 0
     low_is_bad: bool = False
 
     def value(self) -> Column:
-        return F.coalesce(F.try_divide(self.count, self.per), F.lit(0.0))
+        return F.coalesce(F.try_divide(self.count, F.col(self.per) + self.benefit), F.lit(0.0))
 
 
 MEASURES = (
     Measure("word_length", "word_chars", "n_words", least_spread=0.5, low_is_bad=True),
     Measure("symbols", "n_symbols", "n_words", least_spread=0.03),
-    Measure("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.1),
-    Measure("repeated_words", "n_repeat_words", "n_words", least_spread=0.1),
+    Measure("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.1, benefit=2),
+    Measure("repeated_words", "n_repeat_words", "n_words", least_spread=0.1, benefit=25),
 )
 
 

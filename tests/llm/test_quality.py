@@ -59,8 +59,15 @@ def test_limits_follow_the_source_and_fall_back_on_the_language(spark):
     rows += [
         (903, prose(4, 400).replace("a ", "a").replace("e ", "e").replace("i ", "i").replace("o ", "o"), "en", "prose")
     ]
+    rows += [(904, "\n".join([prose(5, 13), prose(6, 30), prose(5, 13)]), "en", "prose")]
+    rows += [(905, " ".join([prose(7, 240), prose(8, 520), prose(7, 240)]), "en", "prose")]
     rejected = judge_documents(documents(spark, rows)).where("NOT kept")
-    assert rows_of(rejected, "doc_id", "outliers") == [(900, "symbols"), (901, "symbols"), (903, "word_length")]
+    assert rows_of(rejected, "doc_id", "outliers") == [
+        (900, "symbols"),
+        (901, "symbols"),
+        (903, "word_length"),
+        (905, "repeated_words"),
+    ]
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, medium_data):
