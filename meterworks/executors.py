@@ -30,6 +30,9 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]],
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Batches:
+        # Workers are reused, and their allocators hold on to what earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
