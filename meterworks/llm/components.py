@@ -15,14 +15,16 @@ def connected_components(links: DataFrame) -> Sized:
     joins are between stored tables, which lets Spark split a large star. Each pass is stored in the shared folder.
     """
     edges = links.select(F.greatest(*links.columns).alias("child"), F.least(*links.columns).alias("parent"))
+    edge_count = None
     while True:
-        edges = settle(edges.where("child != parent").distinct()).frame
+        edges, edge_count = settle(edges.where("child != parent").distinct(), rows_at_most=edge_count)
         ends = edges.select(F.col("child").alias("node"), "parent").union(edges.select("parent", F.lit(None)))
         nodes = settle(
             ends.groupBy("node").agg(
                 F.coalesce(F.min("parent"), F.col("node")).alias("component"),
                 ((F.count("parent") > 0) & (F.count("*") > 1)).alias("in_between"),
-            )
+            ),
+            rows_at_most=2 * edge_count,
         )
         least = nodes.frame.drop("in_between")
         if nodes.frame.where("in_between").isEmpty():

@@ -11,6 +11,7 @@ from meterworks.scratch import Sized, stash
 from meterworks.session import using_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NARROW_ROWS_PER_FILE = 50_000
 
 
 def doc_id() -> Column:
@@ -35,8 +36,13 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def settle(frame: DataFrame, **options: str) -> Sized:
-    """Store a table in the shared folder and free the shuffle files behind it, which nothing will read again."""
+def settle(frame: DataFrame, rows_at_most: int | None = None, **options: str) -> Sized:
+    """Store a table in the shared folder and free the shuffle files behind it, which nothing will read again.
+
+    A narrow table with a known bound on its rows is written in no more files than those need.
+    """
+    if rows_at_most is not None:
+        frame = frame.coalesce(rows_at_most // _NARROW_ROWS_PER_FILE + 1)
     with using_settings(frame.sparkSession, _RELEASE_SHUFFLES):
         return stash(frame, **options)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm.batches import columns_of, whole_groups
 from meterworks.llm.frames import settle
+from meterworks.scratch import Sized
 
 # Given some tiles' payloads and bounds, makes a test of which pairs of rows within a tile are similar.
 Comparison = Callable[[pa.Array, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -44,21 +45,22 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, comparison: Comp
         .withColumns({"is_pivot": is_pivot, "goes_on": F.col("tiles") > 1})
         .withColumn("tile", F.explode(F.when(is_pivot, every_tile).otherwise(F.array(_lot("tile", F.col("tiles"))))))
     )
-    first = settle(_link_tiles(placed, payloads, comparison)).frame
-    links = first.select("node", "parent")
-    if first.where("goes_on").isEmpty():
+    first, rows = settle(_link_tiles(placed, payloads, comparison))
+    links, unfinished = first.select("node", "parent"), first.where("goes_on")
+    if unfinished.isEmpty():
         return links
-    return links.union(_link_tiles(_pair_cells(first.where("goes_on")), payloads, comparison).select("node", "parent"))
+    second = _link_tiles(_pair_cells(Sized(unfinished, rows)), payloads, comparison)
+    return links.union(second.select("node", "parent"))
 
 
 def _lot(purpose: str, choices: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "group", "node"), choices)
 
 
-def _pair_cells(first: DataFrame) -> DataFrame:
+def _pair_cells(first: Sized) -> DataFrame:
     """Put each member of a large group into a tile with every cell that it still has to meet."""
-    reached = first.groupBy("group", "node").agg(F.min("pivot").alias("pivot"), F.max("weight").alias("weight"))
-    members = settle(reached).frame
+    reached = first.frame.groupBy("group", "node").agg(F.min("pivot").alias("pivot"), F.max("weight").alias("weight"))
+    members = settle(reached, rows_at_most=first.rows).frame
     # These windows see one row per pivot of a group, and one for the members that reached none.
     in_group = Window.partitionBy("group")
     camps = (
@@ -72,7 +74,7 @@ def _pair_cells(first: DataFrame) -> DataFrame:
     skipped = F.when(F.col("pivot").isNull(), 0).otherwise(F.col("cells"))
     own, other = F.col("start") + _lot("cell", F.col("cells")), (F.col("start") + F.col("step")) % F.col("total")
     return (
-        members.join(settle(camps).frame, own_camp)
+        members.join(settle(camps, rows_at_most=first.rows).frame, own_camp)
         .where(skipped < F.col("total"))
         .withColumn("step", F.explode(F.sequence(skipped, F.col("total") - 1)))
         .withColumn("tile", F.least(own, other) * F.col("total") + F.greatest(own, other))
