@@ -1,14 +1,16 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,9 +19,13 @@ from meterworks.llm.arrays import bounds_of, pack, unpack
 from meterworks.llm.batches import chunks, columns_of
 from meterworks.llm.words import Words
 
-# What a worker may spend on remembered words, and what Python needs for one beyond its bytes and ids.
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 120
+# The bytes of words and ids that a worker remembers, and the size of the hash table that finds them.
+_MEMO_BYTES = 40 << 20
+_MEMO_SLOTS = 1 << 22
+_WORDS_PER_REQUEST = 512
+
+# A word that texts hardly ever have, to stand between the words of one request to the tokenizer.
+_DIVIDER = b" \x01 "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -43,67 +49,83 @@ class Tokenization:
     @classmethod
     def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Tokenization":
         definition = Path(path).read_text(encoding="utf-8")
-        highest = max(Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, max(highest, end_id) + 1, by_word)
+        parts = json.loads(definition)
+        vocabulary = parts["model"]["vocab"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        highest = max(end_id, *ids, *(token["id"] for token in parts["added_tokens"]))
+        return cls(definition, end_id, highest + 1, by_word)
 
     @property
     def id_type(self) -> str:
         return "<u2" if self.id_count <= 1 << 16 else "<u4"
 
+    @cached_property
+    def _encoder(self) -> "_Encoder":
+        """Made in each worker. It serves all the worker's tasks, and goes when the worker lets go of the broadcast."""
+        return _Encoder(self)
+
 
 def tokenize(rows: DataFrame, tokenization: Tokenization) -> DataFrame:
     """Replace the binary column ``text`` by ``ids``: its token ids and the end id, packed as ``id_type``."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenization)
 
     def work(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches, limit=1 << 21):
-            yield columns_of(chunk) | {"ids": _encoder(shared.value).encode(chunk["text"].to_pylist())}
+        for chunk in chunks(batches, limit=1 << 20):
+            yield columns_of(chunk) | {"ids": shared.value._encoder.encode(chunk["text"].to_pylist())}
 
     return map_batches(rows, work, f"{rows.drop('text').schema.toNullable().toDDL()}, ids binary")
 
 
 class _Encoder:
     def __init__(self, tokenization: Tokenization):
-        self._settings = tokenization
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._end_id, self._id_type, self._by_word = tokenization.end_id, tokenization.id_type, tokenization.by_word
         self._tokenizer = Tokenizer.from_str(tokenization.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._divider_ids, _ = self._text_by_text([_DIVIDER])
+        # Entry 0, which free slots point to, is no word.
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+        self._known_words = self._known_ids = pa.array([b""])
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        ids, bounds = self._word_by_word(texts) if self._settings.by_word else self._text_by_text(texts)
-        return pack(np.insert(ids, bounds[1:], self._settings.end_id), bounds + np.arange(len(bounds)))
+        ids, bounds = self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
+        return pack(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
 
-    def _text_by_text(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(rows), self._settings.id_type), bounds_of(list(map(len, rows)))
+    def _text_by_text(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(rows), self._id_type), bounds_of(list(map(len, rows)))
 
     def _word_by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A hash proposes each word's entry in the memo, and its spelling confirms it."""
         words = Words(texts)
-        distinct, places = words.distinct()
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._memo.get, spellings), object, len(spellings))
-        new = np.flatnonzero(np.equal(found, None))
-        for some in np.array_split(new, len(new) // 512 + 1):
-            found[some] = self._learn(spellings[some])
-        ids, word_bounds = unpack(pa.array(found, pa.binary()).take(places), self._settings.id_type)
+        spellings, slots = words.spellings(), words.hashes().view(np.int64) & (_MEMO_SLOTS - 1)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(self._known_words.take(entries), spellings))
+        at_free_slot = missed[entries[missed] == 0]
+
+        new = spellings.take(missed).dictionary_encode()
+        entries[missed] = len(self._known_words) + new.indices.to_numpy()
+        answers = map(self._ask, batched(new.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_REQUEST))
+        all_ids = _joined(self._known_ids, *answers)
+        # The memo fills once, since frequent words are among the first to come.
+        if self._known_words.nbytes + all_ids.nbytes < _MEMO_BYTES:
+            self._known_words, self._known_ids = _joined(self._known_words, new.dictionary), all_ids
+            self._slots[slots[at_free_slot]] = entries[at_free_slot]
+        ids, word_bounds = unpack(all_ids.take(entries), self._id_type)
         return ids, word_bounds[words.bounds]
 
-    def _learn(self, spellings: np.ndarray) -> np.ndarray:
-        """The packed ids of each word. The memo fills once, since frequent words are among the first to come."""
-        words = [spelling.decode(errors="replace") for spelling in spellings]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        cells = pack(np.array(encoding.ids, self._settings.id_type), bounds)
-        packed = cells.to_numpy(zero_copy_only=False)
-        if self._memo_bytes < _MEMO_BYTES:
-            self._memo.update(zip(spellings, packed))
-            self._memo_bytes += sum(map(len, spellings)) + cells.nbytes + _MEMO_ENTRY_BYTES * len(words)
-        return packed
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenization: Tokenization) -> _Encoder:
-    """One encoder per Python worker, so that its memo serves all the worker's tasks."""
-    return _Encoder(tokenization)
+    def _ask(self, words: Sequence[bytes]) -> pa.Array:
+        """The packed ids of each word. One request serves them all, unless some word imitates the divider."""
+        ids, _ = self._text_by_text([_DIVIDER.join([b"", *words, b""])])
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(dividers) != len(words) + 1:
+            return pack(*self._text_by_text(words))
+        return pack(np.delete(ids, dividers), dividers - np.arange(len(dividers)))
+
+
+def _joined(*cells: pa.Array) -> pa.Array:
+    # Arrow's default allocator is slow to hand back the large arrays that these replace.
+    return pa.concat_arrays(cells, pa.system_memory_pool())

@@ -28,14 +28,15 @@ class Words:
 
     def __init__(self, texts: list[bytes], separators: bytes = WHITESPACE, alone: bytes = b""):
         self._joined = b"\n".join([b"", *texts, b"\n" * 8])
-        self._inside = np.frombuffer(self._joined.translate(_marks_all_but(separators)), bool)
+        self._separators = separators
+        inside = np.frombuffer(self._joined.translate(_marks_all_but(separators)), bool)
         if alone:
             joins = np.frombuffer(self._joined.translate(_marks_all_but(separators + alone)), bool)
             breaks = ~(joins[1:] & joins[:-1])
-            starts = np.flatnonzero(breaks & self._inside[1:])
-            ends = np.flatnonzero(breaks & self._inside[:-1])
+            starts = np.flatnonzero(breaks & inside[1:])
+            ends = np.flatnonzero(breaks & inside[:-1])
         else:
-            edges = np.flatnonzero(self._inside[1:] != self._inside[:-1])
+            edges = np.flatnonzero(inside[1:] != inside[:-1])
             starts, ends = edges[::2], edges[1::2]
         self._starts = starts + 1
         self._lengths = ends - starts
@@ -56,10 +57,13 @@ class Words:
         hashes[long] += row_sums(mix(tails - offsets.view(np.uint64) * GOLDEN), bounds_of(pieces))
         return hashes
 
+    def spellings(self) -> pa.Array:
+        """Each word as a binary cell."""
+        return pack(np.frombuffer(self._joined.translate(None, self._separators), np.uint8), bounds_of(self._lengths))
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The different words as binary cells, and each word's place among them."""
-        letters = np.frombuffer(self._joined, np.uint8)[self._inside]
-        encoded = pack(letters, bounds_of(self._lengths)).dictionary_encode()
+        """The different spellings, and each word's place among them."""
+        encoded = self.spellings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
