@@ -47,11 +47,6 @@ def settle(frame: DataFrame, rows_at_most: int | None = None, **options: str) ->
         return stash(frame, **options)
 
 
-def grouped(frame: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each key together, one group after the other."""
-    return frame.repartition(*keys).sortWithinPartitions(*keys)
-
-
 def filter_by(docs: DataFrame, keys: Mapping[str, Column], listed: Sized, how: str) -> DataFrame:
     """The rows whose keys are (``left_semi``) or are not (``left_anti``) listed, whatever their columns' names."""
     keyed = docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))

@@ -16,7 +16,6 @@ are partitioned by anchor, and each part is sorted on its own by :mod:`suffix_so
 Hashes only route suffixes. Every repeat is decided on the bytes themselves, so the result is exact.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,7 +32,7 @@ from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm.anchors import Stretches, Windows
 from meterworks.llm.arrays import bounds_of, owners, pack, portions, ranges, row_sums, run_bounds, run_heads, unpack
 from meterworks.llm.batches import chunks, whole_groups
-from meterworks.llm.frames import doc_id, grouped, settle, text_bytes
+from meterworks.llm.frames import doc_id, settle, text_bytes
 from meterworks.llm.suffix_sort import sort_suffixes
 from meterworks.operators.lookup import shuffle_width
 from meterworks.sources.tables import read_table
@@ -47,6 +46,7 @@ _FINDING = np.dtype([("start", "<i4"), ("count", "<i4"), ("like", "<i4")])
 _REPEATED = -1
 
 _SUFFIXES_PER_SORT = 1 << 17
+_CODEC = pa.Codec("zstd")
 # Blocks are few, large and compressed already, so Parquet must not gather many of them in memory.
 _FEW_LARGE_ROWS = {
     "compression": "none",
@@ -95,7 +95,11 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, parts: Partition
     )
     blocks = settle(packed.withColumn("block", F.monotonically_increasing_id()), **_FEW_LARGE_ROWS).frame
     n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = max(math.ceil(n_bytes / parts.bucket_bytes), 4 * shuffle_width(docs.sparkSession))
+    tasks = shuffle_width(docs.sparkSession)
+    buckets = tasks * (n_bytes // (tasks * parts.bucket_bytes) + 1)
+
+    def by_bucket(messages: DataFrame) -> DataFrame:
+        return messages.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
 
     offers = map_batches(
         blocks,
@@ -103,7 +107,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, parts: Partition
         "bucket bigint, block bigint, tags binary, counts binary",
     )
     answers = map_batches(
-        grouped(offers, "bucket"),
+        by_bucket(offers),
         partial(_classify_anchors, frequent=parts.frequent),
         "block bigint, bucket bigint, kinds binary",
     )
@@ -117,7 +121,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, parts: Partition
         "bucket bigint, block bigint, origins binary, rows binary, findings binary",
     )
     found = map_batches(
-        grouped(stretches, "bucket"), partial(_sort_buckets, windows=windows), "block bigint, findings binary"
+        by_bucket(stretches), partial(_sort_buckets, windows=windows), "block bigint, findings binary"
     )
     findings = settle(found.groupBy("block").agg(F.collect_list("findings").alias("news"))).frame
     return map_batches(
@@ -134,14 +138,14 @@ def _pack_blocks(batches: Batches, block_bytes: int) -> Iterator[Columns]:
             "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
             "bounds": [bounds],
             "n_bytes": [len(data)],
-            "data": [pa.compress(data, "zstd", asbytes=True)],
+            "data": [_CODEC.compress(data, asbytes=True)],
         }
 
 
 def _blocks(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
         for row in range(len(batch)):
-            data = pa.decompress(batch["data"][row].as_buffer(), batch["n_bytes"][row].as_py(), "zstd", asbytes=True)
+            data = _CODEC.decompress(batch["data"][row].as_buffer(), batch["n_bytes"][row].as_py())
             news = batch["news"][row].as_py() if "news" in batch.schema.names else None
             doc_ids, bounds = batch["doc_ids"][row].values, batch["bounds"][row].values.to_numpy()
             number = batch["block"][row].as_py()
@@ -219,7 +223,8 @@ def _send_stretches(batches: Batches, windows: Windows, buckets: int) -> Iterato
     def messages(block: _Block, sent: Stretches, findings: np.ndarray) -> Iterator[Columns]:
         origins = _records(_ORIGIN, sent.anchors, block.ranks_at(sent.starts), sent.starts)
         columns = _addressed(block, sent.anchors, buckets, origins=origins, rows=windows.rows(block.data, sent))
-        yield columns | {"findings": [b""] * len(columns["bucket"])}
+        squeezed = [_CODEC.compress(cell, asbytes=True) for cell in columns["rows"].to_pylist()]
+        yield columns | {"rows": squeezed, "findings": [b""] * len(squeezed)}
         # What the block has found out itself passes through any one bucket.
         through = {"bucket": [hash((block.number,)) % buckets], "block": [block.number]}
         yield through | {"origins": [b""], "rows": [b""], "findings": [findings.tobytes()]}
@@ -242,7 +247,9 @@ def _sort_buckets(batches: Batches, windows: Windows) -> Iterator[Columns]:
         yield {name: bucket[name].take(passing) for name in ("block", "findings")}
 
         origins, bounds = unpack(bucket["origins"], _ORIGIN)
-        rows = unpack(bucket["rows"], np.uint8)[0].reshape(-1, windows.row_bytes)
+        cells = zip(bucket["rows"].to_pylist(), np.diff(bounds) * windows.row_bytes)
+        sent = b"".join(_CODEC.decompress(cell, size) for cell, size in cells if size)
+        rows = np.frombuffer(sent, np.uint8).reshape(-1, windows.row_bytes)
         row, skipped, counts = map(np.concatenate, zip(*_find_repeats(origins, rows, windows)))
         findings = _records(_FINDING, origins["start"][row] + skipped, counts, _REPEATED)
         in_order = np.argsort(row, kind="stable")
