@@ -58,16 +58,18 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     gives no rows.
     """
     described, grams, sizes = _index(docs.sparkSession, templates, k)
-    spans = settle(_propose_spans(_votes(docs, grams, sizes), described))
+    votes = settle(_votes(docs, grams, sizes)).frame
+    spans = settle(_propose_spans(votes.where("template IS NOT NULL"), described))
 
     span = F.struct(*spans.frame.drop(*_DOCUMENT).columns)
     by_document = Sized(spans.frame.groupBy(_DOCUMENT).agg(F.collect_list(span).alias("spans")), spans.rows)
     texts = docs.select(doc_id(), text_key(), text_or_empty().alias("text"))
-    proposed = join_lookup(texts, by_document, _DOCUMENT, "left", spread_by=F.spark_partition_id())
-    matches = F.coalesce(_verified(F.col("spans"), F.col("words"), templates), F.array())
-    return proposed.withColumn("words", _words()).select(
-        "doc_id", F.size("words").cast("bigint").alias("n_words"), matches.alias("matches")
-    )
+    proposed = join_lookup(texts, by_document, _DOCUMENT, "inner", F.spark_partition_id()).withColumn("words", _words())
+    matches = _verified(F.col("spans"), F.col("words"), templates).alias("matches")
+    checked = proposed.select("doc_id", F.size("words").cast("bigint").alias("n_words"), matches)
+
+    others = join_lookup(votes.where("template IS NULL"), by_document, _DOCUMENT, "left_anti", F.spark_partition_id())
+    return checked.union(others.select("doc_id", "n_words", F.array()))
 
 
 def _words() -> Column:
@@ -103,17 +105,24 @@ def _index(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[
 
 
 def _votes(docs: DataFrame, grams: Sized, sizes: list[int]) -> DataFrame:
-    """``(doc_id, text_key, template, diagonal, place)`` for each gram that a text shares with a template."""
+    """``(doc_id, text_key, n_words, template, diagonal, place)`` for each gram that a text shares with a template.
+
+    Each text also gets one row without a template, so that those without a span need not be split again.
+    """
     shifted = [F.slice("words", shift + 1, F.size("words")).alias(f"word_{shift}") for shift in range(sizes[-1])]
-    runs = (F.concat_ws(" ", *(F.col(f"ahead.word_{shift}") for shift in range(size))) for size in sizes)
+    hashes = [F.xxhash64(F.concat_ws(" ", *(f"ahead.word_{shift}" for shift in range(size)))) for size in sizes]
+    own_grams = F.when(F.col("place") > 0, F.array(*hashes)).otherwise(F.array(*hashes, F.lit(None)))
+    text = [*_DOCUMENT, "n_words"]
     rolling = (
         docs.select(doc_id(), text_key(), _words().alias("words"))
-        .select(*_DOCUMENT, F.posexplode(F.arrays_zip(*shifted)).alias("place", "ahead"))
-        .select(*_DOCUMENT, "place", F.explode(F.array(*map(F.xxhash64, runs))).alias("gram"))
+        .withColumn("n_words", F.size("words"))
+        .select(*text, F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "ahead"))
+        .select(*text, "place", F.explode(own_grams).alias("gram"))
     )
     known = grams.frame.select(F.xxhash64("run").alias("gram"), "template", "offset")
-    hits = rolling.join(F.broadcast(known) if is_small(grams) else known, "gram")
-    return hits.select(*_DOCUMENT, "template", (F.col("place") - F.col("offset")).alias("diagonal"), "place")
+    hits = rolling.join(F.broadcast(known) if is_small(grams) else known, "gram", "left")
+    diagonal = (F.col("place") - F.col("offset")).alias("diagonal")
+    return hits.where("template IS NOT NULL OR gram IS NULL").select(*text, "template", diagonal, "place")
 
 
 def _propose_spans(votes: DataFrame, described: Sized) -> DataFrame:
