@@ -5,8 +5,10 @@ source with weight ``w`` is released at slot ``floor(j / w)`` and must be placed
 Each slot takes the released block with the earliest deadline. After any number of slots, every source is
 then less than one block away from its share.
 
-Weights are rounded to whole shares of a period, after which the schedule repeats. Only that period is
-worked out ahead; every block finds its slot from it by arithmetic, wherever it lies.
+Each source has a whole share of the slots of a period, after which the schedule repeats. Only that period is
+worked out ahead; every block finds its slot from it by arithmetic, wherever it lies. Where a target is no
+whole share, the share is rounded up and the source's blocks shrink in proportion. So rounding never adds
+up over a long mix, and a source far too light for one slot per period still gets no more than its target.
 """
 
 import heapq
@@ -14,6 +16,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +24,22 @@ from pyspark.sql import functions as F
 
 from meterworks.errors import MeterworksError
 from meterworks.llm.frames import doc_id, settle, text_or_empty
+from meterworks.operators.lookup import shuffle_width
 from meterworks.operators.running import over_ordered_groups, running_sum
 from meterworks.schema import column
 from meterworks.scratch import Sized
 from meterworks.sources.tables import read_table
 
 MAX_SOURCES = 50_000
-SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
+SCHEDULE_COLUMNS = ("target", "weight", "epoch", "block", "release", "deadline", "slot", "position")
 
-_SHORTEST_PERIOD = 10_000
+_ROUNDED_PERIOD = 10_000
 _SLOTS_PER_SOURCE = 16
+_LARGEST_MIX = 1 << 60
+
+# A document that comes more often than the first is repeated by several tasks, in runs of at most the second.
+_EPOCHS_IN_PLACE = 16
+_EPOCHS_PER_LANE = 65_536
 
 
 @dataclass(frozen=True)
@@ -56,11 +65,34 @@ class Mixture:
         return size**self.exponent if self.weights is None else self.weights.get(source, 0)
 
 
+class Allotment(NamedTuple):
+    """A source's part in the mix.
+
+    It has the size ``total`` and gives ``quota``, which is the part ``target`` of the whole. It gets ``share``
+    slots of each period, in which ``slack`` units stay empty for each one that it fills.
+    """
+
+    name: str | None
+    total: int
+    quota: int
+    target: float
+    share: int
+    slack: float
+
+    def lanes(self, tasks: int) -> int:
+        """Into how many runs a document's epochs are dealt, so that a small source may make up much of the mix."""
+        epochs = -(-self.quota // self.total)
+        if epochs <= _EPOCHS_IN_PLACE:
+            return 1
+        return min(epochs, math.ceil(max(self.target * tasks, epochs / _EPOCHS_PER_LANE)))
+
+
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), size: Column | None = None) -> DataFrame:
     """One row per use of a document: its columns, then ``SCHEDULE_COLUMNS``. Sort by ``position`` to get the mix.
 
     ``size`` is what the weights measure, such as a token count; by default, characters. A document belongs
-    to the block in which it begins, and a long one fills the next blocks of its source too.
+    to the block in which it begins, and a long one fills the next blocks of its source too. ``target`` is
+    the source's part of the mix by size, and ``weight`` its part of the slots.
 
     A null or empty text, like any size below 1, counts as 1. A null source is a source and a null id an id.
     A source without weight is left out, and the weight of one without documents is shared among the others.
@@ -76,16 +108,22 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), size: Column | No
     census = own.groupBy("source").agg(F.sum("size"), F.count("*")).orderBy("source").take(MAX_SOURCES + 1)
     if len(census) > MAX_SOURCES:
         raise MeterworksError(f"cannot mix more than {MAX_SOURCES} sources; group them first")
-    sources, turns, period = _plan(docs.sparkSession, {source: total for source, total, _ in census}, mixture)
+    allotments = allot({source: total for source, total, _ in census}, mixture)
+    tasks = shuffle_width(docs.sparkSession)
+    lanes = [each.lanes(tasks) for each in allotments]
+    sources, turns, period = _tables(docs.sparkSession, allotments, lanes)
 
     table = Sized(own, sum(rows for _, _, rows in census))
-    uses = (
+    laid_out = (
         over_ordered_groups(table, ["source"], ["lot", "size"], {"end": running_sum(F.col("size"))})
         .withColumn("offset", F.col("end") - F.col("size"))
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         .where(F.col("offset") < F.col("quota"))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - offset - 1) div total"))))
+    )
+    uses = (
+        _with_epochs(laid_out, in_lanes=max(lanes, default=1) > 1)
         .withColumn("offset", F.col("epoch") * F.col("total") + F.col("offset"))
+        .withColumn("offset", F.col("offset") + F.floor(F.col("offset") * F.col("slack")))
         .withColumn("block", F.expr(f"offset div {mixture.block_size}"))
         .withColumn("turn", F.col("block") % F.col("share"))
     )
@@ -116,27 +154,52 @@ def pfair_period(shares: Sequence[int]) -> list[tuple[int, int]]:
     return slots
 
 
-def _plan(spark: SparkSession, sizes: Mapping[str | None, int], mixture: Mixture) -> tuple[DataFrame, DataFrame, int]:
-    """Each source's share and quota, the slots of one period, and its length. ``MAX_SOURCES`` bounds all three."""
-    weights = {name: weight for name, size in sizes.items() if (weight := mixture.weight(name, size))}
-    slots_per_weight = max(_SHORTEST_PERIOD, _SLOTS_PER_SOURCE * len(weights)) / (sum(weights.values()) or 1)
-    shares = [max(1, round(weight * slots_per_weight)) for weight in weights.values()]
-    totals = [sizes[name] for name in weights]
-    size_per_share = (max if mixture.repeat else min)(map(Fraction, totals, shares), default=0)
-    quotas = [math.ceil(share * size_per_share) for share in shares]
-    slots = pfair_period(shares)
+def allot(sizes: Mapping[str | None, int], mixture: Mixture) -> list[Allotment]:
+    """The part of each source that has weight, in exact arithmetic. Targets such as 1:2:4 need no slack."""
+    weights = {name: Fraction(str(weight)) for name, size in sizes.items() if (weight := mixture.weight(name, size))}
+    whole = sum(weights.values())
+    targets = {name: weight / whole for name, weight in weights.items()}
+    volume = (max if mixture.repeat else min)((sizes[name] / target for name, target in targets.items()), default=0)
+    if volume > _LARGEST_MIX:
+        raise MeterworksError("a source is too light for its size: the mix would not end before it has come once")
+
+    exact_period = math.lcm(*(target.denominator for target in targets.values()))
+    slots = min(exact_period, max(_ROUNDED_PERIOD, _SLOTS_PER_SOURCE * len(targets)))
+    allotments = []
+    for name, target in targets.items():
+        share = math.ceil(target * slots)
+        slack = float(share / (target * slots) - 1)
+        allotments.append(Allotment(name, sizes[name], math.ceil(target * volume), float(target), share, slack))
+    return allotments
+
+
+def _tables(spark: SparkSession, allotments: list[Allotment], lanes: list[int]) -> tuple[DataFrame, DataFrame, int]:
+    """The sources, the slots of one period, and its length. ``MAX_SOURCES`` bounds all three."""
+    types = {"name": pa.string(), "target": pa.float64(), "slack": pa.float64()}
 
     def table(**columns: Sequence) -> DataFrame:
-        schema = pa.schema({name: pa.string() if name == "name" else pa.int64() for name in columns})
+        schema = pa.schema({name: types.get(name, pa.int64()) for name in columns})
         return spark.createDataFrame(pa.table(columns, schema=schema))
 
+    fields = {name: [getattr(each, name) for each in allotments] for name in Allotment._fields}
+    slots = pfair_period(fields["share"])
     return (
-        table(name=list(weights), source_no=range(len(shares)), share=shares, total=totals, quota=quotas),
+        table(source_no=range(len(allotments)), lanes=lanes, **fields),
         table(source_no=[no for no, _ in slots], turn=[turn for _, turn in slots], slot_in_period=range(len(slots))),
         max(len(slots), 1),
     )
 
 
+def _with_epochs(laid_out: DataFrame, in_lanes: bool) -> DataFrame:
+    """One row for each ``epoch`` in which a document begins within its source's quota."""
+    last = F.expr("(quota - offset - 1) div total")
+    dealt = laid_out.withColumn("lane", F.explode(F.sequence(F.lit(0), F.least(F.col("lanes") - 1, last))))
+    if in_lanes:
+        # A fixed number of tasks: going by the few bytes before the repeats, Spark would merge them again.
+        dealt = dealt.repartition(shuffle_width(laid_out.sparkSession), "source_no", "offset", "lane")
+    return dealt.withColumn("epoch", F.explode(F.sequence("lane", last, "lanes")))
+
+
 def schedule_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its places in a training order that holds each source to its weight throughout."""
     sizes = read_table(spark, data_dir, "documents").select(doc_id(), "source", F.length(text_or_empty()).alias("size"))

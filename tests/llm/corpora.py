@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for results or along the way.
 CLASHING_NAMES = (
     "row kept n_words n_tokens text_key size position slot block bucket node group weight payload digest words "
-    "ids start part host path rule verdict key date matches document component_id _salt _slice a.b"
+    "ids start part host path rule verdict key date matches document component_id target lane _salt _slice a.b"
 ).split()
 
 _SYLLABLES = "ba ke lo mi nu ra se ti vo zé ña".split()

@@ -4,8 +4,10 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from meterworks.llm.mixing import SCHEDULE_COLUMNS, Mixture, mix_sources, pfair_period, schedule_source_mix
+from meterworks.errors import MeterworksError
+from meterworks.llm.mixing import SCHEDULE_COLUMNS, Mixture, allot, mix_sources, pfair_period, schedule_source_mix
 from tests.builders import rows_of
 from tests.llm.corpora import documents, odd_documents
 
@@ -66,6 +68,37 @@ def test_stored_sources_reach_their_weights_to_within_a_document(spark, medium_d
         assert abs(own["size"].sum() - own.weight.iloc[0] * mixed["size"].sum()) < mixed["size"].max()
 
 
+def test_targets_in_small_whole_ratios_are_scheduled_exactly():
+    allotments = allot({"a": 10, "b": 10, "c": 10}, Mixture({"a": 0.1, "b": 0.2, "c": 0.4}))
+    assert [(each.share, each.slack, each.quota) for each in allotments] == [(1, 0, 10), (2, 0, 20), (4, 0, 40)]
+
+
+def test_a_tiny_source_beside_a_huge_one_gets_no_more_than_its_target():
+    huge, tiny = allot({"web": 10**14, "stray": 1}, Mixture())
+    assert huge.quota == 10**14 and tiny.quota == 15_849
+
+
+def test_targets_between_two_shares_do_not_drift(spark):
+    weights = {"web": 1, "books": 0.000_123_4}
+    docs = spark.range(60_001).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") > 0, "web").otherwise("books").alias("source")
+    )
+    size = F.when(F.col("source") == "web", 100).otherwise(1)
+    mixed = mix_sources(docs, Mixture(weights, block_size=100), size).toPandas().sort_values("position")
+    is_books = mixed.source == "books"
+    so_far = (100 - 99 * is_books).cumsum()
+    assert mixed.position.is_unique and is_books.sum() == 741
+    assert (is_books.cumsum() - so_far * weights["books"] / sum(weights.values())).abs().max() < 100
+
+
+def test_the_repeats_of_one_document_are_made_by_many_tasks(spark):
+    docs = documents(spark, [(1, "t", "en", "rare"), (2, "t" * 2_000_000, "en", "web")])
+    rare = mix_sources(docs, Mixture({"rare": 1, "web": 1})).withColumn("task", F.spark_partition_id())
+    made = rare.where("source = 'rare'").select("task", "epoch", "position").toPandas()
+    assert made.epoch.sort_values().tolist() == list(range(2_000_000)) and made.position.is_unique
+    assert made.task.value_counts().max() < 1_000_000
+
+
 def test_odd_rows_each_get_a_place_and_an_empty_table_none(spark):
     docs = documents(spark, odd_documents())
     mixed = mix_sources(docs)
@@ -78,3 +111,5 @@ def test_odd_rows_each_get_a_place_and_an_empty_table_none(spark):
 def test_senseless_weights_are_refused():
     with pytest.raises(ValueError):
         Mixture({"web": -1})
+    with pytest.raises(MeterworksError):
+        allot({"web": 10, "books": 10}, Mixture({"web": 1, "books": 1e-30}))
