@@ -3,12 +3,14 @@
 Members are compared inside tiles of bounded size, and a tile gives out one link per member at most. Most
 groups are a single tile. A larger one takes two steps:
 
-1. It is cut into tiles that each also get the same few pivots. Members that reach the same pivot are
-   connected already and need never meet. In a group of near copies that is almost everyone.
+1. It is cut into tiles that each also get the same few pivots: its shortest member, and some drawn by lot.
+   Members that reach the same pivot are connected already and need never meet. In a group of near copies
+   that is almost everyone.
 2. The members are regrouped into cells by the pivot that they reached. Every two cells meet in a tile,
    unless they belong to the same pivot.
 
 So any two members are either connected or compared: no link is lost, and no task holds a whole large group.
+The second step is quadratic in the tiles whose members reach no pivot; :mod:`crowds` parts such groups beforehand.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm.batches import columns_of, whole_groups
 from meterworks.llm.frames import settle
+from meterworks.operators.lookup import join_lookup
 from meterworks.scratch import Sized
 
 # Given some tiles' payloads and bounds, makes a test of which pairs of rows within a tile are similar.
@@ -31,17 +34,28 @@ Comparison = Callable[[pa.Array, np.ndarray], Callable[[np.ndarray, np.ndarray],
 _PIVOTS = 8
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
+def measure_groups(members: DataFrame) -> Sized:
+    """``(group, size, tiles, shortest)`` for each group of several members.
+
+    ``members`` is ``(group, node, length, weight)``, where ``weight`` is the part of a tile that the node takes up.
+    """
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("tiles"), F.min_by("node", "length").alias("shortest")
+    )
+    return settle(sizes.where("size > 1"))
+
+
+def link_within_groups(members: DataFrame, groups: Sized, payloads: DataFrame, comparison: Comparison) -> DataFrame:
     """``(node, parent)`` links that connect the same nodes as all similar pairs within the groups would.
 
-    ``members`` is ``(group, node, weight)``, where ``weight`` is the part of a tile that the node takes up.
-    ``payloads`` is ``(node, payload)``. Both are read more than once, so they should be stored tables.
+    ``groups`` are those to look into, as :func:`measure_groups` gives them for the ``members``. ``payloads``
+    is ``(node, payload)``. All are read more than once, so they should be stored tables.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("tiles"))
-    is_pivot = (F.col("tiles") > 1) & (_lot("pivot", F.ceil(F.col("size") / _PIVOTS)) == 0)
+    drawn = _lot("pivot", F.ceil(F.col("size") / _PIVOTS)) == 0
+    is_pivot = (F.col("tiles") > 1) & (drawn | (F.col("node") == F.col("shortest")))
     every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
     placed = (
-        members.join(settle(sizes.where("size > 1")).frame, "group")
+        join_lookup(members, groups, ["group"], spread_by="node")
         .withColumns({"is_pivot": is_pivot, "goes_on": F.col("tiles") > 1})
         .withColumn("tile", F.explode(F.when(is_pivot, every_tile).otherwise(F.array(_lot("tile", F.col("tiles"))))))
     )

@@ -6,6 +6,9 @@
    neighbourhoods; everything else is done with, and its text is never shuffled.
 3. Within each neighbourhood, links are confirmed on the full sets.
 4. The links and the exact copies are closed into components.
+
+A bucket of many thousand documents is a crowd. It becomes a neighbourhood as it is, and a neighbourhood of
+that size is taken apart by its rarest shingles (see :mod:`crowds`) before step 3. Neither loses a link.
 """
 
 from collections.abc import Iterator
@@ -20,13 +23,16 @@ from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm.arrays import mix, pack, row_sums
 from meterworks.llm.batches import chunks
 from meterworks.llm.components import connected_components
+from meterworks.llm.crowds import split_crowd
 from meterworks.llm.frames import doc_id, filter_by, settle, text_bytes
-from meterworks.llm.linking import link_within_groups
+from meterworks.llm.linking import link_within_groups, measure_groups
 from meterworks.llm.minhash import Similarity
+from meterworks.operators.lookup import join_lookup
 from meterworks.scratch import Sized
 from meterworks.sources.tables import read_table
 
 _SHINGLES_PER_TILE = 500_000
+_CROWD_TILES = 8
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = 768) -> DataFrame:
@@ -43,14 +49,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     schema = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, payload binary"
     sketches = settle(map_batches(texts, partial(_sketch, similarity=similarity), schema)).frame
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    alike = [F.first(name).alias(name) for name in ("bands", "payload")]
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "bands", "payload")]
     by_set = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"), *alike)
     classes = settle(by_set).frame
     copies = usable.join(classes.where("n > 1"), "set_key").select("doc_id", "node")
 
-    buckets = classes.select(F.explode("bands").alias("group"), "node", F.lit(1 / tile_rows).alias("weight"))
-    possible = link_within_groups(buckets, classes.select("node", "payload"), similarity.by_sketch)
-    links = _confirmed_links(texts, connected_components(possible), similarity, tile_rows)
+    neighbourhoods = connected_components(_possible_links(classes, similarity, tile_rows))
+    links = _confirmed_links(texts, neighbourhoods, similarity, tile_rows)
 
     components = connected_components(links.union(copies)).frame.toDF("doc_id", "component")
     return (
@@ -76,13 +81,37 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(packed.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row.*"))
 
 
+def _crowds_and_others(members: DataFrame) -> tuple[Sized, Sized]:
+    groups, is_crowd = measure_groups(members), F.col("tiles") > _CROWD_TILES
+    crowds = groups.frame.where(is_crowd)
+    return Sized(crowds, crowds.count()), Sized(groups.frame.where(~is_crowd), groups.rows)
+
+
+def _possible_links(classes: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    members = classes.select(F.explode("bands"), "node", "n_shingles", F.lit(1 / tile_rows))
+    members = members.toDF("group", "node", "length", "weight")
+    crowds, buckets = _crowds_and_others(members)
+    links = link_within_groups(members, buckets, classes.select("node", "payload"), similarity.by_sketch)
+    if not crowds.rows:
+        return links
+    return links.union(join_lookup(members, crowds, ["group"], spread_by="node").select("node", "shortest"))
+
+
 def _confirmed_links(texts: DataFrame, neighbourhoods: Sized, similarity: Similarity, tile_rows: int) -> DataFrame:
     candidates = filter_by(texts, {"node": F.col("doc_id")}, neighbourhoods, "left_semi").distinct()
     schema = "node bigint, n_shingles bigint, payload binary"
     sets = settle(map_batches(candidates, partial(_shingle, similarity=similarity), schema)).frame
     weight = F.least(F.greatest(F.col("n_shingles") / _SHINGLES_PER_TILE, F.lit(1 / tile_rows)), F.lit(0.5))
-    members = sets.select("node", weight.alias("weight")).join(neighbourhoods.frame.toDF("node", "group"), "node")
-    return link_within_groups(members, sets.select("node", "payload"), similarity.by_set)
+    weighed = sets.select("node", F.col("n_shingles").alias("length"), weight.alias("weight"))
+
+    places = neighbourhoods.frame.toDF("node", "group")
+    crowds, groups = _crowds_and_others(weighed.join(places, "node"))
+    if crowds.rows:
+        crowded, others = (join_lookup(places, crowds, ["group"], how, "node") for how in ("left_semi", "left_anti"))
+        crowded_sets = join_lookup(sets, settle(crowded.select("node")), ["node"], "left_semi", "payload")
+        places = others.union(split_crowd(crowded_sets, similarity.percent))
+        groups = measure_groups(weighed.join(places, "node"))
+    return link_within_groups(weighed.join(places, "node"), groups, sets.select("node", "payload"), similarity.by_set)
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:

@@ -2,13 +2,16 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from meterworks.llm.arrays import pack
 from meterworks.llm.components import connected_components
+from meterworks.llm.crowds import split_crowd
 from meterworks.llm.minhash import Similarity
 from meterworks.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, group_similar_documents
 from tests.builders import rows_of, table
-from tests.llm.corpora import documents, edited, in_order, odd_documents, prose, stored_documents
+from tests.llm.corpora import documents, edited, frame, in_order, odd_documents, prose, stored_documents
 
 
 def shingles(text):
@@ -63,6 +66,24 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     assert rows_of(group_near_duplicates(documents(spark, rows), Similarity(85), tile_rows=16)) == expected
 
 
+def test_a_crowd_from_one_template_falls_apart_into_its_near_copies(spark):
+    template, notice = prose(40, 124), prose(41, 89)
+    texts = [f"{template} {prose(100 + number, 20)}" for number in range(300)]
+    texts += [f"{texts[number]} again" for number in range(20)]
+    # With 15 words more, a page is right at the limit with the bare notice and far from every other page.
+    texts += [notice, *(f"{notice} {edited(prose(0, 15 + no % 2), range(16), f'n{no}-')}" for no in range(60))]
+    rows = list(enumerate(texts))
+    hashes, bounds = Similarity().shingle_sets([text.encode() for text in texts])
+    cells = list(zip(range(len(texts)), np.diff(bounds), pack(hashes, bounds).to_pylist()))
+    sets = frame(spark, cells, node=pa.int64(), n_shingles=pa.int64(), payload=pa.binary())
+
+    expected = by_all_pairs(rows, 85)
+    linked = {component for _, _, component, kept in expected if not kept}
+    assert len(linked) == 21
+    assert rows_of(split_crowd(sets, 85)) == [(row[0], row[2]) for row in expected if row[2] in linked]
+    assert rows_of(group_near_duplicates(documents(spark, rows), Similarity(85), tile_rows=4)) == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_documents())
     kept = drop_near_duplicates(docs)
