@@ -11,6 +11,7 @@ from meterworks.llm.arrays import bounds_of, portions, run_bounds
 
 # What a row is taken to cost beyond its content, so that a chunk of empty cells is bounded too.
 _ROW_BYTES = 64
+_PIECES_PER_CHUNK = 32
 
 
 def chunks(batches: Batches, column: str = "text", limit: int = 1 << 19) -> Batches:
@@ -21,6 +22,20 @@ def chunks(batches: Batches, column: str = "text", limit: int = 1 << 19) -> Batc
             yield batch.slice(first, end - first)
 
 
+def full_chunks(batches: Batches, limit: int, column: str = "text") -> Batches:
+    """Like :func:`chunks`, but filled across batches, so their size does not depend on how Spark cut those."""
+    waiting, held = [], 0
+    for piece in chunks(batches, column, limit // _PIECES_PER_CHUNK + 1):
+        size = piece[column].nbytes + _ROW_BYTES * len(piece)
+        if waiting and held + size > limit:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+        waiting.append(piece)
+        held += size
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def columns_of(batch: pa.RecordBatch) -> Columns:
     return dict(zip(batch.schema.names, batch.columns))
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm.anchors import Stretches, Windows
 from meterworks.llm.arrays import bounds_of, owners, pack, portions, ranges, row_sums, run_bounds, run_heads, unpack
-from meterworks.llm.batches import chunks, whole_groups
+from meterworks.llm.batches import full_chunks, whole_groups
 from meterworks.llm.frames import doc_id, settle, text_bytes
 from meterworks.llm.suffix_sort import sort_suffixes
 from meterworks.operators.lookup import shuffle_width
@@ -132,7 +132,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, parts: Partition
 
 
 def _pack_blocks(batches: Batches, block_bytes: int) -> Iterator[Columns]:
-    for chunk in chunks(batches, limit=block_bytes):
+    for chunk in full_chunks(batches, block_bytes):
         data, bounds = unpack(chunk["text"], np.uint8)
         yield {
             "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),

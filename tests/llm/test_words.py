@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterworks.llm.batches import chunks, whole_groups
+from meterworks.llm.batches import chunks, full_chunks, whole_groups
 from meterworks.llm.words import Words
 
 TEXTS = st.lists(st.text("ab \n\t.é\x00", max_size=60).map(str.encode), max_size=6)
@@ -35,3 +35,13 @@ def test_no_group_is_split_between_batches(keys, size):
 def test_a_long_text_is_a_chunk_of_its_own():
     batch = pa.record_batch({"text": [b"a", b"b" * 1_000, b"", b"c"]})
     assert [len(chunk) for chunk in chunks([batch], limit=500)] == [1, 1, 2]
+
+
+def test_full_chunks_are_filled_across_batches_and_keep_a_long_text_whole():
+    texts = [b"%04d" % number * 250 for number in range(500)] + [b"x" * 300_000, b"", b"end"]
+    batches = pa.table({"text": texts}).to_batches(max_chunksize=7)
+    filled = [chunk["text"].to_pylist() for chunk in full_chunks(iter(batches), 100_000)]
+    assert [text for chunk in filled for text in chunk] == texts
+    assert all(85 <= len(chunk) <= 100 for chunk in filled[:5])
+    assert filled[-2:] == [[b"x" * 300_000], [b"", b"end"]]
+    assert list(full_chunks(iter([]), 100_000)) == []
