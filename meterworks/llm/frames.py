@@ -2,14 +2,17 @@
 
 import string
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators.lookup import join_lookup
 from meterworks.scratch import Sized, stash
 from meterworks.session import using_settings
 
+BATCH_BYTES = 4 << 20
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NARROW_ROWS_PER_FILE = 50_000
 
@@ -36,6 +39,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, rows reach Python in batches of about ``BATCH_BYTES``.
+
+    Spark's own limits let a batch of documents grow to 64 MB, and each task holds several copies of one.
+    """
+    return using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def settle(frame: DataFrame, rows_at_most: int | None = None, **options: str) -> Sized:
     """Store a table in the shared folder and free the shuffle files behind it, which nothing will read again.
 
@@ -43,7 +54,7 @@ def settle(frame: DataFrame, rows_at_most: int | None = None, **options: str) ->
     """
     if rows_at_most is not None:
         frame = frame.coalesce(rows_at_most // _NARROW_ROWS_PER_FILE + 1)
-    with using_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    with using_settings(frame.sparkSession, _RELEASE_SHUFFLES), small_batches(frame.sparkSession):
         return stash(frame, **options)
 
 

@@ -24,7 +24,7 @@ from meterworks import folders
 from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm.arrays import bounds_of, owners, ranges, unpack
 from meterworks.llm.batches import chunks
-from meterworks.llm.frames import settle
+from meterworks.llm.frames import settle, small_batches
 from meterworks.llm.words import PUNCTUATION, WHITESPACE, Words
 from meterworks.scratch import new_folder
 from meterworks.sinks.files import store
@@ -145,7 +145,8 @@ def weigh_terms(texts: DataFrame) -> TermWeights:
         counts[BLANK] = passages
         yield {"term": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    counted = map_batches(texts.select("text"), work, "term bigint, n bigint").groupBy("term").sum("n").toArrow()
+    with small_batches(texts.sparkSession):
+        counted = map_batches(texts.select("text"), work, "term bigint, n bigint").groupBy("term").sum("n").toArrow()
     having = np.zeros(TERMS)
     having[counted[0].to_numpy()] = counted[1].to_numpy()
     idf = np.log(1 + (having[BLANK] + 1) / (having + 1)).astype(np.float32)
@@ -168,7 +169,8 @@ def fit_latent_space(sets: Sequence[Texts], weights: TermWeights, rank: int) ->
     """
     texts = reduce(DataFrame.union, map(_with_mass, sets))
     spark, path = texts.sparkSession, new_folder(texts.sparkSession, "latent-space")
-    product = store(_probe_range(texts, weights, rank + _OVERSAMPLING), path)
+    with small_batches(spark):
+        product = store(_probe_range(texts, weights, rank + _OVERSAMPLING), path)
 
     # This rotation makes the product's columns orthonormal, without the directions that are only rounding errors.
     energies, directions = np.linalg.eigh(_gram(product, lambda batches: (rows for _, rows in _slabs(batches))))

@@ -35,7 +35,7 @@ from meterworks.executors import Batches, Columns, map_batches
 from meterworks.llm import files
 from meterworks.llm.arrays import bounds_of, pack, portions, ranges, run_bounds, unpack
 from meterworks.llm.batches import chunks, columns_of
-from meterworks.llm.frames import doc_id, settle, text_bytes, text_key
+from meterworks.llm.frames import doc_id, settle, small_batches, text_bytes, text_key
 from meterworks.llm.huffman import CanonicalCode, code_lengths
 from meterworks.llm.tokenizing import Tokenization, tokenize, vocabulary_file
 from meterworks.operators.running import over_ordered_groups, running_sum, with_range
@@ -131,9 +131,10 @@ def _count_ids(tokens: DataFrame, tokenization: Tokenization) -> np.ndarray:
             own += np.bincount(unpack(chunk["ids"], id_type)[0], minlength=id_count)
         yield {"id": np.flatnonzero(own), "n": own[own > 0]}
 
+    with small_batches(tokens.sparkSession):
+        counted = map_batches(tokens.select("ids"), work, "id bigint, n bigint").groupBy("id").sum("n").toArrow()
     counts = np.zeros(id_count, np.int64)
-    for token, count in map_batches(tokens.select("ids"), work, "id bigint, n bigint").groupBy("id").sum("n").collect():
-        counts[token] = count
+    counts[counted[0].to_numpy()] = counted[1].to_numpy()
     return counts
 
 
