@@ -16,9 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
-from meterworks.operators.lookup import is_small, shuffle_width
+from meterworks.operators.lookup import in_bounded_tasks, is_small, shuffle_width, tasks_for
 from meterworks.scratch import Sized, stash
 from meterworks.session import using_settings
 
@@ -113,8 +113,16 @@ def over_ordered_groups(
     placed = table.frame.withColumns({"_group": group_hash, "_place": F.struct(group_hash.alias("_group"), *order)})
     cut_groups, cuts = _sample_cuts(placed, table.rows)
     sliced = _with_slice(placed, cuts)
+    # A window normalises floating-point keys and ignores constant ones, and would shuffle again if dealt by either.
+    deal_by = [*keys]
+    if any(isinstance(field.dataType, (DoubleType, FloatType)) for field in placed.select(*keys).schema):
+        keys, deal_by = [*keys, "_group"], ["_group"]
+    if cuts:
+        deal_by.append("_slice")
+    dealt = in_bounded_tasks(Sized(sliced, table.rows), deal_by) if deal_by else sliced
     for step in steps:
-        sliced = _apply(sliced, keys, order, step, cut_groups)
+        # With the hash taken from the keys again, Spark picks out the cut groups before an earlier step's shuffle.
+        sliced = dealt = _apply(dealt, sliced.withColumn("_group", group_hash), keys, order, step, cut_groups)
     return sliced.drop("_group", "_place", "_slice")
 
 
@@ -147,7 +155,8 @@ def with_range(table: Sized, order: Sequence[str], name: str) -> DataFrame:
 def _sample_cuts(placed: DataFrame, rows: int) -> tuple[list[int], list[str]]:
     """The hashes of the groups that need cutting, and the places of the cuts as JSON, in order."""
     worth_cutting = max(rows // _MIN_ROWS_PER_SLICE, _SLICES_OF_SMALL_TABLE)
-    slices = min(_SLICES_PER_TASK * shuffle_width(placed.sparkSession), worth_cutting, _MAX_SLICES)
+    tasks = max(shuffle_width(placed.sparkSession), tasks_for(Sized(placed, rows)))
+    slices = min(_SLICES_PER_TASK * tasks, worth_cutting, _MAX_SLICES)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows, 1))
     group = Window.partitionBy("_group")
     ranked = (
@@ -176,17 +185,19 @@ def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
 
 
 def _apply(
+    dealt: DataFrame,
     sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     step: Mapping[str, Running],
     cut_groups: Sequence[int],
 ) -> DataFrame:
+    """Add one step to ``dealt``. The summaries come from ``sliced``, the same rows in any partitioning."""
     slice_keys = [*keys, "_slice"]
     values = {f"_value_{name}": function.value for name, function in step.items()}
     valued = sliced.withColumns(values)
     in_slice = Window.partitionBy(slice_keys).orderBy(*order)
-    own = valued.withColumns(
+    own = dealt.withColumns(values).withColumns(
         {name: function.within(f"_value_{name}", in_slice) for name, function in step.items()}
     ).drop(*values)
     if not cut_groups:

@@ -1,7 +1,8 @@
 """Closing the books: one star in which every trip that was really made and paid for counts once.
 
-Repeats and reversals are rare, so they are found by aggregation and looked up. A stuck terminal's copies
-collapse before any shuffle, and only the trips that a reversal could cancel are ranked.
+A trip, its copies and its reversals share a *booking*: times, zones, distance and absolute fare. One shuffle by
+booking finds them all, and only the bookings that have a reversal are ranked again. A stuck terminal's copies
+are cut into slices like any large group.
 """
 
 import logging
@@ -12,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import IntegrityError
-from meterworks.operators.lookup import join_lookup, join_unique
-from meterworks.operators.running import over_ordered_groups, position
+from meterworks.operators.lookup import in_bounded_tasks, join_unique
+from meterworks.operators.running import over_ordered_groups, running_max, running_min, running_sum
 from meterworks.operators.star import ATTRIBUTES, FACT_TABLE, build_star
 from meterworks.operators.trips import with_features, with_verdict
 from meterworks.plans.corrections import latest_corrections
 from meterworks.plans.load import Target, publish_star, read_star
 from meterworks.rules import DEFAULT_RULES, TripRules
-from meterworks.schema import CORE, DISTANCE, FARE, PASSENGERS, ROUTE, ROW_ID, TIMES
-from meterworks.scratch import new_folder, stash
+from meterworks.schema import CORE, DISTANCE, FARE, PASSENGERS, PAYMENT, ROUTE, ROW_ID, TIMES
+from meterworks.scratch import Sized, new_folder, stash
 from meterworks.sinks.files import TableFolder
 from meterworks.sources.tables import read_table
 
@@ -30,42 +31,69 @@ LEFT_OUT_TABLE = "left_out"
 
 _ORDER = ["delivery", ROW_ID]
 _BOOKING = [*TIMES, *ROUTE, DISTANCE, "amount"]
+# What the records of one booking may still differ in. Reversals come first in this order.
+_VARIANT = [FARE, PASSENGERS, PAYMENT]
 
 
 def corrected_records(records: DataFrame, corrections: DataFrame) -> DataFrame:
     """A delivery after its corrections. A voided record stays as it was delivered, with ``is_void`` set."""
     winners = stash(latest_corrections(corrections))
-    delivered = join_unique(records.select(ROW_ID, *CORE), winners, [ROW_ID], "left")
-    not_replaced = delivered.where("new IS NULL OR new.is_void").withColumn("is_void", F.col("new").isNotNull())
+    voids = winners.frame.select(ROW_ID, F.coalesce("new.is_void", F.lit(False)).alias("voids"))
+    delivered = join_unique(records.select(ROW_ID, *CORE), Sized(voids, winners.rows), [ROW_ID], "left")
+    not_replaced = delivered.where("voids IS NULL OR voids").withColumn("is_void", F.col("voids").isNotNull())
     replacements = winners.frame.select(ROW_ID, "new.*").where("NOT is_void")
-    return not_replaced.drop("new").unionByName(replacements.select(ROW_ID, *CORE, "is_void"))
+    return not_replaced.drop("voids").unionByName(replacements.select(ROW_ID, *CORE, "is_void"))
 
 
 def settle_records(records: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Each record with its times read, and the ``reason`` why it is no fact, if it is none.
 
     That is the first to apply of ``voided``, ``invalid``, ``repeated``, ``reversal`` and ``booked_back``.
+    The result only reads stored rows, so it is cheap to use more than once.
     """
     unsigned = records.withColumns({"signed_fare": F.col(FARE), FARE: F.abs(FARE)})
     fault = F.when(F.col("is_void"), "voided").when(~F.col("is_valid"), "invalid")
-    signed = with_verdict(unsigned, rules).withColumns({"amount": F.col(FARE), FARE: F.col("signed_fare")})
-    judged = stash(signed.select(*_ORDER, *CORE, "amount", fault.alias("reason"))).frame
-
-    first = F.min(F.struct(_ORDER)).alias("first")
-    copies = judged.where("reason IS NULL").groupBy(*CORE).agg(first, F.count("*").alias("n"))
-    repeat_or_reversal = F.when(F.struct(_ORDER) > F.col("first"), "repeated").when(F.col(FARE) < 0, "reversal")
-    marked = join_lookup(judged, stash(copies.where("n > 1")), CORE, "left")
-    marked = marked.withColumn("reason", F.coalesce("reason", repeat_or_reversal))
-
-    reversals = stash(marked.where("reason = 'reversal'").groupBy(_BOOKING).count())
-    contested = stash(join_lookup(marked.where("reason IS NULL").select(*_ORDER, *_BOOKING), reversals, _BOOKING))
-    ranked = over_ordered_groups(contested, _BOOKING, _ORDER, {"turn": position()})
-    cancelled = stash(ranked.where("turn <= count").select(*_ORDER, F.lit("booked_back").alias("cancelled")))
-    return join_unique(marked, cancelled, _ORDER, "left").select(
-        *_ORDER, *CORE, F.coalesce("reason", "cancelled").alias("reason")
+    signed = with_verdict(unsigned, rules).withColumn(FARE, F.col("signed_fare"))
+    judged, rows = stash(signed.select(*_ORDER, *CORE, fault.alias("reason")))
+
+    marked = stash(_mark_repeats(Sized(judged.where("reason IS NULL").drop("reason"), rows))).frame
+    contested = stash(marked.where("is_contested").drop("is_contested"))
+    return (
+        judged.where("reason IS NOT NULL")
+        .unionByName(marked.where("NOT is_contested").drop("is_contested"))
+        .unionByName(stash(_book_back(contested)).frame)
     )
 
 
+def _with_amount(records: Sized) -> Sized:
+    return Sized(records.frame.withColumn("amount", F.abs(FARE)), records.rows)
+
+
+def _mark_repeats(records: Sized) -> DataFrame:
+    """Give later copies their ``reason``. Another record ``is_contested`` if its booking has a reversal."""
+    # This rises from variant to variant and falls within each, so a variant's first copy holds the maximum.
+    precedence = F.struct(
+        *_VARIANT,
+        (-F.col("delivery")).alias("delivery"),
+        F.col(ROW_ID).isNull().alias("lacks_id"),
+        F.bitwise_not(ROW_ID).alias(ROW_ID),
+    )
+    extremes = {"first": running_max(precedence), "lowest_fare": running_min(F.col(FARE))}
+    swept = over_ordered_groups(_with_amount(records), _BOOKING, [*_VARIANT, *_ORDER], extremes)
+    is_repeat = precedence < F.col("first")
+    is_contested = (~is_repeat & (F.col("lowest_fare") < 0)).alias("is_contested")
+    return swept.select(*_ORDER, *CORE, F.when(is_repeat, "repeated").alias("reason"), is_contested)
+
+
+def _book_back(contested: Sized) -> DataFrame:
+    """Let each reversal cancel the first trip of its booking that is still left."""
+    is_reversal = F.col(FARE) < 0
+    balance = {"trips_left": running_sum(F.when(is_reversal, -1).otherwise(1))}
+    swept = over_ordered_groups(_with_amount(contested), _BOOKING, [FARE, *_ORDER], balance)
+    reason = F.when(is_reversal, "reversal").when(F.col("trips_left") <= 0, "booked_back")
+    return swept.select(*_ORDER, *CORE, reason.alias("reason"))
+
+
 def publish_settled(
     deliveries: Sequence[DataFrame], target: Target, rules: TripRules = DEFAULT_RULES
 ) -> dict[str, int]:
@@ -79,7 +107,7 @@ def publish_settled(
     )
     no_voids = deliveries[0].sparkSession.range(0).select(F.lit(False).alias("is_void"))
     records = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), numbered, no_voids)
-    settled = stash(settle_records(records, rules)).frame
+    settled = settle_records(records, rules)
 
     counts = publish_star(build_star(with_features(settled.where("reason IS NULL")), _ORDER, traced=True), target)
     target.replace(LEFT_OUT_TABLE, settled.where("reason IS NOT NULL"))
@@ -93,7 +121,8 @@ def check_settlement(records: DataFrame, target: Target) -> None:
     """Fail unless each record is stored exactly once, as a fact or as left out, and nothing else is."""
     stored = target.read(FACT_TABLE).select(_ORDER).union(target.read(LEFT_OUT_TABLE).select(_ORDER))
     entries = stored.withColumn("times", F.lit(1)).union(records.select(*_ORDER, F.lit(-1)))
-    if wrong := entries.groupBy(_ORDER).agg(F.sum("times").alias("surplus")).where("surplus != 0").first():
+    dealt = in_bounded_tasks(Sized(entries, 2 * stored.count()), _ORDER)
+    if wrong := dealt.groupBy(_ORDER).agg(F.sum("times").alias("surplus")).where("surplus != 0").first():
         fault = "missing" if wrong.surplus < 0 else "stored too often"
         raise IntegrityError(f"record {wrong.row_id} of delivery {wrong.delivery} is {fault}")
 
