@@ -12,8 +12,9 @@ from meterworks.schema import PAYMENT
 from meterworks.sinks.batches import BatchTable, KeyedTable
 from meterworks.streaming.loads import apply_corrections, clean_records, grow_star, load_exports, pass_on_once
 from meterworks.streaming.monitors import DEMAND_KEYS, PERIOD_KEYS, track_busy_periods, track_hourly_demand
-from meterworks.streaming.runner import drain, watch_exports, watch_records
+from meterworks.streaming.runner import drain, replay_records, watch_exports, watch_records
 from tests.builders import export_text, record, records, rows_of
+from tests.work_done import stages_run
 
 
 @pytest.fixture
@@ -142,3 +143,13 @@ def test_each_landed_export_is_loaded_and_logged_once(spark, tmp_path, out):
         (1, "loaded", 100, 1200.0),
         (2, "too_few_rows", 0, 0.0),
     ]
+
+
+def test_a_replayed_table_is_cleaned_without_being_held_in_memory(spark, out):
+    delivered = records(spark, *[record(), record(fare_amount=0.0)] * 15)
+    with stages_run(spark) as stages:
+        replay_records(delivered, "row_id", lambda stream: clean_records(stream, out))
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+    stored = BatchTable(spark, f"{out}/trips")
+    assert stored.batches() == [1, 2, 3]
+    assert rows_of(stored.read(), "row_id") == [(row_id,) for row_id in range(1, 31, 2)]
