@@ -9,7 +9,7 @@ into one task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.operators.lookup import is_small
+from meterworks.operators.lookup import in_bounded_tasks, is_small
 from meterworks.operators.running import over_ordered_groups, running_min, running_sum
 from meterworks.operators.trips import trip_ends
 from meterworks.schema import PICKUP, ROUTE, ROW_ID, TIMES
@@ -42,7 +42,8 @@ def link_trips(trips: DataFrame) -> DataFrame:
         .when(~starts_cab, F.col("pickups") + F.col("low_before"))
         .otherwise(-F.col("pickups"))
     )
-    handovers = swept.groupBy(*queue, turn.alias("turn")).agg(
+    turns, handover = swept.select(*queue, turn.alias("turn"), is_pickup, ROW_ID), [*queue, "turn"]
+    handovers = in_bounded_tasks(Sized(turns, 2 * stored.rows), handover).groupBy(handover).agg(
         F.max(F.when(is_pickup, F.col(ROW_ID))).alias(ROW_ID),
         F.max(F.when(~is_pickup, F.col(ROW_ID))).alias("previous_row_id"),
     )
@@ -57,15 +58,17 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     has_previous = F.col("previous_row_id").isNotNull()
     first_look = {"cab_id": F.coalesce("previous_row_id", ROW_ID), "hops": has_previous.cast("bigint")}
-    current = stash(links.withColumns(first_look)).frame
+    current, trips = stash(links.withColumns(first_look))
     settled, reach = current.limit(0), 1
     while open_trips := current.where(F.col("hops") == reach).count():
         still_open = current.where(F.col("hops") == reach)
-        if is_small(Sized(still_open, open_trips)):
-            still_open = F.broadcast(still_open)
         known = settled.union(current).select(
             F.col(ROW_ID).alias("cab_id"), F.col("cab_id").alias("earlier"), F.col("hops").alias("more_hops")
         )
+        if is_small(Sized(still_open, open_trips)):
+            still_open = F.broadcast(still_open)
+        else:
+            still_open, known = (in_bounded_tasks(Sized(side, trips), ["cab_id"]) for side in (still_open, known))
         settled = settled.union(current.where(F.col("hops") < reach))
         # Open trips all look equally far back, so no two see the same trip and the join has no skew.
         further = {"cab_id": F.col("earlier"), "hops": F.col("hops") + F.col("more_hops")}

@@ -11,6 +11,7 @@ from meterworks.network.neighbours import count_shareable_trips
 from meterworks.network.zone_graph import communities, rank_zones_by_flow, zone_communities, zone_fastest_paths
 from tests.builders import record, rows_of, trips
 from tests.comparison import run_sql
+from tests.work_done import stages_run
 
 
 def valid_rows(data_dir):
@@ -109,3 +110,16 @@ def test_two_towns_with_one_road_between_them_are_two_communities(spark):
     routes = [*itertools.permutations([1, 3, 5], 2), *itertools.permutations([2, 4, 6], 2), (5, 6), (9, 9)]
     found = communities(trips(spark, *(record(pulocationid=start, dolocationid=end) for start, end in routes)))
     assert rows_of(found, "location_id", "community_id") == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 1), (6, 2)]
+
+
+def test_more_trips_are_chained_by_more_tasks_and_not_by_larger_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.meterworks.smallTableBytes", "0")
+    session.conf.set("spark.meterworks.rowsPerTask", "2000")
+    legs = itertools.product(range(1, 21), range(1, 101), range(3))
+    rides = [record(datetime(2018, 1, day, leg), pulocationid=zone, dolocationid=zone) for day, zone, leg in legs]
+    with stages_run(session) as stages:
+        chained = rows_of(follow_chains(link_trips(trips(session, *rides))), "row_id", "cab_id", "leg_no")
+    assert chained == [(place + 1, place - place % 3 + 1, place % 3 + 1) for place in range(6_000)]
+    assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 2_000
