@@ -4,9 +4,14 @@ Two records are the same trip if they agree in all core columns, with times comp
 equal to null.
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.executors import Batches, Columns, map_batches
 from meterworks.operators.lookup import join_lookup
 from meterworks.operators.running import over_ordered_groups, position
 from meterworks.schema import CORE, ROW_ID
@@ -14,6 +19,9 @@ from meterworks.scratch import Sized, stash
 from meterworks.sources.exports import non_empty
 from meterworks.sources.tables import read_table, read_valid_trips
 
+# The 32-bit words of a SHA-256 digest.
+_WORDS = [f"word_{place}" for place in range(8)]
+
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip, under its lowest ``row_id``, with its number of copies and the highest one."""
@@ -80,9 +88,21 @@ def content_digests(lines: DataFrame) -> DataFrame:
     """
     hashed = stash(lines.select("file_id", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line")))
     placed = over_ordered_groups(hashed, ["file_id"], ["line_no"], {"place": position()})
-    digests = placed.withColumn("digest", F.sha2(F.concat("line", F.col("place").cast("string").cast("binary")), 256))
-    quarters = (F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17, 33, 49))
-    return digests.groupBy("file_id").agg(F.array(*map(F.sum, quarters)).cast("string").alias("content"))
+    schema = ", ".join(f"{name} bigint" for name in ("file_id", *_WORDS))
+    sums = map_batches(placed.select("file_id", "line", "place"), _sum_digests, schema)
+    totals = [F.sum(F.col(name).cast("decimal(20,0)")) for name in _WORDS]
+    quarters = (high * 2**32 + low for high, low in zip(totals[::2], totals[1::2]))
+    return sums.groupBy("file_id").agg(F.array(*quarters).cast("string").alias("content"))
+
+
+def _sum_digests(batches: Batches) -> Iterator[Columns]:
+    """Add up the digests in each run of one file's lines word by word, which spares each line four decimals."""
+    for batch in filter(len, batches):
+        files, lines, places = (values.to_numpy(zero_copy_only=False) for values in batch.columns)
+        digests = b"".join(sha256(b"%b%d" % placed).digest() for placed in zip(lines, places.tolist()))
+        starts = np.flatnonzero(np.r_[True, files[1:] != files[:-1]])
+        words = np.frombuffer(digests, ">u4").reshape(-1, len(_WORDS)).astype(np.int64)
+        yield {"file_id": batch["file_id"].take(starts), **dict(zip(_WORDS, np.add.reduceat(words, starts).T))}
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,27 @@
 """Storing exports as ordinary CSV files, one each, however large.
 
-Spark writes bounded pieces side by side. The executors then rename an export of one piece into place, and
-stream the pieces of a larger one into one file first. So no task ever sorts or holds a large export.
+Tasks write bounded pieces side by side. They then rename an export of one piece into place, and stream the
+pieces of a larger one into one file first. So no task ever sorts or holds a large export.
+
+A partitioned write would make two folders for each export and have the driver commit them one by one,
+which for many small exports takes far longer than writing their lines.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from shutil import copyfileobj
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
+import numpy as np
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks import folders
 from meterworks.executors import Batches, Columns, map_batches
-from meterworks.operators.lookup import shuffle_width
-from meterworks.sinks.files import MARK_SUCCESS, replace_table
+from meterworks.sinks.files import MARK_SUCCESS, replace_table, require_replaceable
 
 # A piece holds the lines whose numbers agree but for so many bits.
 _PIECE_BITS = 19
@@ -29,39 +34,68 @@ def export_name() -> Column:
 
 def replace_exports(lines: DataFrame, path: str, subfolders: Sequence[str] = ()) -> int:
     """Write ``(file_id, line_no, line_text)`` rows as files ``file_id=N.csv`` in place of earlier ones; count them."""
-    spark, piece = lines.sparkSession, [*subfolders, "file_id", "piece"]
-    in_pieces = lines.withColumn("piece", F.shiftright("line_no", _PIECE_BITS)).repartition(*piece)
-    in_order = in_pieces.sortWithinPartitions(*piece, "line_no").select(*piece, "line_text")
-    replace_table(in_order, path, file_format="text", partition_by=piece, **{MARK_SUCCESS: "false"})
+    spark, keys = lines.sparkSession, [*subfolders, "file_id", "piece"]
+    require_replaceable(lines, path, also=[f"{keys[0]}="])
+    nothing = lines.select(keys[0], "line_text").limit(0)
+    replace_table(nothing, path, file_format="text", partition_by=keys[:1], **{MARK_SUCCESS: "false"})
 
-    written = folders.match_table(spark, path, [f"{name}=*" for name in piece[:-1]], shuffle_width(spark))
-    count = map_batches(written, partial(_join_pieces, root=folders.qualified(spark, path)), "path string").count()
+    in_pieces = lines.withColumn("piece", F.shiftright("line_no", _PIECE_BITS)).repartition(*keys)
+    line = F.coalesce("line_text", F.lit("")).cast("binary").alias("line")
+    in_order = in_pieces.sortWithinPartitions(*keys, "line_no").select(*keys, line)
+    with folders.temporary(spark, path, "_temporary") as drafts:
+        write = partial(_write_pieces, keys=keys, drafts=folders.qualified(spark, drafts))
+        exports = (
+            map_batches(in_order, write, "name string, piece bigint, draft string")
+            .repartition(spark.sparkContext.defaultParallelism, "name")
+            .groupBy("name")
+            .agg(F.sort_array(F.collect_list(F.struct("piece", "draft"))).draft.alias("pieces"))
+        )
+        count = map_batches(exports, partial(_join_pieces, root=folders.qualified(spark, path)), "name string").count()
     folders.mark_complete(spark, path)
     return count
 
 
+def _stretches(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, bytes]]:
+    """The keys and the text of each run of a batch's lines that belong to one piece."""
+    for batch in filter(len, batches):
+        *columns, lines = (batch[name].to_numpy(zero_copy_only=False) for name in (*keys, "line"))
+        starts = np.flatnonzero(np.any([values[1:] != values[:-1] for values in columns], axis=0)) + 1
+        for start, end in pairwise([0, *starts, len(lines)]):
+            yield tuple(batch[name][start].as_py() for name in keys), b"\n".join(lines[start:end]) + b"\n"
+
+
+def _write_pieces(batches: Batches, keys: Sequence[str], drafts: str) -> Iterator[Columns]:
+    """Write each piece as a ``draft`` that no other attempt touches, and list it under its export's ``name``."""
+    system, base = FileSystem.from_uri(drafts)
+    folder, written = f"{base}/{uuid.uuid4().hex}", {"name": [], "piece": [], "draft": []}
+    system.create_dir(folder)
+    for number, ((*export, piece), stretches) in enumerate(groupby(_stretches(batches, keys), itemgetter(0))):
+        with system.open_output_stream(f"{folder}/{number}") as draft:
+            for _, text in stretches:
+                draft.write(text)
+        written["name"].append("/".join(f"{key}={value}" for key, value in zip(keys, export)) + ".csv")
+        written["piece"].append(piece)
+        written["draft"].append(f"{folder}/{number}")
+    yield written
+
+
 def _join_pieces(batches: Batches, root: str) -> Iterator[Columns]:
-    """Turn each folder of pieces that was just written into a file. An earlier attempt may have done any part of it."""
+    """Turn each export's pieces into its file, unless an earlier attempt has done so."""
     system, base = FileSystem.from_uri(root)
     for batch in batches:
-        for folder in (f"{base}/{path}" for path in batch["path"].to_pylist()):
-            if not system.get_file_info(f"{folder}.csv").is_file:
-                system.move(_as_one_file(system, folder), f"{folder}.csv")
-            if system.get_file_info(folder).type == FileType.Directory:
-                system.delete_dir(folder)
-        yield {"path": batch["path"]}
-
+        files = [f"{base}/{name}" for name in batch["name"].to_pylist()]
+        for folder in {file.rpartition("/")[0] for file in files}:
+            system.create_dir(folder)
+        for file, pieces in zip(files, batch["pieces"].to_pylist()):
+            if not system.get_file_info(file).is_file:
+                system.move(_as_one_file(system, pieces), file)
+        yield {"name": batch["name"]}
 
-def _as_one_file(system: FileSystem, folder: str) -> str:
-    def place(piece: str) -> tuple[int, str]:
-        *_, subfolder, name = piece.split("/")
-        return int(subfolder.removeprefix("piece=")), name
 
-    entries = system.get_file_info(FileSelector(folder, recursive=True))
-    pieces = sorted((entry.path for entry in entries if entry.base_name.startswith("part-")), key=place)
+def _as_one_file(system: FileSystem, pieces: Sequence[str]) -> str:
     if len(pieces) == 1:
         return pieces[0]
-    draft = f"{folder}/_{uuid.uuid4().hex}"
+    draft = f"{pieces[0]}-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as whole:
         for piece in pieces:
             with system.open_input_stream(piece) as part:

@@ -1,22 +1,26 @@
 """Remote exports taken stage by stage, and synced run by run. All sources and exports are made up."""
 
 import sys
+from hashlib import sha256
+from struct import unpack
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import cloudpickle
 
 from meterworks import cli
-from meterworks.errors import IntegrityError, MissingInputError
+from meterworks.errors import IntegrityError, MissingInputError, OccupiedTargetError
 from meterworks.plans.feed_stages import account_for_exports, clean_ingested
 from meterworks.plans.feed_sync import FeedSync
 from meterworks.plans.increments import GrowingStar
+from meterworks.quality.repeats import content_digests
 from meterworks.rules import RowGate
 from meterworks.sinks import exports
 from meterworks.sinks.files import TableFolder
 from meterworks.sources.fetching import Answer, FetchPolicy
 from meterworks.sources.stage_csv import read_stage_csv
 from tests.builders import export_text, files_in, record, rows_of, table
+from tests.work_done import stages_run
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -89,3 +93,33 @@ def test_syncing_asks_only_for_what_is_outstanding_and_survives_a_stop(spark, tm
         (3, 1, 1, "refused", 0, 0.0),
         (4, 2, 2, "loaded", 2, 24.0),
     ]
+
+
+@pytest.fixture
+def short_exports(spark):
+    """Forty exports of five lines, which reach Python in batches that end in the middle of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session.range(200).selectExpr("id % 40 AS file_id", "id AS line_no", "concat('é', id) AS line_text")
+
+
+def test_exports_land_without_a_partition_to_commit_for_each(short_exports, tmp_path):
+    exports.replace_exports(short_exports.withColumn("file_id", short_exports.file_id + 9), str(tmp_path))
+    with stages_run(short_exports.sparkSession) as stages:
+        assert exports.replace_exports(short_exports, str(tmp_path)) == 40
+    assert {stage.outputRecords() for stage in stages} == {0}
+    assert {file.name: file.read_text() for file in tmp_path.iterdir() if "_SUCCESS" not in file.name} == {
+        f"file_id={file}.csv": "".join(f"é{number}\n" for number in range(file, 200, 40)) for file in range(40)
+    }
+    (tmp_path / "thesis.txt").touch()
+    with pytest.raises(OccupiedTargetError, match="thesis.txt"):
+        exports.replace_exports(short_exports, str(tmp_path))
+
+
+def test_content_digests_keep_the_form_that_stored_records_have(short_exports):
+    def content(file_id):
+        lines = (sha256(f"é{number}".encode()).digest() for number in range(file_id, 200, 40))
+        digests = (sha256(line + str(place).encode()).digest() for place, line in enumerate(lines, start=1))
+        return str([sum(quarters) for quarters in zip(*(unpack(">4Q", digest) for digest in digests))])
+
+    assert rows_of(content_digests(short_exports)) == [(file_id, content(file_id)) for file_id in range(40)]
