@@ -153,3 +153,17 @@ def test_a_replayed_table_is_cleaned_without_being_held_in_memory(spark, out):
     stored = BatchTable(spark, f"{out}/trips")
     assert stored.batches() == [1, 2, 3]
     assert rows_of(stored.read(), "row_id") == [(row_id,) for row_id in range(1, 31, 2)]
+
+
+def test_a_batch_of_many_exports_does_not_take_a_task_for_each(spark, tmp_path, out):
+    session, landing = spark.newSession(), tmp_path / "landing"
+    # Spark's default, which a session for one machine raises.
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    landing.mkdir()
+    for number in range(60):
+        (landing / f"file_id={number}.csv").write_text(export_text(*[record()] * 100))
+    with stages_run(session) as stages:
+        drain(load_exports(watch_exports(session, str(landing)), out))
+    assert max(stage.numTasks() for stage in stages) < 20
+    logged = BatchTable(session, f"{out}/load_log").read()
+    assert rows_of(logged, "file_id", "loaded_trips") == [(number, 100) for number in range(60)]
