sync_feed_to_star: reuse what the download knows about its lines

Symptom: A sync read every downloaded line about a dozen times, and stored, shuffled and sorted a hash of each just to number them.
Evidence: On 1,502,413 lines it read 22,645,206 rows; request outcomes, headers (twice) and line positions each took passes of their own over all lines.
Fix: Take these from the download's pieces: store outcomes and first lines apart from the other lines, hand the headers on to the load, and number lines from their piece's offset. Stored digests keep their form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 1226 s, shuffle 2.12 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.83 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3640 -> 3156 s, shuffle 12.69 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 37.62 -> 22.57 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 472 -> 235 MB; with hot keys, at 1 GB of input CPU 1379 -> 1199 s, shuffle 2.12 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 3.82 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -44,13 +44,14 @@ class FeedSync:
         self, files: DataFrame, policy: FetchPolicy = DEFAULT_POLICY, transport: Transport = http_transport
     ) -> dict[str, int]:
         """Fetch and load each ``(file_id, url)`` not fetched yet, or finish a stopped run; count files by status."""
-        run = self._record.version()
+        run, headers = self._record.version(), None
         if not run or self.star.has(run):
             run += 1
-            self._record.add(run, self._fetch(run, files, policy, transport))
+            outcomes, headers = self._fetch(run, files, policy, transport)
+            self._record.add(run, outcomes)
 
         accepted = stash(self._record.changes(run).where(F.col("status") == LOADED).select("file_id"))
-        records = ExportFolder.open(self._spark, self._landing(run)).records()
+        records = ExportFolder.open(self._spark, self._landing(run), headers=headers).records()
         self.star.add(run, valid_trips(join_lookup(records, accepted, ["file_id"], "left_semi", "row_no"), self._rules))
 
         counts = dict.fromkeys((LOADED, REFUSED, REPEAT, NOT_FETCHED), 0)
@@ -64,14 +65,17 @@ class FeedSync:
         facts = self.star.read().fact_trips.groupBy("file_id").agg(*totals)
         return self._known().drop("content").join(facts, "file_id", "left").fillna(0)
 
-    def _fetch(self, run: int, files: DataFrame, policy: FetchPolicy, transport: Transport) -> DataFrame:
-        """Land the outstanding files, and return their new rows of the record."""
+    def _fetch(
+        self, run: int, files: DataFrame, policy: FetchPolicy, transport: Transport
+    ) -> tuple[DataFrame, DataFrame]:
+        """Land the outstanding files, and return their new rows of the record and their headers."""
         known = self._known()
         outstanding = files.join(known.where(F.col("status") != NOT_FETCHED), "file_id", "left_anti")
         download = Download(outstanding, policy, transport)
         landed = land_download(download, self._landing(run), self._gate, required=CORE)
 
-        contents = stash(content_digests(download.lines(of_files=F.lit(True))).withColumn("last_run", F.lit(run))).frame
+        digests = content_digests(download.numbered_lines(of_files=F.lit(True)), place="place")
+        contents = stash(digests.withColumn("last_run", F.lit(run))).frame
         arrivals = contents.unionByName(known.where(F.col("status") == LOADED).select(contents.columns))
         firsts = stash(arrivals.groupBy("content").agg(F.min(F.struct("last_run", "file_id")).file_id.alias("first")))
         compared = join_lookup(contents, firsts, ["content"], spread_by="file_id")
@@ -83,12 +87,13 @@ class FeedSync:
             .otherwise(LOADED)
         )
         requests = F.col("attempts") + F.coalesce("requests", F.lit(0))
-        return (
+        outcomes = (
             landed.join(compared, "file_id", "left")
             .join(known.select("file_id", "requests"), "file_id", "left")
             .withColumns({"requests": requests, "last_run": F.lit(run), "status": status})
             .select(*_RECORD)
         )
+        return outcomes, download.headers.frame
 
     def _known(self) -> DataFrame:
         return self._record.read() if self._record.version() else empty_table(self._spark, _RECORD)

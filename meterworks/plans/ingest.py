@@ -13,7 +13,7 @@ from meterworks.rules import DEFAULT_GATE, TRIAL_ROWS, RowGate
 from meterworks.scratch import Sized, new_folder, stash
 from meterworks.sinks.exports import export_name, replace_exports
 from meterworks.sinks.files import replace_table, store
-from meterworks.sources.exports import ExportFolder, describe_files, missing_columns, non_empty
+from meterworks.sources.exports import ExportFolder, missing_columns, non_empty
 from meterworks.sources.fetching import DEFAULT_POLICY, FETCHED, HTTP_ERROR, FetchPolicy, Transport, http_transport
 from meterworks.sources.remote import REFUSED, Download, with_row_limit
 from meterworks.sources.stage_csv import RAW_TYPES, read_stage_csv
@@ -56,8 +56,8 @@ def land_download(download: Download, landing: str, gate: RowGate, required: Seq
     )
     files, lines = download.files, download.lines(of_files=status.isNull())
     if required:
-        usable = describe_files(lines).where(F.size(missing_columns(required)) == 0)
-        usable = stash(usable.select("file_id", F.lit(True).alias("has_columns")))
+        usable = download.headers.frame.where(F.size(missing_columns(required)) == 0)
+        usable = Sized(usable.select("file_id", F.lit(True).alias("has_columns")), download.headers.rows)
         files = files.join(usable.frame, "file_id", "left")
         lines = join_lookup(lines, usable, ["file_id"], "left_semi", "line_no")
         status = status.when(F.col("has_columns").isNull(), "missing_columns")

@@ -81,13 +81,18 @@ def _with_copies(files: Sized, identity: list[str]) -> DataFrame:
     return join_lookup(files.frame, Sized(groups, files.rows), identity, spread_by="file_id")
 
 
-def content_digests(lines: DataFrame) -> DataFrame:
+def content_digests(lines: DataFrame, place: str | None = None) -> DataFrame:
     """Per file, the sum of the SHA-256 digests of its lines, each hashed with its position.
 
-    Unlike one digest over the whole file, a sum can be taken in pieces by any number of tasks.
+    Unlike one digest over the whole file, a sum can be taken in pieces by any number of tasks. If ``place``
+    names a column that has the positions already, from 1, the lines are neither stored nor sorted to find them.
     """
-    hashed = stash(lines.select("file_id", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line")))
-    placed = over_ordered_groups(hashed, ["file_id"], ["line_no"], {"place": position()})
+    line = F.unhex(F.sha2("line_text", 256)).alias("line")
+    if place is None:
+        hashed = stash(lines.select("file_id", "line_no", line))
+        placed = over_ordered_groups(hashed, ["file_id"], ["line_no"], {"place": position()})
+    else:
+        placed = lines.select("file_id", line, F.col(place).alias("place"))
     schema = ", ".join(f"{name} bigint" for name in ("file_id", *_WORDS))
     sums = map_batches(placed.select("file_id", "line", "place"), _sum_digests, schema)
     totals = [F.sum(F.col(name).cast("decimal(20,0)")) for name in _WORDS]

@@ -115,22 +115,31 @@ class ExportFolder:
     A file named ``file_id=N.csv`` has that id, and the others get the next ones in the order of their paths.
     """
 
-    def __init__(self, lines: DataFrame, row_cap: int | None = None):
+    def __init__(self, lines: DataFrame, row_cap: int | None = None, headers: DataFrame | None = None):
         """``lines`` comes straight from :func:`placed_lines`, still in the order of the scan.
 
         With ``row_cap``, each export is cut to so many data rows before any line is shuffled or split.
+        Whoever landed the exports can spare the first pass by giving their ``headers`` as ``(file_id, header)``.
+        Only those exports are then taken, and ``files`` has no ``data_rows``.
         """
         self._scan = lines
         self._lines = non_empty(lines).withColumn("sequence", F.monotonically_increasing_id())
         if row_cap is not None:
             kept = first_rows(self._lines, ["path"], ["block", "sequence"], row_cap + 1).frame
             self._lines = kept.withColumns({"block": F.lit(0), "sequence": F.col("place").cast("bigint")})
-        self.files, self._file_count = _with_file_ids(stash(_describe_paths(self._lines)))
+        if headers is None:
+            files = _describe_paths(self._lines)
+        else:
+            listed, _ = folders.input_files(lines)
+            files = listed.select(_id_in_name(), "path").join(headers, "file_id")
+        self.files, self._file_count = _with_file_ids(stash(files))
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, row_cap: int | None = None) -> "ExportFolder":
+    def open(
+        cls, spark: SparkSession, path: str, row_cap: int | None = None, headers: DataFrame | None = None
+    ) -> "ExportFolder":
         folders.require(spark, path)
-        return cls(placed_lines(spark.read.options(**LINE_OPTIONS).text(path)), row_cap)
+        return cls(placed_lines(spark.read.options(**LINE_OPTIONS).text(path)), row_cap, headers)
 
     def blank_files(self) -> DataFrame:
         """The ``file_id``, if any, and ``path`` of the exports that have not even a header."""

@@ -8,6 +8,7 @@ and the failed ones again only while the file's faults, counted together, leave
 import time
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterworks.operators.lookup import join_lookup, shuffle_width
+from meterworks.operators.running import over_ordered_groups, position, running_sum
 from meterworks.scratch import Sized, stash
+from meterworks.sources.exports import describe_files
 from meterworks.sources.fetching import (
     EVENT_SCHEMA,
     FETCHED,
@@ -32,6 +35,9 @@ RETRIED, GAVE_UP, REFUSED = "retried", "gave_up", "refused"
 
 _REQUEST = ["file_id", "start", "attempt"]
 
+# Events are stored by kind, so that outcomes and headers can be read without a pass over all lines.
+_FIRST_LINE, _LATER_LINE, _ENDING = "first_line", "later_line", "ending"
+
 
 def with_row_limit(url: str, limit: int, parameter: str = "$limit") -> str:
     """The URL with a row limit for the source to apply, in place of any limit that it had."""
@@ -52,24 +58,46 @@ class Download:
 
     def __init__(self, urls: DataFrame, policy: FetchPolicy, transport: Transport):
         events = _fetch_files(urls, policy, transport)
-        self._lines = events.where(F.col("outcome").isNull()).select(*_REQUEST, "line_no", "line_text")
+        self._lines = events.where(F.col("kind") != _ENDING).select(*_REQUEST, "line_no", "line_text", "kind")
         self._requests = stash(_endings(events).join(self._lines.groupBy(_REQUEST).count(), _REQUEST, "left"))
         self.attempts = stash(_number_attempts(self._requests.frame, policy.attempts)).frame
         self.files = self.attempts.where(F.col("outcome") != RETRIED)
 
+    @cached_property
+    def headers(self) -> Sized:
+        """The ``file_id`` and ``header`` names of each fetched file with a line. A header always begins a piece."""
+        first_lines = self._fetched(self._lines.where(F.col("kind") == _FIRST_LINE), F.lit(True))
+        return stash(describe_files(first_lines).select("file_id", "header"))
+
     def lines(self, of_files: Column) -> DataFrame:
         """``(file_id, line_no, line_text)`` of the fetched files that meet a condition on ``files``."""
-        was_fetched = F.col("outcome") == FETCHED
-        files = self.files.where(was_fetched & of_files)
-        wanted = self._requests.frame.where(was_fetched).join(files, "file_id", "left_semi").select(_REQUEST)
-        lines = join_lookup(self._lines, Sized(wanted, self._requests.rows), _REQUEST, "left_semi", "line_no")
-        return lines.drop("start", "attempt")
+        return self._fetched(self._lines, of_files)
+
+    def numbered_lines(self, of_files: Column) -> DataFrame:
+        """:meth:`lines` with each one's ``place`` in its file, from 1.
+
+        Line numbers have no gaps within a piece, so only the pieces need to be put in order.
+        """
+        is_whole = (F.col("outcome") == FETCHED) & (F.col("count") == F.col("lines"))
+        pieces = _place_pieces(Sized(self._requests.frame.where(is_whole), self._requests.rows))
+        lines = join_lookup(self._lines, self._wanted(pieces, of_files), _REQUEST, spread_by="line_no")
+        place = F.col("first_place") + (F.col("line_no") - F.col("start")) * F.col("copies")
+        return lines.select("file_id", "line_no", "line_text", place.alias("place"))
+
+    def _fetched(self, lines: DataFrame, of_files: Column) -> DataFrame:
+        pieces = self._requests.frame.where(F.col("outcome") == FETCHED).select(_REQUEST)
+        fetched = join_lookup(lines, self._wanted(pieces, of_files), _REQUEST, "left_semi", "line_no")
+        return fetched.select("file_id", "line_no", "line_text")
+
+    def _wanted(self, pieces: DataFrame, of_files: Column) -> Sized:
+        files = self.files.where((F.col("outcome") == FETCHED) & of_files)
+        return Sized(pieces.join(files, "file_id", "left_semi"), self._requests.rows)
 
 
 def _fetch_files(urls: DataFrame, policy: FetchPolicy, transport: Transport) -> DataFrame:
     events = _fetch(urls.withColumn("start", F.lit(0)), policy, transport)
     starts = F.explode(F.sequence(F.lit(policy.piece_bytes), F.col("size") - 1, F.lit(policy.piece_bytes)))
-    pending = events.where(F.col("size") > policy.piece_bytes).withColumn("start", starts)
+    pending = _endings(events).where(F.col("size") > policy.piece_bytes).withColumn("start", starts)
     is_passing = F.col("outcome").isin(*PASSING_FAULTS)
     for turn in range(1, policy.attempts + 1):
         if pending.isEmpty():
@@ -80,7 +108,7 @@ def _fetch_files(urls: DataFrame, policy: FetchPolicy, transport: Transport) ->
         events = events.union(asked)
         has_hope = (F.count_if(is_passing) < policy.attempts) & F.every(is_passing | (F.col("outcome") == FETCHED))
         hopeful = _endings(events).groupBy("file_id").agg(has_hope.alias("has_hope")).where("has_hope")
-        pending = asked.where(is_passing).join(hopeful, "file_id", "left_semi")
+        pending = _endings(asked).where(is_passing).join(hopeful, "file_id", "left_semi")
     return events
 
 
@@ -92,11 +120,32 @@ def _fetch(pieces: DataFrame, policy: FetchPolicy, transport: Transport) -> Data
 
     # The list of pieces is tiny next to the work it stands for, so its spread is not left to its size.
     spread = pieces.repartition(shuffle_width(pieces.sparkSession), "file_id", "start")
-    return stash(spread.select("file_id", "url", "start").mapInArrow(fetch_all, from_arrow_schema(EVENT_SCHEMA))).frame
+    events = spread.select("file_id", "url", "start").mapInArrow(fetch_all, from_arrow_schema(EVENT_SCHEMA))
+    kind = (
+        F.when(F.col("outcome").isNotNull(), _ENDING)
+        .when(F.col("line_no") == F.col("start"), _FIRST_LINE)
+        .otherwise(_LATER_LINE)
+    )
+    return stash(events.withColumn("kind", kind), partition_by=["kind"]).frame
 
 
 def _endings(events: DataFrame) -> DataFrame:
-    return events.where(F.col("outcome").isNotNull()).drop("line_no", "line_text")
+    return events.where(F.col("kind") == _ENDING).drop("line_no", "line_text", "kind")
+
+
+def _place_pieces(pieces: Sized) -> DataFrame:
+    """Each piece with the ``first_place`` that its lines take in the file, and its number of ``copies``.
+
+    A file that is listed twice may arrive twice. The lines of its copies then alternate, as they do when landed.
+    """
+    running = {"number": position(), "lines_so_far": running_sum(F.col("lines"))}
+    ordered = over_ordered_groups(pieces, ["file_id"], ["start", "attempt"], running)
+    copies = Window.partitionBy("file_id", "start")
+    lines_before = F.min(F.col("lines_so_far") - F.col("lines")).over(copies)
+    copy = F.col("number") - F.min("number").over(copies) + 1
+    return ordered.select(
+        *_REQUEST, (lines_before + copy).alias("first_place"), F.count("*").over(copies).alias("copies")
+    )
 
 
 def _number_attempts(requests: DataFrame, budget: int) -> DataFrame:

@@ -95,6 +95,18 @@ def test_syncing_asks_only_for_what_is_outstanding_and_survives_a_stop(spark, tm
     ]
 
 
+def test_syncing_makes_no_pass_over_the_lines_for_outcomes_headers_or_positions(spark, tmp_path):
+    rows = 5_000
+    files, transport = table(spark, file_id=[1], url=["long"]), serving(long=export_text(*[record()] * rows))
+    feed = FeedSync(spark, f"{tmp_path}/100% of the fleet's café trips")
+    with stages_run(spark) as stages:
+        feed.run(files, transport=transport)
+    assert rows_of(feed.files()) == [(1, 1, 1, "loaded", rows, 12.0 * rows)]
+    # Three passes count, land and digest the download, and four load what has landed.
+    assert sum(stage.inputRecords() for stage in stages) // rows <= 7
+    assert sum(stage.shuffleWriteRecords() for stage in stages) // rows <= 1
+
+
 @pytest.fixture
 def short_exports(spark):
     """Forty exports of five lines, which reach Python in batches that end in the middle of a file."""

@@ -7,11 +7,14 @@ from urllib.error import HTTPError
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError
 from meterworks.plans.etl import run_etl
 from meterworks.plans.ingest import land_exports, pull_extract
+from meterworks.quality.repeats import content_digests
 from meterworks.rules import RowGate
+from meterworks.sources.exports import describe_files
 from meterworks.sources.fetching import Answer, FetchPolicy, fetch_piece, http_transport
 from meterworks.sources.remote import Download, with_row_limit
 from tests.builders import export_text, files_in, record, rows_of, table
@@ -112,6 +115,31 @@ def test_the_faults_of_all_pieces_draw_on_one_budget_and_each_is_logged(spark, t
     assert [file.name for file in sorted(tmp_path.iterdir()) if file.stat().st_size > 1] == ["two-0", "two-1199"]
 
 
+@pytest.mark.parametrize("small_table_bytes", [1 << 20, 0])
+def test_pieces_give_the_same_headers_and_digests_as_all_lines_in_order(spark, tmp_path, small_table_bytes):
+    long = "".join(f"line {number}\n" for number in range(200))
+    bodies = {"long": long, "shaky": long, "late": "\n" * 50 + "head\r\n\nrow", "twice": "h\na\nb\n", "empty": ""}
+
+    def transport(url, offset, policy):
+        is_first = count_request(tmp_path, url, offset) == 1
+        if url is None or url == "cut off" and offset:
+            raise HTTPError(url, 404, "not found", None, None)
+        if is_first and (url, offset) in [("shaky", 19), ("twice", 0)]:
+            raise TimeoutError
+        return ranged(bodies.get(url, long).encode(), offset)
+
+    session = spark.newSession()
+    session.conf.set("spark.meterworks.smallTableBytes", str(small_table_bytes))
+    files = table(session, file_id=[1, 2, 3, 4, 5, 4, 6, 7, None], url=[*bodies, "twice", "cut off", None, "long"])
+    download, every = Download(files, FetchPolicy(retry_wait_seconds=0, piece_bytes=20), transport), F.lit(True)
+    lines, numbered = download.lines(every), download.numbered_lines(every)
+    assert rows_of(numbered.where("file_id = 2"), "place", "line_text") == list(enumerate(long.splitlines(), start=1))
+    assert rows_of(numbered.where("file_id = 4"), "place", "line_text") == list(enumerate("hhaabb", start=1))
+    assert rows_of(content_digests(numbered, place="place")) == rows_of(content_digests(lines))
+    headers = [(1, ["line 0"]), (2, ["line 0"]), (3, ["head"]), (4, ["h"])]
+    assert rows_of(download.headers.frame) == rows_of(describe_files(lines), "file_id", "header") == headers
+
+
 def test_only_passing_faults_are_retried_and_only_whole_files_land(spark, tmp_path):
     whole = [b"\nhead\r", b"\nfir", b"st\n\n\xc3", b"\xa9nd"]
     answers = {
