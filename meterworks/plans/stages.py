@@ -44,7 +44,8 @@ def _run_stage(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output:
     """Apply a step and write its result, counting the rows on both sides.
 
     Counting on the way keeps filters out of the scan. That is no loss for text, but Parquet can skip
-    what they rule out, and tells its row count without being read.
+    what they rule out, and tells its row count without being read. A join of Parquet tables would have to
+    be run again to be counted, so it is counted on the way too.
     """
     if folders.is_read_from_parquet(rows):
         rows_left = replace_csv(step(rows), output)

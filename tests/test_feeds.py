@@ -10,9 +10,10 @@ from pyspark import cloudpickle
 
 from meterworks import cli
 from meterworks.errors import IntegrityError, MissingInputError, OccupiedTargetError
-from meterworks.plans.feed_stages import account_for_exports, clean_ingested
+from meterworks.plans.feed_stages import account_for_exports, clean_ingested, ingest_stage
 from meterworks.plans.feed_sync import FeedSync
 from meterworks.plans.increments import GrowingStar
+from meterworks.plans.stages import StageCounts
 from meterworks.quality.repeats import content_digests
 from meterworks.rules import RowGate
 from meterworks.sinks import exports
@@ -67,6 +68,20 @@ def test_four_commands_take_an_export_of_many_pieces_to_the_star(spark, tmp_path
         clean_ingested(spark, raw, clean)
 
 
+def test_cleaning_landed_exports_counts_the_rows_while_it_writes_them(spark, tmp_path):
+    rows, raw, clean = 3_000, f"{tmp_path}/raw", f"{tmp_path}/clean"
+    files = table(spark, file_id=[1], url=["long"])
+    long = export_text(*[record(), record(fare_amount=None), record(tpep_pickup_datetime=None)] * (rows // 3))
+    ingest_stage(files, raw, transport=serving(long=long))
+    with stages_run(spark) as stages:
+        assert clean_ingested(spark, raw, clean) == StageCounts(2_000, 1_000)
+    # The passes check the exports, split their lines, number the rows and write them.
+    assert sum(stage.inputRecords() for stage in stages) // rows <= 4
+
+    ingest_stage(files, raw, transport=serving())
+    assert clean_ingested(spark, raw, clean) == StageCounts(0, 0)
+
+
 def test_syncing_asks_only_for_what_is_outstanding_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def run(**texts):
         return FeedSync(spark, str(tmp_path), gate=RowGate(2)).run(files, FetchPolicy(), serving(**texts))

@@ -14,6 +14,7 @@ from meterworks.sources.stage_csv import read_raw_csv, read_stage_csv
 from meterworks.sources.tables import read_table
 from tests.builders import record, records, rows_of, trips
 from tests.comparison import assert_same_rows
+from tests.work_done import stages_run
 
 BOUNDARY_CSV = """\
 tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,PULocationID,DOLocationID,\
@@ -120,6 +121,22 @@ def test_a_bad_input_fails_the_load_before_any_write(spark, tmp_path, text, erro
     assert not (tmp_path / "star").exists()
 
 
+def test_the_load_tells_missing_pickups_from_junk_without_a_pass_of_its_own(spark, tmp_path):
+    def load(*pickups):
+        lines = (f"{pickup},,9,2,10,12,4.5,1,7\n" for pickup in pickups)
+        (tmp_path / "trips.csv").write_text(f"{LOAD_HEADER},passenger_count,row_id\n{''.join(lines)}")
+        return load_stage(spark, f"{tmp_path}/trips.csv", TableFolder(spark, f"{tmp_path}/star"))
+
+    pickups = ["2018-01-05 08:00:00", "", "NA"] * 500
+    with stages_run(spark) as stages:
+        assert load(*pickups) == {"dim_time": 2, "dim_payment": 1, "fact_trips": 1_500}
+    # The passes read the text, find the members and write the facts.
+    assert sum(stage.inputRecords() for stage in stages) // len(pickups) <= 3
+    with pytest.raises(UnreadableInputError, match="'soon'"):
+        load(*pickups, "soon")
+    assert set(load().values()) == {0}
+
+
 @pytest.mark.parametrize(
     ("absent", "fact_columns", "members"),
     [
